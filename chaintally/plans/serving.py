@@ -19,5 +19,5 @@ def answer_requests(spark: SparkSession, ledger_root: str, requests: DataFrame,
         outcomes = scratch.keep(lookups.outcomes(requests, PublishedLedger(ledger)))
         change.replace("outcomes", outcomes.where("status != 'bad_request'"))
         change.replace("bad_requests", requests.join(outcomes.where("status = 'bad_request'"), "request_id"))
-        change.notes["ledger_commit"] = ledger.manifest["commit"]
+        change.notes["ledger_commit"] = ledger.commit
     return store

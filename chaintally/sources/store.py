@@ -51,6 +51,10 @@ class Snapshot:
         self.root = root
         self.manifest = manifest
 
+    @property
+    def commit(self) -> int:
+        return self.manifest["commit"]
+
     @property
     def stage(self) -> str:
         return self.manifest["stages"][-1]
@@ -135,13 +139,16 @@ class Change(Snapshot):
         if not self.has_finished(stage):
             self.manifest["stages"].append(stage)
 
+    def new_folder(self, name: str) -> str:
+        """A path below the root that neither an earlier commit nor a failed attempt at this one has used."""
+        return f"{name}/{self.commit:08d}-{uuid.uuid4().hex[:12]}"
+
     def _new_entry(self, rows: DataFrame) -> dict[str, Any]:
         return {"schema": rows.schema.toNullable().jsonValue(), "rows": [], "removals": {}}
 
     def _write(self, table: str, rows: DataFrame) -> str:
-        commit = self.manifest["commit"]
-        folder = f"{table}/{commit:08d}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn(_COMMIT, F.expr(f"{commit}L")).write.parquet(f"{self.root}/{folder}")
+        folder = self.new_folder(table)
+        rows.withColumn(_COMMIT, F.expr(f"{self.commit}L")).write.parquet(f"{self.root}/{folder}")
         return folder
 
     def _record_removal(self, table: str, key: Sequence[str], folder: str) -> None:
