@@ -70,8 +70,8 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Bring a ledger level with its staged tables, undoing the blocks that they have replaced."""
-    ledger = Store.open(spark, args.ledger)
-    index.catch_up(ledger, Store.open(spark, args.staging, coin=ledger.chain.coin, chain=ledger.chain.chain))
+    staging = Store.open(spark, args.staging)
+    index.catch_up(Store.open_or_create(spark, args.ledger, staging.chain), staging)
 
 
 def _roll_back(spark: SparkSession, args: Namespace) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.money import money, total
 from chaintally.functions.times import date_of, monday_of
-from chaintally.operators import crediting, linking
+from chaintally.operators import linking
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, scalar
 from chaintally.operators.running import Peak, Previous, Total, running
@@ -73,10 +73,8 @@ def balance_distribution(ledger: Ledger) -> DataFrame:
 
 def daily_activity(ledger: Ledger) -> DataFrame:
     """Per day, the distinct addresses that were active, received, sent, and were seen for the first time."""
-    days = (
-        crediting.positioned(ledger.movements, ledger.transactions)
-        .groupBy("address", date_of("block_time").alias("block_date"))
-        .agg(F.expr("bool_or(receives) AS receives"), F.expr("bool_or(sends) AS sends"))
+    days = ledger.placed_legs.groupBy("address", date_of("block_time").alias("block_date")).agg(
+        F.expr("bool_or(is_receipt) AS receives"), F.expr("bool_or(NOT is_receipt) AS sends")
     )
     # By now even the busiest address has no more rows than the calendar has days.
     dated = days.withColumn("first_date", F.min("block_date").over(Window.partitionBy("address")))
@@ -91,7 +89,7 @@ def daily_activity(ledger: Ledger) -> DataFrame:
 def cohort_retention(ledger: Ledger) -> DataFrame:
     """Of the addresses first active in a week, how many are active in each later week."""
     # Both windows run over one row per calendar week.
-    weeks = ledger.history.select("address", monday_of("block_time").alias("week")).distinct()
+    weeks = ledger.placed_legs.select("address", monday_of("block_time").alias("week")).distinct()
     cohorts = (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("address")))
         .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) div 7 AS int) AS weeks_later"))
@@ -103,18 +101,14 @@ def cohort_retention(ledger: Ledger) -> DataFrame:
 
 def script_reuse(ledger: Ledger) -> DataFrame:
     """Per locking script paid more than once: how often, the longest pause, and payments after a spend."""
-    first_spends = (
-        ledger.inputs.groupBy(F.expr("output_txid AS txid"), F.expr("output_vout AS vout"))
-        .agg(F.expr("min(block_height) AS spent_height"))
-    )
     outputs = ledger.all_outputs.select("script_pubkey", "txid", "vout", "block_height")
-    payments = materialize(lookup(outputs, first_spends, linking.OUTPUT_KEY, "left").drop("vout"))
+    payments = materialize(linking.with_first_spend(outputs, ledger.inputs, "block_height").drop("vout"))
     reused = (
         payments.groupBy("script_pubkey")
         .agg(
             F.expr("count(*) AS outputs_count"),
             F.expr("count(DISTINCT txid) AS tx_count"),
-            F.expr("min(spent_height) AS first_spent"),
+            F.expr("min(first_spend) AS first_spent"),
         )
         .where("outputs_count > 1")
     )

@@ -15,6 +15,12 @@ def top_height(blocks: DataFrame) -> Column:
     return scalar(blocks, "max(height)")
 
 
+def height_span(blocks: DataFrame) -> tuple[int | None, int | None]:
+    """The lowest and highest height, computed now; both None without blocks."""
+    lowest, highest = blocks.selectExpr("min(height)", "max(height)").first()
+    return lowest, highest
+
+
 def with_next_hashes(blocks: DataFrame, successors: DataFrame | None = None) -> DataFrame:
     """Point `next_hash` at the block one height above, the lowest hash of several, and add `changed`.
 
@@ -30,9 +36,9 @@ def with_next_hashes(blocks: DataFrame, successors: DataFrame | None = None) ->
 
 
 def without_next_hashes(blocks: DataFrame, removed: DataFrame) -> DataFrame:
-    """The blocks right below a `removed` height, with `next_hash` cleared."""
-    below = lookup(blocks, removed.selectExpr("height - 1 AS height").distinct(), ["height"], "left_semi")
-    return below.withColumn("next_hash", F.lit(None).cast("binary"))
+    """`blocks` with `next_hash` cleared right below each of the distinct `removed` heights."""
+    marked = lookup(blocks, removed.selectExpr("height - 1 AS height", "true AS is_cut_off"), ["height"], "left")
+    return marked.withColumn("next_hash", F.expr("IF(is_cut_off, NULL, next_hash)")).drop("is_cut_off")
 
 
 def is_unlinked(blocks: DataFrame) -> Column:
@@ -45,6 +51,11 @@ def pending_heights(blocks: DataFrame) -> DataFrame:
     return blocks.where("NOT processed").select("height").distinct()
 
 
+def processed_heights(blocks: DataFrame) -> DataFrame:
+    """The heights that a transform is done with."""
+    return blocks.groupBy("height").agg(F.expr("bool_and(processed) AS is_done")).where("is_done").select("height")
+
+
 def one_per_height(blocks: DataFrame) -> DataFrame:
     """Where blocks contest a height, the one with the lowest hash."""
     return first_per_key(blocks, ["height"], ["block_hash"])

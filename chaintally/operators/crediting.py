@@ -19,13 +19,17 @@ def listings(outputs: DataFrame) -> DataFrame:
     return outputs.withColumn("address", F.explode("addresses")).drop("addresses")
 
 
-def movements(receipts: DataFrame, sendings: DataFrame, holder: str = "address") -> DataFrame:
-    """One row per holder and txid: what it received and sent there, and how much of that is unspent."""
-    legs = stack(
+def legs(receipts: DataFrame, sendings: DataFrame, holder: str = "address") -> DataFrame:
+    """Receipts and sendings in one table, told apart by `is_receipt`."""
+    return stack(
         receipts.selectExpr(holder, "txid", "value", "true AS is_receipt", "is_unspent"),
         sendings.selectExpr(holder, "txid", "value", "false AS is_receipt", "false AS is_unspent"),
     )
-    return legs.groupBy(holder, "txid").agg(
+
+
+def movements(all_legs: DataFrame, holder: str = "address") -> DataFrame:
+    """One row per holder and txid: what it received and sent there, and how much of that is unspent."""
+    return all_legs.groupBy(holder, "txid").agg(
         total("IF(is_receipt, value, 0)").alias("received"),
         total("IF(is_receipt, 0, value)").alias("sent"),
         F.expr("count_if(is_unspent) AS count_unspent"),
@@ -123,7 +127,7 @@ def paid_per_transaction(outputs: DataFrame) -> DataFrame:
 
 def with_inputs_total(transactions: DataFrame, spends: DataFrame) -> DataFrame:
     """Add `inputs_found` and `inputs_total`, which are 0 for a coinbase and where no input matches."""
-    completed = transactions.drop("inputs_found", "inputs_total").join(spent_per_transaction(spends), "txid", "left")
+    completed = transactions.join(spent_per_transaction(spends), "txid", "left")
     return completed.withColumns(
         {"inputs_found": F.expr("coalesce(inputs_found, 0)"), "inputs_total": or_zero("inputs_total")}
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.money import or_zero, total
 from chaintally.operators import crediting, linking
-from chaintally.operators.relational import lookup, matching
+from chaintally.operators.relational import matching
 from chaintally.sources.store import Snapshot
 from chaintally.sources.tables import Staged
 
@@ -84,10 +84,20 @@ class Ledger:
         """One row per input and address listed on the output it names."""
         return linking.spend(self.inputs, self.listings)
 
+    @cached_property
+    def legs(self) -> DataFrame:
+        """`receipts` and `sendings` together."""
+        return crediting.legs(self.receipts, self.sendings)
+
+    @cached_property
+    def placed_legs(self) -> DataFrame:
+        """The `legs` of stored transactions, with height and time: for sums that don't go by transaction."""
+        return crediting.positioned(self.legs, self.transactions)
+
     @cached_property
     def movements(self) -> DataFrame:
         """One row per address and txid, whether or not the transaction itself is stored."""
-        return crediting.movements(self.receipts, self.sendings)
+        return crediting.movements(self.legs)
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -165,7 +175,7 @@ class PublishedLedger(Ledger):
         kept = self.unspent.groupBy("address", "txid").agg(
             F.expr("count(*) AS count_unspent"), total("value").alias("unspent_value")
         )
-        return lookup(self.history, kept, ["address", "txid"], "left").withColumns(
+        return self.history.join(kept, ["address", "txid"], "left").withColumns(
             {"count_unspent": F.expr("coalesce(count_unspent, 0)"), "unspent_value": or_zero("unspent_value")}
         )
 

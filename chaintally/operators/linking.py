@@ -4,22 +4,31 @@ An *outpoint* is the (output_txid, output_vout) that an input names. Nothing her
 is stored, that it is named only once, or that it comes before the input that names it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.output_data import decode_output
-from chaintally.operators.relational import first_per_key, lookup, stack, without
+from chaintally.operators.relational import first_per_key, lookup, stack
 
 OUTPOINT = ("output_txid", "output_vout")
 INPUT_KEY = ("txid", "vin")
 OUTPUT_KEY = ("txid", "vout")
 CHAIN_ORDER = ("block_height", "tx_index", "block_time")
 
+# The staged columns that a ledger keeps, and those among them that are wide and that no sum needs.
+TRANSACTION_COLUMNS = ("txid", *CHAIN_ORDER, "raw_tx", "inputs_count", "outputs_count", "outputs_total")
+INPUT_COLUMNS = (*INPUT_KEY, "block_height", "input_data", *OUTPOINT)
+OUTPUT_COLUMNS = (*OUTPUT_KEY, "block_height", "script_pubkey", "output_data")
+TEXTS = ("input_data", "script_pubkey", "output_data")
+
 NAMES_AN_OUTPUT = "output_txid IS NOT NULL AND output_vout IS NOT NULL"
 WELL_FORMED = "value IS NOT NULL"
 
 _INPUT_SIDE = {"block_height": "input_block_height", "txid": "input_txid", "vin": "input_vin"}
 _OUTPUT_SIDE = {"block_height": "output_block_height", "txid": "output_txid", "vout": "output_vout"}
+_CLAIM_FLAGS = ("is_contested", "is_repeat_claim")
 
 
 def counted_transactions(transactions: DataFrame) -> DataFrame:
@@ -42,7 +51,7 @@ def counted_outputs(outputs: DataFrame) -> DataFrame:
     return _first(outputs, OUTPUT_KEY, ["block_height"])
 
 
-def _first(rows: DataFrame, key, order) -> DataFrame:
+def _first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Keys are never null. Saying so once keeps joins from adding filters of their own to the scan, which
     # would stop the branches of a plan from sharing this shuffle.
     return first_per_key(rows.where(" AND ".join(f"{name} IS NOT NULL" for name in key)), key, order)
@@ -63,9 +72,18 @@ def named_outputs(inputs: DataFrame) -> DataFrame:
 
 
 def mark_unspent(outputs: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Add `is_unspent`: no input, at any height, names the output."""
+    """Add `is_unspent`: no input, at any height, names the output.
+
+    No key is hot on either side, so a plain join does, and it reuses the shuffles that made the sides.
+    """
     named = named_outputs(inputs).distinct().selectExpr("*", "true AS is_named")
-    return lookup(outputs, named, OUTPUT_KEY, "left").selectExpr(*outputs.columns, "is_named IS NULL AS is_unspent")
+    return outputs.join(named, list(OUTPUT_KEY), "left").selectExpr(*outputs.columns, "is_named IS NULL AS is_unspent")
+
+
+def with_first_spend(outputs: DataFrame, inputs: DataFrame, column: str) -> DataFrame:
+    """Add `first_spend`: the lowest `column` among the inputs that name the output, null without any."""
+    by_output = inputs.where(NAMES_AN_OUTPUT).groupBy(F.expr("output_txid AS txid"), F.expr("output_vout AS vout"))
+    return outputs.join(by_output.agg(F.min(column).alias("first_spend")), list(OUTPUT_KEY), "left")
 
 
 def spend(inputs: DataFrame, outputs: DataFrame, how: str = "inner") -> DataFrame:
@@ -77,24 +95,24 @@ def link(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """The link table: one row per input, with its output if stored, and one per output that none names.
 
     The outpoint stays filled in where the output is missing, so the link can be completed when it arrives.
-    `is_repeat_claim` marks all but one input of a double spend: without those, each output occurs once.
-    This is a left and an anti join, because a full outer join can't be split at a hot key.
+    `is_contested` marks the inputs of a double spend, and `is_repeat_claim` all but one of them: without
+    those, each output occurs once. It isn't one full outer join, which couldn't be split at a hot key.
     """
     inputs = inputs.withColumnsRenamed(_INPUT_SIDE)
     outputs = outputs.withColumnsRenamed(_OUTPUT_SIDE)
     naming = inputs.where(NAMES_AN_OUTPUT)
-    claims = naming.groupBy(*OUTPOINT).agg(
-        F.expr("count(*) AS claims"), F.expr("min(struct(input_txid, input_vin)) AS first_claim")
-    )
-    marked = lookup(naming, claims.where("claims > 1"), OUTPOINT, "left").selectExpr(
-        *inputs.columns, "first_claim != struct(input_txid, input_vin) AS is_repeat_claim"
-    )
+    claim = "struct(input_txid, input_vin)"
+    claims = naming.groupBy(*OUTPOINT).agg(F.expr(f"IF(count(*) > 1, min({claim}), NULL) AS first_rival"))
     links = stack(
-        lookup(marked, outputs, OUTPOINT, "left"),
+        lookup(naming, claims.join(outputs, list(OUTPOINT), "left"), OUTPOINT),
         inputs.where(f"NOT ({NAMES_AN_OUTPUT})"),
-        without(outputs, claims.select(*OUTPOINT)),
+        outputs.join(claims, list(OUTPOINT), "left_anti"),
+    )
+    return links.selectExpr(
+        "* EXCEPT (first_rival)",
+        "first_rival IS NOT NULL AS is_contested",
+        f"coalesce(first_rival != {claim}, false) AS is_repeat_claim",
     )
-    return links.withColumn("is_repeat_claim", F.expr("coalesce(is_repeat_claim, false)"))
 
 
 def link_view(links: DataFrame) -> DataFrame:
@@ -105,26 +123,24 @@ def link_view(links: DataFrame) -> DataFrame:
 
 def inputs_of(links: DataFrame) -> DataFrame:
     """The inputs that a link table was made from."""
-    return _with_input(links).select("txid", "vin", "block_height", "input_data", *OUTPOINT)
+    return _with_input(links).drop("output_block_height", "script_pubkey", "output_data", "value", "addresses")
 
 
 def outputs_of(links: DataFrame) -> DataFrame:
     """The decoded outputs that a link table was made from, with `is_unspent`."""
-    return links.where("output_block_height IS NOT NULL AND NOT is_repeat_claim").selectExpr(
-        *(f"{linked} AS {own}" for own, linked in _OUTPUT_SIDE.items()),
-        "script_pubkey",
-        "output_data",
-        "value",
-        "addresses",
-        "input_txid IS NULL AS is_unspent",
-    )
+    outputs = links.where("output_block_height IS NOT NULL AND NOT is_repeat_claim")
+    marked = outputs.withColumn("is_unspent", F.expr("input_txid IS NULL"))
+    return _own_names(marked, _OUTPUT_SIDE).drop(*_INPUT_SIDE.values(), "input_data", *_CLAIM_FLAGS)
 
 
 def spends_of(links: DataFrame) -> DataFrame:
     """The inputs of a link table that spend a well-formed output, shaped like the result of `spend`."""
-    return _with_input(links).where(WELL_FORMED).drop("is_repeat_claim")
+    return _with_input(links).where(WELL_FORMED)
 
 
 def _with_input(links: DataFrame) -> DataFrame:
-    own_names = {linked: own for own, linked in _INPUT_SIDE.items()}
-    return links.where("input_txid IS NOT NULL").withColumnsRenamed(own_names)
+    return _own_names(links.where("input_txid IS NOT NULL"), _INPUT_SIDE).drop(*_CLAIM_FLAGS)
+
+
+def _own_names(links: DataFrame, side: dict[str, str]) -> DataFrame:
+    return links.withColumnsRenamed({linked: own for own, linked in side.items()})

@@ -139,17 +139,13 @@ def transaction_details(requests: DataFrame, ledger: Ledger) -> DataFrame:
     txids = _requested_txids(requests)
     values = ledger.all_outputs.select("txid", "vout", "value")
     inputs = linking.spend(matching(ledger.inputs, txids), values, "left")
-    spenders = (
-        matching(ledger.inputs, txids.toDF("output_txid"))
-        .groupBy(F.expr("output_txid AS txid"), F.expr("output_vout AS vout"))
-        .agg(F.expr("lower(hex(min(txid))) AS spent_by"))
-    )
-    outputs = lookup(matching(values, txids), spenders, linking.OUTPUT_KEY, "left")
+    spenders = matching(ledger.inputs, txids.toDF("output_txid"))
+    outputs = linking.with_first_spend(matching(values, txids), spenders, "txid")
     value = f"CAST(value AS {MONEY}) AS value"
     parts = stack(
         matching(ledger.transactions, txids).select("txid", "block_height"),
         inputs.selectExpr("txid", f"struct(vin, lower(hex(output_txid)) AS output_txid, output_vout, {value}) AS input"),
-        outputs.selectExpr("txid", f"struct(vout, {value}, spent_by) AS output"),
+        outputs.selectExpr("txid", f"struct(vout, {value}, lower(hex(first_spend)) AS spent_by) AS output"),
     )
     assembled = parts.groupBy("txid").agg(
         F.expr("max(block_height) AS block_height"),

@@ -50,7 +50,7 @@ def pending_movements(waiting: DataFrame, ledger: Ledger) -> DataFrame:
     )
     mined_inputs = matching(ledger.inputs, waiting.selectExpr("txid AS output_txid"))
     receipts = linking.mark_unspent(crediting.listings(created), stack(inputs, mined_inputs.select(*inputs.columns)))
-    return crediting.movements(receipts, linking.spend(inputs, crediting.listings(spendable)))
+    return crediting.movements(crediting.legs(receipts, linking.spend(inputs, crediting.listings(spendable))))
 
 
 def unconfirmed_history(sightings: DataFrame, ledger: Ledger) -> DataFrame:

@@ -44,14 +44,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return rows.selectExpr("*", route).join(table.selectExpr("*", route), [_ROUTE, *key], how).drop(_ROUTE)
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all its columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+def matching(rows: DataFrame, keys: DataFrame, unique: bool = False) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns.
+
+    A key may be hot on both sides, so `keys` is first made distinct, unless it is known to be `unique`.
+    """
+    return lookup(rows, keys if unique else keys.distinct(), keys.columns, "left_semi")
 
 
-def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of `keys` in all its columns. A null agrees with nothing."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_anti")
+def without(rows: DataFrame, keys: DataFrame, unique: bool = False) -> DataFrame:
+    """The rows that `matching` leaves out. A null agrees with nothing."""
+    return lookup(rows, keys if unique else keys.distinct(), keys.columns, "left_anti")
 
 
 def stack(*parts: DataFrame) -> DataFrame:

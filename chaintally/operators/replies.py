@@ -20,6 +20,7 @@ ABSENT_CODES = (-5, -8)
 ACCEPTED = "outcome = 'accepted'"
 
 _REQUEST = ("reply_id", "received_at", "nonce", "requested_height", "requested_hash")
+_FAILURE = ("outcome", "error_code", "error_message", "body")
 _OUTCOME = f"""CASE
     WHEN body IS NULL THEN 'no_reply'
     WHEN reply IS NULL THEN 'malformed'
@@ -55,13 +56,19 @@ def once_each(judged: DataFrame) -> DataFrame:
     return first_per_key(judged, ["reply_id"], ["nonce"])
 
 
-def documents(judged: DataFrame) -> DataFrame:
-    return judged.where(ACCEPTED).select("reply_id", "block.*")
+def documents(judged: DataFrame, *also: str) -> DataFrame:
+    """The accepted replies as documents, with the further columns that `also` names."""
+    return judged.where(ACCEPTED).select("reply_id", *also, "block.*")
+
+
+def keeping(documents: DataFrame, *fields: str) -> DataFrame:
+    """`documents` with only these fields in each transaction. Spark can't prune them through a shuffle."""
+    return documents.withColumn("transactions", F.arrays_zip(*(F.col(f"transactions.{name}") for name in fields)))
 
 
 def rejects(judged: DataFrame) -> DataFrame:
     """The replies that gave no block, each with the reason and its body."""
-    return once_each(judged.where(f"NOT {ACCEPTED}").drop("block"))
+    return once_each(judged.where(f"NOT {ACCEPTED}").select(*_REQUEST, *_FAILURE))
 
 
 def winners(documents: DataFrame) -> DataFrame:

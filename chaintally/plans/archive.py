@@ -1,11 +1,13 @@
 """Sorting landed replies into typed tables, without deciding which block wins a height."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators import replies as reply_ops
 from chaintally.operators.relational import stack
-from chaintally.plans.sync import quarantine
+from chaintally.plans import quarantine
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Snapshot, Store
@@ -20,12 +22,11 @@ _ENVELOPE_TABLES = {
 def split_envelopes(store: Store, replies: DataFrame) -> None:
     """Write the replies with a block, those saying there is none, and the failures to tables of their own."""
     with Scratch(store.spark) as scratch, store.change() as change:
-        judged = scratch.keep(reply_ops.once_each(reply_ops.judge(replies)))
-
-        def writer(table: str):
-            return lambda: change.replace(table, judged.where(_ENVELOPE_TABLES[table]))
-
-        in_parallel(store.spark, *map(writer, _ENVELOPE_TABLES))
+        judged = scratch.keep(reply_ops.judge(replies), numbered=True)
+        originals = scratch.keep(reply_ops.once_each(judged).select("row_id"))
+        distinct = judged.join(originals, "row_id", "left_semi").drop("row_id")
+        writes = [partial(change.replace, table, distinct.where(kind)) for table, kind in _ENVELOPE_TABLES.items()]
+        in_parallel(store.spark, *writes)
 
 
 def envelope_outcomes(tables: Snapshot) -> DataFrame:
@@ -37,14 +38,19 @@ def envelope_outcomes(tables: Snapshot) -> DataFrame:
 def archive_blocks(store: Store, replies: DataFrame) -> None:
     """Write `block_archive`, one typed nested document per block hash, and count the rejected replies."""
     with Scratch(store.spark) as scratch, store.change() as change:
-        judged = scratch.keep(reply_ops.judge(replies))
-        documents = reply_ops.documents(judged)
-        fetches = documents.groupBy("block_hash").agg(F.expr("count(DISTINCT reply_id) AS fetches"))
-        archive = reply_ops.distinct_blocks(documents).join(fetches, "block_hash").sortWithinPartitions("height")
+        judged = scratch.keep(reply_ops.judge(replies), numbered=True)
+        documents = reply_ops.documents(judged, "row_id")
+
+        def write_archive() -> None:
+            latest = documents.groupBy("block_hash").agg(
+                F.expr("max_by(row_id, reply_id) AS row_id"), F.expr("count(DISTINCT reply_id) AS fetches")
+            )
+            picked = documents.join(scratch.keep(latest.drop("block_hash")), "row_id")
+            change.replace("block_archive", picked.drop("row_id"))
 
         def count_rejects() -> None:
-            quarantine(change, judged)
+            quarantine.rejected_replies(change, judged)
             outcomes = change.read("rejected_replies").groupBy("outcome").count()
             change.notes["rejected_replies"] = dict(map(tuple, outcomes.collect()))
 
-        in_parallel(store.spark, lambda: change.replace("block_archive", archive), count_rejects)
+        in_parallel(store.spark, write_archive, count_rejects)

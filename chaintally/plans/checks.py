@@ -4,68 +4,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators import chain
-from chaintally.operators.relational import stack, without
+from chaintally.operators.relational import stack
 from chaintally.session import in_parallel
 from chaintally.sources.store import Change, Snapshot
 
+# Only a fault of the transform itself can break one of these.
+BINDING_RULES = (
+    "repeated_txid",
+    "missing_txid",
+    "repeated_address",
+    "missing_address",
+    "missing_height",
+    "repeated_history_row",
+    "repeated_input",
+)
+# Forks and double spends in the chain as it was loaded break these.
+ADVISORY_RULES = ("repeated_height", "repeated_position", "repeated_spend")
+
 
 class BrokenLedger(RuntimeError):
     """A key that readers of the ledger rely on doesn't hold."""
 
 
 def check_ledger(change: Change) -> None:
-    """Record under `checks` how often each rule is broken, and raise if the transform itself is at fault.
-
-    Faults of the chain as it was loaded (forks, gaps and double spends) are recorded but stop nothing.
-    """
-    binding, advisory, _ = in_parallel(
-        change.spark,
-        lambda: _count_violations(_binding_rules(change)),
-        lambda: _count_violations(_advisory_rules(change)),
-        lambda: check_next_hashes(change),
-    )
-    change.notes["checks"] = {**binding, **advisory}
-    broken = {rule: count for rule, count in binding.items() if count}
+    """Record in the note `checks` how often each rule is broken, and raise if a binding one is."""
+    counts = _violations(change).groupBy("rule").count()
+    rows, _ = in_parallel(change.spark, counts.collect, lambda: check_next_hashes(change))
+    found = dict(map(tuple, rows))
+    change.notes["checks"] = {rule: found.get(rule, 0) for rule in (*BINDING_RULES, *ADVISORY_RULES)}
+    broken = {rule: count for rule, count in found.items() if rule in BINDING_RULES}
     if broken:
-        raise BrokenLedger(f"the ledger isn't published, because it breaks {broken}")
+        raise BrokenLedger(f"the ledger isn't published, because it has {broken}")
 
 
 def check_next_hashes(change: Change) -> None:
     """List the blocks below the top that lack a `next_hash`. The check allows one null: that of the top."""
     blocks = change.read("blocks")
-    change.replace("unlinked_blocks", blocks.where(chain.is_unlinked(blocks)).select("height", "block_hash"))
-    surplus = max(blocks.where("next_hash IS NULL").count() - 1, 0)
-    change.notes["next_hash_check"] = {"passed": surplus == 0, "surplus_nulls": surplus}
-
-
-def _binding_rules(ledger: Snapshot) -> dict[str, DataFrame]:
-    transactions, stats = ledger.read("transactions"), ledger.read("stats_addresses")
-    history, unspent = ledger.read("address_history"), ledger.read("address_unspent")
-    address_rows = stack(history.select("address", "txid"), unspent.select("address", "txid"))
-    return {
-        "unique_txid": _repeated(transactions, "txid"),
-        "unique_address": _repeated(stats, "address"),
-        "unique_history_row": _repeated(history, "address", "txid"),
-        "unique_input": _repeated(ledger.read("links").where("input_txid IS NOT NULL"), "input_txid", "input_vin"),
-        "transaction_has_block": without(transactions, ledger.read("blocks").selectExpr("height AS block_height")),
-        "address_row_has_statistics": without(address_rows, stats.select("address")),
-        "address_row_has_transaction": without(address_rows, transactions.select("txid")),
-    }
-
-
-def _advisory_rules(ledger: Snapshot) -> dict[str, DataFrame]:
-    return {
-        "unique_height": _repeated(ledger.read("blocks"), "height"),
-        "unique_position": _repeated(ledger.read("transactions"), "block_height", "tx_index"),
-        "output_spent_once": ledger.read("links").where("is_repeat_claim"),
-    }
-
-
-def _repeated(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).count().where("count > 1")
+    unlinked = blocks.where(chain.is_unlinked(blocks)).select("height", "block_hash")
+    nulls, _ = in_parallel(
+        change.spark, blocks.where("next_hash IS NULL").count, lambda: change.replace("unlinked_blocks", unlinked)
+    )
+    change.notes["next_hash_check"] = {"passed": nulls <= 1, "surplus_nulls": max(nulls - 1, 0)}
+
+
+def _violations(ledger: Snapshot) -> DataFrame:
+    transactions, links, history = map(ledger.read, ("transactions", "links", "address_history"))
+    address_rows = (history, ledger.read("address_unspent"))
+    return stack(
+        _key_faults("txid", transactions.select("txid"), *address_rows),
+        _key_faults("address", ledger.read("stats_addresses").select("address"), *address_rows),
+        _key_faults("height", ledger.read("blocks").selectExpr("height AS block_height"), transactions),
+        _key_faults("position", transactions.select("block_height", "tx_index")),
+        _key_faults("history_row", history.select("address", "txid")),
+        _key_faults("input", links.where("input_txid IS NOT NULL").select("input_txid", "input_vin")),
+        links.where("is_repeat_claim").selectExpr("'repeated_spend' AS rule"),
+    )
 
 
-def _count_violations(rules: dict[str, DataFrame]) -> dict[str, int]:
-    violations = stack(*(rows.select(F.lit(rule).alias("rule")) for rule, rows in rules.items()))
-    found = dict(map(tuple, violations.groupBy("rule").count().collect()))
-    return {rule: found.get(rule, 0) for rule in rules}
+def _key_faults(name: str, keys: DataFrame, *referring: DataFrame) -> DataFrame:
+    """A `rule` for each key held twice, and each that `referring` rows miss. One shuffle finds both."""
+    rows = stack(keys.selectExpr("*", "true AS is_held"), *(table.select(*keys.columns) for table in referring))
+    counted = rows.groupBy(*keys.columns).agg(F.expr("count(is_held) AS holders"))
+    return counted.where("holders != 1").selectExpr(f"IF(holders = 0, 'missing_{name}', 'repeated_{name}') AS rule")

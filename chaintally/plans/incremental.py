@@ -11,11 +11,16 @@ from chaintally.operators.relational import matching, stack, without
 from chaintally.plans import relinking, transform
 from chaintally.plans.relinking import Relinked
 from chaintally.session import in_parallel
-from chaintally.sources.scratch import Scratch
-from chaintally.sources.store import Change, ManifestMismatch, Store
+from chaintally.sources.scratch import Scratch, materialize
+from chaintally.sources.store import Change, ManifestMismatch, Snapshot, Store
 from chaintally.sources.tables import Staged
 
 
+def last_batch(ledger: Snapshot) -> int:
+    """The number of the last batch that was merged; -1 before the first."""
+    return ledger.notes.get("merged_batch", -1)
+
+
 def merge(store: Store, batch: Staged, batch_number: int) -> bool:
     """Merge a batch of staged rows. Batches are numbered upwards; a replayed one is skipped and gives False.
 
@@ -23,23 +28,24 @@ def merge(store: Store, batch: Staged, batch_number: int) -> bool:
     outputs and spends count from the moment their transaction is there.
     """
     _require_complete(store)
-    if batch_number <= store.notes.get("merged_batch", -1):
+    if batch_number <= last_batch(store):
         return False
     with Scratch(store.spark) as scratch, store.change() as change:
-        rows = transform.counted(batch, scratch)
-        relinked = relinking.add_rows(change, rows.inputs, rows.outputs, scratch)
-        txids = scratch.keep(stack(relinking.moved_txids(relinked), rows.transactions.select("txid")).distinct())
-        stored = scratch.keep(matching(store.read("transactions"), txids))
-        transactions = linking.counted_transactions(stack(stored.select(*transform.TRANSACTION_COLUMNS), rows.transactions))
-        written = _rederive(change, txids, transactions, relinked, scratch)
-
-        blocks = stack(store.read("blocks"), without(rows.blocks, store.read("blocks").select("block_hash")))
-        touched = stack(
-            *(table.selectExpr("block_height AS height") for table in (stored, written)),
-            rows.blocks.selectExpr("explode(array(height - 1, height)) AS height"),
-        )
-        touched = scratch.keep(touched.distinct())
-        _retotal(change, chain.with_next_hashes(matching(blocks, touched), blocks), touched)
+        rows = transform.counted(batch)
+        arrived, inputs, outputs = scratch.keep_all(rows.transactions, rows.inputs, rows.outputs)
+        relinked = relinking.add_rows(change, inputs, outputs, scratch)
+        stale = _stale_transactions(store, relinked, arrived, scratch)
+        transactions = scratch.keep(linking.counted_transactions(stack(stale, arrived)))
+        terms = _rederive(change, stale, transactions, relinked, scratch)
+
+        def update_blocks() -> None:
+            stored = store.read("blocks")
+            blocks = stack(stored, rows.blocks.join(stored, "block_hash", "left_anti"))
+            relinked_heights = rows.blocks.selectExpr("explode(array(height - 1, height)) AS height")
+            heights = scratch.keep(stack(_heights_of(stale), _heights_of(arrived), relinked_heights).distinct())
+            _retotal(change, chain.with_next_hashes(matching(blocks, heights, unique=True), blocks), heights)
+
+        in_parallel(store.spark, update_blocks, lambda: transform.adjust_statistics(change, terms, scratch))
         change.notes["merged_batch"] = batch_number
     return True
 
@@ -48,12 +54,14 @@ def roll_back(store: Store, from_height: int) -> None:
     """Remove everything at or above a height, as after a reorganisation. Doing it again changes nothing."""
     links = store.read("links")
     heights = stack(
+        # The block below the tail loses its link even if the tail begins with a gap.
+        store.spark.range(from_height, from_height + 1, numPartitions=1).toDF("height"),
         store.read("blocks").select("height"),
-        store.read("transactions").selectExpr("block_height AS height"),
+        _heights_of(store.read("transactions")),
         links.selectExpr("input_block_height AS height"),
         links.selectExpr("output_block_height AS height"),
     )
-    delete_heights(store, heights.where(f"height >= {from_height}"), also_unlink=from_height)
+    delete_heights(store, heights.where(f"height >= {from_height}"))
 
 
 def delete_contested(store: Store) -> DataFrame:
@@ -61,8 +69,8 @@ def delete_contested(store: Store) -> DataFrame:
 
     A height whose predecessor is missing is refused and left untouched.
     """
-    contested = chain.contested_heights(store.read("blocks"))
-    report = contested.join(transform.rows_per_block(store), "height").selectExpr(
+    contested = materialize(chain.contested_heights(store.read("blocks")))
+    report = contested.join(transform.rows_per_block(store, contested.select("height")), "height").selectExpr(
         "height",
         "deletable AS deleted",
         "IF(deletable, blocks, 0) AS blocks_removed",
@@ -74,27 +82,39 @@ def delete_contested(store: Store) -> DataFrame:
     return report
 
 
-def delete_heights(store: Store, heights: DataFrame, also_unlink: int | None = None) -> None:
+def delete_heights(store: Store, heights: DataFrame) -> None:
     """Remove the blocks, transactions, inputs and outputs at `heights`, and all that follows from them.
 
-    The block below each of them, and below the height `also_unlink`, loses its `next_hash`.
+    The block below each of them loses its `next_hash`.
     """
     _require_complete(store)
-    with Scratch(store.spark) as scratch, store.change() as change:
+    with Scratch(store.spark) as scratch:
         heights = scratch.keep(heights.distinct())
-        gone = heights.toDF("block_height")
-        relinked = relinking.remove_heights(change, heights, scratch)
-        removed = matching(store.read("transactions"), gone).select("txid")
-        txids = scratch.keep(stack(relinking.moved_txids(relinked), removed).distinct())
-        staying = without(matching(store.read("transactions"), txids), gone).select(*transform.TRANSACTION_COLUMNS)
-        written = _rederive(change, txids, staying, relinked, scratch)
-
-        blocks = without(store.read("blocks"), heights)
-        cut = heights if also_unlink is None else stack(heights, store.spark.range(also_unlink, also_unlink + 1).toDF("height"))
-        below = cut.selectExpr("height - 1 AS height")
-        touched = scratch.keep(stack(below, written.selectExpr("block_height AS height")).distinct())
-        unlinked = stack(without(matching(blocks, touched), below), chain.without_next_hashes(blocks, cut))
-        in_parallel(store.spark, lambda: change.delete("blocks", heights), lambda: _retotal(change, unlinked, touched))
+        lowest, _ = chain.height_span(heights)
+        if lowest is not None:
+            with store.change() as change:
+                _delete(change, heights, lowest, scratch)
+
+
+def _delete(change: Change, heights: DataFrame, lowest: int, scratch: Scratch) -> None:
+    gone = heights.toDF("block_height")
+    relinked = relinking.remove_heights(change, heights, lowest, scratch)
+    removed = matching(change.read("transactions").where(f"block_height >= {lowest}"), gone, unique=True)
+    stale = _stale_transactions(change, relinked, removed, scratch)
+    staying = scratch.keep(without(stale, gone, unique=True))
+    terms = _rederive(change, stale, staying, relinked, scratch)
+    blocks = without(change.read("blocks"), heights, unique=True)
+
+    def update_blocks() -> None:
+        touched = scratch.keep(stack(heights.selectExpr("height - 1 AS height"), _heights_of(staying)).distinct())
+        _retotal(change, chain.without_next_hashes(matching(blocks, touched, unique=True), heights), touched)
+
+    in_parallel(
+        change.spark,
+        update_blocks,
+        lambda: change.delete("blocks", heights),
+        lambda: transform.adjust_statistics(change, terms, scratch),
+    )
 
 
 def _require_complete(store: Store) -> None:
@@ -102,45 +122,62 @@ def _require_complete(store: Store) -> None:
         raise ManifestMismatch(f"{store.root} is at stage {store.stage!r}; finish its transform first")
 
 
-def _rederive(change: Change, txids: DataFrame, transactions: DataFrame, relinked: Relinked, scratch: Scratch) -> DataFrame:
-    """Replace the rows of `txids` by those of `transactions`, and bring unspent rows and statistics along.
+def _heights_of(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("block_height AS height")
+
+
+def _within_span(rows: DataFrame, heights: DataFrame) -> DataFrame:
+    """The stored rows between the lowest and highest of `heights`, by a filter that lets the scan skip files."""
+    lowest, highest = chain.height_span(heights)
+    return rows.limit(0) if lowest is None else rows.where(f"block_height BETWEEN {lowest} AND {highest}")
 
-    Gives the transactions as written.
+
+def _stale_transactions(ledger: Snapshot, relinked: Relinked, also: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored transactions whose receipts or sendings have changed, or whose txid is in `also`."""
+    txids = scratch.keep(stack(relinking.moved_txids(relinked), also.select("txid")).distinct())
+    stored = ledger.read("transactions").select(*transform.TRANSACTION_COLUMNS)
+    return scratch.keep(matching(stored, txids, unique=True))
+
+
+def _rederive(
+    change: Change, stale: DataFrame, transactions: DataFrame, relinked: Relinked, scratch: Scratch
+) -> DataFrame:
+    """Replace the rows of the `stale` transactions by those of `transactions`.
+
+    Outputs of other transactions may have been spent or given back, which changes their unspent rows but
+    not their history. Gives the signed terms by which all this changes the statistics.
     """
-    spark = change.spark
-    links = change.read("links")
-    transactions, outputs, spends = in_parallel(
-        spark,
-        lambda: scratch.keep(transactions),
-        lambda: scratch.keep(matching(linking.outputs_of(links).drop("script_pubkey", "output_data"), txids)),
-        lambda: scratch.keep(matching(linking.spends_of(links).select("txid", "value", "addresses"), txids)),
+    old_txids, new_txids = stale.select("txid"), transactions.select("txid")
+    links = change.read("links").drop(*linking.TEXTS)
+    outputs, spends, old_unspent = scratch.keep_all(
+        stack(
+            matching(linking.outputs_of(links), new_txids, unique=True),
+            without(linking.outputs_of(relinked.after.drop(*linking.TEXTS)), new_txids, unique=True),
+        ),
+        matching(linking.spends_of(links).select("txid", "value", "addresses"), new_txids, unique=True),
+        _outdated_unspent(change.read("address_unspent"), old_txids, relinked),
     )
-    derived = transform.derive(transactions, outputs, spends)
-
-    # Outputs of other transactions may have been spent or given back, without any change to their history.
-    others = without(linking.outputs_of(relinked.after), txids)
-    other_keys = others.select(*linking.OUTPUT_KEY)
-    other_owners = matching(change.read("transactions"), others.select("txid"))
-    unspent = stack(derived.unspent, crediting.unspent_rows(crediting.listings(others), other_owners))
-
-    stored_unspent = change.read("address_unspent")
-    old_history = matching(change.read("address_history"), txids)
-    old_unspent = stack(matching(stored_unspent, txids), matching(stored_unspent, other_keys))
-    written, new_history, new_unspent, *_ = in_parallel(
-        spark,
-        lambda: change.upsert("transactions", derived.transactions, ["txid"]),
-        lambda: change.append("address_history", derived.history),
-        lambda: change.append("address_unspent", unspent),
-        lambda: change.delete("transactions", without(txids, transactions.select("txid"))),
-        lambda: change.delete("address_history", txids),
+    owners = matching(change.read("transactions").select("txid"), outputs.where("is_unspent").select("txid"))
+    others = without(owners, old_txids, unique=True)
+    old_history = matching(_within_span(change.read("address_history"), _heights_of(stale)), old_txids, unique=True)
+    added, *_ = in_parallel(
+        change.spark,
+        lambda: transform.append_derived(change, transactions, outputs, spends, others),
+        lambda: change.delete("transactions", old_txids),
+        lambda: change.delete("address_history", old_txids),
         lambda: change.delete("address_unspent", old_unspent.select(*linking.OUTPUT_KEY)),
     )
-    terms = stack(crediting.figure_terms(new_history, new_unspent), crediting.figure_terms(old_history, old_unspent, sign=-1))
-    transform.adjust_statistics(change, terms, scratch)
-    return written
+    return stack(added.figure_terms(), crediting.figure_terms(old_history, old_unspent, sign=-1))
+
+
+def _outdated_unspent(unspent: DataFrame, txids: DataFrame, relinked: Relinked) -> DataFrame:
+    """The stored unspent rows of `txids` and of the relinked outputs."""
+    other_outputs = without(linking.outputs_of(relinked.before).select(*linking.OUTPUT_KEY), txids, unique=True)
+    return stack(matching(unspent, txids, unique=True), matching(unspent, other_outputs, unique=True))
 
 
 def _retotal(change: Change, blocks: DataFrame, heights: DataFrame) -> None:
-    """Store `blocks`, which lie at `heights`, with the totals of the transactions that are there now."""
-    transactions = matching(change.read("transactions"), heights.toDF("block_height"))
+    """Store `blocks`, which lie at the distinct `heights`, with the totals of the transactions there now."""
+    nearby = _within_span(change.read("transactions"), heights)
+    transactions = matching(nearby, heights.toDF("block_height"), unique=True)
     change.upsert("blocks", transform.with_totals(blocks, transactions), ["block_hash"])

@@ -1,11 +1,13 @@
-"""The whole indexer run, from node replies to a published ledger."""
+"""The whole indexer: its first run from node replies to a published ledger, and keeping up afterwards."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators import linking
-from chaintally.operators.relational import without
-from chaintally.plans import sync, transform
-from chaintally.sources.store import Chain, Store
+from chaintally.operators.chain import height_span
+from chaintally.operators.relational import matching, without
+from chaintally.plans import incremental, sync, transform
+from chaintally.sources.scratch import Scratch
+from chaintally.sources.store import Chain, Snapshot, Store
 from chaintally.sources.tables import Staged
 
 
@@ -20,16 +22,39 @@ def index_chain(spark: SparkSession, replies: DataFrame, target: str, chain: Cha
     staging = Store.open_or_create(spark, f"{target}/staging", chain)
     if not staging.has_finished(sync.LOADED):
         staging = sync.sync(spark, replies, staging.root, chain).store
-    transform.transform(ledger, first_occurrences(sync.staged_in(staging)))
+    catch_up(ledger, staging)
     return ledger
 
 
-def first_occurrences(staged: Staged) -> Staged:
-    """`staged` without the inputs and outputs of the later occurrences of a txid.
+def catch_up(ledger: Store, staging: Snapshot) -> None:
+    """Bring a ledger level with the staged tables. It can be stopped and run again at any point.
+
+    The first time that is the whole transform. Later the ledger is rolled back to the lowest height at which
+    the two differ, as after a reorganisation or a filled gap, and the blocks from there on are merged.
+    """
+    staged = sync.staged_in(staging)
+    with Scratch(ledger.spark) as scratch:
+        if not ledger.has_finished(transform.TRANSFORMED):
+            transform.transform(ledger, _without_repeats(staged, staged.transactions, scratch))
+            return
+        published = ledger.read("blocks")
+        fork, _ = height_span(staged.blocks.join(published, ["height", "block_hash"], "left_anti"))
+        if fork is None:
+            return
+        if not published.where(f"height >= {fork}").isEmpty():
+            incremental.roll_back(ledger, fork)
+        batch = staged.at_heights(f">= {fork}")
+        namesakes = matching(staged.transactions, scratch.keep(batch.transactions.select("txid")))
+        incremental.merge(ledger, _without_repeats(batch, namesakes, scratch), incremental.last_batch(ledger) + 1)
+
+
+def _without_repeats(staged: Staged, transactions: DataFrame, scratch: Scratch) -> Staged:
+    """`staged` without the inputs and outputs of each occurrence of a txid but its first in `transactions`.
 
     A repeat may have other inputs or more outputs than the first occurrence, and none of those count.
     """
-    position = ("block_height", "tx_index")
-    transactions = staged.transactions.select("txid", *linking.CHAIN_ORDER)
-    repeats = without(transactions, linking.counted_transactions(transactions).select(*position)).select(*position)
-    return Staged(staged.blocks, staged.transactions, without(staged.inputs, repeats), without(staged.outputs, repeats))
+    position = ["block_height", "tx_index"]
+    first = linking.counted_transactions(transactions).select(*position)
+    repeats = scratch.keep(transactions.select(*position).join(first, position, "left_anti"))
+    inputs, outputs = (without(rows, repeats, unique=True) for rows in (staged.inputs, staged.outputs))
+    return Staged(staged.blocks, staged.transactions, inputs, outputs)

@@ -1,12 +1,14 @@
 """Keeping a stored link table right as inputs and outputs come and go.
 
 The link rows of an outpoint depend on nothing but its output and the inputs that name it. So a change
-takes out the rows of the outpoints it touches and links those again; the rest of the table is only scanned.
+takes out the rows of the outpoints it touches and links those again. Its keys are written before they are
+used: their size is then known, and a small change filters the stored table without shuffling it.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chaintally.operators import linking
 from chaintally.operators.relational import matching, stack, without
@@ -15,6 +17,11 @@ from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Change
 
 _INPUT = ("input_txid", "input_vin")
+# Rows are taken out by outpoint, and an input that names none by its own key.
+_HANDLE = {
+    "handle_txid": f"IF({linking.NAMES_AN_OUTPUT}, output_txid, input_txid)",
+    "handle_index": f"IF({linking.NAMES_AN_OUTPUT}, output_vout, input_vin)",
+}
 
 
 @dataclass(frozen=True)
@@ -24,62 +31,68 @@ class Relinked:
     before: DataFrame
     after: DataFrame
 
+    def signed(self) -> DataFrame:
+        """All of the rows, with a `sign` of -1 if taken out and 1 if put in."""
+        return stack(self.before.selectExpr("*", "-1 AS sign"), self.after.selectExpr("*", "1 AS sign"))
+
 
 def add_rows(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scratch) -> Relinked:
-    """Link new inputs and decoded outputs in, one row per key. Of two rows of a key the lower one stays."""
+    """Link new inputs and decoded outputs in. Of several rows of a key, new or stored, the lowest stays."""
     if not change.has("links"):
-        links = change.append("links", linking.link(inputs, outputs))
+        links = change.append("links", linking.link(linking.counted_inputs(inputs), linking.counted_outputs(outputs)))
         return Relinked(links.limit(0), links)
-    links = change.read("links")
-    rivals = scratch.keep(matching(links, inputs.select(*linking.INPUT_KEY).toDF(*_INPUT)))
-    outpoints = stack(
-        *(rows.select(*linking.OUTPOINT) for rows in (inputs, rivals)),
-        outputs.select(*linking.OUTPUT_KEY).toDF(*linking.OUTPOINT),
+    links = _with_handles(change.read("links"))
+    arriving = inputs.withColumnsRenamed(dict(zip(linking.INPUT_KEY, _INPUT)))
+    handles = stack(
+        _with_handles(arriving).select(*_HANDLE),
+        matching(links, arriving.select(*_INPUT)).select(*_HANDLE),
+        outputs.select(*linking.OUTPUT_KEY).toDF(*_HANDLE),
     )
-    before = _take_out(links, outpoints, rivals, scratch)
+    before = scratch.keep(matching(links, scratch.keep(handles.distinct()), unique=True).drop(*_HANDLE))
     all_inputs = linking.counted_inputs(stack(linking.inputs_of(before), inputs))
     all_outputs = linking.counted_outputs(stack(linking.outputs_of(before).drop("is_unspent"), outputs))
-    return _put_in(change, before, linking.link(all_inputs, all_outputs))
+    return _exchange(change, before, linking.link(all_inputs, all_outputs))
 
 
-def remove_heights(change: Change, heights: DataFrame, scratch: Scratch) -> Relinked:
-    """Unlink the inputs and outputs at `heights`. What they spent is unspent again."""
+def remove_heights(change: Change, heights: DataFrame, lowest: int, scratch: Scratch) -> Relinked:
+    """Unlink the inputs and outputs at the distinct `heights`. What they spent is unspent again.
+
+    No height is below `lowest`, so Parquet statistics skip the older files that hold no double spend.
+    """
     links = change.read("links")
-    affected = scratch.keep(stack(*(matching(links, heights.toDF(f"{side}_block_height")) for side in ("input", "output"))))
-    before = _take_out(links, affected.select(*linking.OUTPOINT), affected, scratch)
+    tail = links.where(f"input_block_height >= {lowest} OR output_block_height >= {lowest}")
+    of_input, of_output = heights.toDF("input_block_height"), heights.toDF("output_block_height")
+    with_input = matching(tail, of_input, unique=True)
+    with_output_only = without(matching(tail, of_output, unique=True), of_input, unique=True)
+    affected = scratch.keep(stack(with_input, with_output_only))
+    rivals = matching(links.where("is_contested"), affected.where("is_contested").select(*linking.OUTPOINT))
+    before = stack(affected.where("NOT is_contested"), scratch.keep(rivals))
+
     gone = heights.toDF("block_height")
-    inputs = without(linking.inputs_of(before), gone)
-    outputs = without(linking.outputs_of(before).drop("is_unspent"), gone)
-    return _put_in(change, before, linking.link(inputs, outputs))
+    inputs = without(linking.inputs_of(before), gone, unique=True)
+    outputs = without(linking.outputs_of(before).drop("is_unspent"), gone, unique=True)
+    return _exchange(change, before, linking.link(inputs, outputs))
 
 
-def _take_out(links: DataFrame, outpoints: DataFrame, affected: DataFrame, scratch: Scratch) -> DataFrame:
-    """All rows of the outpoints, and those of the `affected` rows that have no outpoint to be found by."""
-    # Once written, the keys have a known size, and the planner can spare the stored table a shuffle.
-    keys = scratch.keep(outpoints.where(linking.NAMES_AN_OUTPUT).distinct())
-    nameless = affected.where(f"input_txid IS NOT NULL AND NOT ({linking.NAMES_AN_OUTPUT})")
-    return scratch.keep(stack(matching(links, keys), nameless))
+def _with_handles(links: DataFrame) -> DataFrame:
+    return links.withColumns({name: F.expr(handle) for name, handle in _HANDLE.items()})
 
 
-def _put_in(change: Change, before: DataFrame, links: DataFrame) -> Relinked:
-    after, *_ = in_parallel(
+def _exchange(change: Change, before: DataFrame, links: DataFrame) -> Relinked:
+    after, _ = in_parallel(
         change.spark,
         lambda: change.append("links", links),
-        lambda: change.delete("links", before.select(*linking.OUTPOINT)),
-        lambda: change.delete("links", before.where(f"NOT ({linking.NAMES_AN_OUTPUT})").select(*_INPUT)),
+        lambda: change.delete("links", before.select(*linking.OUTPOINT, *_INPUT)),
     )
     return Relinked(before, after)
 
 
 def moved_txids(relinked: Relinked) -> DataFrame:
     """The txids whose receipts or sendings differ after the change. Being spent changes neither."""
-
-    def legs(links: DataFrame, sign: int) -> DataFrame:
-        return stack(
-            linking.outputs_of(links).selectExpr("txid", "vout", "block_height", f"{sign} AS sign"),
-            linking.spends_of(links).selectExpr("txid", "vin", "block_height", "output_block_height", f"{sign} AS sign"),
-        )
-
-    both = stack(legs(relinked.before, -1), legs(relinked.after, 1))
-    balance = both.groupBy("txid", "vout", "vin", "block_height", "output_block_height").sum("sign")
-    return balance.where("`sum(sign)` != 0").select("txid")
+    links = relinked.signed()
+    legs = stack(
+        linking.outputs_of(links).select("txid", "vout", "block_height", "sign"),
+        linking.spends_of(links).select("txid", "vin", "block_height", "output_block_height", "sign"),
+    )
+    balances = legs.groupBy(*legs.drop("sign").columns).agg(F.expr("sum(sign) AS balance"))
+    return balances.where("balance != 0").select("txid")

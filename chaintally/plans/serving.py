@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators import lookups
 from chaintally.operators.ledger import PublishedLedger
+from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Store
 
@@ -17,7 +18,11 @@ def answer_requests(spark: SparkSession, ledger_root: str, requests: DataFrame,
     store = Store.open_or_create(spark, target, Chain(coin, chain))
     with Scratch(spark) as scratch, store.change() as change:
         outcomes = scratch.keep(lookups.outcomes(requests, PublishedLedger(ledger)))
-        change.replace("outcomes", outcomes.where("status != 'bad_request'"))
-        change.replace("bad_requests", requests.join(outcomes.where("status = 'bad_request'"), "request_id"))
+        refused = requests.join(outcomes.where("status = 'bad_request'"), "request_id")
+        in_parallel(
+            spark,
+            lambda: change.replace("outcomes", outcomes.where("status != 'bad_request'")),
+            lambda: change.replace("bad_requests", refused),
+        )
         change.notes["ledger_commit"] = ledger.commit
     return store

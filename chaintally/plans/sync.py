@@ -1,9 +1,11 @@
 """Loading blocks from node replies into the four staged tables.
 
-The tables of a load are published in one commit, so a block is stored whole or not at all.
+The tables of a load are published in one commit, so a block is stored whole or not at all. Replies are
+parsed once and written down. Winners are then picked by their keys alone, so no document is shuffled.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from chaintally.operators import chain as chain_ops
 from chaintally.operators import replies as reply_ops
 from chaintally.operators.relational import matching, stack, without
+from chaintally.plans import quarantine
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Change, Snapshot, Store
@@ -18,17 +21,19 @@ from chaintally.sources.tables import STAGED_TABLES, Staged
 
 LOADED = "loaded"
 
+_NO_HEIGHT = -1
+
 
 @dataclass(frozen=True)
 class SyncResult:
-    """A store after a load, and the highest height it held before, if any."""
+    """A store after a load, and the highest height it held before: -1 if it was empty."""
 
     store: Store
-    best_before: int | None
+    best_before: int
 
 
 def staged_in(tables: Snapshot) -> Staged:
-    return Staged(*(tables.read(name) for name in STAGED_TABLES))
+    return Staged(*map(tables.read, STAGED_TABLES))
 
 
 def sync(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) -> SyncResult:
@@ -39,67 +44,77 @@ def sync(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) ->
     """
     store = Store.open_or_create(spark, target, chain)
     with Scratch(spark) as scratch, store.change() as change:
-        judged = scratch.keep(reply_ops.judge(replies))
-        documents = reply_ops.documents(judged)
+        judged = scratch.keep(judge_from(replies, chain.start_height), numbered=True)
+        documents = reply_ops.documents(judged, "row_id")
         stored = store.read("blocks", like=documents).select("height")
-        tip, best = in_parallel(spark, lambda: _highest(documents), lambda: _highest(stored))
+        latest, tip, best = in_parallel(
+            spark,
+            lambda: scratch.keep(reply_ops.winners(documents).select("height", "row_id")),
+            lambda: _highest(documents),
+            lambda: _highest(stored),
+        )
         # Gaps below the best stored block are filled even if these replies don't reach that far.
-        last = max(-1 if tip is None else tip - chain_ops.CONFIRMATION_LAG, -1 if best is None else best)
-        wanted = without(documents.where(f"height BETWEEN {chain.start_height} AND {last}"), stored)
-
-        def load() -> None:
-            _append_blocks(change, scratch.keep(_by_height(reply_ops.winners(wanted))))
-
-        def report_missing() -> None:
-            ends = spark.range(last + 1, last + 2).toDF("height")
-            heights = stack(stored, wanted.select("height"), ends)
-            change.replace("missing_heights", chain_ops.skipped_runs(heights, chain.start_height))
-
-        in_parallel(spark, load, report_missing, lambda: quarantine(change, judged))
+        last = max(tip - chain_ops.CONFIRMATION_LAG, best)
+        wanted = latest.where(f"height <= {last}").join(stored, "height", "left_anti")
+        beyond = spark.range(last + 1, last + 2, numPartitions=1).toDF("height")
+        obtained = stack(stored, wanted.select("height"), beyond)
+        in_parallel(
+            spark,
+            lambda: _append_blocks(change, matching(documents, wanted.select("row_id"), unique=True)),
+            lambda: change.replace("missing_heights", chain_ops.skipped_runs(obtained, chain.start_height)),
+            lambda: quarantine.rejected_replies(change, judged),
+        )
         _advance_tip(change, tip)
         change.finish(LOADED)
     return SyncResult(store, best)
 
 
+def refetch(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) -> Store:
+    """Apply one batch of refetched blocks to the staged tables, without a confirmation lag."""
+    store = Store.open_or_create(spark, target, chain)
+    with Scratch(spark) as scratch, store.change() as change:
+        upsert_blocks(change, scratch.keep(judge_from(replies, chain.start_height), numbered=True), scratch)
+    return store
+
+
 def upsert_blocks(change: Change, judged: DataFrame, scratch: Scratch, lag: int = 0) -> None:
-    """Let each height hold its latest accepted reply, whatever order the replies come in.
+    """Let each height hold its latest accepted reply, whatever order the numbered `judged` replies come in.
 
     A replaced block goes with all its transactions, inputs and outputs; what it held is remembered in
     `displaced_transactions`. Blocks less than `lag` below the highest height seen wait in `pending_blocks`.
     """
-    spark = change.spark
-    arrived = reply_ops.documents(judged)
-    offered = stack(arrived, change.read("pending_blocks", like=arrived))
-    held = change.read("blocks", like=arrived).select("height", "block_hash", "reply_id")
-    newest = reply_ops.winners(offered)
-    outdated = newest.select("height", "reply_id").join(held.selectExpr("height", "reply_id AS held_id"), "height")
-    winners = scratch.keep(_by_height(without(newest, outdated.where("reply_id <= held_id").select("height"))))
-    tip = _advance_tip(change, _highest(winners))
-    ripe = winners.where(f"height <= {tip - lag}")
-
-    losers = without(offered, stack(winners.select("reply_id"), matching(held, offered.select("height")).select("reply_id")))
+    arrived = reply_ops.documents(judged, "row_id")
+    offered = stack(arrived, change.read("pending_blocks", like=arrived).withColumn("row_id", F.lit(-1)))
+    latest = scratch.keep(_latest_replies(offered, change.read("blocks", like=arrived)))
+    is_ripe = f"height <= {_advance_tip(change, _highest(latest)) - lag}"
+    winners = matching(offered, latest.select("reply_id", "row_id"), unique=True).drop("row_id")
+    losers = without(offered, latest.select("reply_id"), unique=True)
     displaced = losers.selectExpr("height", "block_hash", "explode(transactions.txid) AS txid")
-    if change.has("blocks"):
-        replaced = matching(held, ripe.select("height"))
-        stored = change.read("transactions_initial").selectExpr("block_height AS height", "txid")
-        displaced = stack(displaced, stored.join(replaced.drop("reply_id"), "height"))
 
+    replaced = latest.where(f"{is_ripe} AND row_id IS NOT NULL AND stored_hash IS NOT NULL")
+    if change.has("blocks") and not replaced.isEmpty():
+        stored = change.read("transactions_initial").selectExpr("block_height AS height", "txid")
+        displaced = stack(displaced, stored.join(replaced.selectExpr("height", "stored_hash AS block_hash"), "height"))
+        _delete_blocks(change, replaced.select("height"))
     in_parallel(
-        spark,
-        lambda: _append_blocks(change, ripe, replacing=True),
-        lambda: change.replace("pending_blocks", winners.where(f"height > {tip - lag}")),
+        change.spark,
+        lambda: _append_blocks(change, winners.where(is_ripe)),
+        lambda: change.replace("pending_blocks", winners.where(f"NOT ({is_ripe})")),
         lambda: change.append("displaced_transactions", displaced.distinct()),
-        lambda: quarantine(change, judged),
+        lambda: quarantine.rejected_replies(change, judged),
     )
     change.finish(LOADED)
 
 
-def refetch(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) -> Store:
-    """Apply one batch of refetched blocks to the staged tables, without a confirmation lag."""
-    store = Store.open_or_create(spark, target, chain)
-    with Scratch(spark) as scratch, store.change() as change:
-        upsert_blocks(change, scratch.keep(judge_from(replies, chain.start_height)), scratch)
-    return store
+def _latest_replies(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per offered height: the latest `reply_id`, its `row_id` unless it is stored already, and `stored_hash`."""
+    held = matching(stored.selectExpr("height", "reply_id", "block_hash AS stored_hash"), offered.select("height"))
+    contenders = stack(offered.select("height", "reply_id", "row_id"), held)
+    return contenders.groupBy("height").agg(
+        F.expr("max(reply_id) AS reply_id"),
+        F.expr("max_by(row_id, struct(reply_id, stored_hash IS NOT NULL)) AS row_id"),
+        F.expr("max(stored_hash) AS stored_hash"),
+    )
 
 
 def judge_from(replies: DataFrame, start_height: int) -> DataFrame:
@@ -107,45 +122,25 @@ def judge_from(replies: DataFrame, start_height: int) -> DataFrame:
     return reply_ops.judge(replies).where(f"block IS NULL OR block.height >= {start_height}")
 
 
-def quarantine(change: Change, judged: DataFrame) -> None:
-    """Keep each reply that gave no block, once, with the reason and its body."""
-    rejects = reply_ops.rejects(judged)
-    change.append("rejected_replies", without(rejects, change.read("rejected_replies", like=rejects).select("reply_id")))
-
-
-def _advance_tip(change: Change, seen: int | None) -> int:
-    """Record and give the highest height that any accepted reply has had; -1 before the first."""
-    change.notes["tip"] = max(change.notes.get("tip", -1), -1 if seen is None else seen)
+def _advance_tip(change: Change, seen: int) -> int:
+    """Record and give the highest height that any accepted reply has had."""
+    change.notes["tip"] = max(change.notes.get("tip", _NO_HEIGHT), seen)
     return change.notes["tip"]
 
 
-def _highest(blocks: DataFrame) -> int | None:
-    return blocks.agg(F.max("height")).first()[0]
-
-
-def _by_height(documents: DataFrame) -> DataFrame:
-    """Sorted documents give sorted staged rows, so that Parquet statistics can skip other heights."""
-    return documents.sortWithinPartitions("height")
-
+def _highest(blocks: DataFrame) -> int:
+    _, highest = chain_ops.height_span(blocks)
+    return _NO_HEIGHT if highest is None else highest
 
-def _append_blocks(change: Change, documents: DataFrame, replacing: bool = False) -> None:
-    rows = reply_ops.staged_rows(documents)
 
-    def writer(table: str, table_rows: DataFrame, height: str):
-        def write() -> None:
-            if replacing:
-                change.delete(table, documents.select(F.col("height").alias(height)))
-            change.append(table, table_rows)
+def _append_blocks(change: Change, documents: DataFrame) -> None:
+    tables = zip(STAGED_TABLES, reply_ops.staged_rows(documents))
+    in_parallel(change.spark, *(partial(change.append, table, rows) for table, rows in tables))
 
-        return write
 
-    in_parallel(
-        change.spark,
-        writer("blocks", rows.blocks, "height"),
-        writer("transactions_initial", rows.transactions, "block_height"),
-        writer("transactions_inputs", rows.inputs, "block_height"),
-        writer("transactions_outputs", rows.outputs, "block_height"),
-    )
+def _delete_blocks(change: Change, heights: DataFrame) -> None:
+    keys = {table: heights if table == "blocks" else heights.toDF("block_height") for table in STAGED_TABLES}
+    in_parallel(change.spark, *(partial(change.delete, table, rows) for table, rows in keys.items()))
 
 
 def rows_per_height(staged: Staged) -> DataFrame:

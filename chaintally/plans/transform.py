@@ -1,8 +1,7 @@
 """The transform: from staged tables to the published ledger.
 
-A ledger has the tables `blocks`, `transactions`, `links`, `address_history`, `address_unspent` and
-`stats_addresses`. All but `links` and `blocks` are derived per transaction from the links, so a first
-build, a restart and every later change share `derive`.
+All tables but `links` and `blocks` are derived per transaction from the links, so a first build, a restart
+and every later change share `append_derived`.
 """
 
 from dataclasses import dataclass
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.money import or_zero
 from chaintally.operators import chain, crediting, linking
-from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, matching, stack, without
-from chaintally.plans import checks
+from chaintally.plans import checks, quarantine
 from chaintally.plans.layout import arranged
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
@@ -24,179 +22,149 @@ from chaintally.sources.tables import Staged
 LINKED = "linked"
 TRANSFORMED = "transformed"
 
+LEDGER_TABLES = ("blocks", "transactions", "links", "address_history", "address_unspent", "stats_addresses")
 BLOCK_COLUMNS = ("height", "block_hash", "prev_hash", "next_hash", "block_size", "block_time", "transactions_count")
-TRANSACTION_COLUMNS = (
-    "txid",
-    "block_height",
-    "tx_index",
-    "block_time",
-    "raw_tx",
-    "raw_size",
-    "inputs_count",
-    "outputs_count",
-    "outputs_total",
-)
-_INPUT_COLUMNS = ("txid", "vin", "block_height", "input_data", *linking.OUTPOINT)
-_OUTPUT_COLUMNS = ("txid", "vout", "block_height", "script_pubkey", "output_data")
+TRANSACTION_COLUMNS = (*linking.TRANSACTION_COLUMNS, "raw_size")
 
 
 @dataclass(frozen=True)
 class Derived:
-    """The rows that a set of transactions has in the ledger."""
+    """The rows that a set of transactions has added to the ledger, as written."""
 
     transactions: DataFrame
     history: DataFrame
     unspent: DataFrame
 
+    def figure_terms(self) -> DataFrame:
+        return crediting.figure_terms(self.history, self.unspent)
 
-def derive(transactions: DataFrame, outputs: DataFrame, spends: DataFrame) -> Derived:
-    """The ledger rows of `transactions`, given at least their outputs (with `is_unspent`) and their spends."""
-    receipts = crediting.listings(outputs)
-    moved = crediting.movements(receipts, crediting.listings(spends))
-    return Derived(
-        crediting.with_inputs_total(transactions, spends).sortWithinPartitions("block_height", "tx_index"),
-        arranged("address_history", crediting.positioned(moved, transactions).select(*crediting.HISTORY_COLUMNS)),
-        arranged("address_unspent", crediting.unspent_rows(receipts, transactions)),
-    )
-
-
-def counted(staged: Staged, scratch: Scratch) -> Staged:
-    """The row that counts for each key, typed and computed once."""
-    rows = (
-        linking.counted_transactions(linking.sized(staged.transactions)).select(*TRANSACTION_COLUMNS),
-        linking.counted_inputs(staged.inputs.select(*_INPUT_COLUMNS)),
-        linking.counted_outputs(linking.decoded(staged.outputs.select(*_OUTPUT_COLUMNS))),
-    )
-    kept = in_parallel(staged.blocks.sparkSession, *(lambda table=table: scratch.keep(table) for table in rows))
-    return Staged(staged.blocks.select(*BLOCK_COLUMNS), *kept)
 
+def transform(store: Store, staged: Staged) -> None:
+    """Transform every stored block, set aside what can't be used, check the result and publish it at once.
 
-def build(change: Change, rows: Staged, heights: DataFrame | None = None) -> None:
-    """Write a whole ledger from `counted` rows: all links, and the transactions at `heights` or at any."""
-    links = change.replace("links", linking.link(rows.inputs, rows.outputs))
-    transactions = rows.transactions if heights is None else matching(rows.transactions, heights.toDF("block_height"))
-    derived = derive(transactions, linking.outputs_of(links), linking.spends_of(links))
-
-    def write_transactions_and_blocks() -> None:
-        written = change.replace("transactions", derived.transactions)
-        blocks = with_totals(chain.with_next_hashes(rows.blocks).drop("changed"), written)
-        if heights is not None:
-            blocks = stack(matching(blocks, heights), without(blocks, heights).select(*BLOCK_COLUMNS)).fillna(False, ["processed"])
-        change.replace("blocks", blocks)
-
-    def write_address_tables() -> None:
-        history, unspent = in_parallel(
-            change.spark,
-            lambda: change.replace("address_history", derived.history),
-            lambda: change.replace("address_unspent", derived.unspent),
+    Raises `checks.BrokenLedger`, and publishes nothing, if a key that the ledger relies on doesn't hold.
+    """
+    with Scratch(store.spark) as scratch, store.change() as change:
+        in_parallel(
+            store.spark,
+            lambda: _build(change, counted(staged), staged.blocks.select("height")),
+            lambda: quarantine.unused_rows(change, staged, scratch),
         )
-        figures = crediting.add_figures(crediting.figure_terms(history, unspent))
-        change.replace("stats_addresses", arranged("stats_addresses", crediting.statistics(figures)))
-
-    in_parallel(change.spark, write_transactions_and_blocks, write_address_tables)
-
-
-def with_totals(blocks: DataFrame, transactions: DataFrame) -> DataFrame:
-    """`blocks` as processed, with the value that the transactions at their height spend and pay out."""
-    totals = crediting.block_totals(transactions).select("height", "inputs_total", "outputs_total")
-    return lookup(blocks.select(*BLOCK_COLUMNS), totals, ["height"], "left").select(
-        *BLOCK_COLUMNS,
-        or_zero("inputs_total").alias("inputs_total"),
-        or_zero("outputs_total").alias("outputs_total"),
-        F.lit(True).alias("processed"),
-    )
+        in_parallel(
+            store.spark,
+            lambda: checks.check_ledger(change),
+            lambda: quarantine.malformed_outputs(change, linking.outputs_of(change.read("links"))),
+        )
+        change.finish(TRANSFORMED)
 
 
 def build_ledger(store: Store, staged: Staged) -> None:
     """Publish a ledger for merges to continue. As in those, a transaction counts even without its block."""
-    with Scratch(store.spark) as scratch, store.change() as change:
-        build(change, counted(staged, scratch))
+    with store.change() as change:
+        _build(change, counted(staged))
         change.finish(TRANSFORMED)
 
 
 def build_processed(store: Store, staged: Staged) -> None:
     """Write the ledger as a stopped transform left it: all links, but only the heights it had finished."""
-    finished = without(staged.blocks.select("height"), chain.pending_heights(staged.blocks))
     with Scratch(store.spark) as scratch, store.change() as change:
-        build(change, counted(staged, scratch), finished)
+        _build(change, counted(staged), scratch.keep(chain.processed_heights(staged.blocks)))
         change.finish(LINKED)
 
 
-def transform(store: Store, staged: Staged) -> None:
-    """Transform every stored block, set aside what can't be used, check the result and publish it at once.
-
-    Raises `checks.BrokenLedger`, and publishes nothing, if a key that the ledger relies on doesn't hold.
-    """
+def resume(store: Store, staged: Staged) -> DataFrame:
+    """Transform the blocks of a ledger that aren't processed yet, and give the history rows that this adds."""
     with Scratch(store.spark) as scratch, store.change() as change:
-        rows = counted(staged, scratch)
+        blocks, links = store.read("blocks"), store.read("links")
+        heights = scratch.keep(chain.pending_heights(blocks))
+        change.finish(TRANSFORMED)
+        if heights.isEmpty():
+            return store.read("address_history").limit(0)
+        pending = matching(counted(staged).transactions, heights.toDF("block_height"), unique=True)
+        txids = scratch.keep(pending.select("txid"))
+        transactions, outputs, spends = (
+            matching(rows, txids, unique=True)
+            for rows in (staged.transactions, linking.outputs_of(links), linking.spends_of(links))
+        )
+        added = append_derived(change, _counted_transactions(transactions), outputs, spends)
+        finished = with_totals(matching(blocks, heights, unique=True), added.transactions)
         in_parallel(
             store.spark,
-            lambda: build(change, rows, rows.blocks.select("height")),
-            lambda: _quarantine(change, staged, rows),
+            lambda: change.upsert("blocks", finished, ["block_hash"]),
+            lambda: adjust_statistics(change, added.figure_terms(), scratch),
         )
-        checks.check_ledger(change)
-        change.finish(TRANSFORMED)
+    return added.history
 
 
-def _quarantine(change: Change, staged: Staged, rows: Staged) -> None:
-    """Keep each row that the ledger doesn't use, with the reason. Exact replays of a used row aren't kept."""
+def counted(staged: Staged) -> Staged:
+    """The row that counts for each key, with the columns that the ledger keeps and outputs decoded."""
+    return Staged(
+        staged.blocks.select(*BLOCK_COLUMNS),
+        _counted_transactions(staged.transactions),
+        linking.counted_inputs(staged.inputs.select(*linking.INPUT_COLUMNS)),
+        linking.counted_outputs(linking.decoded(staged.outputs.select(*linking.OUTPUT_COLUMNS))),
+    )
 
-    def superseded(all_rows: DataFrame, winners: DataFrame, identity: tuple[str, ...]) -> DataFrame:
-        return without(all_rows, winners.select(*identity)).distinct().selectExpr("*", "'superseded' AS reason")
 
-    blockless = without(rows.transactions.drop("raw_size"), rows.blocks.selectExpr("height AS block_height"))
-    transactions = stack(
-        superseded(staged.transactions, rows.transactions, ("txid", *linking.CHAIN_ORDER)),
-        blockless.selectExpr("*", "'no_block' AS reason"),
-    )
-    inputs = superseded(staged.inputs, rows.inputs, (*linking.INPUT_KEY, "block_height"))
-    outputs = stack(
-        superseded(staged.outputs, rows.outputs, (*linking.OUTPUT_KEY, "block_height")),
-        rows.outputs.where(f"NOT ({linking.WELL_FORMED})").selectExpr(*_OUTPUT_COLUMNS, "'malformed' AS reason"),
-    )
+def _counted_transactions(transactions: DataFrame) -> DataFrame:
+    return linking.counted_transactions(linking.sized(transactions).select(*TRANSACTION_COLUMNS))
+
+
+def _build(change: Change, rows: Staged, heights: DataFrame | None = None) -> None:
+    """Write a whole ledger from `counted` rows: all links, and the transactions at `heights` or at any."""
+    for table in LEDGER_TABLES:
+        change.drop(table)
+    links = change.append("links", linking.link(rows.inputs, rows.outputs))
+    transactions = rows.transactions if heights is None else matching(rows.transactions, heights.toDF("block_height"))
+    added = append_derived(change, transactions, linking.outputs_of(links), linking.spends_of(links))
+
+    linked = chain.with_next_hashes(rows.blocks)
+    if heights is None:
+        blocks = with_totals(linked, added.transactions)
+    else:
+        done = lookup(linked, heights.distinct().selectExpr("height", "true AS is_done"), ["height"], "left")
+        blocks = with_totals(done, added.transactions, processed="is_done IS NOT NULL")
+    stats = crediting.statistics(crediting.add_figures(added.figure_terms()))
     in_parallel(
         change.spark,
-        lambda: change.replace("quarantined_transactions", transactions),
-        lambda: change.replace("quarantined_inputs", inputs),
-        lambda: change.replace("quarantined_outputs", outputs),
+        lambda: change.append("blocks", blocks),
+        lambda: change.append("stats_addresses", arranged("stats_addresses", stats)),
     )
 
 
-def decode_outputs(store: Store, ledger: Ledger) -> DataFrame:
-    """Publish the typed outputs on their own, with the malformed ones and their text set aside. Gives both."""
-    typed = ledger.all_outputs.selectExpr(
-        "txid", "vout", "block_height", "value", "addresses", f"IF({linking.WELL_FORMED}, NULL, output_data) AS output_data"
+def append_derived(
+    change: Change, transactions: DataFrame, outputs: DataFrame, spends: DataFrame, others: DataFrame | None = None
+) -> Derived:
+    """Append the rows of `transactions`, given at least their outputs (with `is_unspent`) and their spends.
+
+    Outputs of the txids in `others`, which the ledger has already, get unspent rows too, but no history.
+    The transactions are written first, so their raw bytes pass through one shuffle and aren't read again.
+    """
+    completed = crediting.with_inputs_total(transactions, spends)
+    written = change.append("transactions", completed.sortWithinPartitions("block_height", "tx_index"))
+    receipts = crediting.listings(outputs)
+    moved = crediting.movements(crediting.legs(receipts, crediting.listings(spends)))
+    history = crediting.positioned(moved, written).select(*crediting.HISTORY_COLUMNS)
+    unspent = crediting.unspent_rows(receipts, written if others is None else stack(written.select("txid"), others))
+    address_rows = in_parallel(
+        change.spark,
+        lambda: change.append("address_history", arranged("address_history", history)),
+        lambda: change.append("address_unspent", arranged("address_unspent", unspent)),
     )
-    with store.change() as change:
-        outputs = change.replace("decoded_outputs", typed)
-        change.replace("quarantined_outputs", outputs.where(f"NOT ({linking.WELL_FORMED})").drop("value", "addresses"))
-    return outputs
+    return Derived(written, *address_rows)
 
 
-def resume(store: Store, staged: Staged) -> DataFrame:
-    """Transform the blocks of a ledger that aren't processed yet, and give the history rows that this adds."""
-    with Scratch(store.spark) as scratch, store.change() as change:
-        blocks, links = store.read("blocks"), store.read("links")
-        heights = scratch.keep(chain.pending_heights(blocks))
-        change.finish(TRANSFORMED)
-        if heights.isEmpty():
-            return store.read("address_history").limit(0)
-        waiting = linking.counted_transactions(linking.sized(staged.transactions)).select(*TRANSACTION_COLUMNS)
-        transactions = scratch.keep(matching(waiting, heights.toDF("block_height")))
-        txids = transactions.select("txid")
-        derived = derive(transactions, matching(linking.outputs_of(links), txids), matching(linking.spends_of(links), txids))
-        written, history, unspent = in_parallel(
-            store.spark,
-            lambda: change.append("transactions", derived.transactions),
-            lambda: change.append("address_history", derived.history),
-            lambda: change.append("address_unspent", derived.unspent),
-        )
-        in_parallel(
-            store.spark,
-            lambda: change.upsert("blocks", with_totals(matching(blocks, heights), written), ["block_hash"]),
-            lambda: adjust_statistics(change, crediting.figure_terms(history, unspent), scratch),
-        )
-    return history
+def with_totals(blocks: DataFrame, transactions: DataFrame, processed: str = "true") -> DataFrame:
+    """`blocks` with the value that the transactions at their height spend and pay out.
+
+    Blocks that fail the SQL condition `processed` are flagged so, and have no totals yet.
+    """
+    amounts = ("inputs_total", "outputs_total")
+    totals = crediting.block_totals(transactions).select("height", *amounts)
+    flagged = blocks.selectExpr(*BLOCK_COLUMNS, f"{processed} AS processed")
+    return lookup(flagged, totals, ["height"], "left").select(
+        *BLOCK_COLUMNS, *(F.when(F.col("processed"), or_zero(name)).alias(name) for name in amounts), "processed"
+    )
 
 
 def adjust_statistics(change: Change, terms: DataFrame, scratch: Scratch) -> None:
@@ -206,27 +174,35 @@ def adjust_statistics(change: Change, terms: DataFrame, scratch: Scratch) -> Non
     stored = crediting.confirmed_figures(change.read("stats_addresses", like=crediting.statistics(differences)))
     touched = differences.select("address")
     figures = crediting.add_figures(stack(differences, stored.join(touched, "address", "left_semi")))
+    stats = crediting.statistics(figures.where("count_history > 0"))
     in_parallel(
         change.spark,
         lambda: change.delete("stats_addresses", touched),
-        lambda: change.append("stats_addresses", crediting.statistics(figures.where("count_history > 0")).sortWithinPartitions("address")),
+        lambda: change.append("stats_addresses", stats.sortWithinPartitions("address")),
     )
 
 
-def rows_per_block(ledger: Snapshot) -> DataFrame:
-    """Per height of a published ledger: its totals, and how many rows its transactions have in each table."""
-    transactions = ledger.read("transactions").select("txid", "block_height")
+def rows_per_block(ledger: Snapshot, heights: DataFrame | None = None) -> DataFrame:
+    """Per height of a ledger, or of just `heights`: its totals, and the rows that its transactions have."""
+
+    def at_heights(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumnRenamed("block_height", "height")
+        return rows if heights is None else matching(rows, heights)
+
+    transactions = at_heights(ledger.read("transactions")).select("txid", "height")
+    unspent = lookup(ledger.read("address_unspent").select("txid"), transactions, ["txid"])
     rows = stack(
-        transactions.selectExpr("block_height", "1 AS transaction"),
-        ledger.read("address_history").selectExpr("block_height", "1 AS history"),
-        lookup(ledger.read("address_unspent").select("txid"), transactions, ["txid"]).selectExpr("block_height", "1 AS unspent"),
-    )
-    counts = rows.groupBy(F.col("block_height").alias("height")).agg(
-        F.expr("count(transaction) AS tx_count"), F.expr("count(history) AS history_rows"), F.expr("count(unspent) AS unspent_rows")
+        at_heights(ledger.read("blocks")).select("height", "inputs_total", "outputs_total", "processed"),
+        transactions.selectExpr("height", "1 AS transaction"),
+        at_heights(ledger.read("address_history")).selectExpr("height", "1 AS history"),
+        unspent.selectExpr("height", "1 AS unspent"),
     )
-    heights = ledger.read("blocks").select("height", "inputs_total", "outputs_total", "processed").distinct()
-    return (
-        heights.join(counts, "height", "left")
-        .fillna(0, ["tx_count", "history_rows", "unspent_rows"])
-        .select("height", "tx_count", "inputs_total", "outputs_total", "history_rows", "unspent_rows", "processed")
+    counted_rows = rows.groupBy("height").agg(
+        F.expr("count(transaction) AS tx_count"),
+        F.expr("max(inputs_total) AS inputs_total"),
+        F.expr("max(outputs_total) AS outputs_total"),
+        F.expr("count(history) AS history_rows"),
+        F.expr("count(unspent) AS unspent_rows"),
+        F.expr("bool_and(processed) AS processed"),
     )
+    return counted_rows.where("processed IS NOT NULL")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from chaintally.operators import mempool
 from chaintally.operators.ledger import Ledger
-from chaintally.operators.relational import matching, stack, without
+from chaintally.operators.relational import matching, stack
 from chaintally.plans.layout import arranged
 from chaintally.sources.store import Snapshot, Store
 
@@ -16,7 +16,7 @@ def record_sightings(store: Store, sightings: DataFrame) -> None:
     sighted = mempool.first_sightings(sightings).selectExpr("*", *_NO_POSITION)
     known = stack(*(store.read(table, like=sighted) for table in ("sighted_transactions", "evicted_transactions")))
     with store.change() as change:
-        change.append("sighted_transactions", without(sighted, known.select("txid")))
+        change.append("sighted_transactions", sighted.join(known, "txid", "left_anti"))
 
 
 def confirm(store: Store, ledger: Ledger) -> None:
@@ -28,9 +28,10 @@ def confirm(store: Store, ledger: Ledger) -> None:
     waiting = store.read("sighted_transactions").where("block_height IS NULL")
     positions = ledger.transactions.select("txid", "block_height", "tx_index")
     with store.change() as change:
-        mined = change.upsert("sighted_transactions", waiting.drop("block_height", "tx_index").join(positions, "txid"), ["txid"])
-        unmined = without(waiting, mined.select("txid"))
-        evicted = change.append("evicted_transactions", matching(unmined, mempool.outspent(unmined, ledger.inputs)))
+        placed = waiting.drop("block_height", "tx_index").join(positions, "txid")
+        unmined = waiting.join(change.upsert("sighted_transactions", placed, ["txid"]), "txid", "left_anti")
+        outspent = matching(unmined, mempool.outspent(unmined, ledger.inputs), unique=True)
+        evicted = change.append("evicted_transactions", outspent)
         change.delete("sighted_transactions", evicted.select("txid"))
 
 

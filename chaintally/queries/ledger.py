@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.hashes import readable
 from chaintally.functions.money import money
-from chaintally.operators import crediting, economy, linking
+from chaintally.operators import chain, crediting, economy, linking
 from chaintally.operators.ledger import Ledger, PublishedLedger
-from chaintally.plans import incremental, transform
+from chaintally.plans import incremental, quarantine, transform
 from chaintally.plans.layout import arranged
 from chaintally.queries.support import ledger_of, new_store, published
-from chaintally.sources.tables import Staged, read_staged
+from chaintally.sources.tables import read_staged
 
 # How many blocks `rollback_from_height` takes off the top.
 ROLLBACK_DEPTH = 10
@@ -18,7 +18,7 @@ ROLLBACK_DEPTH = 10
 
 def value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each output's value and addresses, typed. Malformed outputs are quarantined with their text."""
-    outputs = transform.decode_outputs(new_store(spark), ledger_of(spark, data_dir))
+    outputs = quarantine.publish_decoded(new_store(spark), ledger_of(spark, data_dir).all_outputs)
     well_formed = F.expr(f"{linking.WELL_FORMED} AS well_formed")
     return readable(outputs.select("txid", "vout", "block_height", well_formed, money("value").alias("value"), "addresses"))
 
@@ -85,17 +85,13 @@ def resume_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(transform.resume(store, staged).drop("block_time"))
 
 
-def _height_span(staged: Staged) -> tuple[int | None, int | None]:
-    return tuple(staged.blocks.agg(F.min("height"), F.max("height")).first())
-
-
 def catch_up_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ledger from nine tenths of the heights and merge the rest in two batches.
 
     Gives each address's final figures, and whether the merges inserted, updated or left them unchanged.
     """
     staged, store = read_staged(spark, data_dir), new_store(spark)
-    lowest, highest = (height or 0 for height in _height_span(staged))
+    lowest, highest = (height or 0 for height in chain.height_span(staged.blocks))
     cut = lowest + (highest - lowest) * 9 // 10
     halfway = (cut + highest) // 2
     transform.build_ledger(store, staged.at_heights(f"<= {cut}"))
@@ -110,7 +106,7 @@ def rollback_from_height(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, store = read_staged(spark, data_dir), new_store(spark)
     transform.build_ledger(store, staged)
     before = PublishedLedger(store).figures
-    _, highest = _height_span(staged)
+    _, highest = chain.height_span(staged.blocks)
     if highest is not None:
         incremental.roll_back(store, highest - ROLLBACK_DEPTH + 1)
     changes = crediting.figure_changes(before, PublishedLedger(store).figures).where("change != 'unchanged'")

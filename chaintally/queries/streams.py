@@ -5,6 +5,7 @@ it has caught up, just as it does when a scheduler runs it.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,52 +13,60 @@ from pyspark.sql.streaming import StreamingQuery
 from chaintally.functions.hashes import readable
 from chaintally.operators import crediting
 from chaintally.queries.support import MAIN_CHAIN, TEST_CHAIN, new_store
+from chaintally.session import in_parallel
 from chaintally.sources.landing import Backfill
 from chaintally.sources.store import Chain, Store
-from chaintally.sources.tables import read_table
+from chaintally.sources.tables import read_replies, read_staged, read_table
 from chaintally.streaming import coins, mempool, node
 
 DELIVERIES = 3
 
-_INPUTS_AND_OUTPUTS = ("transactions_inputs", "transactions_outputs")
 
-
-def _backfilled(
-    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *tables: str, chain: Chain = MAIN_CHAIN
-) -> Store:
+def _backfilled(job: Callable[..., StreamingQuery], *tables: DataFrame, chain: Chain = MAIN_CHAIN) -> Store:
+    spark = tables[0].sparkSession
     store = new_store(spark, chain)
-    backfills = [Backfill(read_table(spark, data_dir, table), table, DELIVERIES) for table in tables]
-    for _ in zip(*(backfill.deliver() for backfill in backfills)):
+    backfills = in_parallel(spark, *(partial(Backfill, rows, DELIVERIES) for rows in tables))
+    for delivery in range(DELIVERIES):
+        for backfill in backfills:
+            backfill.deliver(delivery)
         job(store, *(backfill.stream for backfill in backfills)).awaitTermination()
     return store
 
 
+def _inputs_and_outputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    staged = read_staged(spark, data_dir)
+    return staged.inputs.drop("input_data"), staged.outputs
+
+
 def follow_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the node's replies, storing each block once it is three deep. Gives stored and pending blocks."""
-    blocks = node.followed_blocks(_backfilled(spark, data_dir, node.follow_blocks, "node_replies", chain=TEST_CHAIN))
+    blocks = node.followed_blocks(_backfilled(node.follow_blocks, read_replies(spark, data_dir), chain=TEST_CHAIN))
     counts = ("transactions_count", "inputs_count", "outputs_count", "outputs_total")
     return readable(blocks.select("height", "block_hash", "state", *counts))
 
 
 def stream_reorg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each height at which the node has reported more than one best block."""
-    return readable(_backfilled(spark, data_dir, node.alert_on_reorgs, "node_polls").read("reorg_alerts"))
+    store = _backfilled(node.alert_on_reorgs, read_table(spark, data_dir, "node_polls"))
+    return readable(store.read("reorg_alerts"))
 
 
 def stream_address_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address statistics, kept current while inputs and outputs arrive."""
-    store = _backfilled(spark, data_dir, coins.maintain_address_stats, *_INPUTS_AND_OUTPUTS)
+    store = _backfilled(coins.maintain_address_stats, *_inputs_and_outputs(spark, data_dir))
     return crediting.confirmed_figures(store.read("stats_addresses"))
 
 
 def stream_spend_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spend, emitted once both the input and its output have arrived."""
-    return readable(_backfilled(spark, data_dir, coins.emit_spend_links, *_INPUTS_AND_OUTPUTS).read("spend_links"))
+    store = _backfilled(coins.emit_spend_links, *_inputs_and_outputs(spark, data_dir))
+    return readable(store.read("spend_links"))
 
 
 def stream_unspent_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unspent set, kept by inserting new outputs and deleting spent ones."""
-    return readable(_backfilled(spark, data_dir, coins.maintain_unspent_set, *_INPUTS_AND_OUTPUTS).read("unspent_outputs"))
+    store = _backfilled(coins.maintain_unspent_set, *_inputs_and_outputs(spark, data_dir))
+    return readable(store.read("unspent_outputs"))
 
 
 def stream_wallet_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +76,11 @@ def stream_wallet_notifications(spark: SparkSession, data_dir: str) -> DataFrame
     def job(store: Store, outputs: DataFrame) -> StreamingQuery:
         return coins.notify_wallets(store, outputs, watched)
 
-    return readable(_backfilled(spark, data_dir, job, "transactions_outputs").read("wallet_notifications"))
+    store = _backfilled(job, read_table(spark, data_dir, "transactions_outputs"))
+    return readable(store.read("wallet_notifications"))
 
 
 def stream_mempool_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly inflow of new unconfirmed transactions, and the fees they offer."""
-    return _backfilled(spark, data_dir, mempool.chart_hourly_inflow, "mempool_sightings").read("hourly_inflow")
+    store = _backfilled(mempool.chart_hourly_inflow, read_table(spark, data_dir, "mempool_sightings"))
+    return store.read("hourly_inflow")

@@ -1,6 +1,11 @@
 """The few file operations that the jobs need, on whatever file system Hadoop knows for a path."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new folder. Nobody learns its path before it is complete, so it needs no marker file."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
 
 
 class Folder:

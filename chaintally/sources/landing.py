@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.sources.files import Folder
+from chaintally.sources.files import Folder, write_parquet
 from chaintally.sources.scratch import work_folder
 from chaintally.sources.tables import SCHEMAS
 
@@ -43,19 +43,17 @@ class Backfill:
     Rows are dealt out in turn, so deliveries are of equal size and in no order of height or time.
     """
 
-    def __init__(self, rows: DataFrame, table: str, deliveries: int):
+    def __init__(self, rows: DataFrame, deliveries: int):
         spark = rows.sparkSession
         self._folder = Folder(spark, work_folder(spark, "backfill"))
-        self._deliveries = deliveries
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
         # One file without rows, so that even an empty table gives the job a batch to create its tables in.
-        rows.limit(0).write.parquet(f"{self._folder.path}/landed")
-        self.stream = stream_landed(spark, f"{self._folder.path}/landed", table, "parquet")
-
-    def deliver(self) -> Iterator[int]:
-        """Land one more delivery at each step."""
-        for number in range(self._deliveries):
-            if self._folder.exists(f"waiting/delivery={number}"):
-                self._folder.move(f"waiting/delivery={number}", f"landed/{number}")
-            yield number
+        write_parquet(rows.limit(0), f"{self._folder.path}/landed")
+        reader = spark.readStream.schema(rows.schema).options(**_read_options("parquet"))
+        self.stream = reader.parquet(f"{self._folder.path}/landed")
+
+    def deliver(self, number: int) -> None:
+        """Land one of the deliveries, which are numbered from 0."""
+        if self._folder.exists(f"waiting/delivery={number}"):
+            self._folder.move(f"waiting/delivery={number}", f"landed/{number}")

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chaintally.sources.files import Folder
+from chaintally.session import in_parallel
+from chaintally.sources.files import Folder, write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,10 +51,17 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._shared.remove(self._own_name)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, numbered: bool = False) -> DataFrame:
+        """`rows` as written. If `numbered`, each gets a `row_id` that tells it even from an exact copy."""
+        if numbered:
+            rows = rows.withColumn("row_id", F.monotonically_increasing_id())
         return _write_and_read(self._spark, rows, f"{self._shared.path}/{self._own_name}/{uuid.uuid4().hex}")
 
+    def keep_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """Keep several tables, written side by side."""
+        return in_parallel(self._spark, *(partial(self.keep, rows) for rows in tables))
+
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from chaintally.sources.files import Folder
+from chaintally.sources.files import Folder, write_parquet
 
 LAYOUT_VERSION = 1
 
@@ -51,6 +51,10 @@ class Snapshot:
         self.root = root
         self.manifest = manifest
 
+    @property
+    def chain(self) -> Chain:
+        return Chain(self.manifest["coin"], self.manifest["chain"], self.manifest["start_height"])
+
     @property
     def commit(self) -> int:
         return self.manifest["commit"]
@@ -90,7 +94,7 @@ class Snapshot:
             key = key_text.split(",")
             removed = self._scan(StructType([schema[name] for name in key]), folders)
             removed = removed.toDF(*(f"_removed_{name}" for name in key), "_removed_by")
-            matches = [f"{name} = _removed_{name}" for name in key] + [f"{_COMMIT} < _removed_by"]
+            matches = [f"{name} <=> _removed_{name}" for name in key] + [f"{_COMMIT} < _removed_by"]
             rows = rows.join(removed, F.expr(" AND ".join(matches)), "left_anti")
         return rows.drop(_COMMIT)
 
@@ -126,11 +130,11 @@ class Change(Snapshot):
         return written
 
     def delete(self, table: str, keys: DataFrame) -> None:
-        """Remove the stored rows that agree with a row of `keys` in all its columns. Nulls match nothing."""
+        """Remove the stored rows that equal a row of `keys`, nulls included. A key may repeat only a few times."""
         if self.has(table):
             schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
             typed = keys.to(StructType([schema[name] for name in keys.columns]))
-            self._record_removal(table, keys.columns, self._write(table, typed.distinct()))
+            self._record_removal(table, keys.columns, self._write(table, typed))
 
     def drop(self, table: str) -> None:
         self.manifest["tables"].pop(table, None)
@@ -148,7 +152,7 @@ class Change(Snapshot):
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = self.new_folder(table)
-        rows.withColumn(_COMMIT, F.expr(f"{self.commit}L")).write.parquet(f"{self.root}/{folder}")
+        write_parquet(rows.withColumn(_COMMIT, F.expr(f"{self.commit}L")), f"{self.root}/{folder}")
         return folder
 
     def _record_removal(self, table: str, key: Sequence[str], folder: str) -> None:

@@ -1,6 +1,6 @@
 """The input tables. Each is `NAME.parquet`, a file or a folder, under one data folder."""
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +27,7 @@ SCHEMAS = {
 STAGED_TABLES = ("blocks", "transactions_initial", "transactions_inputs", "transactions_outputs")
 
 
-@dataclass(frozen=True)
-class Staged:
+class Staged(NamedTuple):
     """The four tables that a load writes, as it left them: with replays, gaps and losing blocks."""
 
     blocks: DataFrame
@@ -48,5 +47,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The node's replies. Parsing them is slow, so they are dealt out if there are fewer files than cores."""
+    replies = read_table(spark, data_dir, "node_replies")
+    cores = spark.sparkContext.defaultParallelism
+    return replies if len(replies.inputFiles()) >= cores else replies.repartition(cores)
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> Staged:
     return Staged(*(read_table(spark, data_dir, name) for name in STAGED_TABLES))

@@ -5,11 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chaintally.plans.maintenance import compact
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Change, Store
 
 BatchStep = Callable[[Change, DataFrame, Scratch], None]
 
+# Each batch adds a folder or two to a table. At this many the table is rewritten, so reads don't slow down.
+COMPACT_AT_FOLDERS = 1000
+
 
 def start(
     store: Store, name: str, stream: DataFrame, step: BatchStep, every: str | None, output_mode: str = "append"
@@ -18,7 +22,7 @@ def start(
 
     The batch number is published in the same commit as the batch's rows. Spark may hand over a batch
     again after a failure; its number then shows that there is nothing left to do. Steps get the batch as
-    a written table, so it is computed once and their joins run with adaptive execution.
+    a written table with a `row_id`, so it is computed once and their joins run with adaptive execution.
     """
     progress = f"{name}_batch"
 
@@ -28,8 +32,9 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with Scratch(store.spark) as scratch, store.change() as change:
-            step(change, scratch.keep(batch), scratch)
+            step(change, scratch.keep(batch, numbered=True), scratch)
             change.notes[progress] = number
+        compact(store, COMPACT_AT_FOLDERS)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}

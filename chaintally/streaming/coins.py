@@ -73,40 +73,35 @@ def maintain_address_stats(store: Store, inputs: DataFrame, outputs: DataFrame,
     difference of link rows. `address_legs` counts an address's receipts and sendings per txid, which
     tells when that txid enters or leaves its history.
     """
+    spending, paying = inputs.drop(*linking.TEXTS), linking.decoded(outputs).drop(*linking.TEXTS)
 
     def step(change: Change, arrivals: DataFrame, scratch: Scratch) -> None:
-        new_inputs, new_outputs = in_parallel(
-            change.spark,
-            lambda: scratch.keep(linking.counted_inputs(arrivals.select(*inputs.columns))),
-            lambda: scratch.keep(linking.counted_outputs(arrivals.select(*decoded.columns))),
-        )
+        new_inputs = arrivals.where("vin IS NOT NULL").select(*spending.columns)
+        new_outputs = arrivals.where("vout IS NOT NULL").select(*paying.columns)
         relinked = relinking.add_rows(change, new_inputs, new_outputs, scratch)
         differences = scratch.keep(_leg_differences(relinked))
         key = ["address", "txid"]
         stored = change.read("address_legs", like=differences).select(*key, "legs").join(differences, key, "left_semi")
         counted = differences.join(stored.withColumnRenamed("legs", "before"), key, "left").fillna(0, ["before"])
         terms = counted.withColumn("count_history", F.expr("IF(before + legs > 0, 1, 0) - IF(before > 0, 1, 0)"))
+        recounted = counted.where("legs != 0").selectExpr(*key, "before + legs AS legs")
         in_parallel(
             change.spark,
-            lambda: change.upsert("address_legs", counted.where("legs != 0").selectExpr(*key, "before + legs AS legs"), key),
+            lambda: change.upsert("address_legs", recounted, key),
             lambda: adjust_statistics(change, terms, scratch),
         )
 
-    decoded = linking.decoded(outputs)
-    return batches.start(store, "address_stats", stack(inputs, decoded), step, every)
+    return batches.start(store, "address_stats", stack(spending, paying), step, every)
 
 
 def _leg_differences(relinked: relinking.Relinked) -> DataFrame:
-    def legs(links: DataFrame, sign: int) -> DataFrame:
-        return stack(
-            crediting.listings(linking.outputs_of(links)).selectExpr(
-                "address", "txid", f"{sign} AS sign", "value AS received", "is_unspent"
-            ),
-            crediting.listings(linking.spends_of(links)).selectExpr("address", "txid", f"{sign} AS sign", "value AS sent"),
-        )
-
+    links = relinked.signed()
+    legs = stack(
+        linking.outputs_of(links).selectExpr("addresses", "txid", "sign", "value AS received", "is_unspent"),
+        linking.spends_of(links).selectExpr("addresses", "txid", "sign", "value AS sent"),
+    )
     return (
-        stack(legs(relinked.before, -1), legs(relinked.after, 1))
+        crediting.listings(legs)
         .groupBy("address", "txid")
         .agg(
             F.expr("sum(sign) AS legs"),
@@ -126,7 +121,7 @@ def notify_wallets(store: Store, outputs: DataFrame, watched: DataFrame, every:
         key = ["wallet_id", "address", "txid", "vout", "block_height"]
         # Narrowing the stored table first lets a small batch be broadcast instead of that table shuffled.
         earlier = notified.join(paid.select("txid", "vout", "block_height"), key[2:], "left_semi")
-        change.append("wallet_notifications", without(payments, earlier.select(*key)))
+        change.append("wallet_notifications", without(payments, earlier.select(*key), unique=True))
 
     paid = linking.decoded(outputs).select("txid", "vout", "block_height", "value", "addresses")
     return batches.start(store, "wallet_notifications", paid, step, every)

@@ -18,11 +18,18 @@ def chart_hourly_inflow(store: Store, sightings: DataFrame, every: str | None =
     back, so both hours are added up again from `first_sightings`.
     """
 
-    def step(change: Change, arrivals: DataFrame, scratch: Scratch) -> None:
+    def step(change: Change, batch: DataFrame, scratch: Scratch) -> None:
+        arrivals = batch.drop("row_id")
         known = matching(change.read("first_sightings", like=arrivals), arrivals.select("txid"))
-        earliest = change.upsert("first_sightings", mempool.first_sightings(stack(known, arrivals)), ["txid"])
-        hours = scratch.keep(stack(known, earliest).select("window_start").distinct())
-        inflow = mempool.hourly_inflow(matching(change.read("first_sightings"), hours))
-        in_parallel(change.spark, lambda: change.delete("hourly_inflow", hours), lambda: change.append("hourly_inflow", inflow))
+        sighted = stack(known, arrivals)
+        hours, _ = in_parallel(
+            change.spark,
+            lambda: scratch.keep(sighted.select("window_start").distinct()),
+            lambda: change.upsert("first_sightings", mempool.first_sightings(sighted), ["txid"]),
+        )
+        inflow = mempool.hourly_inflow(matching(change.read("first_sightings"), hours, unique=True))
+        in_parallel(
+            change.spark, lambda: change.delete("hourly_inflow", hours), lambda: change.append("hourly_inflow", inflow)
+        )
 
     return batches.start(store, "hourly_inflow", mempool.with_hour(sightings.drop("inputs", "outputs")), step, every)

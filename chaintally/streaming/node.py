@@ -17,7 +17,7 @@ def follow_blocks(store: Store, node_replies: DataFrame, every: str | None = Non
     def step(change: Change, judged: DataFrame, scratch: Scratch) -> None:
         sync.upsert_blocks(change, judged, scratch, lag=chain.CONFIRMATION_LAG)
 
-    return batches.start(store, "blocks", sync.judge_from(node_replies, store.manifest["start_height"]), step, every)
+    return batches.start(store, "blocks", sync.judge_from(node_replies, store.chain.start_height), step, every)
 
 
 def followed_blocks(tables: Snapshot) -> DataFrame:
@@ -32,8 +32,8 @@ def alert_on_reorgs(store: Store, polls: DataFrame, every: str | None = None) ->
     """Keep `reorg_alerts` at the heights for which the node has named more than one best block."""
 
     def step(change: Change, updated_tips: DataFrame, _: Scratch) -> None:
-        change.upsert("reported_tips", updated_tips, ["tip_height", "best_hash"])
+        change.upsert("reported_tips", updated_tips.drop("row_id"), ["tip_height", "best_hash"])
         tips = matching(change.read("reported_tips"), updated_tips.select("tip_height"))
         change.upsert("reorg_alerts", chain.reorg_alerts(tips), ["tip_height"])
 
-    return batches.start(store, "reorg_alerts", chain.reported_tips(polls, store.manifest["chain"]), step, every, "update")
+    return batches.start(store, "reorg_alerts", chain.reported_tips(polls, store.chain.chain), step, every, "update")
