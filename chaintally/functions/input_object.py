@@ -12,6 +12,12 @@ INPUT_FIELDS = "map<string, variant>"
 _IDENTIFYING = "'coinbase', 'txid', 'vout'"
 _OPTIONAL = "'sequence', 'scriptSig', 'txinwitness'"
 
+# Nearly every input names an output, and is written in this one way.
+_PLAIN = (
+    r'\A\{"txid":"[0-9a-f]{64}","vout":(0|[1-9][0-9]{0,8}),"scriptSig":\{"hex":"\w*+"\},'
+    r'("txinwitness":\[("\w*+",)*+"\w*+"\],)?"sequence":(429496729[0-5]|0|[1-9][0-9]{0,8})\}\z'
+)
+
 
 def verdict_of_fields(fields: str) -> str:
     """SQL for 'coinbase', 'usual', or the first reason why a parsed input object is invalid."""
@@ -35,5 +41,6 @@ def verdict_of_fields(fields: str) -> str:
 
 
 def input_verdict(text: str) -> Column:
-    """The verdict on an input object given as text."""
-    return F.expr(json.let("fields", json.parse(text, INPUT_FIELDS), verdict_of_fields("fields")))
+    """The verdict on an input object given as text. One in the plain form needs no JSON parser."""
+    parsed = json.let("fields", json.parse(text, INPUT_FIELDS), verdict_of_fields("fields"))
+    return F.expr(f"IF({text} RLIKE r'{_PLAIN}', 'usual', {parsed})")

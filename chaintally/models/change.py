@@ -43,7 +43,9 @@ def candidates(ledger: Ledger, scratch: Scratch) -> DataFrame:
     """The outputs to one address of each payment that has known senders and at least two such outputs."""
     outputs, senders = in_parallel(
         ledger.outputs.sparkSession,
-        lambda: scratch.keep(ledger.outputs.where("size(addresses) = 1").selectExpr("txid", "vout", "value", "addresses[0] AS address")),
+        lambda: scratch.keep(
+            ledger.outputs.where("size(addresses) = 1").selectExpr("txid", "vout", "value", "addresses[0] AS address")
+        ),
         lambda: scratch.keep(ledger.sendings.select("txid", "address", "value")),
     )
     returning = senders.selectExpr("txid", "address", "true AS returns").distinct()
@@ -91,7 +93,9 @@ def detect_change(store: Store, ledger: Ledger) -> None:
         model = None if train is None else fit(train)
         likelihood = vector_to_array("probability")[1] if model else 1 / F.col("outputs")
         scored = (model.transform(outputs) if model else outputs).withColumn("change_probability", likelihood)
-        scored = scratch.keep(scored.select(*(name for name in outputs.columns if name not in _FEATURES), "change_probability"))
+        scored = scratch.keep(
+            scored.select(*(name for name in outputs.columns if name not in _FEATURES), "change_probability")
+        )
         picks = scored.groupBy("txid").agg(F.expr("max_by(vout, struct(change_probability, vout)) AS pick"))
         picked = lookup(scored, picks, ["txid"])
         verdicts = picked.select(

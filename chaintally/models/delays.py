@@ -63,7 +63,9 @@ def predict_delays(store: Store, sightings: DataFrame, ledger: Ledger) -> None:
         seconds = f"least(greatest(expm1(prediction), 0D), {_LONGEST_WAIT}D) AS predicted_seconds"
 
         def publish() -> None:
-            written = change.replace("predicted_delays", scored.selectExpr("txid", "delay_seconds", "data_split", seconds))
+            written = change.replace(
+                "predicted_delays", scored.selectExpr("txid", "delay_seconds", "data_split", seconds)
+            )
             change.replace("delay_error", held_out_error(written))
 
         in_parallel(store.spark, publish, lambda: save_model(change, MODEL, model))

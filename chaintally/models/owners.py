@@ -46,7 +46,9 @@ def behaviour(ledger: Ledger) -> DataFrame:
             f"{trailing_zeros('value')} AS roundness",
             f"{log_scale('vout')} AS position",
         ),
-        ledger.sendings.selectExpr("address", "txid", "block_height", f"{log_scale('block_height - output_block_height')} AS held"),
+        ledger.sendings.selectExpr(
+            "address", "txid", "block_height", f"{log_scale('block_height - output_block_height')} AS held"
+        ),
     )
     shapes = ledger.transactions.selectExpr(
         "txid",
@@ -60,14 +62,18 @@ def behaviour(ledger: Ledger) -> DataFrame:
 
 def examples(ledger: Ledger, labels: DataFrame) -> DataFrame:
     """`behaviour` with the `known_category`, on which all reports must agree, and the `data_split`."""
-    agreed = labels.groupBy("address").agg(F.expr("IF(min(category) = max(category), min(category), NULL) AS known_category"))
+    agreed = labels.groupBy("address").agg(
+        F.expr("IF(min(category) = max(category), min(category), NULL) AS known_category")
+    )
     split = f"CASE WHEN known_category IS NULL THEN 'unlabelled' WHEN {is_held_out('sha2(address, 256)')} THEN 'test' ELSE 'train' END"
     return behaviour(ledger).join(agreed, "address", "left").selectExpr("*", f"{split} AS data_split")
 
 
 def fit(train: DataFrame) -> PipelineModel:
     # Keeping a spare class lets the forest train even where all labels agree.
-    indexer = StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep")
+    indexer = StringIndexer(
+        inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
+    )
     categories = indexer.fit(train)
     stages = [
         categories,
@@ -84,12 +90,18 @@ def classify_addresses(store: Store, ledger: Ledger, labels: DataFrame) -> None:
         addresses = scratch.keep(examples(ledger, labels))
         train = training_set(addresses.where("data_split = 'train'"), "address")
         model = None if train is None else fit(train)
-        predicted = model.transform(addresses) if model else addresses.selectExpr("*", "CAST(NULL AS string) AS predicted_category")
+        predicted = model.transform(addresses) if model else addresses.selectExpr(
+            "*", "CAST(NULL AS string) AS predicted_category"
+        )
 
         def publish() -> None:
-            written = change.replace("address_categories", predicted.select("address", "known_category", "data_split", "predicted_category"))
+            written = change.replace(
+                "address_categories", predicted.select("address", "known_category", "data_split", "predicted_category")
+            )
             accuracy = written.where("data_split = 'test'").groupBy("known_category").agg(
-                F.expr("count(*) AS addresses"), F.expr("avg(IF(predicted_category = known_category, 1, 0)) AS accuracy")
+                F.expr("count(*) AS addresses"), F.expr(
+                    "avg(IF(predicted_category = known_category, 1, 0)) AS accuracy"
+                )
             )
             change.replace("category_accuracy", accuracy)
 

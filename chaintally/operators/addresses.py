@@ -24,7 +24,9 @@ def holdings(ledger: Ledger) -> DataFrame:
 
 def running_balances(ledger: Ledger) -> DataFrame:
     """Each history row with the address's balance after it, and the highest balance up to then."""
-    changes = ledger.history.select("address", "txid", "block_height", "tx_index", money("received - sent").alias("net_change"))
+    changes = ledger.history.select(
+        "address", "txid", "block_height", "tx_index", money("received - sent").alias("net_change")
+    )
     balanced = running(
         changes, ["address"], ["block_height", "tx_index", "txid"], balance=Total("net_change"), peak=Peak("balance")
     )

@@ -33,7 +33,9 @@ def repeated_keys(staged: Staged) -> DataFrame:
 
 def _count_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct row. Wide columns are compared by digest, to keep them out of the shuffle."""
-    compared = [F.expr(f"unhex(sha2({name}, 256)) AS {name}") if name in _WIDE_COLUMNS else name for name in rows.columns]
+    compared = [
+        F.expr(f"unhex(sha2({name}, 256)) AS {name}") if name in _WIDE_COLUMNS else name for name in rows.columns
+    ]
     return rows.groupBy(*compared).agg(F.expr("count(*) AS copies"))
 
 
@@ -86,7 +88,11 @@ def chain_breaks(blocks: DataFrame) -> DataFrame:
     neighbours = (
         blocks.selectExpr("height AS own_height", "explode(array(-1, 0, 1)) AS step")
         .groupBy(F.expr("own_height - step AS height"))
-        .agg(F.expr("bool_or(step = -1) AS below"), F.expr("count_if(step = 0) AS here"), F.expr("bool_or(step = 1) AS above"))
+        .agg(
+            F.expr("bool_or(step = -1) AS below"),
+            F.expr("count_if(step = 0) AS here"),
+            F.expr("bool_or(step = 1) AS above"),
+        )
     )
     parents = blocks.selectExpr("height + 1 AS height", "block_hash AS prev_hash", "true AS parent_found")
     children = blocks.selectExpr("height - 1 AS height", "block_hash AS next_hash", "true AS next_found")
@@ -120,13 +126,17 @@ def incomplete_heights(staged: Staged) -> DataFrame:
     terms = stack(
         declared,
         transactions.selectExpr("block_height", "1 AS found_transactions", "declared_inputs", "declared_outputs"),
-        staged.inputs.select("block_height", *linking.INPUT_KEY).distinct().selectExpr("block_height", "1 AS found_inputs"),
+        staged.inputs.select("block_height", *linking.INPUT_KEY).distinct().selectExpr(
+            "block_height", "1 AS found_inputs"
+        ),
         staged.outputs.select("block_height", *linking.OUTPUT_KEY)
         .distinct()
         .selectExpr("block_height", "1 AS found_outputs"),
     )
     kinds = ("transactions", "inputs", "outputs")
-    sums = [F.expr(f"coalesce(sum({side}_{kind}), 0) AS {side}_{kind}") for kind in kinds for side in ("declared", "found")]
+    sums = [
+        F.expr(f"coalesce(sum({side}_{kind}), 0) AS {side}_{kind}") for kind in kinds for side in ("declared", "found")
+    ]
     heights = terms.groupBy(F.expr("block_height AS height")).agg(*sums)
     return heights.where(" OR ".join(f"declared_{kind} != found_{kind}" for kind in kinds))
 
@@ -152,8 +162,12 @@ def value_violations(ledger: Ledger) -> DataFrame:
 def early_spends(ledger: Ledger) -> DataFrame:
     """Inputs whose transaction doesn't come after the transaction they name."""
     spending = ledger.transactions.selectExpr("txid", "block_height AS spend_height", "tx_index AS spend_index")
-    named = ledger.transactions.selectExpr("txid AS output_txid", "block_height AS source_height", "tx_index AS source_index")
-    placed = lookup(lookup(ledger.inputs.select("txid", "vin", "output_txid"), spending, ["txid"]), named, ["output_txid"])
+    named = ledger.transactions.selectExpr(
+        "txid AS output_txid", "block_height AS source_height", "tx_index AS source_index"
+    )
+    placed = lookup(
+        lookup(ledger.inputs.select("txid", "vin", "output_txid"), spending, ["txid"]), named, ["output_txid"]
+    )
     return placed.where(
         "spend_height < source_height OR (spend_height = source_height AND spend_index <= source_index)"
     ).select("txid", "vin", "output_txid", "spend_height", "spend_index", "source_height", "source_index")

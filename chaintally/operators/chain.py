@@ -1,8 +1,9 @@
-"""The chain of blocks: forward links, gaps, what to fetch next, and the node's view of the tip."""
+"""The chain of blocks: forward links, gaps, and what to fetch next."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators.polls import node_tip
 from chaintally.operators.relational import first_per_key, lookup, scalar, stack
 from chaintally.operators.running import Highest, Previous, running
 
@@ -109,12 +110,6 @@ def _ranges(bounds: DataFrame) -> DataFrame:
     return bounds.where("first_height <= last_height").selectExpr("*", "last_height - first_height + 1 AS height_count")
 
 
-def node_tip(polls: DataFrame, chain: str = "main") -> Column:
-    """`struct<tip_height, best_hash>` of the latest poll that the right node answered, as a subquery."""
-    answered = polls.where((F.col("chain_name") == chain) & F.col("tip_height").isNotNull())
-    return scalar(answered, "max_by(struct(tip_height, best_hash), poll_id)")
-
-
 def best_block(blocks: DataFrame, polls: DataFrame, chain: str = "main") -> DataFrame:
     """The highest stored block beside the node's tip; no row without blocks."""
     best = blocks.select("height", "block_hash").orderBy(F.desc("height"), "block_hash").limit(1)
@@ -136,51 +131,3 @@ def sync_plan(blocks: DataFrame, polls: DataFrame, start_height: int = 0, chain:
         skipped_runs(blocks, start_height).selectExpr("'initial' AS stage", "'skipped' AS reason", "*"),
         _ranges(ahead).selectExpr("explode(array('initial', 'catch_up')) AS stage", "'new' AS reason", "*"),
     )
-
-
-def answered_polls(polls: DataFrame, chain: str = "main") -> DataFrame:
-    """The polls in which the right node named its best block."""
-    complete = polls.where("tip_height IS NOT NULL AND best_hash IS NOT NULL")
-    return complete.where(F.col("chain_name") == chain).select("poll_id", "polled_at", "tip_height", "best_hash")
-
-
-def status_changes(polls: DataFrame, chain: str = "main") -> DataFrame:
-    """The polls at which the node's best block differs from that of the poll before."""
-    tip = "struct(tip_height, best_hash)"
-    answered = answered_polls(polls, chain)
-    changes = running(answered, [], ["poll_id"], before=Previous(tip)).where(f"NOT (before <=> {tip})")
-    return changes.selectExpr(
-        *answered.columns,
-        "tip_height - before.tip_height AS height_step",
-        """CASE WHEN before IS NULL THEN 'first'
-                WHEN tip_height > before.tip_height THEN 'advance'
-                WHEN tip_height = before.tip_height THEN 'replace'
-                ELSE 'rewind' END AS change_kind""",
-    )
-
-
-def reported_tips(polls: DataFrame, chain: str = "main") -> DataFrame:
-    """Per height and hash that the node called its best: the first poll that did, and the last."""
-    return (
-        answered_polls(polls, chain)
-        .groupBy("tip_height", "best_hash")
-        .agg(
-            F.expr("min(poll_id) AS first_poll_id"),
-            F.expr("min_by(polled_at, poll_id) AS first_polled_at"),
-            F.expr("max(poll_id) AS last_poll_id"),
-        )
-    )
-
-
-def reorg_alerts(tips: DataFrame) -> DataFrame:
-    """The heights with several reported tips, and the poll that first showed a second one."""
-    heights = tips.groupBy("tip_height").agg(
-        F.expr("count(*) AS hash_count"),
-        F.expr("min_by(best_hash, first_poll_id) AS first_hash"),
-        F.expr("max_by(best_hash, last_poll_id) AS last_hash"),
-    )
-    rivals = lookup(tips, heights.where("hash_count > 1"), ["tip_height"]).where("best_hash != first_hash")
-    return rivals.groupBy(*heights.columns).agg(
-        F.expr("min(first_poll_id) AS detected_poll_id"),
-        F.expr("min_by(first_polled_at, first_poll_id) AS detected_at"),
-    )

@@ -46,6 +46,15 @@ def shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(columns)
 
 
+def measure_parents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Set `parent_depth` to the longest path above each link in its slab. A parent's links must come first."""
+    for slab in _slabs(batches):
+        depths = {}
+        for node, parent in zip(slab["node"], slab["parent"]):
+            depths[node] = max(depths.get(node, 0), depths.get(parent, 0) + 1)
+        yield slab.assign(parent_depth=[depths.get(parent, 0) for parent in slab["parent"]])
+
+
 def merge_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Tie each `node` of a slab of edges (a, b) to the `leader`, by lowest rank, of those connected to it."""
     for slab in _slabs(batches):

@@ -85,7 +85,10 @@ def statistics(confirmed: DataFrame, unconfirmed: DataFrame | None = None) -> Da
     names = [f"{figure}_{side}" for figure in FIGURES for side in ("confirmed", "unconfirmed")]
     return both.select(
         "address",
-        *((F.expr(f"coalesce({name}, 0L)") if name.startswith("count") else or_zero(name)).alias(name) for name in names),
+        *(
+            (F.expr(f"coalesce({name}, 0L)") if name.startswith("count") else or_zero(name)).alias(name)
+            for name in names
+        ),
     )
 
 

@@ -42,16 +42,23 @@ def build_filters(ledger: Ledger, addresses_per_shard: int = ADDRESSES_PER_SHARD
         .selectExpr("*", f"CAST(ceil(members / {addresses_per_shard}) AS int) AS shards")
         .selectExpr("block_height", "shards", f"ceil(members * {BITS_PER_ADDRESS} / {_WORD_BITS} / shards) AS words")
     )
-    sharded = lookup(members, shapes, ["block_height"]).selectExpr("*", "CAST(pmod(fingerprint, shards) AS int) AS shard")
+    sharded = lookup(members, shapes, ["block_height"]).selectExpr(
+        "*", "CAST(pmod(fingerprint, shards) AS int) AS shard"
+    )
     shard_key = ("block_height", "shard", "shards", "words")
     probes = sharded.repartition("block_height", "shard").selectExpr("*", f"explode(sequence(1, {PROBES})) AS probe")
     set_words = (
         probes.selectExpr(*shard_key, "probe", f"{_bit('fingerprint', 'probe', 'words')} AS bit")
         .groupBy(*shard_key, F.expr(f"bit div {_WORD_BITS} AS word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, CAST(bit % {_WORD_BITS} AS int))) AS bits"), F.expr("count_if(probe = 1) AS members"))
+        .agg(
+            F.expr(f"bit_or(shiftleft(1L, CAST(bit % {_WORD_BITS} AS int))) AS bits"),
+            F.expr("count_if(probe = 1) AS members"),
+        )
     )
     shards = set_words.groupBy(*shard_key).agg(
-        F.expr("sum(members) AS address_count"), F.expr("map_from_entries(collect_list(struct(word, bits))) AS set_words")
+        F.expr("sum(members) AS address_count"), F.expr(
+            "map_from_entries(collect_list(struct(word, bits))) AS set_words"
+        )
     )
     return shards.selectExpr(
         "block_height",

@@ -59,7 +59,9 @@ def taint_share(ledger: Ledger, labels: DataFrame, category: str = "scam", steps
         .agg(total("value").cast("double").alias("value"))
     )
     funds = funding.groupBy("txid").agg(F.expr("sum(value) AS funds"))
-    edges = materialize(lookup(funding, funds, ["txid"]).selectExpr("txid", "output_txid", "is_source", "value / funds AS share"))
+    edges = materialize(
+        lookup(funding, funds, ["txid"]).selectExpr("txid", "output_txid", "is_source", "value / funds AS share")
+    )
     from_sources = edges.where("is_source").selectExpr("txid", "share AS taint")
     tainted = from_sources.limit(0)
     for _ in range(steps):
@@ -97,7 +99,9 @@ def peel_chains(ledger: Ledger) -> DataFrame:
         near="block_height",
     ).withColumnsRenamed({"node": "txid", "root": "start_txid"})
     chains = (
-        followers.groupBy("start_txid").agg(F.expr("count(*) + 1 AS chain_size")).where(f"chain_size >= {MIN_PEEL_CHAIN}")
+        followers.groupBy("start_txid").agg(F.expr("count(*) + 1 AS chain_size")).where(
+            f"chain_size >= {MIN_PEEL_CHAIN}"
+        )
     )
     members = stack(
         lookup(followers, chains, ["start_txid"]), chains.selectExpr("*", "start_txid AS txid", "0L AS chain_position")
@@ -109,12 +113,13 @@ def peel_chains(ledger: Ledger) -> DataFrame:
 
 def dependency_depths(ledger: Ledger) -> DataFrame:
     """Per transaction: its parents earlier in the same block, and the longest line of those behind it."""
-    positions = materialize(ledger.transactions.select("txid", "block_height", "tx_index"))
-    named = ledger.inputs.where("output_txid IS NOT NULL").selectExpr("txid", "output_txid AS parent")
-    placed = lookup(lookup(named, positions, ["txid"]), positions.toDF("parent", "block_height", "guess"), ["parent", "block_height"])
-    links = materialize(placed.where("guess < tx_index").selectExpr("txid AS node", "parent", "block_height", "guess").distinct())
+    positions = materialize(ledger.transactions.selectExpr("txid AS node", "block_height", "tx_index"))
+    named = ledger.inputs.where("output_txid IS NOT NULL").selectExpr("txid AS node", "output_txid AS parent")
+    parent_positions = positions.toDF("parent", "block_height", "parent_place")
+    placed = lookup(lookup(named, positions, ["node"]), parent_positions, ["parent", "block_height"])
+    links = materialize(placed.where("parent_place < tx_index").drop("tx_index").distinct())
     parents = links.groupBy("node").agg(F.expr("count(*) AS parents"))
-    dependent = parents.join(graphs.longest_paths(links, near="block_height"), "node").withColumnRenamed("node", "txid")
-    return positions.join(dependent, "txid", "left").selectExpr(
-        "txid", "block_height", "coalesce(parents, 0) AS parent_count", "coalesce(depth, 0) AS dependency_depth"
+    dependent = parents.join(graphs.longest_paths(links, near="block_height"), "node")
+    return positions.join(dependent, "node", "left").selectExpr(
+        "node AS txid", "block_height", "coalesce(parents, 0) AS parent_count", "coalesce(depth, 0) AS dependency_depth"
     )

@@ -5,10 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.contraction import merge_edges, shorten_paths
+from chaintally.operators.contraction import measure_parents, merge_edges, shorten_paths
 from chaintally.operators.relational import lookup, stack, without
-from chaintally.session import in_parallel
-from chaintally.sources.scratch import materialize
+from chaintally.sources.scratch import materialize, materialize_all
 
 
 def climb(links: DataFrame, near: str) -> DataFrame:
@@ -50,36 +49,52 @@ def climb(links: DataFrame, near: str) -> DataFrame:
 def ancestors(starts: DataFrame, links: DataFrame) -> DataFrame:
     """`starts`, pairs of `origin` and `node`, and each origin with all nodes above its nodes.
 
-    `links` has the columns `node` and `parent`. A node may have several parents, and cycles are allowed.
+    In `links` each `node` has one `parent`. Cycles are allowed. Only the paths from `starts` are listed.
     """
-    reached = materialize(starts.distinct())
-    jumps = links
+    reached, jumps = materialize_all(starts.distinct(), links.select("node", "parent"))
     while True:
         further = lookup(reached, jumps, ["node"]).selectExpr("origin", "parent AS node").distinct()
-        twice = lookup(jumps.selectExpr("node AS start", "parent AS node"), jumps, ["node"])
-        new, jumps = in_parallel(
-            links.sparkSession,
-            lambda: materialize(without(further, reached)),
-            lambda: materialize(twice.selectExpr("start AS node", "parent").distinct()),
-        )
+        twice = lookup(jumps.toDF("start", "node"), jumps, ["node"]).selectExpr("start AS node", "parent")
+        new, jumps = materialize_all(without(further, reached, unique=True), twice)
         if new.isEmpty():
             return reached
         reached = stack(reached, new)
 
 
+def closure(edges: DataFrame) -> DataFrame:
+    """Each `origin` with every `node` that a path of the distinct edges (origin, node) leads to.
+
+    A pair is extended only if its shortest path is exactly as long as the longest found so far (Ioannidis,
+    1986), which keeps it from being found again through each of the nodes between its ends.
+    """
+    pairs, reach = edges.selectExpr("origin", "node", "1L AS distance"), 1
+    while not (furthest := pairs.where(f"distance = {reach}")).isEmpty():
+        onward = lookup(furthest.selectExpr("origin AS start", "node AS origin"), pairs, ["origin"])
+        found = stack(pairs, onward.selectExpr("start AS origin", "node", f"distance + {reach} AS distance"))
+        pairs = materialize(found.groupBy("origin", "node").agg(F.expr("min(distance) AS distance")))
+        reach *= 2
+    return pairs.drop("distance")
+
+
 def longest_paths(links: DataFrame, near: str) -> DataFrame:
     """Per `node` of an acyclic graph, the `depth` of its longest path to a node without a `parent`.
 
-    Every node follows one parent, at first that with the highest `guess`. The forest so formed is measured
-    by `climb`; then nodes that see a deeper parent switch to it, until none does.
+    Linked nodes share their value of `near`, and `parent_place` falls along every path. Each node follows
+    one parent, at first the deepest that a task can see. The forest so formed is measured by `climb`; then
+    nodes that find a deeper parent switch to it, until none does.
     """
-    choices = links.groupBy("node", near).agg(F.expr("max_by(parent, guess) AS parent"))
+    order = (near, "parent_place", "node")
+    in_order = links.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("*", "0L AS parent_depth")
+    guessed = in_order.mapInPandas(measure_parents, in_order.schema)
+    deepest = F.expr("max(struct(parent_depth, parent_place, parent)) AS best")
+    choices = guessed.groupBy("node", near).agg(deepest)
     while True:
-        depths = climb(choices.selectExpr("node", "parent", near, "1L AS depth"), near).drop("root")
-        offers = lookup(links, depths.selectExpr("node AS parent", "depth"), ["parent"], "left")
-        best = offers.groupBy("node", near).agg(F.expr("max(struct(coalesce(depth, 0) + 1 AS depth, guess, parent)) AS best"))
-        choices = materialize(best.join(depths, "node").selectExpr("node", near, "best.parent", "best.depth > depth AS gains"))
-        if choices.where("gains").isEmpty():
+        depths = climb(choices.selectExpr("node", "best.parent", near, "1L AS depth"), near).drop("root")
+        offers = lookup(links, depths.selectExpr("node AS parent", "depth AS parent_depth"), ["parent"], "left")
+        choices = materialize(
+            offers.fillna(0, ["parent_depth"]).groupBy("node", near).agg(deepest).join(depths, "node")
+        )
+        if choices.where("best.parent_depth >= depth").isEmpty():
             return depths
 
 

@@ -4,6 +4,7 @@ Reports and lookups take a `Ledger` and so run on both. Nothing is computed unti
 Spark drops the columns and joins that a report doesn't need.
 """
 
+from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,43 +17,43 @@ from chaintally.sources.store import Snapshot
 from chaintally.sources.tables import Staged
 
 
-class Ledger:
-    """Views worked out from staged tables. With `addresses`, the address views hold only those."""
+class Ledger(ABC):
+    """Views that follow from four tables. With `addresses`, the address views hold only those."""
 
-    def __init__(self, staged: Staged, addresses: DataFrame | None = None):
-        self._staged = staged
+    def __init__(self, addresses: DataFrame | None):
         self._addresses = addresses
 
+    @abstractmethod
     def of_addresses(self, addresses: DataFrame) -> "Ledger":
         """This ledger with its address views narrowed, ahead of their joins, to the column `address`."""
-        return Ledger(self._staged, addresses.select("address"))
 
     def _narrowed(self, rows: DataFrame) -> DataFrame:
-        return rows if self._addresses is None else matching(rows, self._addresses)
+        return rows if self._addresses is None else matching(rows, self._addresses.select("address"))
 
-    @cached_property
+    @property
+    @abstractmethod
     def blocks(self) -> DataFrame:
-        return self._staged.blocks
+        """One row per block hash."""
 
-    @cached_property
+    @property
+    @abstractmethod
     def transactions(self) -> DataFrame:
         """One row per txid, with `raw_size`."""
-        return linking.counted_transactions(linking.sized(self._staged.transactions))
-
-    @cached_property
-    def completed_transactions(self) -> DataFrame:
-        """`transactions` with `inputs_found` and `inputs_total`."""
-        return crediting.with_inputs_total(self.transactions, self.spends)
 
-    @cached_property
+    @property
+    @abstractmethod
     def inputs(self) -> DataFrame:
         """One row per (txid, vin)."""
-        return linking.counted_inputs(self._staged.inputs)
 
-    @cached_property
+    @property
+    @abstractmethod
     def all_outputs(self) -> DataFrame:
         """One row per (txid, vout), with `value` and `addresses`, which are null if it is malformed."""
-        return linking.counted_outputs(linking.decoded(self._staged.outputs))
+
+    @cached_property
+    def completed_transactions(self) -> DataFrame:
+        """`transactions` with `inputs_found` and `inputs_total`."""
+        return crediting.with_inputs_total(self.transactions, self.spends)
 
     @cached_property
     def outputs(self) -> DataFrame:
@@ -120,15 +121,42 @@ class Ledger:
         return crediting.figures_of_movements(self.activity)
 
 
+class StagedLedger(Ledger):
+    """The views worked out from staged tables, in which a key may have several rows."""
+
+    def __init__(self, staged: Staged, addresses: DataFrame | None = None):
+        super().__init__(addresses)
+        self._staged = staged
+
+    def of_addresses(self, addresses: DataFrame) -> "StagedLedger":
+        return StagedLedger(self._staged, addresses)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return self._staged.blocks
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return linking.counted_transactions(linking.sized(self._staged.transactions))
+
+    @cached_property
+    def inputs(self) -> DataFrame:
+        return linking.counted_inputs(self._staged.inputs)
+
+    @cached_property
+    def all_outputs(self) -> DataFrame:
+        return linking.counted_outputs(linking.decoded(self._staged.outputs))
+
+
 class PublishedLedger(Ledger):
-    """The same views over a store's tables, where the linking and crediting is already done."""
+    """The views over a store's tables, where the linking and crediting is already done."""
 
     def __init__(self, tables: Snapshot, addresses: DataFrame | None = None):
+        super().__init__(addresses)
         self._tables = tables
-        self._addresses = addresses
 
     def of_addresses(self, addresses: DataFrame) -> "PublishedLedger":
-        return PublishedLedger(self._tables, addresses.select("address"))
+        return PublishedLedger(self._tables, addresses)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -125,7 +125,9 @@ def transactions_found(requests: DataFrame, ledger: Ledger) -> DataFrame:
     )
     by_id = _of_kind(requests, "tx").select("request_id", hash_from_hex("txid_hex").alias("txid"))
     by_position = _of_kind(requests, "position").select("request_id", "block_height", "tx_index")
-    matches = stack(lookup(by_id, transactions, ["txid"]), lookup(by_position, transactions, ["block_height", "tx_index"]))
+    matches = stack(
+        lookup(by_id, transactions, ["txid"]), lookup(by_position, transactions, ["block_height", "tx_index"])
+    )
     asked = requests.where("kind IN ('tx', 'position')").select("request_id")
     return asked.join(matches, "request_id", "left").select("request_id", *transactions.columns)
 
@@ -144,7 +146,9 @@ def transaction_details(requests: DataFrame, ledger: Ledger) -> DataFrame:
     value = f"CAST(value AS {MONEY}) AS value"
     parts = stack(
         matching(ledger.transactions, txids).select("txid", "block_height"),
-        inputs.selectExpr("txid", f"struct(vin, lower(hex(output_txid)) AS output_txid, output_vout, {value}) AS input"),
+        inputs.selectExpr(
+            "txid", f"struct(vin, lower(hex(output_txid)) AS output_txid, output_vout, {value}) AS input"
+        ),
         outputs.selectExpr("txid", f"struct(vout, {value}, lower(hex(first_spend)) AS spent_by) AS output"),
     )
     assembled = parts.groupBy("txid").agg(
@@ -183,6 +187,10 @@ def outcomes(requests: DataFrame, ledger: Ledger) -> DataFrame:
         lookup(keyed.where(by_position), positions, ["block_height", "tx_index"], "left").select("request_id", "matches"),
     )
     return stack(
-        valid.selectExpr("request_id", "IF(matches > 0, 'ok', 'not_found') AS status", "coalesce(matches, 0) AS match_count"),
-        keyed.where(f"NOT ({by_address} OR {by_id} OR {by_position})").selectExpr("request_id", "'bad_request' AS status"),
+        valid.selectExpr(
+            "request_id", "IF(matches > 0, 'ok', 'not_found') AS status", "coalesce(matches, 0) AS match_count"
+        ),
+        keyed.where(f"NOT ({by_address} OR {by_id} OR {by_position})").selectExpr(
+            "request_id", "'bad_request' AS status"
+        ),
     )

@@ -57,7 +57,9 @@ def unconfirmed_history(sightings: DataFrame, ledger: Ledger) -> DataFrame:
     """History rows of pending transactions, numbered per address in the order they were first seen."""
     waiting = pending(sightings, ledger)
     moved = pending_movements(waiting, ledger).select("address", "txid", "received", "sent")
-    entries = lookup(moved, waiting.select("txid", "seen_at"), ["txid"]).select("address", "txid", "seen_at", "received", "sent")
+    entries = lookup(moved, waiting.select("txid", "seen_at"), ["txid"]).select(
+        "address", "txid", "seen_at", "received", "sent"
+    )
     return running(entries, ["address"], ["seen_at", "txid"], history_position=Total("1"))
 
 

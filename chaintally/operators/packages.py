@@ -32,7 +32,7 @@ def package_rates(sightings: DataFrame, ledger: Ledger) -> DataFrame:
     named = mempool.named_by(waiting).selectExpr("txid AS node", "output_txid AS parent").where("node != parent")
     links = materialize(matching(named, nodes.selectExpr("node AS parent")).distinct())
 
-    anchors = links.groupBy("node").count().where("count > 1").select("node")
+    anchors = materialize(links.groupBy("node").count().where("count > 1").select("node"))
     paths, members = _paths_and_members(nodes, links, anchors)
     # A path that lies on a cycle overlaps the package it leads to, or leads to none. Make it anchors.
     sound = without(paths, members.toDF("root", "node")).select("node")
@@ -55,13 +55,15 @@ def package_rates(sightings: DataFrame, ledger: Ledger) -> DataFrame:
 
 def _paths_and_members(nodes: DataFrame, links: DataFrame, anchors: DataFrame) -> list[DataFrame]:
     """The weights from each other node up to the end of its path, and the ancestors of each anchor."""
-    plain = without(links, anchors)
+    plain = without(links, anchors, unique=True)
 
     def list_ancestors() -> DataFrame:
-        up_to_next_anchors = graphs.ancestors(matching(links, anchors).selectExpr("node AS origin", "parent AS node"), plain)
-        return graphs.ancestors(up_to_next_anchors, up_to_next_anchors.toDF("node", "parent"))
+        parents = matching(links, anchors, unique=True).selectExpr("node AS origin", "parent AS node")
+        return graphs.closure(graphs.ancestors(parents, plain))
 
-    return in_parallel(nodes.sparkSession, lambda: graphs.climb(plain.join(nodes, "node"), near="seen_at"), list_ancestors)
+    return in_parallel(
+        nodes.sparkSession, lambda: graphs.climb(plain.join(nodes, "node"), near="seen_at"), list_ancestors
+    )
 
 
 def _summed(terms: DataFrame, key: str) -> DataFrame:

@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 from chaintally.functions.money import money, total
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, stack
-from chaintally.session import in_parallel
 from chaintally.sources.scratch import materialize
 
-DAMPING = 0.85
-# Scores are written out this often, which bounds the work that a lost executor undoes.
-_STEPS_PER_CHECKPOINT = 5
 
-
-def _parties(ledger: Ledger) -> DataFrame:
-    return materialize(ledger.movements.select("address", "txid", "received", "receives", "sends"))
+def parties_of(ledger: Ledger, with_values: bool = True) -> DataFrame:
+    """Per address and txid, whether it `sends` and `receives` there and, if wanted, how much it `received`."""
+    parties = ledger.movements.select("address", "txid", "sends", "receives", "received")
+    return materialize(parties if with_values else parties.drop("received"))
 
 
 def _senders(parties: DataFrame) -> DataFrame:
@@ -63,11 +60,14 @@ def top_counterparties(ledger: Ledger, places: int = 3) -> DataFrame:
     A receiver paid only once can place only if it is among the best-paid of that transaction; one more
     than `places` are kept there, because the sender itself may be among them.
     """
-    parties = _parties(ledger)
+    parties = parties_of(ledger)
     best_paid = _top(_receivers(parties), "txid", [F.desc("received"), "receiver"], places + 1)
     once = lookup(_senders(parties), best_paid, ["txid"]).where("sender != receiver")
     pairs = (
-        stack(once.selectExpr("sender", "receiver", "1L AS tx_count", "received AS receiver_value"), repeated_pairs(parties))
+        stack(
+            once.selectExpr("sender", "receiver", "1L AS tx_count", "received AS receiver_value"),
+            repeated_pairs(parties),
+        )
         .groupBy("sender", "receiver")
         .agg(F.expr("max(tx_count) AS tx_count"), F.expr("max(receiver_value) AS receiver_value"))
     )
@@ -78,67 +78,3 @@ def top_counterparties(ledger: Ledger, places: int = 3) -> DataFrame:
 def _top(rows: DataFrame, key: str, order: list, places: int) -> DataFrame:
     """The first rows of each key. Spark applies the limit before the shuffle too, so a hot key is cheap."""
     return rows.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(f"place <= {places}")
-
-
-def address_rank(ledger: Ledger, steps: int = 10) -> DataFrame:
-    """PageRank over the distinct pairs of sender and receiver, with the degrees of each address.
-
-    Scores flow from addresses into *pools* and out again. Each transaction is a pool. That counts a pair
-    once per payment, and a sender as paying itself, so a pool per sender takes the excess back. One last
-    pool spreads the random jumps, and the scores of addresses that pay nobody, over all.
-    """
-    parties = _parties(ledger)
-    excess = materialize(_excess_payments(parties))
-    nodes = materialize(_degrees(parties, excess))
-    even_share = 1 / max(nodes.count(), 1)
-
-    transaction_pool, sender_pool, common_pool = "concat(X'01', txid)", "concat(X'02', CAST(sender AS binary))", "X'03'"
-    outlets = stack(
-        _senders(parties).selectExpr("sender AS address", f"{transaction_pool} AS pool"),
-        excess.selectExpr("sender AS address", f"{sender_pool} AS pool").distinct(),
-    )
-    inflows = stack(
-        lookup(outlets, nodes.where("out_degree > 0"), ["address"]).selectExpr(
-            "address", "pool", f"{DAMPING}D / out_degree AS weight"
-        ),
-        nodes.selectExpr("address", f"{common_pool} AS pool", f"1D - IF(out_degree > 0, {DAMPING}D, 0D) AS weight"),
-    )
-    outflows = stack(
-        _receivers(parties).selectExpr(f"{transaction_pool} AS pool", "receiver AS address", "1D AS weight"),
-        excess.selectExpr(f"{sender_pool} AS pool", "receiver AS address", "CAST(-excess AS double) AS weight"),
-        nodes.selectExpr(f"{common_pool} AS pool", "address").withColumn("weight", F.lit(even_share)),
-    )
-    inflows, outflows = in_parallel(parties.sparkSession, lambda: materialize(inflows), lambda: materialize(outflows))
-
-    scores = nodes.select("address", F.lit(even_share).alias("score"))
-    for step in range(steps):
-        if step and step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-        scores = _pass_on(_pass_on(scores, inflows, "address", "pool"), outflows, "pool", "address")
-    return nodes.join(scores, "address")
-
-
-def _pass_on(scores: DataFrame, flows: DataFrame, source: str, target: str) -> DataFrame:
-    return lookup(flows, scores, [source]).groupBy(target).agg(F.expr("sum(weight * score) AS score"))
-
-
-def _excess_payments(parties: DataFrame) -> DataFrame:
-    """By how much each pair is overcounted when every transaction joins all its senders and receivers."""
-    to_self = parties.where("sends AND receives").groupBy("address").agg(F.expr("count(*) AS excess"))
-    return stack(
-        repeated_pairs(parties).selectExpr("sender", "receiver", "tx_count - 1 AS excess"),
-        to_self.selectExpr("address AS sender", "address AS receiver", "excess"),
-    )
-
-
-def _degrees(parties: DataFrame, excess: DataFrame) -> DataFrame:
-    sizes = parties.groupBy("txid").agg(F.expr("count_if(sends) AS senders"), F.expr("count_if(receives) AS receivers"))
-    terms = stack(
-        lookup(parties, sizes, ["txid"]).selectExpr(
-            "address", "IF(receives, senders, 0) AS in_degree", "IF(sends, receivers, 0) AS out_degree"
-        ),
-        excess.selectExpr("receiver AS address", "-excess AS in_degree", "0L AS out_degree"),
-        excess.selectExpr("sender AS address", "0L AS in_degree", "-excess AS out_degree"),
-    )
-    degrees = terms.groupBy("address").agg(F.expr("sum(in_degree) AS in_degree"), F.expr("sum(out_degree) AS out_degree"))
-    return degrees.where("in_degree + out_degree > 0")

@@ -24,7 +24,9 @@ def _blocks(replies: DataFrame) -> DataFrame:
     """Add `block`, the result's fields, and `transactions`, where anything but an object is null."""
     json.allow_repeated_keys(replies.sparkSession)
     result = json.parse("body", "struct<result: variant>") + ".result"
-    blocks = replies.selectExpr("reply_id", "requested_hash", f"explode(array(try_cast({result} AS {_OBJECT}))) AS block")
+    blocks = replies.selectExpr(
+        "reply_id", "requested_hash", f"explode(array(try_cast({result} AS {_OBJECT}))) AS block"
+    )
     return blocks.where("block IS NOT NULL").selectExpr("*", f"{_objects('''block['tx']''')} AS transactions")
 
 

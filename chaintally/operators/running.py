@@ -27,7 +27,7 @@ class Total:
         return f"sum({name})"
 
     def combined(self, name: str) -> str:
-        return f"{name} + coalesce(_carried_{name}, 0)"
+        return f"coalesce({name} + _carried_{name}, {name})"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class Peak:
         return f"max({name} + coalesce(_carried_{self.total}, 0))"
 
     def combined(self, name: str) -> str:
-        return f"greatest({name} + coalesce(_carried_{self.total}, 0), _carried_{name})"
+        return f"greatest(coalesce({name} + _carried_{self.total}, {name}), _carried_{name})"
 
 
 @dataclass(frozen=True)

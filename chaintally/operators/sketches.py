@@ -25,7 +25,9 @@ _SKETCHES = 16
 def trailing_active_addresses(ledger: Ledger, days: int = 30) -> DataFrame:
     """For each day with activity, about how many distinct addresses were active in the `days` ending then."""
     # The hash keeps the shuffle narrow, and the sketch would skip an empty string.
-    legs = stack(*(rows.selectExpr("txid", "xxhash64(address) AS address") for rows in (ledger.listings, ledger.sendings)))
+    legs = stack(
+        *(rows.selectExpr("txid", "xxhash64(address) AS address") for rows in (ledger.listings, ledger.sendings))
+    )
     daily = (
         crediting.positioned(legs, ledger.transactions)
         .groupBy(date_of("block_time").alias("own_date"))
@@ -34,7 +36,10 @@ def trailing_active_addresses(ledger: Ledger, days: int = 30) -> DataFrame:
     trailing = (
         daily.selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_later")
         .groupBy(F.expr("date_add(own_date, days_later) AS block_date"))
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS addresses"), F.expr("min(days_later) = 0 AS is_active"))
+        .agg(
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS addresses"),
+            F.expr("min(days_later) = 0 AS is_active"),
+        )
     )
     return trailing.where("is_active").selectExpr("block_date", f"addresses AS active_{days}d")
 

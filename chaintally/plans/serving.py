@@ -9,7 +9,9 @@ from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Store
 
 
-def answer_requests(spark: SparkSession, ledger_root: str, requests: DataFrame, target: str, coin: str, chain: str) -> Store:
+def answer_requests(
+    spark: SparkSession, ledger_root: str, requests: DataFrame, target: str, coin: str, chain: str
+) -> Store:
     """Write the outcome of each valid request to `outcomes`, and the others, whole, to `bad_requests`.
 
     Raises `ManifestMismatch` if the ledger is that of another coin or chain.

@@ -37,7 +37,9 @@ def confirm(store: Store, ledger: Ledger) -> None:
 
 def statuses(tables: Snapshot) -> DataFrame:
     """Every sighted transaction as 'confirmed', 'waiting' or 'evicted'."""
-    sighted = tables.read("sighted_transactions").selectExpr("*", "IF(block_height IS NULL, 'waiting', 'confirmed') AS status")
+    sighted = tables.read("sighted_transactions").selectExpr(
+        "*", "IF(block_height IS NULL, 'waiting', 'confirmed') AS status"
+    )
     evicted = tables.read("evicted_transactions").selectExpr("*", "'evicted' AS status")
     return stack(sighted, evicted).selectExpr("txid", "seen_at AS first_seen", "status", "block_height", "tx_index")
 

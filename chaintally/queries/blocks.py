@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.hashes import readable
-from chaintally.operators import chain
+from chaintally.operators import chain, polls
 from chaintally.operators.relational import stack
 from chaintally.plans import blocks as block_jobs
 from chaintally.queries.support import new_store
@@ -19,7 +19,9 @@ def next_hash_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     block_jobs.fill_next_hashes(store, _blocks(spark, data_dir))
     blocks = store.read("blocks")
-    return readable(blocks.select("block_hash", "height", "next_hash", "changed", chain.is_unlinked(blocks).alias("unlinked")))
+    return readable(
+        blocks.select("block_hash", "height", "next_hash", "changed", chain.is_unlinked(blocks).alias("unlinked"))
+    )
 
 
 def append_block_link(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +60,9 @@ def best_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls at which the node's best block advanced, was replaced or fell back."""
-    return readable(chain.status_changes(read_table(spark, data_dir, "node_polls")))
+    return readable(polls.status_changes(read_table(spark, data_dir, "node_polls")))
+
+
+def node_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which the node was starting, silent or on the wrong chain."""
+    return polls.outages(read_table(spark, data_dir, "node_polls"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.hashes import readable
-from chaintally.operators import clusters, flows, payments
+from chaintally.operators import centrality, clusters, flows, payments
 from chaintally.queries.support import ledger_of
 from chaintally.sources.tables import read_table
 
@@ -50,4 +50,4 @@ def top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each address is in the graph of payments."""
-    return payments.address_rank(ledger_of(spark, data_dir))
+    return centrality.address_rank(ledger_of(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.hashes import readable
 from chaintally.functions.money import money
 from chaintally.operators import chain, crediting, economy, linking
-from chaintally.operators.ledger import Ledger, PublishedLedger
+from chaintally.operators.ledger import PublishedLedger, StagedLedger
 from chaintally.plans import incremental, quarantine, transform
 from chaintally.plans.layout import arranged
 from chaintally.queries.support import ledger_of, new_store, published
@@ -20,7 +20,9 @@ def value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each output's value and addresses, typed. Malformed outputs are quarantined with their text."""
     outputs = quarantine.publish_decoded(new_store(spark), ledger_of(spark, data_dir).all_outputs)
     well_formed = F.expr(f"{linking.WELL_FORMED} AS well_formed")
-    return readable(outputs.select("txid", "vout", "block_height", well_formed, money("value").alias("value"), "addresses"))
+    return readable(
+        outputs.select("txid", "vout", "block_height", well_formed, money("value").alias("value"), "addresses")
+    )
 
 
 def link_inputs_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,9 @@ def link_inputs_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_with_inputs_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the total value of the outputs it spends."""
     transactions = published("transactions", ledger_of(spark, data_dir).completed_transactions)
-    columns = ("txid", *linking.CHAIN_ORDER, "raw_size", "inputs_count", "inputs_total", "outputs_count", "outputs_total")
+    columns = (
+        "txid", *linking.CHAIN_ORDER, "raw_size", "inputs_count", "inputs_total", "outputs_count", "outputs_total"
+    )
     return readable(transactions.select(*columns))
 
 
@@ -68,7 +72,7 @@ def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def coinbase_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that create new coins, with what they pay out."""
     staged = read_staged(spark, data_dir)
-    return readable(economy.coinbases(Ledger(staged), staged.inputs))
+    return readable(economy.coinbases(StagedLedger(staged), staged.inputs))
 
 
 def ledger_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.operators.ledger import Ledger
+from chaintally.operators.ledger import Ledger, StagedLedger
 from chaintally.sources.scratch import work_folder
 from chaintally.sources.store import Chain, Store
 from chaintally.sources.tables import read_staged
@@ -13,7 +13,7 @@ TEST_CHAIN = Chain(chain="test")
 
 
 def ledger_of(spark: SparkSession, data_dir: str) -> Ledger:
-    return Ledger(read_staged(spark, data_dir))
+    return StagedLedger(read_staged(spark, data_dir))
 
 
 def new_store(spark: SparkSession, chain: Chain = MAIN_CHAIN) -> Store:

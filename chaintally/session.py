@@ -13,11 +13,16 @@ SETTINGS = {
     # Joins are shaped so that adaptive execution can split a hot key over several tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side is measured to fit hashes it instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs repeat the same few hundred stages, more than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No row is too late for the streaming jobs, so their state never expires and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the call site of every column slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -37,6 +37,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, work_folder(rows.sparkSession, "scratch"))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables side by side."""
+    return in_parallel(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 class Scratch:
     """Like `materialize`, for a job that is done with its intermediate tables when the `with` block ends."""
 

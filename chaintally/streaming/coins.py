@@ -15,12 +15,16 @@ from chaintally.sources.store import Change, Store
 from chaintally.streaming import batches
 
 
-def maintain_unspent_set(store: Store, inputs: DataFrame, outputs: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_unspent_set(
+    store: Store, inputs: DataFrame, outputs: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `unspent_outputs` at the well-formed outputs that no input has ever named.
 
     Spark's state holds each output's lowest row and whether it was named, so a batch reads no stored table.
     """
-    created = linking.decoded(outputs).selectExpr("txid", "vout", "struct(block_height, script_pubkey, value) AS output")
+    created = linking.decoded(outputs).selectExpr(
+        "txid", "vout", "struct(block_height, script_pubkey, value) AS output"
+    )
     states = (
         stack(created, linking.named_outputs(inputs).selectExpr("*", "true AS is_named"))
         .groupBy(*linking.OUTPUT_KEY)
@@ -47,7 +51,9 @@ def emit_spend_links(store: Store, inputs: DataFrame, outputs: DataFrame, every:
     naming = inputs.where(linking.NAMES_AN_OUTPUT).selectExpr(
         "txid AS input_txid", "vin AS input_vin", "block_height AS input_height", *linking.OUTPOINT
     )
-    named = linking.decoded(outputs).selectExpr("txid AS output_txid", "vout AS output_vout", "block_height AS output_height", "value")
+    named = linking.decoded(outputs).selectExpr(
+        "txid AS output_txid", "vout AS output_vout", "block_height AS output_height", "value"
+    )
 
     def step(change: Change, arrivals: DataFrame, _: Scratch) -> None:
         new_inputs = arrivals.where("input_txid IS NOT NULL").select(*naming.columns)
@@ -58,7 +64,9 @@ def emit_spend_links(store: Store, inputs: DataFrame, outputs: DataFrame, every:
         )
         in_parallel(
             change.spark,
-            lambda: change.append("spend_links", links.select(*naming.columns, "output_height", money("value").alias("value"))),
+            lambda: change.append(
+                "spend_links", links.select(*naming.columns, "output_height", money("value").alias("value"))
+            ),
             lambda: change.append("arrived_inputs", new_inputs),
             lambda: change.append("arrived_outputs", new_outputs),
         )
@@ -66,7 +74,9 @@ def emit_spend_links(store: Store, inputs: DataFrame, outputs: DataFrame, every:
     return batches.start(store, "spend_links", stack(naming, named).dropDuplicates(), step, every)
 
 
-def maintain_address_stats(store: Store, inputs: DataFrame, outputs: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_address_stats(
+    store: Store, inputs: DataFrame, outputs: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep `stats_addresses` current, counting every txid that inputs and outputs mention.
 
     A lower row of a key may displace one that was already counted, so each batch is applied as a signed

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chaintally.operators import chain, replies
+from chaintally.operators import chain, polls, replies
 from chaintally.operators.relational import matching, stack
 from chaintally.plans import sync
 from chaintally.sources.scratch import Scratch
@@ -28,12 +28,13 @@ def followed_blocks(tables: Snapshot) -> DataFrame:
     )
 
 
-def alert_on_reorgs(store: Store, polls: DataFrame, every: str | None = None) -> StreamingQuery:
+def alert_on_reorgs(store: Store, node_polls: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `reorg_alerts` at the heights for which the node has named more than one best block."""
 
     def step(change: Change, updated_tips: DataFrame, _: Scratch) -> None:
         change.upsert("reported_tips", updated_tips.drop("row_id"), ["tip_height", "best_hash"])
         tips = matching(change.read("reported_tips"), updated_tips.select("tip_height"))
-        change.upsert("reorg_alerts", chain.reorg_alerts(tips), ["tip_height"])
+        change.upsert("reorg_alerts", polls.reorg_alerts(tips), ["tip_height"])
 
-    return batches.start(store, "reorg_alerts", chain.reported_tips(polls, store.chain.chain), step, every, "update")
+    reported = polls.reported_tips(node_polls, store.chain.chain)
+    return batches.start(store, "reorg_alerts", reported, step, every, "update")

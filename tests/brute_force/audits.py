@@ -19,7 +19,9 @@ def audit_unique_keys(tables):
         "output": ("transactions_outputs", "txid", "vout"),
     }
     for rule, (table, *key) in rules.items():
-        for text, rows in grouped(tables.rows(table), lambda row: ":".join(str(getattr(row, name)) for name in key)).items():
+        for text, rows in grouped(
+            tables.rows(table), lambda row: ":".join(str(getattr(row, name)) for name in key)
+        ).items():
             if len(rows) > 1:
                 yield rule, text, len(rows), len(_distinct(rows))
 
@@ -46,7 +48,9 @@ def audit_load_completeness(tables):
     counts = defaultdict(lambda: [0] * 6)
     for height, blocks in tables.by_height.items():
         counts[height][0] = max(block.transactions_count for block in blocks)
-    for (height, _), copies in grouped(tables.rows("transactions_initial"), lambda tx: (tx.block_height, tx.txid)).items():
+    for (height, _), copies in grouped(
+        tables.rows("transactions_initial"), lambda tx: (tx.block_height, tx.txid)
+    ).items():
         counts[height][1] += 1
         counts[height][2] += max(tx.inputs_count for tx in copies)
         counts[height][4] += max(tx.outputs_count for tx in copies)

@@ -1,5 +1,7 @@
 """Queries over the stored blocks and the node's polls."""
 
+from itertools import groupby
+
 from tests.brute_force.tables import grouped
 
 
@@ -71,6 +73,16 @@ def chain_status_changes(tables):
             yield *row, step, "advance" if step > 0 else "rewind" if step < 0 else "replace"
 
 
+def node_outages(tables):
+    good = {poll.poll_id for poll in _complete_polls(tables)}
+    polls = sorted(tables.rows("node_polls"), key=lambda poll: poll.poll_id)
+    for run in [list(run) for is_good, run in groupby(polls, lambda poll: poll.poll_id in good) if not is_good]:
+        right_node = [poll for poll in run if poll.chain_name in ("main", None)]
+        starting = sum(poll.error_code == -28 for poll in right_node)
+        ends = run[0].poll_id, run[-1].poll_id, run[0].polled_at, run[-1].polled_at
+        yield *ends, starting, len(run) - len(right_node), len(right_node) - starting
+
+
 def stream_reorg_alerts(tables):
     for height, polls in grouped(_complete_polls(tables), lambda poll: poll.tip_height).items():
         others = [poll for poll in polls if poll.best_hash != polls[0].best_hash]
@@ -81,7 +93,9 @@ def stream_reorg_alerts(tables):
 
 def audit_chain_continuity(tables):
     for block in tables.blocks:
-        below, here, above = ([other.block_hash for other in tables.by_height.get(block.height + step, [])] for step in (-1, 0, 1))
+        below, here, above = (
+            [other.block_hash for other in tables.by_height.get(block.height + step, [])] for step in (-1, 0, 1)
+        )
         rules = {
             "missing_parent": block.height > 0 and not below,
             "wrong_parent": below and block.prev_hash not in below,

@@ -30,7 +30,9 @@ def taint_share(tables):
     taints = {key: float(key in sources) for key in tables.outputs}
     for _ in range(10):
         means = {
-            txid: sum(output.value * taints[output.key] for output in spent) / (sum(output.value for output in spent) or 1)
+            txid: sum(output.value * taints[output.key] for output in spent) / (
+                sum(output.value for output in spent) or 1
+            )
             for txid, spent in tables.spent_by.items()
         }
         taints = {key: 1.0 if key in sources else means.get(key[0], 0.0) for key in tables.outputs}
@@ -59,7 +61,9 @@ def block_dependency_depth(tables):
     depths = {}
     for tx in sorted(tables.transactions.values(), key=lambda tx: tx.tx_index):
         named = filter(None, (tables.transactions.get(row.output_txid) for row in inputs.get(tx.txid, [])))
-        parents = {other.txid for other in named if other.block_height == tx.block_height and other.tx_index < tx.tx_index}
+        parents = {
+            other.txid for other in named if other.block_height == tx.block_height and other.tx_index < tx.tx_index
+        }
         depths[tx.txid] = max((depths[parent] + 1 for parent in parents), default=0)
         yield tx.txid, tx.block_height, len(parents), depths[tx.txid]
 
@@ -111,7 +115,9 @@ def _payments(tables):
 def top_counterparties(tables):
     for sender, receivers in _payments(tables).items():
         ranked = sorted((-len(values), -sum(values), receiver) for receiver, values in receivers.items())
-        yield from ((sender, place, receiver, -count, -value) for place, (count, value, receiver) in enumerate(ranked[:3], 1))
+        yield from (
+            (sender, place, receiver, -count, -value) for place, (count, value, receiver) in enumerate(ranked[:3], 1)
+        )
 
 
 def address_rank(tables):

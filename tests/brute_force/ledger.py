@@ -52,7 +52,9 @@ def stats_addresses(tables):
 
 
 def unspent_outputs(tables):
-    return [(output.txid, output.vout, output.block_height, output.value, output.addresses) for output in tables.unspent]
+    return [
+        (output.txid, output.vout, output.block_height, output.value, output.addresses) for output in tables.unspent
+    ]
 
 
 def coinbase_inputs(tables):
@@ -68,7 +70,9 @@ def ledger_transform(tables):
     history = Counter(entry.tx.block_height for entry in tables.history)
     unspent = Counter(tables.transactions[leg.txid].block_height for leg in tables.legs if leg.is_unspent)
     totals = {height: (count, spent, paid) for height, count, _, spent, _, paid in block_totals(tables)}
-    return [(height, *totals.get(height, (0, 0, 0)), history[height], unspent[height], True) for height in tables.by_height]
+    return [
+        (height, *totals.get(height, (0, 0, 0)), history[height], unspent[height], True) for height in tables.by_height
+    ]
 
 
 def resume_transform(tables):

@@ -109,7 +109,9 @@ def fetch_retry_report(tables):
     for height, replies in grouped(_replies(tables), lambda reply: reply.requested_height).items():
         good = [reply for reply in replies if reply.reply_id in hashes]
         failures, first_at = (replies.index(good[0]), good[0].received_at) if good else (len(replies), None)
-        yield height, len(replies), len(good), len({hashes[reply.reply_id] for reply in good}), failures, first_at, not good
+        yield height, len(replies), len(good), len(
+            {hashes[reply.reply_id] for reply in good}
+        ), failures, first_at, not good
 
 
 def best_branch(tables):
@@ -145,7 +147,9 @@ def replace_stale_blocks(tables):
     blocks = _accepted(tables)
     winners = _winners(blocks)
     places = grouped(_winning_transactions(tables), lambda found: found[2]["txid"].lower())
-    stale = [(tx["txid"].lower(), block) for block in blocks if block.hash != winners[block.height].hash for tx in block.tx]
+    stale = [
+        (tx["txid"].lower(), block) for block in blocks if block.hash != winners[block.height].hash for tx in block.tx
+    ]
     for txid, found in grouped(stale, lambda pair: pair[0]).items():
         place = min(((block.height, index) for block, index, _ in places.get(txid, [])), default=(None, None))
         fate = "mined_again" if txid in places else "dropped"
@@ -165,7 +169,11 @@ def index_chain(tables):
         for tx in block.tx:
             transactions.setdefault(tx["txid"].lower(), tx)
     outputs = {(txid, vout): output for txid, tx in transactions.items() for vout, output in enumerate(tx["vout"])}
-    inputs = [(txid, (item.get("txid", "").lower(), item.get("vout"))) for txid, tx in transactions.items() for item in tx["vin"]]
+    inputs = [
+        (txid, (item.get("txid", "").lower(), item.get("vout")))
+        for txid, tx in transactions.items()
+        for item in tx["vin"]
+    ]
     named = {key for _, key in inputs}
     legs = [
         Leg(address, key[0], _units(output), 0, True, key not in named, None, None)
@@ -174,7 +182,10 @@ def index_chain(tables):
     ]
     for txid, key in inputs:
         if key in outputs:
-            legs += [Leg(address, txid, 0, _units(outputs[key]), False, False, None, None) for address in _addresses(outputs[key])]
+            legs += [
+                Leg(address, txid, 0, _units(outputs[key]), False, False, None, None)
+                for address in _addresses(outputs[key])
+            ]
     return [(address, *values) for address, values in figures(legs).items()]
 
 
@@ -186,7 +197,9 @@ def _examined(tables):
 
 
 def _objects(value):
-    return [(index, item) for index, item in enumerate(value if isinstance(value, list) else []) if isinstance(item, dict)]
+    return [
+        (index, item) for index, item in enumerate(value if isinstance(value, list) else []) if isinstance(item, dict)
+    ]
 
 
 def audit_required_fields(tables):
@@ -202,7 +215,9 @@ def audit_required_fields(tables):
 def audit_hashes(tables):
     for reply, block in _examined(tables):
         found = [(key, -1, block.get(key)) for key in ("hash", "previousblockhash", "nextblockhash")]
-        found += [(f"tx.{key}", index, tx.get(key)) for index, tx in _objects(block.get("tx")) for key in ("txid", "hash")]
+        found += [
+            (f"tx.{key}", index, tx.get(key)) for index, tx in _objects(block.get("tx")) for key in ("txid", "hash")
+        ]
         for path, index, text in found:
             if not isinstance(text, str):
                 continue

@@ -17,7 +17,10 @@ def _history(tables, request):
 
 def address_history_page(tables):
     for request in _requests(tables, "history"):
-        cursor = (-inf if request.block_height is None else request.block_height, inf if request.tx_index is None else request.tx_index)
+        cursor = (
+            -inf if request.block_height is None else request.block_height,
+            inf if request.tx_index is None else request.tx_index,
+        )
         later = [entry for entry in _history(tables, request) if (entry.tx.block_height, entry.tx.tx_index) > cursor]
         size = 25 if request.page_size is None else max(request.page_size, 0)
         for position, entry in enumerate(later[:size], 1):

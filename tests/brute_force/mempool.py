@@ -77,7 +77,9 @@ def mempool_packages(tables):
     for txid, sighting in tables.pending.items():
         members, seen = [sighting], {txid}
         for member in members:
-            parents = {item.output_txid for item in member.inputs if item is not None and item.output_txid in tables.pending}
+            parents = {
+                item.output_txid for item in member.inputs if item is not None and item.output_txid in tables.pending
+            }
             members += [tables.pending[parent] for parent in parents - seen]
             seen |= parents
         size, fees = sum(member.tx_size for member in members), [member.fee for member in members]
@@ -94,11 +96,16 @@ def confirmation_delay(tables):
     def band(sighting):
         if _rate(sighting.fee, sighting.tx_size) is None:
             return -1
-        return max((low for low in (0, 1, 2, 5, 10, 20, 50, 100) if low <= Fraction(sighting.fee, sighting.tx_size)), default=-1)
+        return max(
+            (low for low in (0, 1, 2, 5, 10, 20, 50, 100) if low <= Fraction(sighting.fee, sighting.tx_size)),
+            default=-1,
+        )
 
     for low, sightings in grouped(tables.first_sightings.values(), band).items():
         delays = sorted(delay(tables, sighting) for sighting in sightings if sighting.txid in tables.transactions)
-        marks = (delays[ceil(len(delays) * share) - 1] if delays else None for share in (Fraction(1, 2), Fraction(9, 10)))
+        marks = (
+            delays[ceil(len(delays) * share) - 1] if delays else None for share in (Fraction(1, 2), Fraction(9, 10))
+        )
         yield low, len(sightings), len(delays), *marks
 
 

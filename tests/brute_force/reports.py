@@ -22,7 +22,9 @@ def _unspent_values(tables):
 
 
 def rich_list(tables):
-    funded = sorted((-sum(values), address, len(values)) for address, values in _unspent_values(tables).items() if sum(values))
+    funded = sorted(
+        (-sum(values), address, len(values)) for address, values in _unspent_values(tables).items() if sum(values)
+    )
     everything = sum(balance for balance, *_ in funded)
     for place, (balance, address, count) in enumerate(funded[:100], 1):
         yield place, address, -balance, count, balance / everything
@@ -59,7 +61,9 @@ def script_reuse(tables):
             first_spent = min(spent, default=heights[-1])
             rest = max(high - low for low, high in zip(heights, heights[1:]))
             txids = {output.txid for output in outputs}
-            yield script, len(outputs), len(txids), heights[0], heights[-1], rest, sum(height > first_spent for height in heights)
+            yield script, len(outputs), len(txids), heights[0], heights[-1], rest, sum(
+                height > first_spent for height in heights
+            )
 
 
 def _senders(tables, txid):
@@ -89,9 +93,13 @@ def daily_chain_activity(tables):
         for tx in txs:
             senders = _senders(tables, tx.txid)
             paid += sum(output.value for output in tables.outputs_of[tx.txid])
-            transferred += sum(output.value for output in tables.outputs_of[tx.txid] if senders.isdisjoint(output.addresses))
+            transferred += sum(
+                output.value for output in tables.outputs_of[tx.txid] if senders.isdisjoint(output.addresses)
+            )
         week = sum(len(days.get(date - timedelta(days=back), [])) for back in range(7))
-        yield date, len({tx.block_height for tx in txs}), len(txs), sum(len(tx.raw_tx) for tx in txs), paid, transferred, week
+        yield date, len({tx.block_height for tx in txs}), len(txs), sum(
+            len(tx.raw_tx) for tx in txs
+        ), paid, transferred, week
 
 
 def utxo_set_growth(tables):
@@ -125,7 +133,11 @@ def utxo_age_bands(tables):
 
 def coin_days_destroyed(tables):
     dates = _dates(tables)
-    spends = [(dates[row.txid], dates[output.txid], output.value) for row, output in tables.spends if row.txid in dates and output.txid in dates]
+    spends = [
+        (dates[row.txid], dates[output.txid], output.value)
+        for row, output in tables.spends
+        if row.txid in dates and output.txid in dates
+    ]
     for date, day in grouped(spends, lambda spend: spend[0]).items():
         value = sum(value for *_, value in day)
         unit_days = sum(value * max((date - created).days, 0) for _, created, value in day)
@@ -134,7 +146,11 @@ def coin_days_destroyed(tables):
 
 def miner_rewards(tables):
     def miner(tx):
-        listed = sorted((-output.value, output.vout, output.addresses[0]) for output in tables.outputs_of[tx.txid] if output.addresses)
+        listed = sorted(
+            (-output.value, output.vout, output.addresses[0])
+            for output in tables.outputs_of[tx.txid]
+            if output.addresses
+        )
         return listed[0][2] if listed else None
 
     minting = {row.txid for row in tables.inputs if row.output_txid is None}

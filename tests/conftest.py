@@ -12,13 +12,17 @@ from tests.odd_tables import OddChain, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        # Tests run thousands of tiny stages, for which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -46,13 +50,19 @@ def scattered(configure):
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), OddChain(seed=1).rows)
+def folder_of(tmp_path_factory):
+    """Writes input tables, given by name as lists of rows, to a new data folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), rows)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def odd_dir(folder_of):
+    return folder_of(**OddChain(seed=1).rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(folder_of):
+    return folder_of()
 
 
 @pytest.fixture(scope="session")

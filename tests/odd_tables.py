@@ -43,7 +43,9 @@ SCHEMAS = {
         "outputs_total": pa.decimal128(30, 0),
     },
     "transactions_inputs": {"txid": _BYTES, "vin": _INT, "block_height": _LONG, "input_data": _TEXT, **_OUTPOINT},
-    "transactions_outputs": {"txid": _BYTES, "vout": _INT, "block_height": _LONG, "script_pubkey": _TEXT, "output_data": _TEXT},
+    "transactions_outputs": {
+        "txid": _BYTES, "vout": _INT, "block_height": _LONG, "script_pubkey": _TEXT, "output_data": _TEXT
+    },
     "node_replies": {
         "reply_id": _LONG,
         "received_at": _TIME,
@@ -197,7 +199,9 @@ _BODY_EDITS = [
     *(('"vin": [', f'"vin": [{text}, ') for text in ODD_INPUT_TEXTS),
     *(
         ('"value": ', f'"value": {value}, "other": ')
-        for value in ("1e-8", "1E2", "9999999999.99999999", "10000000000", "0.000000001", "-0.1", '"1.5"', "null", "true", "1e400")
+        for value in (
+            "1e-8", "1E2", "9999999999.99999999", "10000000000", "0.000000001", "-0.1", '"1.5"', "null", "true", "1e400"
+        )
     ),
     ('"scriptPubKey": ', '"scriptPubKey": {}, "other": '),
     ('"scriptPubKey": ', '"scriptPubKey": "", "other": '),
@@ -292,10 +296,15 @@ class OddChain:
         outpoints = [(None, None)] if is_coinbase else [self.outpoint() for _ in range(inputs_count)]
         funds = sum(self.values.get(outpoint, 10**9) for outpoint in outpoints) % 10**18
         share = funds // max(outputs_count + self.pick(1, 1, 1, 0, -1), 1)
-        values = [self.pick(share, share, share, share // 3, 0, 10**18 - 1 if self.chance(0.2) else share) for _ in range(outputs_count)]
+        values = [
+            self.pick(share, share, share, share // 3, 0, 10**18 - 1 if self.chance(0.2) else share)
+            for _ in range(outputs_count)
+        ]
         for vin, outpoint in enumerate(outpoints):
             if self.chance(0.96):
-                self.rows["transactions_inputs"].append((txid, vin, height, self.random.choice(ODD_INPUT_TEXTS), *outpoint))
+                self.rows["transactions_inputs"].append(
+                    (txid, vin, height, self.random.choice(ODD_INPUT_TEXTS), *outpoint)
+                )
         for vout, value in enumerate(values):
             self.values[txid, vout] = value
             if self.chance(0.96):
@@ -307,7 +316,9 @@ class OddChain:
 
     def _raw_transaction(self, inputs: int, values: list[int]) -> bytes:
         def count(number: int) -> bytes:
-            return self.pick(bytes([number]), b"\xfd" + number.to_bytes(2, "little"), b"\xff" + number.to_bytes(8, "little"))
+            return self.pick(
+                bytes([number]), b"\xfd" + number.to_bytes(2, "little"), b"\xff" + number.to_bytes(8, "little")
+            )
 
         marked = self.chance(0.4)
         raw = self.random.randbytes(4) + b"\0\1" * marked + count(inputs)
@@ -326,7 +337,9 @@ class OddChain:
             body = json.dumps({"result": block, "error": None, "id": nonce}, ensure_ascii=False)
             body = body.replace(*edit, 1) if edit else self.pick(*[body] * 20, None, "", body[:-1])
             requested = self.pick(*[block["hash"].lower()] * 8, block["hash"].upper(), *([] if edit else [None, _HASH]))
-            self.rows["node_replies"].append((reply_id, self.time(height), nonce, height + self.chance(0.05), requested, body))
+            self.rows["node_replies"].append(
+                (reply_id, self.time(height), nonce, height + self.chance(0.05), requested, body)
+            )
 
     def _block_document(self, height: int, branch: int) -> dict:
         def text(*parts) -> str:
@@ -336,12 +349,20 @@ class OddChain:
             return text("fetched", max(2 * height + self.random.randrange(-4, 3), 0))
 
         def transaction() -> dict:
-            spends = [{"txid": txid(), "vout": self.pick(0, 0, 1, 2**32 - 1), "sequence": 7} for _ in range(self.pick(1, 2))]
+            spends = [
+                {"txid": txid(), "vout": self.pick(0, 0, 1, 2**32 - 1), "sequence": 7} for _ in range(self.pick(1, 2))
+            ]
             outputs = [
                 {"value": self.pick(0, 50, 1e-8, 0.1, 20999999.9769), "scriptPubKey": {"addresses": self.listed()}}
                 for _ in range(self.pick(1, 2, 3))
             ]
-            return {"txid": txid(), "hash": txid(), "hex": "0aFF", "vin": self.pick(spends, spends, [{"coinbase": "0B"}]), "vout": outputs}
+            return {
+                "txid": txid(),
+                "hash": txid(),
+                "hex": "0aFF",
+                "vin": self.pick(spends, spends, [{"coinbase": "0B"}]),
+                "vout": outputs,
+            }
 
         return {
             "hash": text("fetched block", height, branch),
@@ -363,12 +384,19 @@ class OddChain:
         waiting = [digest("waiting", number) for number in range(70)]
         for number, txid in enumerate(waiting + self.random.sample(self.txids, 150)):
             for seen_at in {self.time(self.pick(0, 1, 2, 20)) for _ in range(self.pick(1, 1, 3))}:
-                nearby = [(waiting[(number - self.pick(1, 1, 1, 2, 5, 0, -2)) % 70], self.pick(0, 0, 1, None)) for _ in range(3)]
-                outpoints = [self.pick(outpoint, outpoint, self.outpoint()) for outpoint in nearby[: self.pick(0, 1, 1, 1, 2, 3)]]
+                nearby = [
+                    (waiting[(number - self.pick(1, 1, 1, 2, 5, 0, -2)) % 70], self.pick(0, 0, 1, None))
+                    for _ in range(3)
+                ]
+                outpoints = [
+                    self.pick(outpoint, outpoint, self.outpoint()) for outpoint in nearby[: self.pick(0, 1, 1, 1, 2, 3)]
+                ]
                 inputs = [dict(zip(_OUTPOINT, outpoint)) for outpoint in outpoints] + [None] * self.chance(0.1)
                 outputs = [self.pick(*[self.output_text(500)] * 9, None) for _ in range(self.pick(0, 1, 2, 2))]
                 fee = self.pick(None, -1, 0, 2**63 - 1, *(rate * 100 - off for rate in (1, 5, 100) for off in (0, 1)))
-                self.rows["mempool_sightings"].append((txid, seen_at, self.pick(*[100] * 6, 250, 0, -5), fee, inputs, outputs))
+                self.rows["mempool_sightings"].append(
+                    (txid, seen_at, self.pick(*[100] * 6, 250, 0, -5), fee, inputs, outputs)
+                )
 
     def _supply_user_tables(self) -> None:
         for request_id in range(400):

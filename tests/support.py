@@ -6,7 +6,8 @@ import math
 import pkgutil
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.hashes import readable
 
@@ -24,6 +25,11 @@ def public_functions(package_name: str, first_parameter: str) -> dict:
     return found
 
 
+def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
+    """Rows as a DataFrame with the space-separated `columns`. Whole numbers become bigints."""
+    return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows)), strict=True))))
+
+
 def _plain(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_plain, value))

@@ -1,5 +1,7 @@
 """Every query with an exact answer against its brute-force version, on dirty, empty and sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chaintally.queries.catalog import QUERIES, purpose
@@ -20,12 +22,21 @@ INEXACT = [
     "transaction_anomalies",
     "detect_change_outputs",
 ]
+DECODERS = ["envelope_split", "decode_raw_transactions", "audit_inputs", "value_decode"]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future rows of every selected case. They run side by side, as one small query idles most cores."""
 
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).collect()
 
-def check(spark, name, data_dir):
-    expected = list(BRUTE_FORCE[name](Tables(data_dir)))
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
-    return expected
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_every_query_is_described_and_tested():
@@ -33,16 +44,15 @@ def test_every_query_is_described_and_tested():
     assert all(map(purpose, QUERIES))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables(spark, odd_dir, name):
-    assert check(spark, name, odd_dir), "the odd tables must give the query something to find"
-
-
-@pytest.mark.parametrize("name", ["envelope_split", "decode_raw_transactions", "audit_inputs", "value_decode"])
-def test_decoders_on_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.mark.parametrize(
+    ("name", "tables"), [(name, "odd_dir") for name in EXACT] + [(name, "sample_dir") for name in DECODERS]
+)
+def test_equals_brute_force(request, results, name, tables):
+    expected = list(BRUTE_FORCE[name](Tables(request.getfixturevalue(tables))))
+    assert expected, "the tables must give the query something to find"
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize(("name", "tables"), [(name, "empty_dir") for name in QUERIES])
+def test_empty_tables_give_no_rows(results, name, tables):
+    assert results[name, tables].result() == []
