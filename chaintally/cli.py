@@ -6,16 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.plans import incremental, index, maintenance, serving, sync, transform
+from chaintally.plans import incremental, index, maintenance, reporting, serving, sync, transform
 from chaintally.queries.catalog import QUERIES, purpose
 from chaintally.session import build_session
 from chaintally.sources import landing
 from chaintally.sources.store import Chain, Store
 from chaintally.sources.tables import read_staged
-from chaintally.streaming import node
+from chaintally.streaming import coins, mempool, node
+
+# Each streaming job, the tables that it follows as they land, and those that it takes as they are at its start.
+_STREAMS = {
+    "address_stats": (coins.maintain_address_stats, ("transactions_inputs", "transactions_outputs"), ()),
+    "spend_links": (coins.emit_spend_links, ("transactions_inputs", "transactions_outputs"), ()),
+    "unspent_set": (coins.maintain_unspent_set, ("transactions_inputs", "transactions_outputs"), ()),
+    "wallet_notifications": (coins.notify_wallets, ("transactions_outputs",), ("watched_addresses",)),
+    "mempool_windows": (mempool.chart_hourly_inflow, ("mempool_sightings",), ()),
+    "reorg_alerts": (node.alert_on_reorgs, ("node_polls",), ()),
+}
 
 _OPTIONS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name from `list`"},
+    "report": {"choices": reporting.REPORTS, "metavar": "REPORT", "help": "one of: %(choices)s"},
+    "stream": {"choices": _STREAMS, "metavar": "STREAM", "help": "one of: %(choices)s"},
+    "--landing": {"required": True, "help": "the folder in which files land, in a subfolder per table"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--replies": {"required": True, "help": "the folder in which the node's replies land"},
     "--requests": {"required": True, "help": "the folder in which API requests land"},
@@ -64,8 +77,10 @@ def _index(spark: SparkSession, args: Namespace) -> None:
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
-    """Publish a ledger from a folder of staged tables."""
-    transform.transform(Store.open_or_create(spark, args.ledger, _chain(args)), read_staged(spark, args.data))
+    """Publish a ledger from a folder of staged tables, or finish one that is linked but not yet transformed."""
+    ledger = Store.open_or_create(spark, args.ledger, _chain(args))
+    job = transform.resume if ledger.stage == transform.LINKED else transform.transform
+    job(ledger, read_staged(spark, args.data))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -85,6 +100,22 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
     serving.answer_requests(spark, args.ledger, requests, args.target, args.coin, args.chain)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report on a published ledger and write its result as Parquet."""
+    reporting.report(args.report, Store.open(spark, args.ledger)).write.parquet(args.target)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table in TARGET current as inputs, outputs, sightings or polls land."""
+    job, followed, fixed = _STREAMS[args.stream]
+    streams = [
+        landing.stream_landed(spark, f"{args.landing}/{table}", table, args.format, args.files_per_batch)
+        for table in followed
+    ]
+    tables = [landing.read_landed(spark, f"{args.landing}/{table}", table, args.format) for table in fixed]
+    job(Store.open_or_create(spark, args.target, _chain(args)), *streams, *tables, every=args.every).awaitTermination()
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the tables that many small changes have scattered."""
     maintenance.compact(Store.open(spark, args.store))
@@ -105,6 +136,8 @@ _COMMANDS = {
     "catch-up": (_catch_up, "--staging", "--ledger"),
     "roll-back": (_roll_back, "--ledger", "--from-height"),
     "answer": (_answer, "--ledger", "--requests", "--format", "--target", "--coin", "--chain"),
+    "report": (_report, "report", "--ledger", "--target"),
+    "stream": (_stream, "stream", "--landing", "--format", "--target", "--every", "--files-per-batch", *_CHAIN_OPTIONS),
     "compact": (_compact, "--store"),
     "status": (_status, "--store"),
 }

@@ -27,10 +27,13 @@ def let(name: str, value: str, body: str) -> str:
 
 def parse(text: str, schema: str) -> str:
     """`text` as a value of type `schema`; null unless it is exactly one JSON value of that shape."""
-    # The reader reaches the closing field only if nothing but white space follows the value.
-    wrapped = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({wrapped}, 'found array<{schema}>, closed boolean, fault string', {_OPTIONS})"
-    return let("json", parsed, "IF(json.fault IS NULL AND json.closed AND size(json.found) = 1, json.found[0], NULL)")
+    # The text is read inside an object whose only other key is a seal. The reader reaches the seal next only
+    # if nothing but white space follows the value. The seal is the text's hash, so no text can imitate it.
+    seal = f"CAST(xxhash64({text}) AS string)"
+    wrapped = f"""concat('{{"parts":{{"text":[', {text}, '],"', {seal}, '":[]}}}}')"""
+    parsed = f"from_json({wrapped}, 'parts map<string, array<{schema}>>, fault string', {_OPTIONS})"
+    is_one_value = f"map_keys(json.parts) = array('text', {seal}) AND size(json.parts['text']) = 1"
+    return let("json", parsed, f"IF(json.fault IS NULL AND {is_one_value}, json.parts['text'][0], NULL)")
 
 
 def is_absent(value: str) -> str:

@@ -22,6 +22,11 @@ def total(amount: str) -> Column:
     return or_zero(f"sum(CAST({amount} AS {MONEY}))")
 
 
+def paid_out(outputs: str) -> str:
+    """SQL for the exact sum of `value` over an array of outputs."""
+    return f"aggregate({outputs}, CAST(0 AS {MONEY}), (sum, output) -> CAST(sum + output.value AS {MONEY}))"
+
+
 def per_byte(fee: str, size: str) -> Column:
     """A fee rate; null without a fee or a positive size."""
     return F.expr(f"IF({size} > 0, CAST({fee} AS double) / {size}, NULL)")

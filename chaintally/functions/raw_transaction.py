@@ -1,7 +1,7 @@
 """The serialised form of a transaction.
 
 Where a field starts depends on the lengths before it, which no built-in function can follow. So this is
-the one decoder in Python; it gets Arrow batches straight from the scan.
+the one decoder in Python; it gets Arrow batches straight from the scan, and leaves all sums to Spark.
 """
 
 import hashlib
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 # Executors get this module with the task, so the package needn't be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,20 +19,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WITNESS_MARKER = b"\x00\x01"
 # The first byte of a long count, and how many bytes of count follow it.
 COUNT_WIDTHS = {253: 2, 254: 4, 255: 8}
-OUTPOINT_BYTES = 36
-
-_SUMMARY = {
-    "computed_txid": ("binary", pa.binary()),
-    "tx_version": ("bigint", pa.int64()),
-    "has_witness": ("boolean", pa.bool_()),
-    "lock_time": ("bigint", pa.int64()),
-    "stripped_size": ("bigint", pa.int64()),
-    "inputs_found": ("bigint", pa.int64()),
-    "min_sequence": ("bigint", pa.int64()),
-    "outputs_found": ("bigint", pa.int64()),
-    "largest_output": ("decimal(30,0)", pa.decimal128(30, 0)),
-    "units_found": ("decimal(30,0)", pa.decimal128(30, 0)),
-}
+# The txid and vout that a coinbase input names in place of an output.
+COINBASE_OUTPOINT = (bytes(32), 2**32 - 1)
+
+_INPUT = pa.struct({"output_txid": pa.binary(), "output_vout": pa.int64(), "sequence_number": pa.int64()})
+_OUTPUT = pa.struct({"value": pa.decimal128(30, 0), "script": pa.binary()})
+_TRANSACTION = pa.struct(
+    {
+        "txid": pa.binary(),
+        "tx_version": pa.int64(),
+        "has_witness": pa.bool_(),
+        "lock_time": pa.int64(),
+        "stripped_size": pa.int64(),
+        "inputs": pa.list_(_INPUT),
+        "outputs": pa.list_(_OUTPUT),
+    }
+)
 
 
 class _Reader:
@@ -41,69 +44,58 @@ class _Reader:
         self.raw = raw
         self.offset = 0
 
-    def skip(self, size: int) -> None:
-        self.offset += size
+    def take(self, size: int) -> bytes:
+        start, self.offset = self.offset, self.offset + size
         if self.offset > len(self.raw):
             raise EOFError
+        return self.raw[start : self.offset]
 
     def integer(self, size: int) -> int:
-        self.skip(size)
-        return int.from_bytes(self.raw[self.offset - size : self.offset], "little")
+        return int.from_bytes(self.take(size), "little")
 
     def count(self) -> int:
-        first = self.integer(1)
+        (first,) = self.take(1)
         return self.integer(COUNT_WIDTHS[first]) if first in COUNT_WIDTHS else first
 
-    def skip_string(self) -> None:
-        self.skip(self.count())
+    def string(self) -> bytes:
+        return self.take(self.count())
+
+    def input(self) -> tuple:
+        outpoint = self.take(32)[::-1], self.integer(4)
+        self.string()
+        return *((None, None) if outpoint == COINBASE_OUTPOINT else outpoint), self.integer(4)
 
 
-def summarise(raw: bytes) -> dict | None:
-    """The figures of one transaction; None if its bytes are cut short or some are left over."""
+def _decode(raw: bytes) -> tuple | None:
     reader = _Reader(raw)
-    sequences, units = [], []
     has_witness = raw[4:6] == WITNESS_MARKER
     try:
         version = reader.integer(4)
-        reader.skip(len(WITNESS_MARKER) if has_witness else 0)
+        reader.take(len(WITNESS_MARKER) if has_witness else 0)
         body_start = reader.offset
-        for _ in range(reader.count()):
-            reader.skip(OUTPOINT_BYTES)
-            reader.skip_string()
-            sequences.append(reader.integer(4))
-        for _ in range(reader.count()):
-            units.append(reader.integer(8))
-            reader.skip_string()
+        inputs = [reader.input() for _ in range(reader.count())]
+        outputs = [(reader.integer(8), reader.string()) for _ in range(reader.count())]
         body_end = reader.offset
-        for _ in sequences if has_witness else ():
+        for _ in inputs if has_witness else ():
             for _ in range(reader.count()):
-                reader.skip_string()
+                reader.string()
         lock_time = reader.integer(4)
     except EOFError:
         return None
     if reader.offset < len(raw):
         return None
     stripped = raw[:4] + raw[body_start:body_end] + raw[-4:]
-    return {
-        "computed_txid": hashlib.sha256(hashlib.sha256(stripped).digest()).digest()[::-1],
-        "tx_version": version,
-        "has_witness": has_witness,
-        "lock_time": lock_time,
-        "stripped_size": len(stripped),
-        "inputs_found": len(sequences),
-        "min_sequence": min(sequences, default=None),
-        "outputs_found": len(units),
-        "largest_output": max(units, default=None),
-        "units_found": sum(units),
-    }
+    txid = hashlib.sha256(hashlib.sha256(stripped).digest()).digest()[::-1]
+    return txid, version, has_witness, lock_time, len(stripped), inputs, outputs
 
 
-def _summarise_batch(batch: pa.Array) -> pa.Array:
-    summary = pa.struct({name: arrow_type for name, (_, arrow_type) in _SUMMARY.items()})
-    return pa.array([summarise(raw) for raw in batch.to_pylist()], summary)
+def _decode_batch(batch: pa.Array) -> pa.Array:
+    return pa.array([_decode(raw) for raw in batch.to_pylist()], _TRANSACTION)
 
 
 def decode_raw(raw: str) -> Column:
-    """A struct of the figures that `summarise` finds in the binary column `raw`; null if it is malformed."""
-    fields = ", ".join(f"{name}: {sql_type}" for name, (sql_type, _) in _SUMMARY.items())
-    return F.arrow_udf(_summarise_batch, f"struct<{fields}>")(raw)
+    """The transaction in the binary column `raw`, with the txid that its bytes hash to.
+
+    It is null if the bytes are cut short or some are left over. A coinbase input has a null outpoint.
+    """
+    return F.arrow_udf(_decode_batch, from_arrow_type(_TRANSACTION))(raw)

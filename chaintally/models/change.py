@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.money import money
-from chaintally.models.training import SEED, is_held_out, log_scale, save_model, trailing_zeros, training_set
+from chaintally.models.training import SEED, data_split, log_scale, save_model, trailing_zeros, training_set
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup
 from chaintally.session import in_parallel
@@ -41,12 +41,9 @@ _FEATURES = {
 
 def candidates(ledger: Ledger, scratch: Scratch) -> DataFrame:
     """The outputs to one address of each payment that has known senders and at least two such outputs."""
-    outputs, senders = in_parallel(
-        ledger.outputs.sparkSession,
-        lambda: scratch.keep(
-            ledger.outputs.where("size(addresses) = 1").selectExpr("txid", "vout", "value", "addresses[0] AS address")
-        ),
-        lambda: scratch.keep(ledger.sendings.select("txid", "address", "value")),
+    outputs, senders = scratch.keep_all(
+        ledger.outputs.where("size(addresses) = 1").selectExpr("txid", "vout", "value", "addresses[0] AS address"),
+        ledger.sendings.select("txid", "address", "value"),
     )
     returning = senders.selectExpr("txid", "address", "true AS returns").distinct()
     marked = lookup(outputs, returning, ["txid", "address"], "left").fillna(False, ["returns"])
@@ -75,7 +72,7 @@ def candidates(ledger: Ledger, scratch: Scratch) -> DataFrame:
         "outputs",
         "returned > 0 AS is_given_away",
         "CAST(returns AS double) AS label",
-        f"CASE WHEN returned != 1 THEN 'unlabelled' WHEN {is_held_out('hex(txid)')} THEN 'test' ELSE 'train' END AS data_split",
+        data_split("hex(txid)", has_label="returned = 1"),
         *(f"CAST({feature} AS double) AS {name}" for name, feature in _FEATURES.items()),
     )
 
@@ -93,9 +90,7 @@ def detect_change(store: Store, ledger: Ledger) -> None:
         model = None if train is None else fit(train)
         likelihood = vector_to_array("probability")[1] if model else 1 / F.col("outputs")
         scored = (model.transform(outputs) if model else outputs).withColumn("change_probability", likelihood)
-        scored = scratch.keep(
-            scored.select(*(name for name in outputs.columns if name not in _FEATURES), "change_probability")
-        )
+        scored = scratch.keep(scored.select(*outputs.columns, "change_probability").drop(*_FEATURES))
         picks = scored.groupBy("txid").agg(F.expr("max_by(vout, struct(change_probability, vout)) AS pick"))
         picked = lookup(scored, picks, ["txid"])
         verdicts = picked.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.money import per_byte
-from chaintally.models.training import is_held_out, save_model, training_set
+from chaintally.models.training import data_split, save_model, training_set
 from chaintally.operators import mempool
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import scalar
@@ -40,7 +40,7 @@ def examples(sightings: DataFrame, ledger: Ledger) -> DataFrame:
     return waits.selectExpr(
         "txid",
         "delay_seconds",
-        f"CASE WHEN delay_seconds IS NULL THEN 'pending' WHEN {is_held_out('hex(txid)')} THEN 'test' ELSE 'train' END AS data_split",
+        data_split("hex(txid)", has_label="delay_seconds IS NOT NULL", otherwise="pending"),
         "ln(1 + delay_seconds) AS label",
         *(f"{feature} AS {name}" for name, feature in _FEATURES.items()),
     )
@@ -74,7 +74,8 @@ def predict_delays(store: Store, sightings: DataFrame, ledger: Ledger) -> None:
 def held_out_error(predicted: DataFrame) -> DataFrame:
     """The mean absolute error in ln(1 + seconds), of the model and of always predicting the training median."""
     median = scalar(predicted.where("data_split = 'train'"), "percentile_approx(delay_seconds, 0.5)")
-    return predicted.where("data_split = 'test'").withColumn("median_seconds", median).agg(
+    held_out = predicted.where("data_split = 'test'").withColumn("median_seconds", median)
+    return held_out.agg(
         F.expr("count(*) AS transactions"),
         F.expr("avg(abs(ln(1 + predicted_seconds) - ln(1 + delay_seconds))) AS model_error"),
         F.expr("avg(abs(ln(1 + median_seconds) - ln(1 + delay_seconds))) AS baseline_error"),

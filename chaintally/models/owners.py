@@ -6,7 +6,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.models.training import SEED, is_held_out, log_scale, save_model, trailing_zeros, training_set
+from chaintally.models.training import SEED, data_split, log_scale, save_model, trailing_zeros, training_set
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, stack
 from chaintally.session import in_parallel
@@ -65,8 +65,8 @@ def examples(ledger: Ledger, labels: DataFrame) -> DataFrame:
     agreed = labels.groupBy("address").agg(
         F.expr("IF(min(category) = max(category), min(category), NULL) AS known_category")
     )
-    split = f"CASE WHEN known_category IS NULL THEN 'unlabelled' WHEN {is_held_out('sha2(address, 256)')} THEN 'test' ELSE 'train' END"
-    return behaviour(ledger).join(agreed, "address", "left").selectExpr("*", f"{split} AS data_split")
+    split = data_split("sha2(address, 256)", has_label="known_category IS NOT NULL")
+    return behaviour(ledger).join(agreed, "address", "left").selectExpr("*", split)
 
 
 def fit(train: DataFrame) -> PipelineModel:
@@ -90,19 +90,21 @@ def classify_addresses(store: Store, ledger: Ledger, labels: DataFrame) -> None:
         addresses = scratch.keep(examples(ledger, labels))
         train = training_set(addresses.where("data_split = 'train'"), "address")
         model = None if train is None else fit(train)
-        predicted = model.transform(addresses) if model else addresses.selectExpr(
-            "*", "CAST(NULL AS string) AS predicted_category"
-        )
+        unknown = addresses.selectExpr("*", "CAST(NULL AS string) AS predicted_category")
+        predicted = model.transform(addresses) if model else unknown
 
         def publish() -> None:
             written = change.replace(
                 "address_categories", predicted.select("address", "known_category", "data_split", "predicted_category")
             )
-            accuracy = written.where("data_split = 'test'").groupBy("known_category").agg(
-                F.expr("count(*) AS addresses"), F.expr(
-                    "avg(IF(predicted_category = known_category, 1, 0)) AS accuracy"
-                )
-            )
-            change.replace("category_accuracy", accuracy)
+            change.replace("category_accuracy", held_out_accuracy(written))
 
         in_parallel(store.spark, publish, lambda: save_model(change, MODEL, model))
+
+
+def held_out_accuracy(predicted: DataFrame) -> DataFrame:
+    """Per known category, the share of its held-out addresses that were predicted right."""
+    categories = predicted.where("data_split = 'test'").groupBy("known_category")
+    return categories.agg(
+        F.expr("count(*) AS addresses"), F.expr("avg(IF(predicted_category = known_category, 1, 0)) AS accuracy")
+    )

@@ -37,9 +37,8 @@ def segment_addresses(store: Store, ledger: Ledger, segments: int = SEGMENTS) ->
         model = None if train is None else fit(train, segments)
         placed = model.transform(points) if model else points.selectExpr("*", "0 AS segment")
         centres = placed.groupBy("segment").agg(
-            F.expr("count(*) AS addresses"), *(
-                F.expr(f"expm1(avg(log_{name})) AS {name}_at_centre") for name in _FIGURES
-            )
+            F.expr("count(*) AS addresses"),
+            *(F.expr(f"expm1(avg(log_{name})) AS {name}_at_centre") for name in _FIGURES),
         )
         in_parallel(
             store.spark,

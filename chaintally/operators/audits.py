@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaintally.functions import json_text
 from chaintally.functions.hashes import readable
 from chaintally.functions.input_object import input_verdict
-from chaintally.functions.money import or_zero
+from chaintally.functions.money import or_zero, paid_out
 from chaintally.functions.raw_transaction import decode_raw
 from chaintally.operators import chain, crediting, linking
 from chaintally.operators.ledger import Ledger
@@ -123,15 +123,13 @@ def incomplete_heights(staged: Staged) -> DataFrame:
     transactions = staged.transactions.groupBy("block_height", "txid").agg(
         F.expr("max(inputs_count) AS declared_inputs"), F.expr("max(outputs_count) AS declared_outputs")
     )
+    inputs = staged.inputs.select("block_height", *linking.INPUT_KEY).distinct()
+    outputs = staged.outputs.select("block_height", *linking.OUTPUT_KEY).distinct()
     terms = stack(
         declared,
         transactions.selectExpr("block_height", "1 AS found_transactions", "declared_inputs", "declared_outputs"),
-        staged.inputs.select("block_height", *linking.INPUT_KEY).distinct().selectExpr(
-            "block_height", "1 AS found_inputs"
-        ),
-        staged.outputs.select("block_height", *linking.OUTPUT_KEY)
-        .distinct()
-        .selectExpr("block_height", "1 AS found_outputs"),
+        inputs.selectExpr("block_height", "1 AS found_inputs"),
+        outputs.selectExpr("block_height", "1 AS found_outputs"),
     )
     kinds = ("transactions", "inputs", "outputs")
     sums = [
@@ -165,9 +163,8 @@ def early_spends(ledger: Ledger) -> DataFrame:
     named = ledger.transactions.selectExpr(
         "txid AS output_txid", "block_height AS source_height", "tx_index AS source_index"
     )
-    placed = lookup(
-        lookup(ledger.inputs.select("txid", "vin", "output_txid"), spending, ["txid"]), named, ["output_txid"]
-    )
+    inputs = ledger.inputs.select("txid", "vin", "output_txid")
+    placed = lookup(lookup(inputs, spending, ["txid"]), named, ["output_txid"])
     return placed.where(
         "spend_height < source_height OR (spend_height = source_height AND spend_index <= source_index)"
     ).select("txid", "vin", "output_txid", "spend_height", "spend_index", "source_height", "source_index")
@@ -182,16 +179,18 @@ def input_verdicts(inputs: DataFrame) -> DataFrame:
 
 def verified_transactions(transactions: DataFrame) -> DataFrame:
     """Each staged transaction as its raw bytes describe it, and whether those give its txid and figures."""
-    summaries = transactions.withColumn("found", decode_raw("raw_tx")).drop("raw_tx")
-    return linking.counted_transactions(summaries).selectExpr(
+    summaries = transactions.withColumn("found", decode_raw("raw_tx")).selectExpr(
         "txid",
-        "CASE WHEN found IS NULL THEN 'malformed' WHEN found.computed_txid != txid THEN 'txid_mismatch' ELSE 'ok' END AS status",
+        *linking.CHAIN_ORDER,
+        "CASE WHEN found IS NULL THEN 'malformed' WHEN found.txid != txid THEN 'txid_mismatch' ELSE 'ok' END AS status",
         "found.tx_version",
         "found.has_witness",
         "found.lock_time",
         "found.stripped_size",
-        "found.min_sequence",
-        "found.largest_output",
-        """found.inputs_found = inputs_count AND found.outputs_found = outputs_count
-           AND found.units_found = outputs_total AS matches_declared""",
+        "array_min(found.inputs.sequence_number) AS min_sequence",
+        "array_max(found.outputs.value) AS largest_output",
+        f"""CASE WHEN found IS NOT NULL
+                 THEN size(found.inputs) = inputs_count AND size(found.outputs) = outputs_count
+                      AND {paid_out("found.outputs")} = outputs_total END AS matches_declared""",
     )
+    return linking.counted_transactions(summaries).drop(*linking.CHAIN_ORDER)

@@ -56,9 +56,8 @@ def build_filters(ledger: Ledger, addresses_per_shard: int = ADDRESSES_PER_SHARD
         )
     )
     shards = set_words.groupBy(*shard_key).agg(
-        F.expr("sum(members) AS address_count"), F.expr(
-            "map_from_entries(collect_list(struct(word, bits))) AS set_words"
-        )
+        F.expr("sum(members) AS address_count"),
+        F.expr("map_from_entries(collect_list(struct(word, bits))) AS set_words"),
     )
     return shards.selectExpr(
         "block_height",

@@ -37,10 +37,12 @@ def trace_funds(ledger: Ledger, labels: DataFrame, category: str = "scam", max_h
     outputs = _flagged_outputs(ledger, labels, category)
     edges = materialize(linking.spend(ledger.inputs, outputs).select("output_txid", "txid", "is_source").distinct())
     first_hop = edges.where("is_source").selectExpr("txid", "1 AS hops")
-    reached = first_hop.limit(0)
-    for _ in range(max_hops):
-        onward = lookup(edges, reached.toDF("output_txid", "hops"), ["output_txid"]).selectExpr("txid", "hops + 1 AS hops")
-        reached = stack(first_hop, onward).groupBy("txid").agg(F.expr("min(hops) AS hops"))
+
+    def hop(reached: DataFrame) -> DataFrame:
+        onward = lookup(edges, reached.selectExpr("txid AS output_txid", "hops + 1 AS hops"), ["output_txid"])
+        return stack(first_hop, onward.select("txid", "hops")).groupBy("txid").agg(F.expr("min(hops) AS hops"))
+
+    reached = graphs.repeat(hop, first_hop.limit(0), max_hops)
     traced = lookup(outputs, reached, ["txid"], "left").where("is_source OR hops IS NOT NULL")
     return linking.mark_unspent(traced, ledger.inputs).select(
         "txid", "vout", F.expr("IF(is_source, 0, hops) AS hops"), money("value").alias("value"), "is_unspent"
@@ -63,13 +65,14 @@ def taint_share(ledger: Ledger, labels: DataFrame, category: str = "scam", steps
         lookup(funding, funds, ["txid"]).selectExpr("txid", "output_txid", "is_source", "value / funds AS share")
     )
     from_sources = edges.where("is_source").selectExpr("txid", "share AS taint")
-    tainted = from_sources.limit(0)
-    for _ in range(steps):
+
+    def dilute(tainted: DataFrame) -> DataFrame:
         inherited = lookup(edges.where("NOT is_source"), tainted.toDF("output_txid", "taint"), ["output_txid"])
         terms = stack(from_sources, inherited.selectExpr("txid", "share * taint AS taint"))
-        tainted = terms.groupBy("txid").agg(F.expr("least(sum(taint), 1D) AS taint"))
+        return terms.groupBy("txid").agg(F.expr("least(sum(taint), 1D) AS taint"))
+
     return (
-        lookup(outputs, tainted, ["txid"], "left")
+        lookup(outputs, graphs.repeat(dilute, from_sources.limit(0), steps), ["txid"], "left")
         .select("txid", "vout", money("value").alias("value"), F.expr("IF(is_source, 1D, taint) AS taint"))
         .where("taint > 0")
     )
@@ -98,11 +101,8 @@ def peel_chains(ledger: Ledger) -> DataFrame:
         following.selectExpr("txid AS node", "output_txid AS parent", "block_height", "1L AS chain_position"),
         near="block_height",
     ).withColumnsRenamed({"node": "txid", "root": "start_txid"})
-    chains = (
-        followers.groupBy("start_txid").agg(F.expr("count(*) + 1 AS chain_size")).where(
-            f"chain_size >= {MIN_PEEL_CHAIN}"
-        )
-    )
+    sizes = followers.groupBy("start_txid").agg(F.expr("count(*) + 1 AS chain_size"))
+    chains = sizes.where(f"chain_size >= {MIN_PEEL_CHAIN}")
     members = stack(
         lookup(followers, chains, ["start_txid"]), chains.selectExpr("*", "start_txid AS txid", "0L AS chain_position")
     )

@@ -1,5 +1,6 @@
 """Graph algorithms as repeated joins. Each doubles its reach per pass, so long paths take few passes."""
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,16 @@ from chaintally.operators.contraction import measure_parents, merge_edges, short
 from chaintally.operators.relational import lookup, stack, without
 from chaintally.sources.scratch import materialize, materialize_all
 
+# Steps within one plan share the shuffle of the edges, but a lost executor sets all of them back.
+_STEPS_PER_PLAN = 4
+
+
+def repeat(step: Callable[[DataFrame], DataFrame], rows: DataFrame, times: int) -> DataFrame:
+    """Apply `step` to its own result `times` times, cutting the lineage every few steps."""
+    for done in range(times):
+        rows = step(materialize(rows) if done and done % _STEPS_PER_PLAN == 0 else rows)
+    return rows
+
 
 def climb(links: DataFrame, near: str) -> DataFrame:
     """Follow each `node`'s one `parent` link to a `root`, a parent without a link of its own.

@@ -92,6 +92,11 @@ def spend(inputs: DataFrame, outputs: DataFrame, how: str = "inner") -> DataFram
 
 
 def link(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The link table of staged inputs and outputs. Of several rows of a key, only the one that counts is linked."""
+    return link_counted(counted_inputs(inputs), counted_outputs(outputs))
+
+
+def link_counted(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """The link table: one row per input, with its output if stored, and one per output that none names.
 
     The outpoint stays filled in where the output is missing, so the link can be completed when it arrives.

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.hashes import from_hex, hash_from_hex
 from chaintally.functions.money import MONEY, money, or_zero, total
-from chaintally.operators import linking
+from chaintally.operators import crediting, linking
 from chaintally.operators.chain import top_height
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, matching, stack
 from chaintally.operators.running import Highest, Total, running
+from chaintally.sources.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 25
 ADDRESS_KINDS = ("history", "unspent", "summary", "balance")
@@ -58,9 +59,9 @@ def history_pages(requests: DataFrame, ledger: Ledger) -> DataFrame:
         f"explode(sequence((entry + 1) div {_STRETCH}, least(entry + page_size, entries) div {_STRETCH})) AS stretch",
     )
     near = lookup(stretches, entries.selectExpr("*", f"entry div {_STRETCH} AS stretch"), ["address", "stretch"])
-    return near.where("entry - skipped BETWEEN 1 AND page_size").selectExpr(
-        "request_id", "CAST(entry - skipped AS int) AS page_position", "txid", "block_height", "tx_index", "received", "sent"
-    )
+    position = "CAST(entry - skipped AS int) AS page_position"
+    on_page = near.where("entry - skipped BETWEEN 1 AND page_size")
+    return on_page.selectExpr("request_id", position, "txid", "block_height", "tx_index", "received", "sent")
 
 
 def balances_at_height(requests: DataFrame, ledger: Ledger) -> DataFrame:
@@ -161,9 +162,9 @@ def transaction_details(requests: DataFrame, ledger: Ledger) -> DataFrame:
 
 def addresses_touched(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """What each address received, sent and still holds in each requested transaction."""
-    return matching(ledger.activity, _requested_txids(requests)).select(
-        "txid", "address", "received", "sent", "count_unspent", "unspent_value"
-    )
+    stored = materialize(matching(ledger.transactions, _requested_txids(requests)).select("txid"))
+    moved = crediting.movements(matching(ledger.legs, stored, unique=True))
+    return moved.select("txid", "address", "received", "sent", "count_unspent", "unspent_value")
 
 
 def outcomes(requests: DataFrame, ledger: Ledger) -> DataFrame:
@@ -176,7 +177,8 @@ def outcomes(requests: DataFrame, ledger: Ledger) -> DataFrame:
     about_addresses = keyed.where(by_address)
     figures = ledger.of_addresses(about_addresses).figures.select("address", "count_history", "count_unspent")
     known_txids = ledger.transactions.selectExpr("txid", "1L AS matches")
-    positions = ledger.transactions.groupBy("block_height", "tx_index").agg(F.expr("count(*) AS matches"))
+    position = ["block_height", "tx_index"]
+    positions = ledger.transactions.groupBy(*position).agg(F.expr("count(*) AS matches"))
     valid = stack(
         lookup(about_addresses, figures, ["address"], "left").selectExpr(
             "request_id",
@@ -184,7 +186,7 @@ def outcomes(requests: DataFrame, ledger: Ledger) -> DataFrame:
                          ELSE IF(count_history > 0, 1, 0) END AS matches""",
         ),
         lookup(keyed.where(by_id), known_txids, ["txid"], "left").select("request_id", "matches"),
-        lookup(keyed.where(by_position), positions, ["block_height", "tx_index"], "left").select("request_id", "matches"),
+        lookup(keyed.where(by_position), positions, position, "left").select("request_id", "matches"),
     )
     return stack(
         valid.selectExpr(

@@ -77,4 +77,5 @@ def top_counterparties(ledger: Ledger, places: int = 3) -> DataFrame:
 
 def _top(rows: DataFrame, key: str, order: list, places: int) -> DataFrame:
     """The first rows of each key. Spark applies the limit before the shuffle too, so a hot key is cheap."""
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order))).where(f"place <= {places}")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {places}")

@@ -66,6 +66,26 @@ def reorg_alerts(tips: DataFrame) -> DataFrame:
     )
 
 
+def agreement(blocks: DataFrame, polls: DataFrame, chain: str = "main") -> DataFrame:
+    """Each stored block beside `node_hash`, the block that the node last called its best at that height.
+
+    The `verdict` is 'agrees', 'superseded' (the node named this block, but another one later),
+    'never_reported' (it named only others) or 'unpolled' (no poll found the tip at that height).
+    """
+    tips = reported_tips(polls, chain).selectExpr("tip_height AS height", "best_hash AS block_hash", "last_poll_id")
+    latest = tips.groupBy("height").agg(F.expr("max_by(block_hash, last_poll_id) AS node_hash"))
+    reported = lookup(blocks.select("block_hash", "height"), tips, ["height", "block_hash"], "left")
+    return lookup(reported, latest, ["height"], "left").selectExpr(
+        "block_hash",
+        "height",
+        "node_hash",
+        """CASE WHEN node_hash IS NULL THEN 'unpolled'
+                WHEN node_hash = block_hash THEN 'agrees'
+                WHEN last_poll_id IS NULL THEN 'never_reported'
+                ELSE 'superseded' END AS verdict""",
+    )
+
+
 def outages(polls: DataFrame, chain: str = "main") -> DataFrame:
     """The runs of polls that gave no usable tip, during which nothing can be loaded, with their causes."""
     is_right_node = F.col("chain_name") == chain

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions import json_text
-from chaintally.functions.money import MONEY, money
+from chaintally.functions.money import money, paid_out
 from chaintally.functions.output_data import encode_output
 from chaintally.functions.reply_body import decode_reply
 from chaintally.operators.relational import first_per_key, last_per_key, lookup
@@ -93,7 +93,7 @@ def flat_blocks(documents: DataFrame) -> DataFrame:
         "CAST(size(transactions) AS bigint) AS transactions_count",
         "aggregate(transactions, 0L, (sum, tx) -> sum + size(tx.inputs)) AS inputs_count",
         "aggregate(transactions, 0L, (sum, tx) -> sum + size(tx.outputs)) AS outputs_count",
-        f"{_paid_out('flatten(transactions.outputs)')} AS outputs_total",
+        f"{paid_out('flatten(transactions.outputs)')} AS outputs_total",
         "false AS processed",
         "reply_id",
     )
@@ -109,7 +109,7 @@ def flat_transactions(documents: DataFrame) -> DataFrame:
         "block_time",
         "size(tx.inputs) AS inputs_count",
         "size(tx.outputs) AS outputs_count",
-        f"{_paid_out('tx.outputs')} AS outputs_total",
+        f"{paid_out('tx.outputs')} AS outputs_total",
     )
 
 
@@ -139,10 +139,6 @@ def _unnested(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("height AS block_height", "block_time", "posexplode(transactions) AS (tx_index, tx)")
 
 
-def _paid_out(outputs: str) -> str:
-    return f"aggregate({outputs}, CAST(0 AS {MONEY}), (sum, output) -> CAST(sum + output.value AS {MONEY}))"
-
-
 def staged_rows(documents: DataFrame) -> Staged:
     """The four staged tables. Inputs and outputs keep `tx_index`, which tells repeats of a txid apart."""
     inputs = flat_inputs(documents).selectExpr(

@@ -69,7 +69,5 @@ def hot_addresses(ledger: Ledger, share: float = 0.0015) -> DataFrame:
         F.expr(commonest), F.expr("count(*) AS listings")
     )
     merged = sketched.selectExpr("flatten(collect_list(commonest)) AS commonest", "sum(listings) AS total_listings")
-    return (
-        merged.selectExpr("inline(commonest) AS (address, listings)", "total_listings")
-        .where(f"listings >= {share} * total_listings")
-    )
+    counted = merged.selectExpr("inline(commonest) AS (address, listings)", "total_listings")
+    return counted.where(f"listings >= {share} * total_listings")

@@ -48,9 +48,8 @@ def balances(watched: DataFrame, ledger: Ledger) -> DataFrame:
 
 def statements(watched: DataFrame, ledger: Ledger) -> DataFrame:
     """Per wallet and transaction, in chain order: money in, money out and the balance after it."""
-    owned = lookup(ledger.listings, _watch_list(watched), ["address"]).select(
-        "wallet_id", "txid", "vout", "value"
-    ).distinct()
+    listings = lookup(ledger.listings, _watch_list(watched), ["address"])
+    owned = listings.select("wallet_id", "txid", "vout", "value").distinct()
     receipts, sendings = linking.mark_unspent(owned, ledger.inputs), linking.spend(ledger.inputs, owned)
     moved = crediting.movements(crediting.legs(receipts, sendings, "wallet_id"), "wallet_id")
     entries = crediting.positioned(moved.select("wallet_id", "txid", "received", "sent"), ledger.transactions)

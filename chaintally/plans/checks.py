@@ -8,7 +8,7 @@ from chaintally.operators.relational import stack
 from chaintally.session import in_parallel
 from chaintally.sources.store import Change, Snapshot
 
-# Only a fault of the transform itself can break one of these.
+# Only a fault of the load or of the transform itself can break one of these.
 BINDING_RULES = (
     "repeated_txid",
     "missing_txid",
@@ -17,13 +17,22 @@ BINDING_RULES = (
     "missing_height",
     "repeated_history_row",
     "repeated_input",
+    "missing_field",
 )
 # Forks and double spends in the chain as it was loaded break these.
 ADVISORY_RULES = ("repeated_height", "repeated_position", "repeated_spend")
 
+# The tables in which no column may be null, and the columns that are let off. `raw_size` stands in for `raw_tx`.
+_NULLABLE = {
+    "blocks": ("prev_hash", "next_hash"),
+    "transactions": ("raw_tx",),
+    "address_history": (),
+    "address_unspent": (),
+}
+
 
 class BrokenLedger(RuntimeError):
-    """A key that readers of the ledger rely on doesn't hold."""
+    """A key or field that readers of the ledger rely on is missing or repeated."""
 
 
 def check_ledger(change: Change) -> None:
@@ -58,9 +67,14 @@ def _violations(ledger: Snapshot) -> DataFrame:
         _key_faults("history_row", history.select("address", "txid")),
         _key_faults("input", links.where("input_txid IS NOT NULL").select("input_txid", "input_vin")),
         links.where("is_repeat_claim").selectExpr("'repeated_spend' AS rule"),
+        *(_null_faults(ledger.read(table).drop(*nullable)) for table, nullable in _NULLABLE.items()),
     )
 
 
+def _null_faults(rows: DataFrame) -> DataFrame:
+    return rows.where(" OR ".join(f"{name} IS NULL" for name in rows.columns)).selectExpr("'missing_field' AS rule")
+
+
 def _key_faults(name: str, keys: DataFrame, *referring: DataFrame) -> DataFrame:
     """A `rule` for each key held twice, and each that `referring` rows miss. One shuffle finds both."""
     rows = stack(keys.selectExpr("*", "true AS is_held"), *(table.select(*keys.columns) for table in referring))

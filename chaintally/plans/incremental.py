@@ -4,6 +4,8 @@ After any of these the ledger equals one built from scratch from the rows that i
 transactions that a change reaches are derived again, and only their rows are written.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from chaintally.operators import chain, crediting, linking
@@ -12,10 +14,19 @@ from chaintally.plans import relinking, transform
 from chaintally.plans.relinking import Relinked
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch, materialize
-from chaintally.sources.store import Change, ManifestMismatch, Snapshot, Store
+from chaintally.sources.store import Change, Snapshot, Store
 from chaintally.sources.tables import Staged
 
 
+@dataclass(frozen=True)
+class _Reach:
+    """What a change reaches: link rows, the distinct txids to derive again, and their `stale` stored transactions."""
+
+    relinked: Relinked
+    txids: DataFrame
+    stale: DataFrame
+
+
 def last_batch(ledger: Snapshot) -> int:
     """The number of the last batch that was merged; -1 before the first."""
     return ledger.notes.get("merged_batch", -1)
@@ -27,22 +38,21 @@ def merge(store: Store, batch: Staged, batch_number: int) -> bool:
     Rows may come in any order. An input whose output is missing stays in `links` until that arrives, and
     outputs and spends count from the moment their transaction is there.
     """
-    _require_complete(store)
+    transform.require_transformed(store)
     if batch_number <= last_batch(store):
         return False
     with Scratch(store.spark) as scratch, store.change() as change:
-        rows = transform.counted(batch)
+        rows = transform.prepared(batch)
         arrived, inputs, outputs = scratch.keep_all(rows.transactions, rows.inputs, rows.outputs)
-        relinked = relinking.add_rows(change, inputs, outputs, scratch)
-        stale = _stale_transactions(store, relinked, arrived, scratch)
-        transactions = scratch.keep(linking.counted_transactions(stack(stale, arrived)))
-        terms = _rederive(change, stale, transactions, relinked, scratch)
+        reach = _reach(store, relinking.add_rows(change, inputs, outputs, scratch), arrived, scratch)
+        offered = stack(reach.stale, arrived)
+        terms = _rederive(change, reach, linking.counted_transactions(offered), scratch)
 
         def update_blocks() -> None:
             stored = store.read("blocks")
             blocks = stack(stored, rows.blocks.join(stored, "block_hash", "left_anti"))
             relinked_heights = rows.blocks.selectExpr("explode(array(height - 1, height)) AS height")
-            heights = scratch.keep(stack(_heights_of(stale), _heights_of(arrived), relinked_heights).distinct())
+            heights = scratch.keep(stack(_heights_of(offered), relinked_heights).distinct())
             _retotal(change, chain.with_next_hashes(matching(blocks, heights, unique=True), blocks), heights)
 
         in_parallel(store.spark, update_blocks, lambda: transform.adjust_statistics(change, terms, scratch))
@@ -87,7 +97,7 @@ def delete_heights(store: Store, heights: DataFrame) -> None:
 
     The block below each of them loses its `next_hash`.
     """
-    _require_complete(store)
+    transform.require_transformed(store)
     with Scratch(store.spark) as scratch:
         heights = scratch.keep(heights.distinct())
         lowest, _ = chain.height_span(heights)
@@ -100,9 +110,9 @@ def _delete(change: Change, heights: DataFrame, lowest: int, scratch: Scratch) -
     gone = heights.toDF("block_height")
     relinked = relinking.remove_heights(change, heights, lowest, scratch)
     removed = matching(change.read("transactions").where(f"block_height >= {lowest}"), gone, unique=True)
-    stale = _stale_transactions(change, relinked, removed, scratch)
-    staying = scratch.keep(without(stale, gone, unique=True))
-    terms = _rederive(change, stale, staying, relinked, scratch)
+    reach = _reach(change, relinked, removed, scratch)
+    staying = without(reach.stale, gone, unique=True)
+    terms = _rederive(change, reach, staying, scratch)
     blocks = without(change.read("blocks"), heights, unique=True)
 
     def update_blocks() -> None:
@@ -117,11 +127,6 @@ def _delete(change: Change, heights: DataFrame, lowest: int, scratch: Scratch) -
     )
 
 
-def _require_complete(store: Store) -> None:
-    if not store.has_finished(transform.TRANSFORMED):
-        raise ManifestMismatch(f"{store.root} is at stage {store.stage!r}; finish its transform first")
-
-
 def _heights_of(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("block_height AS height")
 
@@ -132,41 +137,40 @@ def _within_span(rows: DataFrame, heights: DataFrame) -> DataFrame:
     return rows.limit(0) if lowest is None else rows.where(f"block_height BETWEEN {lowest} AND {highest}")
 
 
-def _stale_transactions(ledger: Snapshot, relinked: Relinked, also: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored transactions whose receipts or sendings have changed, or whose txid is in `also`."""
+def _reach(ledger: Snapshot, relinked: Relinked, also: DataFrame, scratch: Scratch) -> _Reach:
+    """A change reaches the txids whose receipts or sendings it has changed, and those in `also`."""
     txids = scratch.keep(stack(relinking.moved_txids(relinked), also.select("txid")).distinct())
     stored = ledger.read("transactions").select(*transform.TRANSACTION_COLUMNS)
-    return scratch.keep(matching(stored, txids, unique=True))
+    return _Reach(relinked, txids, scratch.keep(matching(stored, txids, unique=True)))
 
 
-def _rederive(
-    change: Change, stale: DataFrame, transactions: DataFrame, relinked: Relinked, scratch: Scratch
-) -> DataFrame:
-    """Replace the rows of the `stale` transactions by those of `transactions`.
+def _rederive(change: Change, reach: _Reach, transactions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace the rows of the stale transactions by those of `transactions`.
 
     Outputs of other transactions may have been spent or given back, which changes their unspent rows but
     not their history. Gives the signed terms by which all this changes the statistics.
     """
-    old_txids, new_txids = stale.select("txid"), transactions.select("txid")
-    links = change.read("links").drop(*linking.TEXTS)
+    stale_txids = reach.stale.select("txid")
+    links, history = change.read("links").drop(*linking.TEXTS), change.read("address_history")
     outputs, spends, old_unspent = scratch.keep_all(
         stack(
-            matching(linking.outputs_of(links), new_txids, unique=True),
-            without(linking.outputs_of(relinked.after.drop(*linking.TEXTS)), new_txids, unique=True),
+            matching(linking.outputs_of(links), reach.txids, unique=True),
+            without(linking.outputs_of(reach.relinked.after.drop(*linking.TEXTS)), reach.txids, unique=True),
         ),
-        matching(linking.spends_of(links).select("txid", "value", "addresses"), new_txids, unique=True),
-        _outdated_unspent(change.read("address_unspent"), old_txids, relinked),
+        matching(linking.spends_of(links).select("txid", "value", "addresses"), reach.txids, unique=True),
+        _outdated_unspent(change.read("address_unspent"), stale_txids, reach.relinked),
     )
     owners = matching(change.read("transactions").select("txid"), outputs.where("is_unspent").select("txid"))
-    others = without(owners, old_txids, unique=True)
-    old_history = matching(_within_span(change.read("address_history"), _heights_of(stale)), old_txids, unique=True)
-    added, *_ = in_parallel(
+    others = without(owners, stale_txids, unique=True)
+    added, nearby_history, *_ = in_parallel(
         change.spark,
         lambda: transform.append_derived(change, transactions, outputs, spends, others),
-        lambda: change.delete("transactions", old_txids),
-        lambda: change.delete("address_history", old_txids),
+        lambda: _within_span(history, _heights_of(reach.stale)),
+        lambda: change.delete("transactions", stale_txids),
+        lambda: change.delete("address_history", stale_txids),
         lambda: change.delete("address_unspent", old_unspent.select(*linking.OUTPUT_KEY)),
     )
+    old_history = matching(nearby_history, stale_txids, unique=True)
     return stack(added.figure_terms(), crediting.figure_terms(old_history, old_unspent, sign=-1))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 _READ_BY = {
     "address_history": ("address", "block_height", "tx_index", "txid"),
     "address_unspent": ("address", "txid", "vout"),
-    "stats_addresses": ("address",),
     "unconfirmed_history": ("address", "history_position"),
 }
 
@@ -15,8 +14,11 @@ def arranged(table: str, rows: DataFrame) -> DataFrame:
     """`rows` cut into sorted ranges, so that Parquet statistics lead a lookup to the few files it needs.
 
     The ranges go beyond the address, so a busy address spreads over several files and not into one task.
-    Other tables only get files of an even size.
+    Statistics come evenly spread by address already, so they are only sorted. Other tables only get files
+    of an even size.
     """
+    if table == "stats_addresses":
+        return rows.sortWithinPartitions("address")
     if table not in _READ_BY:
         return rows.hint("rebalance")
     return rows.repartitionByRange(*_READ_BY[table]).sortWithinPartitions(*_READ_BY[table])

@@ -39,7 +39,7 @@ class Relinked:
 def add_rows(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scratch) -> Relinked:
     """Link new inputs and decoded outputs in. Of several rows of a key, new or stored, the lowest stays."""
     if not change.has("links"):
-        links = change.append("links", linking.link(linking.counted_inputs(inputs), linking.counted_outputs(outputs)))
+        links = change.append("links", linking.link(inputs, outputs))
         return Relinked(links.limit(0), links)
     links = _with_handles(change.read("links"))
     arriving = inputs.withColumnsRenamed(dict(zip(linking.INPUT_KEY, _INPUT)))
@@ -49,8 +49,8 @@ def add_rows(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scr
         outputs.select(*linking.OUTPUT_KEY).toDF(*_HANDLE),
     )
     before = scratch.keep(matching(links, scratch.keep(handles.distinct()), unique=True).drop(*_HANDLE))
-    all_inputs = linking.counted_inputs(stack(linking.inputs_of(before), inputs))
-    all_outputs = linking.counted_outputs(stack(linking.outputs_of(before).drop("is_unspent"), outputs))
+    all_inputs = stack(linking.inputs_of(before), inputs)
+    all_outputs = stack(linking.outputs_of(before).drop("is_unspent"), outputs)
     return _exchange(change, before, linking.link(all_inputs, all_outputs))
 
 
@@ -71,7 +71,7 @@ def remove_heights(change: Change, heights: DataFrame, lowest: int, scratch: Scr
     gone = heights.toDF("block_height")
     inputs = without(linking.inputs_of(before), gone, unique=True)
     outputs = without(linking.outputs_of(before).drop("is_unspent"), gone, unique=True)
-    return _exchange(change, before, linking.link(inputs, outputs))
+    return _exchange(change, before, linking.link_counted(inputs, outputs))
 
 
 def _with_handles(links: DataFrame) -> DataFrame:

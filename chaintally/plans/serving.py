@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators import lookups
 from chaintally.operators.ledger import PublishedLedger
+from chaintally.plans.transform import require_transformed
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Store
@@ -14,9 +15,10 @@ def answer_requests(
 ) -> Store:
     """Write the outcome of each valid request to `outcomes`, and the others, whole, to `bad_requests`.
 
-    Raises `ManifestMismatch` if the ledger is that of another coin or chain.
+    Raises `ManifestMismatch` if the ledger is that of another coin or chain, or isn't complete.
     """
     ledger = Store.open(spark, ledger_root, coin=coin, chain=chain)
+    require_transformed(ledger)
     store = Store.open_or_create(spark, target, Chain(coin, chain))
     with Scratch(spark) as scratch, store.change() as change:
         outcomes = scratch.keep(lookups.outcomes(requests, PublishedLedger(ledger)))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.money import or_zero
 from chaintally.operators import chain, crediting, linking
-from chaintally.operators.relational import lookup, matching, stack, without
+from chaintally.operators.relational import lookup, matching, stack
 from chaintally.plans import checks, quarantine
 from chaintally.plans.layout import arranged
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
-from chaintally.sources.store import Change, Snapshot, Store
+from chaintally.sources.store import Change, ManifestMismatch, Snapshot, Store
 from chaintally.sources.tables import Staged
 
 LINKED = "linked"
@@ -47,7 +47,7 @@ def transform(store: Store, staged: Staged) -> None:
     with Scratch(store.spark) as scratch, store.change() as change:
         in_parallel(
             store.spark,
-            lambda: _build(change, counted(staged), staged.blocks.select("height")),
+            lambda: _build(change, staged, staged.blocks.select("height")),
             lambda: quarantine.unused_rows(change, staged, scratch),
         )
         in_parallel(
@@ -61,14 +61,14 @@ def transform(store: Store, staged: Staged) -> None:
 def build_ledger(store: Store, staged: Staged) -> None:
     """Publish a ledger for merges to continue. As in those, a transaction counts even without its block."""
     with store.change() as change:
-        _build(change, counted(staged))
+        _build(change, staged)
         change.finish(TRANSFORMED)
 
 
 def build_processed(store: Store, staged: Staged) -> None:
     """Write the ledger as a stopped transform left it: all links, but only the heights it had finished."""
     with Scratch(store.spark) as scratch, store.change() as change:
-        _build(change, counted(staged), scratch.keep(chain.processed_heights(staged.blocks)))
+        _build(change, staged, scratch.keep(chain.processed_heights(staged.blocks)))
         change.finish(LINKED)
 
 
@@ -80,13 +80,14 @@ def resume(store: Store, staged: Staged) -> DataFrame:
         change.finish(TRANSFORMED)
         if heights.isEmpty():
             return store.read("address_history").limit(0)
-        pending = matching(counted(staged).transactions, heights.toDF("block_height"), unique=True)
+        all_transactions = prepared(staged).transactions
+        pending = matching(linking.counted_transactions(all_transactions), heights.toDF("block_height"), unique=True)
         txids = scratch.keep(pending.select("txid"))
         transactions, outputs, spends = (
             matching(rows, txids, unique=True)
-            for rows in (staged.transactions, linking.outputs_of(links), linking.spends_of(links))
+            for rows in (all_transactions, linking.outputs_of(links), linking.spends_of(links))
         )
-        added = append_derived(change, _counted_transactions(transactions), outputs, spends)
+        added = append_derived(change, linking.counted_transactions(transactions), outputs, spends)
         finished = with_totals(matching(blocks, heights, unique=True), added.transactions)
         in_parallel(
             store.spark,
@@ -96,26 +97,31 @@ def resume(store: Store, staged: Staged) -> DataFrame:
     return added.history
 
 
-def counted(staged: Staged) -> Staged:
-    """The row that counts for each key, with the columns that the ledger keeps and outputs decoded."""
+def require_transformed(ledger: Snapshot) -> None:
+    """Refuse a store that holds no ledger, or only the part that a stopped transform had finished."""
+    if not ledger.has_finished(TRANSFORMED):
+        raise ManifestMismatch(f"{ledger.root} is at stage {ledger.stage!r}; finish its transform first")
+
+
+def prepared(staged: Staged) -> Staged:
+    """The columns that the ledger keeps, with transactions sized and outputs decoded."""
     return Staged(
         staged.blocks.select(*BLOCK_COLUMNS),
-        _counted_transactions(staged.transactions),
-        linking.counted_inputs(staged.inputs.select(*linking.INPUT_COLUMNS)),
-        linking.counted_outputs(linking.decoded(staged.outputs.select(*linking.OUTPUT_COLUMNS))),
+        linking.sized(staged.transactions).select(*TRANSACTION_COLUMNS),
+        staged.inputs.select(*linking.INPUT_COLUMNS),
+        linking.decoded(staged.outputs.select(*linking.OUTPUT_COLUMNS)),
     )
 
 
-def _counted_transactions(transactions: DataFrame) -> DataFrame:
-    return linking.counted_transactions(linking.sized(transactions).select(*TRANSACTION_COLUMNS))
-
-
-def _build(change: Change, rows: Staged, heights: DataFrame | None = None) -> None:
-    """Write a whole ledger from `counted` rows: all links, and the transactions at `heights` or at any."""
+def _build(change: Change, staged: Staged, heights: DataFrame | None = None) -> None:
+    """Write a whole ledger: all links, and the transactions at `heights` or, without those, at any."""
     for table in LEDGER_TABLES:
         change.drop(table)
+    rows = prepared(staged)
     links = change.append("links", linking.link(rows.inputs, rows.outputs))
-    transactions = rows.transactions if heights is None else matching(rows.transactions, heights.toDF("block_height"))
+    transactions = linking.counted_transactions(rows.transactions)
+    if heights is not None:
+        transactions = matching(transactions, heights.toDF("block_height"))
     added = append_derived(change, transactions, linking.outputs_of(links), linking.spends_of(links))
 
     linked = chain.with_next_hashes(rows.blocks)
@@ -178,7 +184,7 @@ def adjust_statistics(change: Change, terms: DataFrame, scratch: Scratch) -> Non
     in_parallel(
         change.spark,
         lambda: change.delete("stats_addresses", touched),
-        lambda: change.append("stats_addresses", stats.sortWithinPartitions("address")),
+        lambda: change.append("stats_addresses", arranged("stats_addresses", stats)),
     )
 
 

@@ -1,9 +1,9 @@
-"""Integrity checks of the staged tables and the node's replies."""
+"""Integrity checks of the staged tables and the node's replies, and the repairs that they call for."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.hashes import readable
-from chaintally.operators import audits, reply_audits
+from chaintally.operators import audits, polls, repairs, reply_audits
 from chaintally.queries.support import ledger_of
 from chaintally.sources.tables import read_staged, read_table
 
@@ -61,3 +61,18 @@ def audit_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashes in replies that aren't 32 bytes of hex, and blocks other than the one requested."""
     return reply_audits.faulty_hashes(read_table(spark, data_dir, "node_replies"))
+
+
+def audit_node_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored block is the one that the node last called its best at that height."""
+    return readable(polls.agreement(read_table(spark, data_dir, "blocks"), read_table(spark, data_dir, "node_polls")))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heights to fetch again because they are skipped, incomplete, contested or off the node's chain."""
+    return repairs.refetch_plan(read_staged(spark, data_dir), read_table(spark, data_dir, "node_polls"))
+
+
+def recover_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs and outputs that cut writes have lost, rebuilt from the raw bytes of their transactions."""
+    return readable(repairs.recovered_rows(read_staged(spark, data_dir)))

@@ -28,17 +28,14 @@ def value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_inputs_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input with the output it spends, and the outputs that none does."""
     staged = read_staged(spark, data_dir)
-    links = linking.link(linking.counted_inputs(staged.inputs), linking.counted_outputs(staged.outputs))
-    return readable(published("links", linking.link_view(links)))
+    return readable(published("links", linking.link_view(linking.link(staged.inputs, staged.outputs))))
 
 
 def transactions_with_inputs_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the total value of the outputs it spends."""
     transactions = published("transactions", ledger_of(spark, data_dir).completed_transactions)
-    columns = (
-        "txid", *linking.CHAIN_ORDER, "raw_size", "inputs_count", "inputs_total", "outputs_count", "outputs_total"
-    )
-    return readable(transactions.select(*columns))
+    figures = ("raw_size", "inputs_count", "inputs_total", "outputs_count", "outputs_total")
+    return readable(transactions.select("txid", *linking.CHAIN_ORDER, *figures))
 
 
 def block_totals(spark: SparkSession, data_dir: str) -> DataFrame:

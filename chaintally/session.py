@@ -17,12 +17,17 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs repeat the same few hundred stages, more than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each start of a stream would have to compile all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A row can be a whole block of several megabytes, so the usual 4,096 rows per batch wouldn't fit.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # No row is too late for the streaming jobs, so their state never expires and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the call site of every column slows down building the plans.
+    # Describing each plan at length, and recording the call site of every column, slows down planning.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

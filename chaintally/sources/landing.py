@@ -1,7 +1,5 @@
 """Landing folders: where new files arrive for the batch and streaming jobs to pick up."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

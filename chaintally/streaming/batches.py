@@ -36,8 +36,6 @@ def start(
             change.notes[progress] = number
         compact(store, COMPACT_AT_FOLDERS)
 
-    writer = stream.writeStream.outputMode(output_mode).option(
-        "checkpointLocation", f"{store.root}/_checkpoints/{name}"
-    )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(apply).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")

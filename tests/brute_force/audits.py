@@ -19,9 +19,8 @@ def audit_unique_keys(tables):
         "output": ("transactions_outputs", "txid", "vout"),
     }
     for rule, (table, *key) in rules.items():
-        for text, rows in grouped(
-            tables.rows(table), lambda row: ":".join(str(getattr(row, name)) for name in key)
-        ).items():
+        holders = grouped(tables.rows(table), lambda row, key=key: ":".join(str(getattr(row, name)) for name in key))
+        for text, rows in holders.items():
             if len(rows) > 1:
                 yield rule, text, len(rows), len(_distinct(rows))
 
@@ -48,9 +47,8 @@ def audit_load_completeness(tables):
     counts = defaultdict(lambda: [0] * 6)
     for height, blocks in tables.by_height.items():
         counts[height][0] = max(block.transactions_count for block in blocks)
-    for (height, _), copies in grouped(
-        tables.rows("transactions_initial"), lambda tx: (tx.block_height, tx.txid)
-    ).items():
+    written = grouped(tables.rows("transactions_initial"), lambda tx: (tx.block_height, tx.txid))
+    for (height, _), copies in written.items():
         counts[height][1] += 1
         counts[height][2] += max(tx.inputs_count for tx in copies)
         counts[height][4] += max(tx.outputs_count for tx in copies)
@@ -87,7 +85,8 @@ def decode_raw_transactions(tables):
         if found is None:
             yield txid, "malformed", *[None] * 7
             continue
-        computed, *header, sequences, units = found
+        computed, *header, inputs, outputs = found
+        sequences, units = [sequence for *_, sequence in inputs], [value for value, _ in outputs]
         as_declared = (len(sequences), len(units), sum(units)) == (tx.inputs_count, tx.outputs_count, tx.outputs_total)
         status = "ok" if computed.hex() == txid else "txid_mismatch"
         yield txid, status, *header, min(sequences, default=None), max(units, default=None), as_declared

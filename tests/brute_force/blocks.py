@@ -104,3 +104,15 @@ def audit_chain_continuity(tables):
             "contested": len(here) > 1,
         }
         yield from ((block.block_hash, rule, block.height) for rule, broken in rules.items() if broken)
+
+
+def audit_node_agreement(tables):
+    polled = grouped(_complete_polls(tables), lambda poll: poll.tip_height)
+    for block in tables.blocks:
+        named = [poll.best_hash for poll in polled.get(block.height, [])]
+        if not named:
+            yield block.block_hash, block.height, None, "unpolled"
+        elif block.block_hash not in named:
+            yield block.block_hash, block.height, named[-1], "never_reported"
+        else:
+            yield block.block_hash, block.height, named[-1], "agrees" if block.block_hash == named[-1] else "superseded"

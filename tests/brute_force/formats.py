@@ -143,7 +143,7 @@ def reply_outcome(reply):
 
 
 def raw_transaction(raw):
-    """(txid, version, has witness, lock time, stripped size, sequences, units), or None if malformed."""
+    """(txid, version, has witness, lock time, stripped size, inputs, outputs), or None if malformed."""
     stream = io.BytesIO(raw)
 
     def take(size):
@@ -161,10 +161,10 @@ def raw_transaction(raw):
     try:
         version, marked = number(4), raw[4:6] == b"\0\1"
         take(2 * marked)
-        sequences = [(take(36), take(count()), number(4))[2] for _ in range(count())]
-        units = [(number(8), take(count()))[0] for _ in range(count())]
+        inputs = [(take(32), number(4), take(count()), number(4)) for _ in range(count())]
+        outputs = [(number(8), take(count())) for _ in range(count())]
         stripped = raw[:4] + raw[4 + 2 * marked : stream.tell()] + raw[-4:]
-        for _ in range(len(sequences) * marked):
+        for _ in range(len(inputs) * marked):
             for _ in range(count()):
                 take(count())
         lock_time = number(4)
@@ -173,4 +173,4 @@ def raw_transaction(raw):
     if stream.read():
         return None
     txid = hashlib.sha256(hashlib.sha256(stripped).digest()).digest()[::-1]
-    return txid, version, marked, lock_time, len(stripped), sequences, units
+    return txid, version, marked, lock_time, len(stripped), inputs, outputs

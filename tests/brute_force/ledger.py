@@ -84,7 +84,8 @@ def catch_up_sync(tables):
     lowest, highest = min(tables.by_height, default=0), max(tables.by_height, default=0)
     before = figures(tables.at_heights(lambda height: 10 * (height - lowest) <= 9 * (highest - lowest)).legs)
     for address, after in figures(tables.legs).items():
-        yield address, *after, "inserted" if address not in before else "unchanged" if before[address] == after else "updated"
+        action = "inserted" if address not in before else "unchanged" if before[address] == after else "updated"
+        yield address, *after, action
 
 
 def rollback_from_height(tables):

@@ -32,7 +32,8 @@ def address_utxos(tables):
     asked = {request.address for request in _requests(tables, "unspent")}
     top = max(tables.by_height, default=None)
     for leg, listings in Counter(leg for leg in tables.legs if leg.is_unspent and leg.address in asked).items():
-        yield leg.address, leg.txid, leg.vout, leg.height, leg.received, listings, None if top is None else top - leg.height + 1
+        confirmations = None if top is None else top - leg.height + 1
+        yield leg.address, leg.txid, leg.vout, leg.height, leg.received, listings, confirmations
 
 
 def address_summary(tables):

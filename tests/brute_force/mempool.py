@@ -113,4 +113,5 @@ def stream_mempool_windows(tables):
     hours = grouped(tables.first_sightings.values(), lambda row: row.seen_at.replace(minute=0, second=0, microsecond=0))
     for hour, rows in hours.items():
         rates = {_rate(row.fee, row.tx_size) for row in rows} - {None}
-        yield hour, len(rows), sum(row.tx_size for row in rows), sum(row.fee or 0 for row in rows), max(rates, default=None)
+        size, fee = sum(row.tx_size for row in rows), sum(row.fee or 0 for row in rows)
+        yield hour, len(rows), size, fee, max(rates, default=None)

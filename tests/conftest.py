@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         # Tests run thousands of tiny stages, for which the optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",

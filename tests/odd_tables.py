@@ -44,7 +44,11 @@ SCHEMAS = {
     },
     "transactions_inputs": {"txid": _BYTES, "vin": _INT, "block_height": _LONG, "input_data": _TEXT, **_OUTPOINT},
     "transactions_outputs": {
-        "txid": _BYTES, "vout": _INT, "block_height": _LONG, "script_pubkey": _TEXT, "output_data": _TEXT
+        "txid": _BYTES,
+        "vout": _INT,
+        "block_height": _LONG,
+        "script_pubkey": _TEXT,
+        "output_data": _TEXT,
     },
     "node_replies": {
         "reply_id": _LONG,
@@ -410,7 +414,9 @@ class OddChain:
                 self.pick(None, None, -5, 0, 1, 3, 40, 2**31 - 1),
             )
             self.rows["lookup_requests"].append((request_id, START, kind, *keys))
-        self.rows["watched_addresses"] += [(self.random.randrange(12), self.address()) for _ in range(50)] + [(99, "nobody")]
+        self.rows["watched_addresses"] += [(self.random.randrange(12), self.address()) for _ in range(50)]
+        self.rows["watched_addresses"].append((99, "nobody"))
         self.rows["address_labels"] += [
-            (self.random.choice([*ADDRESSES[1:], "nobody"]), self.random.choice(CATEGORIES), self.pick("one", None)) for _ in range(45)
+            (self.random.choice([*ADDRESSES[1:], "nobody"]), self.random.choice(CATEGORIES), self.pick("one", None))
+            for _ in range(45)
         ]

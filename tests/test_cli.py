@@ -12,6 +12,8 @@ from chaintally.sources.landing import land_replies
 from chaintally.sources.store import ManifestMismatch, Store
 from chaintally.sources.tables import read_table
 from tests import small_chain
+from tests.brute_force.ledger import stream_wallet_notifications
+from tests.brute_force.tables import Tables
 from tests.support import assert_same_rows
 
 
@@ -33,6 +35,15 @@ def test_run_writes_the_result(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), QUERIES["blocks_unprocessed"](spark, odd_dir))
 
 
+def test_stream_notifies_once_of_files_that_land_twice(spark, odd_dir, tmp_path):
+    read_table(spark, odd_dir, "watched_addresses").write.parquet(f"{tmp_path}/watched_addresses")
+    for delivery in range(2):
+        read_table(spark, odd_dir, "transactions_outputs").write.parquet(f"{tmp_path}/transactions_outputs/{delivery}")
+        run(f"stream wallet_notifications --landing {tmp_path} --format parquet --target {tmp_path}/out")
+    notified = Store.open(spark, f"{tmp_path}/out").read("wallet_notifications")
+    assert_same_rows(notified, stream_wallet_notifications(Tables(odd_dir)))
+
+
 def test_life_of_a_ledger(spark, folder_of, tmp_path, monkeypatch, capsys):
     landing, staging, ledger = (f"{tmp_path}/{name}" for name in ("landing", "staging", "ledger"))
 
@@ -63,6 +74,10 @@ def test_life_of_a_ledger(spark, folder_of, tmp_path, monkeypatch, capsys):
     run(f"compact --store {ledger}")
     assert_same_rows(figures(), small_chain.FIGURES_AFTERWARDS)
 
+    run(f"report rich_list --ledger {ledger} --target {tmp_path}/richest")
+    richest = spark.read.parquet(f"{tmp_path}/richest").select("place", "address", "balance")
+    assert_same_rows(richest, [(1, "D", 10000), (2, "E", 7500), (3, "B", 5000), (4, "A", 1900)])
+
     asked = [("history", "B"), ("summary", "C"), ("HISTORY", "B")]
     lines = [{"request_id": number, "kind": kind, "address": address} for number, (kind, address) in enumerate(asked)]
     (tmp_path / "requests.json").write_text("\n".join(map(json.dumps, lines)))

@@ -46,8 +46,7 @@ def test_linking_splits_an_output_that_a_third_of_all_inputs_name(spark, eager_t
         "xxhash64(id) AS txid", "0 AS vin", "1L AS block_height", f"{HOT_KEY} AS output_txid", "0 AS output_vout"
     )
     outputs = ids.selectExpr("id AS txid", "0 AS vout", "0L AS block_height")
-    links = linking.link(linking.counted_inputs(inputs), linking.counted_outputs(outputs))
-    assert largest_task(links) < ROWS / 10
+    assert largest_task(linking.link(inputs, outputs)) < ROWS / 10
 
 
 def test_history_of_a_hot_address_is_laid_out_over_several_tasks(spark, eager_to_split):

@@ -66,8 +66,9 @@ def test_ledger_with_broken_keys_is_not_published(spark, ledger):
     with pytest.raises(checks.BrokenLedger) as refusal, ledger.change() as change:
         change.append("transactions", ledger.read("transactions").limit(1))
         change.replace("stats_addresses", ledger.read("stats_addresses").where("address != 'hot'"))
+        change.append("address_unspent", ledger.read("address_unspent").limit(1).drop("value"))
         checks.check_ledger(change)
-    assert "'repeated_txid': 1" in str(refusal.value) and "'missing_address': 1" in str(refusal.value)
+    assert all(f"'{rule}': 1" in str(refusal.value) for rule in ("repeated_txid", "missing_address", "missing_field"))
     assert Store.open(spark, ledger.root).commit == 1
 
 
