@@ -32,6 +32,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of input tables"},
     "--replies": {"required": True, "help": "the folder in which the node's replies land"},
     "--requests": {"required": True, "help": "the folder in which API requests land"},
+    "--answers": {"nargs": "*", "default": (), "choices": serving.ANSWERS, "help": "the full answers to write too"},
     "--format": {"default": "json", "choices": ("json", "parquet"), "help": "the format of landed files"},
     "--target": {"required": True, "help": "the folder to write to"},
     "--staging": {"required": True, "help": "the store of staged tables"},
@@ -97,7 +98,7 @@ def _roll_back(spark: SparkSession, args: Namespace) -> None:
 def _answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a log of API requests from a ledger."""
     requests = landing.read_landed(spark, args.requests, "lookup_requests", args.format)
-    serving.answer_requests(spark, args.ledger, requests, args.target, args.coin, args.chain)
+    serving.answer_requests(spark, args.ledger, requests, args.target, args.coin, args.chain, args.answers)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +136,7 @@ _COMMANDS = {
     "transform": (_transform, "--data", "--ledger", *_CHAIN_OPTIONS),
     "catch-up": (_catch_up, "--staging", "--ledger"),
     "roll-back": (_roll_back, "--ledger", "--from-height"),
-    "answer": (_answer, "--ledger", "--requests", "--format", "--target", "--coin", "--chain"),
+    "answer": (_answer, "--ledger", "--requests", "--format", "--target", "--answers", "--coin", "--chain"),
     "report": (_report, "report", "--ledger", "--target"),
     "stream": (_stream, "stream", "--landing", "--format", "--target", "--every", "--files-per-batch", *_CHAIN_OPTIONS),
     "compact": (_compact, "--store"),

@@ -1,7 +1,6 @@
 """PageRank over the distinct pairs of sender and receiver, without listing those pairs.
 
-Scores flow from addresses into *pools* and out again. Each transaction is a pool. That counts a pair once
-per payment, and a sender as paying itself, so a further pool per sender takes the excess back.
+Scores flow from addresses into the pools of `payments` and out again, by weights that count each pair once.
 """
 
 from functools import partial
@@ -11,45 +10,30 @@ from pyspark.sql import functions as F
 
 from chaintally.operators import payments
 from chaintally.operators.ledger import Ledger
-from chaintally.operators.relational import lookup, matching, stack
+from chaintally.operators.relational import lookup, stack
 from chaintally.session import in_parallel
-from chaintally.sources.scratch import materialize, materialize_all
+from chaintally.sources.scratch import materialize
 
 DAMPING = 0.85
 
 
 def address_rank(ledger: Ledger, steps: int = 10) -> DataFrame:
     """Each address that pays or is paid by another, with its degrees and its score after `steps` steps."""
-    names, parties = _numbered(payments.parties_of(ledger, with_values=False))
-    excess = materialize(_excess_payments(parties))
-    nodes = materialize(_degrees(parties, excess))
-    payers = nodes.where("out_degree > 0").selectExpr("address", f"{DAMPING}D / out_degree AS weight")
-    outlets = stack(
-        parties.where("sends").selectExpr("address", "txid AS pool"),
-        excess.selectExpr("sender AS address", "-1 - sender AS pool").distinct(),
-    )
-    inlets = stack(
-        parties.where("receives").selectExpr("txid AS pool", "address", "1D AS weight"),
-        excess.selectExpr("-1 - sender AS pool", "receiver AS address", "CAST(-excess AS double) AS weight"),
-    )
-    # Until the last step, the addresses that pay nobody matter only through the sum of their scores.
-    outlets, payer_inlets = materialize_all(
-        lookup(outlets, payers, ["address"]), matching(inlets, payers.select("address"), unique=True)
-    )
+    nodes, ends = _numbered(payments.pools_of(ledger.movements.withColumn("received", F.lit(0))))
+    weight = f"{DAMPING}D / out_degree AS weight"
+    outlets = ends.where("is_outlet AND out_degree > 0").selectExpr("node", "pool", weight)
+    inlets = ends.where("NOT is_outlet")
     node_count, payer_count = nodes.selectExpr("greatest(count(*), 1)", "count_if(out_degree > 0)").first()
 
     # A score is the `base` that all addresses share, plus the address's `inflow` from its payers.
-    base, inflows = 1 / node_count, payers.selectExpr("address", "0D AS inflow").limit(0)
+    base, inflows = 1 / node_count, nodes.selectExpr("node", "0D AS inflow").limit(0)
     for steps_left in reversed(range(steps)):
-        passed_on = _pass_on(base, inflows, outlets, payer_inlets if steps_left else inlets)
+        # Until the last step, the addresses that pay nobody matter only through the sum of their scores.
+        passed_on = _pass_on(base, inflows, outlets, inlets.where("out_degree > 0") if steps_left else inlets)
         summed = inflows.selectExpr("coalesce(sum(inflow), 0D) AS inflow")
         inflows, held = in_parallel(nodes.sparkSession, partial(materialize, passed_on), summed.first)
         base = (1 - DAMPING * (payer_count * base + held.inflow)) / node_count
-    return (
-        nodes.join(inflows, "address", "left")
-        .join(names, "address")
-        .select(F.col("name").alias("address"), "in_degree", "out_degree", _score(base).alias("score"))
-    )
+    return nodes.join(inflows, "node", "left").select("address", "in_degree", "out_degree", _score(base).alias("score"))
 
 
 def _score(base: float) -> Column:
@@ -57,44 +41,27 @@ def _score(base: float) -> Column:
 
 
 def _pass_on(base: float, inflows: DataFrame, outlets: DataFrame, inlets: DataFrame) -> DataFrame:
-    paid = lookup(outlets, inflows, ["address"], "left")
+    paid = lookup(outlets, inflows, ["node"], "left")
     pools = paid.groupBy("pool").agg(F.sum(F.col("weight") * _score(base)).alias("pooled"))
-    return lookup(inlets, pools, ["pool"]).groupBy("address").agg(F.expr("sum(weight * pooled) AS inflow"))
+    return lookup(inlets, pools, ["pool"]).groupBy("node").agg(F.expr("sum(weight * pooled) AS inflow"))
 
 
-def _numbered(parties: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `name` of each address number, and the parties with numbers for address and txid.
+def _numbered(pools: payments.Pools) -> tuple[DataFrame, DataFrame]:
+    """The addresses with their degrees and a `node` number, and all outlets and inlets between numbers.
 
-    Every step shuffles these keys, and a number is a fifth of their size. Each party also learns how many
-    `senders` and `receivers` its transaction has.
+    Every step shuffles these keys, and a number is a fifth of the size of an address or a pool's name.
     """
-    sizes = parties.groupBy("txid").agg(F.expr("count_if(sends) AS senders"), F.expr("count_if(receives) AS receivers"))
-    names, pools = materialize_all(
-        parties.selectExpr("address AS name").distinct().withColumn("address", F.monotonically_increasing_id()),
-        sizes.where("senders > 0 AND receivers > 0").withColumn("pool", F.monotonically_increasing_id()),
-    )
-    pooled = lookup(parties.withColumnRenamed("address", "name"), pools, ["txid"])
-    numbered = lookup(pooled, names, ["name"])
-    return names, materialize(
-        numbered.selectExpr("address", "pool AS txid", "sends", "receives", "senders", "receivers")
+    ends = stack(
+        pools.outlets.selectExpr("pool", "sender AS address", "true AS is_outlet"),
+        pools.inlets.selectExpr("pool", "receiver AS address", "false AS is_outlet", "weight"),
     )
-
-
-def _excess_payments(parties: DataFrame) -> DataFrame:
-    """By how much each pair is overcounted when every transaction joins all its senders and receivers."""
-    repeated = payments.repeated_pairs(parties.selectExpr("*", "0 AS received"))
-    to_self = parties.where("sends AND receives").groupBy("address").agg(F.expr("count(*) AS excess"))
-    return stack(
-        repeated.selectExpr("sender", "receiver", "tx_count - 1 AS excess"),
-        to_self.selectExpr("address AS sender", "address AS receiver", "excess"),
-    )
-
-
-def _degrees(parties: DataFrame, excess: DataFrame) -> DataFrame:
-    terms = stack(
-        parties.selectExpr("address", "IF(receives, senders, 0) AS in_degree", "IF(sends, receivers, 0) AS out_degree"),
-        excess.selectExpr("receiver AS address", "-excess AS in_degree", "0L AS out_degree"),
-        excess.selectExpr("sender AS address", "0L AS in_degree", "-excess AS out_degree"),
+    sizes = ends.groupBy("pool").agg(F.expr("count_if(is_outlet) AS senders"), F.expr("sum(weight) AS receivers"))
+    used = materialize(sizes.where("senders > 0 AND receivers != 0").withColumn("id", F.monotonically_increasing_id()))
+    sized = materialize(lookup(ends, used, ["pool"]).drop("pool").withColumnRenamed("id", "pool"))
+    degrees = sized.groupBy("address").agg(
+        F.expr("sum(IF(is_outlet, 0, weight * senders)) AS in_degree"),
+        F.expr("sum(IF(is_outlet, receivers, 0)) AS out_degree"),
     )
-    degrees = terms.groupBy("address").agg(*(F.sum(name).alias(name) for name in ("in_degree", "out_degree")))
-    return degrees.where("in_degree + out_degree > 0")
+    nodes = materialize(degrees.where("in_degree + out_degree > 0").withColumn("node", F.monotonically_increasing_id()))
+    numbered = lookup(sized, nodes, ["address"]).select("node", "pool", "is_outlet", "weight", "out_degree")
+    return nodes, materialize(numbered)

@@ -1,81 +1,125 @@
 """The graph of payments: in a transaction, every sender pays every receiver but itself.
 
-A transaction of many senders and receivers stands for far too many pairs to list, so results are worked
-out from the transactions. Only the pairs that meet in more than one of them need rows of their own.
+A transaction of many senders and receivers stands for far too many pairs to list. So the graph is kept as
+*pools*, into which senders pay and out of which receivers are paid. Each transaction is a pool. That counts
+a pair once per payment, so further pools correct for the pairs that meet more than once:
+
+- a *circle* is all senders that pay in just the same wide transactions, and shares one pool for their overlap;
+- each sender has a pool for the rest, to which a narrow transaction adds only a few rows.
+
+A sender's widest transaction adds none: it is only probed for the receivers found elsewhere.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.money import money, total
 from chaintally.operators.ledger import Ledger
-from chaintally.operators.relational import lookup, stack
+from chaintally.operators.relational import lookup, matching, stack
 from chaintally.sources.scratch import materialize
 
+# A transaction is wide if more than this many of its receivers are paid elsewhere too. Results don't depend on it.
+NARROW = 32
 
-def parties_of(ledger: Ledger, with_values: bool = True) -> DataFrame:
-    """Per address and txid, whether it `sends` and `receives` there and, if wanted, how much it `received`."""
-    parties = ledger.movements.select("address", "txid", "sends", "receives", "received")
-    return materialize(parties if with_values else parties.drop("received"))
 
+class Pools(NamedTuple):
+    """`outlets` lead from a `sender` to a `pool`, and `inlets` from a `pool` to a `receiver`.
 
-def _senders(parties: DataFrame) -> DataFrame:
-    return parties.where("sends").selectExpr("txid", "address AS sender")
+    Over the pools between two addresses, the inlets' `weight` adds up to 1 if one pays the other, else to 0.
+    The greatest `tx_count` and `received` among them are the number of those payments and their value.
+    """
 
+    outlets: DataFrame
+    inlets: DataFrame
 
-def _receivers(parties: DataFrame) -> DataFrame:
-    return parties.where("receives").selectExpr("txid", "address AS receiver", "received")
 
+def pools_of(movements: DataFrame) -> Pools:
+    """The pools, from whether each address `sends` and `receives` in each txid and what it `received` there."""
+    parties = materialize(movements.select("address", "txid", "sends", "receives", "received"))
+    senders = parties.where("sends").selectExpr("txid", "address AS sender")
+    receivers = parties.where("receives").selectExpr("txid", "address AS receiver", "received")
+    circles, shared, repeated = _overlaps(senders, receivers)
+    to_self = parties.where("sends AND receives").selectExpr("address AS sender", "address AS receiver", "-1 AS weight")
+    own = materialize(stack(repeated, to_self.distinct()))
 
-def repeated_pairs(parties: DataFrame) -> DataFrame:
-    """The sender and receiver pairs with two or more payments, with their count and the value received.
+    inlet = ("receiver", "weight", "tx_count", "received")
+    outlets = stack(
+        senders.selectExpr("sender", _pool("txid")),
+        stack(circles.selectExpr("sender", _pool("circle")), own.selectExpr("sender", _pool("sender"))).distinct(),
+    )
+    inlets = stack(
+        receivers.selectExpr(_pool("txid"), "receiver", "1L AS weight", "1L AS tx_count", "received"),
+        shared.selectExpr(_pool("circle"), *inlet),
+        own.selectExpr(_pool("sender"), *inlet),
+    )
+    return Pools(outlets, inlets)
 
-    Such a receiver is paid more than once, and meets the sender outside the sender's widest transaction.
-    So that transaction isn't expanded into pairs; it is only probed for the pairs found elsewhere.
-    """
-    receivers = _receivers(parties)
+
+def _pool(owner: str) -> str:
+    """The pool of the column `owner`. Its initial keeps the three kinds of pool apart."""
+    return f"concat(CAST('{owner[0]}' AS binary), CAST({owner} AS binary)) AS pool"
+
+
+def _overlaps(senders: DataFrame, receivers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members of each circle, and the receivers that a circle, and that a single sender, pays repeatedly."""
     regulars = receivers.groupBy("receiver").count().where("count > 1").select("receiver")
-    paid = materialize(lookup(receivers, regulars, ["receiver"], "left_semi"))
-    paying = lookup(_senders(parties), paid.groupBy("txid").agg(F.expr("count(*) AS width")), ["txid"])
-    widest = paying.groupBy("sender").agg(F.expr("max_by(txid, struct(width, txid)) AS widest"))
-    elsewhere = (
-        lookup(lookup(paying, widest, ["sender"]).where("txid != widest"), paid, ["txid"])
-        .where("sender != receiver")
-        .groupBy("sender", "receiver", "widest")
-        .agg(F.expr("count(*) AS payments"), total("received").alias("received"))
+    paid = materialize(matching(receivers, regulars, unique=True))
+    paying = lookup(senders, paid.groupBy("txid").agg(F.expr("count(*) AS width")), ["txid"])
+    # A circle is known by two independent sums of the hashes of its transactions.
+    sums = (f"sum(CAST(xxhash64({seed}, txid) AS decimal(20,0))) FILTER (WHERE width > {NARROW})" for seed in (1, 2))
+    habits = paying.groupBy("sender").agg(
+        F.expr("max_by(txid, struct(width, txid)) AS widest"), F.concat_ws(":", *map(F.expr, sums)).alias("circle")
     )
-    in_widest = paid.selectExpr("txid AS widest", "receiver", "received AS also_received")
-    pairs = lookup(elsewhere, in_widest, ["widest", "receiver"], "left").select(
-        "sender",
+    others = materialize(lookup(paying, habits, ["sender"]).where("txid != widest"))
+    wide, narrow = others.where(f"width > {NARROW}"), others.where(f"width <= {NARROW}")
+
+    of_circles = _receivers_met(wide.select("circle", "widest", "txid").distinct(), paid, "circle")
+    shared = materialize(_with_counted(of_circles, "circle", counted="in_widest"))
+    in_circle = shared.selectExpr("circle", "receiver", "struct(tx_count, received) AS in_circle")
+    of_senders = lookup(_receivers_met(narrow, paid, "sender", "circle"), in_circle, ["circle", "receiver"], "left")
+    own = _with_counted(of_senders, "sender", counted="coalesce(in_circle, in_widest)")
+    return wide.select("sender", "circle"), shared.where("tx_count > 1"), own.where("tx_count > 1")
+
+
+def _receivers_met(paying: DataFrame, paid: DataFrame, *payer: str) -> DataFrame:
+    """Per payer and receiver: their `payments` and the value, and apart from those the one `in_widest`."""
+    pairs = lookup(paying, paid, ["txid"]).groupBy(*payer, "widest", "receiver")
+    met = pairs.agg(F.expr("count(*) AS payments"), total("received").alias("received"))
+    in_widest = paid.selectExpr("txid AS widest", "receiver", "struct(1L AS tx_count, received) AS in_widest")
+    return lookup(met, in_widest, ["widest", "receiver"], "left")
+
+
+def _with_counted(met: DataFrame, payer: str, counted: str) -> DataFrame:
+    """Inlets from payments, and from the SQL struct `counted` of those that other pools have made one edge of."""
+    return met.select(
+        payer,
         "receiver",
-        F.expr("payments + IF(also_received IS NULL, 0, 1) AS tx_count"),
-        money("received + coalesce(also_received, 0)").alias("receiver_value"),
+        F.expr(f"IF({counted} IS NULL, 1, 0) - payments AS weight"),
+        F.expr(f"payments + coalesce({counted}.tx_count, 0) AS tx_count"),
+        money(f"received + coalesce({counted}.received, 0)").alias("received"),
     )
-    return pairs.where("tx_count > 1")
 
 
 def top_counterparties(ledger: Ledger, places: int = 3) -> DataFrame:
     """Each sender's receivers with the most payments, then the most value received in them.
 
-    A receiver paid only once can place only if it is among the best-paid of that transaction; one more
-    than `places` are kept there, because the sender itself may be among them.
+    A receiver can place only if it leads in one of the sender's pools. One more than `places` are taken
+    from each, because the sender itself may be among them.
     """
-    parties = parties_of(ledger)
-    best_paid = _top(_receivers(parties), "txid", [F.desc("received"), "receiver"], places + 1)
-    once = lookup(_senders(parties), best_paid, ["txid"]).where("sender != receiver")
+    outlets, inlets = pools_of(ledger.movements)
     pairs = (
-        stack(
-            once.selectExpr("sender", "receiver", "1L AS tx_count", "received AS receiver_value"),
-            repeated_pairs(parties),
-        )
+        lookup(outlets, _leading(inlets, "pool", places + 1), ["pool"])
+        .where("sender != receiver")
         .groupBy("sender", "receiver")
-        .agg(F.expr("max(tx_count) AS tx_count"), F.expr("max(receiver_value) AS receiver_value"))
+        .agg(F.expr("max(tx_count) AS tx_count"), F.expr("max(received) AS received"))
     )
-    best = _top(pairs, "sender", [F.desc("tx_count"), F.desc("receiver_value"), "receiver"], places)
-    return best.select("sender", "place", "receiver", "tx_count", "receiver_value")
+    best = _leading(pairs, "sender", places)
+    return best.selectExpr("sender", "place", "receiver", "tx_count", "received AS receiver_value")
 
 
-def _top(rows: DataFrame, key: str, order: list, places: int) -> DataFrame:
-    """The first rows of each key. Spark applies the limit before the shuffle too, so a hot key is cheap."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+def _leading(rows: DataFrame, key: str, places: int) -> DataFrame:
+    """The best-paid receivers of each key. Spark applies the limit before the shuffle too, so a hot key is cheap."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("tx_count"), F.desc("received"), "receiver"))
     return rows.withColumn("place", place).where(f"place <= {places}")

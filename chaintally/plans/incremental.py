@@ -1,7 +1,8 @@
 """Changing a published ledger: merging newly loaded blocks in, and taking blocks out.
 
 After any of these the ledger equals one built from scratch from the rows that it then has. Only the
-transactions that a change reaches are derived again, and only their rows are written.
+transactions that a change reaches are derived again, and only their rows are written. Finding them scans
+the stored links and keys, but doesn't shuffle those unless the change itself is large.
 """
 
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ from chaintally.sources.tables import Staged
 
 @dataclass(frozen=True)
 class _Reach:
-    """What a change reaches: link rows, the distinct txids to derive again, and their `stale` stored transactions."""
+    """What a change reaches: link rows, the distinct txids to derive again, and what is stored for those."""
 
     relinked: Relinked
     txids: DataFrame
     stale: DataFrame
+    stale_history: DataFrame
 
 
 def last_batch(ledger: Snapshot) -> int:
@@ -131,17 +133,20 @@ def _heights_of(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("block_height AS height")
 
 
-def _within_span(rows: DataFrame, heights: DataFrame) -> DataFrame:
-    """The stored rows between the lowest and highest of `heights`, by a filter that lets the scan skip files."""
+def _within_span(heights: DataFrame) -> str:
+    """SQL that holds from the lowest to the highest of `heights`. Unlike a join, it lets a scan skip files."""
     lowest, highest = chain.height_span(heights)
-    return rows.limit(0) if lowest is None else rows.where(f"block_height BETWEEN {lowest} AND {highest}")
+    return "false" if lowest is None else f"block_height BETWEEN {lowest} AND {highest}"
 
 
 def _reach(ledger: Snapshot, relinked: Relinked, also: DataFrame, scratch: Scratch) -> _Reach:
     """A change reaches the txids whose receipts or sendings it has changed, and those in `also`."""
     txids = scratch.keep(stack(relinking.moved_txids(relinked), also.select("txid")).distinct())
     stored = ledger.read("transactions").select(*transform.TRANSACTION_COLUMNS)
-    return _Reach(relinked, txids, scratch.keep(matching(stored, txids, unique=True)))
+    # Their heights are found first, from the keys alone, so that raw bytes and history are read only there.
+    nearby = _within_span(_heights_of(matching(stored, txids, unique=True)))
+    stale = scratch.keep(matching(stored.where(nearby), txids, unique=True))
+    return _Reach(relinked, txids, stale, matching(ledger.read("address_history").where(nearby), txids, unique=True))
 
 
 def _rederive(change: Change, reach: _Reach, transactions: DataFrame, scratch: Scratch) -> DataFrame:
@@ -151,7 +156,7 @@ def _rederive(change: Change, reach: _Reach, transactions: DataFrame, scratch: S
     not their history. Gives the signed terms by which all this changes the statistics.
     """
     stale_txids = reach.stale.select("txid")
-    links, history = change.read("links").drop(*linking.TEXTS), change.read("address_history")
+    links = change.read("links").drop(*linking.TEXTS)
     outputs, spends, old_unspent = scratch.keep_all(
         stack(
             matching(linking.outputs_of(links), reach.txids, unique=True),
@@ -162,16 +167,14 @@ def _rederive(change: Change, reach: _Reach, transactions: DataFrame, scratch: S
     )
     owners = matching(change.read("transactions").select("txid"), outputs.where("is_unspent").select("txid"))
     others = without(owners, stale_txids, unique=True)
-    added, nearby_history, *_ = in_parallel(
+    added, *_ = in_parallel(
         change.spark,
         lambda: transform.append_derived(change, transactions, outputs, spends, others),
-        lambda: _within_span(history, _heights_of(reach.stale)),
         lambda: change.delete("transactions", stale_txids),
         lambda: change.delete("address_history", stale_txids),
         lambda: change.delete("address_unspent", old_unspent.select(*linking.OUTPUT_KEY)),
     )
-    old_history = matching(nearby_history, stale_txids, unique=True)
-    return stack(added.figure_terms(), crediting.figure_terms(old_history, old_unspent, sign=-1))
+    return stack(added.figure_terms(), crediting.figure_terms(reach.stale_history, old_unspent, sign=-1))
 
 
 def _outdated_unspent(unspent: DataFrame, txids: DataFrame, relinked: Relinked) -> DataFrame:
@@ -182,6 +185,6 @@ def _outdated_unspent(unspent: DataFrame, txids: DataFrame, relinked: Relinked)
 
 def _retotal(change: Change, blocks: DataFrame, heights: DataFrame) -> None:
     """Store `blocks`, which lie at the distinct `heights`, with the totals of the transactions there now."""
-    nearby = _within_span(change.read("transactions"), heights)
+    nearby = change.read("transactions").where(_within_span(heights))
     transactions = matching(nearby, heights.toDF("block_height"), unique=True)
     change.upsert("blocks", transform.with_totals(blocks, transactions), ["block_hash"])

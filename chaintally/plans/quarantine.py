@@ -61,11 +61,12 @@ def malformed_outputs(change: Change, decoded: DataFrame) -> None:
     change.append("quarantined_outputs", malformed.selectExpr(*linking.OUTPUT_COLUMNS, "'malformed' AS reason"))
 
 
-def publish_decoded(store: Store, decoded: DataFrame) -> DataFrame:
-    """Publish decoded outputs on their own, where only the malformed ones keep their texts. Gives them all."""
+def publish_decoded(store: Store, outputs: DataFrame) -> DataFrame:
+    """Publish staged outputs decoded, on their own, and give them all. Only malformed ones keep their texts."""
     texts = {name: F.expr(f"IF({linking.WELL_FORMED}, NULL, {name})") for name in ("script_pubkey", "output_data")}
+    decoded = linking.counted_outputs(linking.decoded(outputs).withColumns(texts))
     with store.change() as change:
-        written = change.replace("decoded_outputs", decoded.withColumns(texts))
+        written = change.replace("decoded_outputs", decoded)
         change.drop("quarantined_outputs")
         malformed_outputs(change, written)
     return written

@@ -1,32 +1,63 @@
 """The read client as a batch job: a log of API requests answered against a published ledger."""
 
+from collections.abc import Callable, Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chaintally.functions.hashes import readable
 from chaintally.operators import lookups
-from chaintally.operators.ledger import PublishedLedger
+from chaintally.operators.ledger import Ledger, PublishedLedger
 from chaintally.plans.transform import require_transformed
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Store
 
+# The tables of full answers that can be written beside the outcomes.
+ANSWERS: dict[str, Callable[[DataFrame, Ledger], DataFrame]] = {
+    "address_history_page": lookups.history_pages,
+    "address_utxos": lookups.unspent_of_addresses,
+    "address_summary": lookups.summaries,
+    "address_balance_at_height": lookups.balances_at_height,
+    "tx_lookup": lookups.transactions_found,
+    "tx_detail": lookups.transaction_details,
+    "tx_addresses": lookups.addresses_touched,
+}
+
 
 def answer_requests(
-    spark: SparkSession, ledger_root: str, requests: DataFrame, target: str, coin: str, chain: str
+    spark: SparkSession,
+    ledger_root: str,
+    requests: DataFrame,
+    target: str,
+    coin: str,
+    chain: str,
+    answers: Collection[str] = (),
 ) -> Store:
-    """Write the outcome of each valid request to `outcomes`, and the others, whole, to `bad_requests`.
+    """Write each valid request's outcome to `outcomes`, the others to `bad_requests`, and the chosen `ANSWERS`.
 
-    Raises `ManifestMismatch` if the ledger is that of another coin or chain, or isn't complete.
+    All come from one commit of the ledger. Raises `ManifestMismatch` if the ledger is that of another coin
+    or chain, or isn't complete.
     """
-    ledger = Store.open(spark, ledger_root, coin=coin, chain=chain)
-    require_transformed(ledger)
+    published = Store.open(spark, ledger_root, coin=coin, chain=chain)
+    require_transformed(published)
+    ledger = PublishedLedger(published)
     store = Store.open_or_create(spark, target, Chain(coin, chain))
     with Scratch(spark) as scratch, store.change() as change:
-        outcomes = scratch.keep(lookups.outcomes(requests, PublishedLedger(ledger)))
+        outcomes = scratch.keep(lookups.outcomes(requests, ledger))
         refused = requests.join(outcomes.where("status = 'bad_request'"), "request_id")
+
+        def write_answers(name: str) -> None:
+            change.replace(name, readable(ANSWERS[name](requests, ledger)))
+
+        # Answers to an earlier log mustn't stay beside the outcomes of this one.
+        for name in ANSWERS:
+            change.drop(name)
         in_parallel(
             spark,
             lambda: change.replace("outcomes", outcomes.where("status != 'bad_request'")),
             lambda: change.replace("bad_requests", refused),
+            *(partial(write_answers, name) for name in set(answers)),
         )
-        change.notes["ledger_commit"] = ledger.commit
+        change.notes["ledger_commit"] = published.commit
     return store

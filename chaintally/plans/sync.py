@@ -16,7 +16,7 @@ from chaintally.operators.relational import matching, stack, without
 from chaintally.plans import quarantine
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
-from chaintally.sources.store import Chain, Change, Snapshot, Store
+from chaintally.sources.store import CREATED, Chain, Change, ManifestMismatch, Snapshot, Store
 from chaintally.sources.tables import STAGED_TABLES, Staged
 
 LOADED = "loaded"
@@ -43,6 +43,7 @@ def sync(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) ->
     Replies without a block go to `rejected_replies`; heights still lacking are in `missing_heights`.
     """
     store = Store.open_or_create(spark, target, chain)
+    _require_staging(store)
     with Scratch(spark) as scratch, store.change() as change:
         judged = scratch.keep(judge_from(replies, chain.start_height), numbered=True)
         documents = reply_ops.documents(judged, "row_id")
@@ -83,6 +84,7 @@ def upsert_blocks(change: Change, judged: DataFrame, scratch: Scratch, lag: int
     A replaced block goes with all its transactions, inputs and outputs; what it held is remembered in
     `displaced_transactions`. Blocks less than `lag` below the highest height seen wait in `pending_blocks`.
     """
+    _require_staging(change)
     arrived = reply_ops.documents(judged, "row_id")
     offered = stack(arrived, change.read("pending_blocks", like=arrived).withColumn("row_id", F.lit(-1)))
     latest = scratch.keep(_latest_replies(offered, change.read("blocks", like=arrived)))
@@ -106,6 +108,12 @@ def upsert_blocks(change: Change, judged: DataFrame, scratch: Scratch, lag: int
     change.finish(LOADED)
 
 
+def _require_staging(tables: Snapshot) -> None:
+    """Refuse a store that is past loading: its `blocks` are those of a ledger."""
+    if tables.stage not in (CREATED, LOADED):
+        raise ManifestMismatch(f"{tables.root} is at stage {tables.stage!r}, and takes no staged rows")
+
+
 def _latest_replies(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Per offered height: the latest `reply_id`, its `row_id` unless it is stored already, and `stored_hash`."""
     held = matching(stored.selectExpr("height", "reply_id", "block_hash AS stored_hash"), offered.select("height"))

@@ -10,7 +10,7 @@ from chaintally.operators.ledger import PublishedLedger, StagedLedger
 from chaintally.plans import incremental, quarantine, transform
 from chaintally.plans.layout import arranged
 from chaintally.queries.support import ledger_of, new_store, published
-from chaintally.sources.tables import read_staged
+from chaintally.sources.tables import read_staged, read_table
 
 # How many blocks `rollback_from_height` takes off the top.
 ROLLBACK_DEPTH = 10
@@ -18,7 +18,7 @@ ROLLBACK_DEPTH = 10
 
 def value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each output's value and addresses, typed. Malformed outputs are quarantined with their text."""
-    outputs = quarantine.publish_decoded(new_store(spark), ledger_of(spark, data_dir).all_outputs)
+    outputs = quarantine.publish_decoded(new_store(spark), read_table(spark, data_dir, "transactions_outputs"))
     well_formed = F.expr(f"{linking.WELL_FORMED} AS well_formed")
     return readable(
         outputs.select("txid", "vout", "block_height", well_formed, money("value").alias("value"), "addresses")

@@ -3,7 +3,7 @@
 No file is ever changed. A job writes new Parquet folders and then one small manifest that lists the
 folders of every table, so readers see all of a job's work or none of it, and a job that dies leaves
 nothing that counts. Deleting or upserting rows writes only their keys; reading applies those as an
-anti-join. The cost of a batch thus follows the batch and not the table. One job writes at a time.
+anti-join. What a batch writes thus follows the batch and not the table. One job writes at a time.
 """
 
 import copy
@@ -21,6 +21,8 @@ from pyspark.sql.types import LongType, StructType
 from chaintally.sources.files import Folder, write_parquet
 
 LAYOUT_VERSION = 1
+# The stage of a store in which no job has finished yet.
+CREATED = "created"
 
 _MANIFESTS = "_manifests"
 _COMMIT = "_commit"
@@ -181,7 +183,7 @@ class Store(Snapshot):
         folder = Folder(spark, root)
         if folder.exists(f"{_MANIFESTS}/{_manifest_name(0)}"):
             return cls.open(spark, root, **asdict(chain))
-        blank = {"commit": 0, "stages": ["created"], "notes": {}, "tables": {}}
+        blank = {"commit": 0, "stages": [CREATED], "notes": {}, "tables": {}}
         store = cls(spark, folder.path, {})
         store._publish({**asdict(chain), "version": LAYOUT_VERSION, **blank})
         return store

@@ -240,6 +240,7 @@ class OddChain:
         self.txids = []
         self._stage_blocks()
         self._stage_transactions()
+        self._stage_peels()
         self._fetch_blocks()
         self._poll_node()
         self._sight_transactions()
@@ -318,6 +319,15 @@ class OddChain:
             raw = self._raw_transaction(len(outpoints), values)
             self.rows["transactions_initial"].append((txid, height, index, raw, self.time(height), *declared))
 
+    def _stage_peels(self) -> None:
+        """Too rare to turn up by chance: a chain of peels that a double spend branches, and a cycle of them."""
+        for peel, parent in {0: "nowhere", 1: 0, 2: 1, 3: 2, 4: 2, 5: 4, 6: 8, 7: 6, 8: 7}.items():
+            txid, height = digest("peel", peel), 10 + peel
+            self.rows["transactions_inputs"].append((txid, 0, height, "{}", digest("peel", parent), 0))
+            for vout, value in enumerate((100, min(25 * peel, 100))):
+                text = json.dumps({"value": value, "addresses": [f"a{peel + vout}"]})
+                self.rows["transactions_outputs"].append((txid, vout, height, "peel", text))
+
     def _raw_transaction(self, inputs: int, values: list[int]) -> bytes:
         def count(number: int) -> bytes:
             return self.pick(

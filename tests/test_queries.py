@@ -1,6 +1,7 @@
 """Every query with an exact answer against its brute-force version, on dirty, empty and sample tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -41,7 +42,8 @@ def results(request, spark):
 
 def test_every_query_is_described_and_tested():
     assert sorted(EXACT + INEXACT) == sorted(QUERIES)
-    assert all(map(purpose, QUERIES))
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if not purpose(name) or f"`{name}` | {purpose(name)}" not in documented] == []
 
 
 @pytest.mark.parametrize(

@@ -1,14 +1,14 @@
-"""Reports give the same rows on a published ledger as on the staged tables that it was built from."""
+"""Reports and lookups give the same rows on a published ledger as on the staged tables it was built from."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chaintally.plans import reporting, transform
+from chaintally.plans import reporting, serving, transform
 from chaintally.queries.catalog import QUERIES
 from chaintally.queries.support import new_store
 from chaintally.sources.store import ManifestMismatch
-from chaintally.sources.tables import read_staged
+from chaintally.sources.tables import read_staged, read_table
 from tests.brute_force.tables import Tables
 from tests.support import assert_same_rows, public_functions
 
@@ -16,10 +16,21 @@ BRUTE_FORCE = public_functions("tests.brute_force", first_parameter="tables")
 
 
 @pytest.fixture(scope="module")
-def reported(spark, odd_dir):
+def ledger(spark, odd_dir):
+    store = new_store(spark)
+    transform.build_ledger(store, read_staged(spark, odd_dir))
+    return store
+
+
+@pytest.fixture(scope="module")
+def answered(spark, odd_dir, ledger, tmp_path_factory):
+    requests, target = read_table(spark, odd_dir, "lookup_requests"), str(tmp_path_factory.mktemp("answers"))
+    return serving.answer_requests(spark, ledger.root, requests, target, "bitcoin", "main", serving.ANSWERS)
+
+
+@pytest.fixture(scope="module")
+def reported(ledger):
     """The future rows of every report, run side by side."""
-    ledger = new_store(spark)
-    transform.build_ledger(ledger, read_staged(spark, odd_dir))
 
     def run(name):
         return reporting.report(name, ledger).collect()
@@ -35,6 +46,11 @@ def test_report_on_a_published_ledger(spark, odd_dir, reported, name):
     assert_same_rows(reported[name].result(), expected)
 
 
+@pytest.mark.parametrize("name", serving.ANSWERS)
+def test_answers_from_a_published_ledger(odd_dir, answered, name):
+    assert_same_rows(answered.read(name), BRUTE_FORCE[name](Tables(odd_dir)))
+
+
 def test_store_without_a_ledger_is_refused(spark):
     with pytest.raises(ManifestMismatch):
         reporting.report("rich_list", new_store(spark))

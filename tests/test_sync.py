@@ -2,7 +2,7 @@
 
 import pytest
 
-from chaintally.plans import archive, sync
+from chaintally.plans import archive, sync, transform
 from chaintally.queries.support import new_store
 from chaintally.sources.store import Chain, Change, ManifestMismatch, Store
 from chaintally.sources.tables import read_table
@@ -55,6 +55,15 @@ def test_load_begins_at_the_start_height_and_keeps_to_it(spark, landed, tmp_path
         sync.sync(spark, landed, str(tmp_path), Chain())
 
 
+@pytest.mark.parametrize("load", [sync.sync, sync.refetch])
+def test_load_into_a_ledger_is_refused(spark, landed, load):
+    ledger = new_store(spark)
+    with ledger.change() as change:
+        change.finish(transform.TRANSFORMED)
+    with pytest.raises(ManifestMismatch):
+        load(spark, landed, ledger.root, ledger.chain)
+
+
 def test_replaced_block_goes_with_all_its_rows_and_a_replay_does_not_bring_it_back(spark, landed, folder_of, tmp_path):
     rival = read_table(spark, folder_of(node_replies=replies(REORGANISATION[0], first_id=100)), "node_replies")
     for batch in (landed, rival, landed):
