@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each doubles its reach per pass, so long paths take few passes."""
+"""Graph algorithms as repeated joins. Searches double their reach per pass, so long paths take few passes."""
 
 from collections.abc import Callable
 from itertools import count

@@ -10,7 +10,7 @@ from chaintally.plans import sync, transform
 from chaintally.queries.catalog import QUERIES
 from chaintally.sources.landing import land_replies
 from chaintally.sources.store import ManifestMismatch, Store
-from chaintally.sources.tables import read_table
+from chaintally.sources.tables import read_staged, read_table
 from tests import small_chain
 from tests.brute_force.ledger import stream_wallet_notifications
 from tests.brute_force.tables import Tables
@@ -35,6 +35,15 @@ def test_run_writes_the_result(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), QUERIES["blocks_unprocessed"](spark, odd_dir))
 
 
+def test_transform_finishes_a_stopped_one_instead_of_starting_over(spark, odd_dir, tmp_path, monkeypatch):
+    transform.build_processed(Store.open_or_create(spark, str(tmp_path)), read_staged(spark, odd_dir))
+    monkeypatch.setattr(transform, "transform", stop)
+    run(f"transform --data {odd_dir} --ledger {tmp_path}")
+    ledger = Store.open(spark, str(tmp_path))
+    assert ledger.stage == transform.TRANSFORMED
+    assert ledger.read("blocks").where("NOT processed").isEmpty()
+
+
 def test_stream_notifies_once_of_files_that_land_twice(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "watched_addresses").write.parquet(f"{tmp_path}/watched_addresses")
     for delivery in range(2):
