@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,7 @@ class Scratch:
         self._spark = spark
         self._shared = Folder(spark, shared_folder(spark))
         self._own_name = f"scratch-{uuid.uuid4().hex}"
+        self._names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -56,17 +58,25 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._shared.remove(self._own_name)
 
-    def keep(self, rows: DataFrame, numbered: bool = False) -> DataFrame:
+    def keep(self, rows: DataFrame, numbered: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
         """`rows` as written. If `numbered`, each gets a `row_id` that tells it even from an exact copy."""
         if numbered:
             rows = rows.withColumn("row_id", F.monotonically_increasing_id())
-        return _write_and_read(self._spark, rows, f"{self._shared.path}/{self._own_name}/{uuid.uuid4().hex}")
+        name = f"{self._own_name}/{uuid.uuid4().hex}"
+        kept = _write_and_read(self._spark, rows, f"{self._shared.path}/{name}", partition_by)
+        self._names[kept] = name
+        return kept
 
     def keep_all(self, *tables: DataFrame) -> list[DataFrame]:
         """Keep several tables, written side by side."""
         return in_parallel(self._spark, *(partial(self.keep, rows) for rows in tables))
 
+    def release(self, *tables: DataFrame) -> None:
+        """Remove kept tables that nothing will read again, so that a loop holds only its latest pass."""
+        for rows in tables:
+            self._shared.remove(self._names.pop(rows))
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    write_parquet(rows, path)
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
