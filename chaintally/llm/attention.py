@@ -24,8 +24,8 @@ class Shape:
     """Windows of `window` symbols advance by `stride`. Each predicts its last `stride`; the rest is context."""
 
     width: int = 16
-    window: int = 16
-    stride: int = 12
+    window: int = 32
+    stride: int = 24
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window or self.width < 2:
