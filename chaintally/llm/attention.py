@@ -220,6 +220,8 @@ class _TreeWalk:
         for node, rows, own_steps in self._visited:
             np.dot(self._hidden[rows], self._weights[node].T, scores[own_steps])
         self._odds = _exp(scores)
+        # The first node is the one that is filled up with branches that lead nowhere.
+        self._odds[: steps[1]] *= np.diff(model.edges[0]) > 0
 
     def log_probabilities(self) -> np.ndarray:
         totals = self._odds @ np.ones(_BRANCHES, self._odds.dtype)
