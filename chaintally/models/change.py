@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.money import money
 from chaintally.models.training import SEED, data_split, log_scale, save_model, trailing_zeros, training_set
+from chaintally.operators import crediting, linking
 from chaintally.operators.ledger import Ledger
-from chaintally.operators.relational import lookup
+from chaintally.operators.relational import flagged, lookup, matching
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Store
@@ -32,21 +33,23 @@ _FEATURES = {
     "is_first": "vout = first_vout",
     "is_last": "vout = last_vout",
     "log_outputs": log_scale("outputs"),
-    "log_inputs": log_scale("inputs"),
+    "log_inputs": log_scale("coalesce(inputs, 0)"),
     # Had the wallet needed no more than this as change, it would have left its smallest input out.
-    "below_every_input": "value < smallest_input",
-    "has_senders_type": "left(address, 1) IN (lowest_type, highest_type)",
+    "below_every_input": "(value < smallest_input) IS TRUE",
+    "has_senders_type": "exists(addresses, address -> left(address, 1) IN (lowest_type, highest_type)) IS TRUE",
+    "listings": "size(addresses)",
 }
 
 
 def candidates(ledger: Ledger, scratch: Scratch) -> DataFrame:
-    """The outputs to one address of each payment that has known senders and at least two such outputs."""
-    outputs, senders = scratch.keep_all(
-        ledger.outputs.where("size(addresses) = 1").selectExpr("txid", "vout", "value", "addresses[0] AS address"),
-        ledger.sendings.select("txid", "address", "value"),
+    """Every well-formed output of each payment, which is any txid with an input that names an output."""
+    payments = ledger.inputs.where(linking.NAMES_AN_OUTPUT).select("txid")
+    outputs, spends = scratch.keep_all(
+        matching(ledger.outputs.select("txid", "vout", "value", "addresses"), payments),
+        ledger.spends.select("txid", "addresses", "value"),
     )
-    returning = senders.selectExpr("txid", "address", "true AS returns").distinct()
-    marked = lookup(outputs, returning, ["txid", "address"], "left").fillna(False, ["returns"])
+    returning = matching(crediting.listings(outputs), crediting.listings(spends).select("txid", "address"))
+    marked = flagged(outputs, returning.select("txid", "vout").distinct(), "returns")
     paying = marked.groupBy("txid").agg(
         F.expr("count(*) AS outputs"),
         F.expr("count_if(returns) AS returned"),
@@ -58,21 +61,22 @@ def candidates(ledger: Ledger, scratch: Scratch) -> DataFrame:
         F.expr("max(vout) AS last_vout"),
     )
     # An address's first character tells its type.
-    spending = senders.groupBy("txid").agg(
+    types = "transform(addresses, address -> left(address, 1))"
+    spending = spends.groupBy("txid").agg(
         F.expr("count(*) AS inputs"),
         F.expr("min(value) AS smallest_input"),
-        F.expr("min(left(address, 1)) AS lowest_type"),
-        F.expr("max(left(address, 1)) AS highest_type"),
+        F.expr(f"min(array_min({types})) AS lowest_type"),
+        F.expr(f"max(array_max({types})) AS highest_type"),
     )
-    return lookup(marked, paying.where("outputs > 1").join(spending, "txid"), ["txid"]).selectExpr(
+    return lookup(marked, paying.join(spending, "txid", "left"), ["txid"]).selectExpr(
         "txid",
         "vout",
-        "address",
+        "addresses",
         "value",
         "outputs",
         "returned > 0 AS is_given_away",
         "CAST(returns AS double) AS label",
-        data_split("hex(txid)", has_label="returned = 1"),
+        data_split("hex(txid)", has_label="returned = 1 AND outputs > 1"),
         *(f"CAST({feature} AS double) AS {name}" for name, feature in _FEATURES.items()),
     )
 
@@ -89,6 +93,8 @@ def detect_change(store: Store, ledger: Ledger) -> None:
         train = training_set(outputs.where("data_split = 'train'"), "txid", "vout")
         model = None if train is None else fit(train)
         likelihood = vector_to_array("probability")[1] if model else 1 / F.col("outputs")
+        # A payment's only output is what it pays, unless that goes back to a sender.
+        likelihood = F.when(F.col("outputs") > 1, likelihood).otherwise(F.col("label"))
         scored = (model.transform(outputs) if model else outputs).withColumn("change_probability", likelihood)
         scored = scratch.keep(scored.select(*outputs.columns, "change_probability").drop(*_FEATURES))
         picks = scored.groupBy("txid").agg(F.expr("max_by(vout, struct(change_probability, vout)) AS pick"))
@@ -96,11 +102,12 @@ def detect_change(store: Store, ledger: Ledger) -> None:
         verdicts = picked.select(
             "txid",
             "vout",
-            "address",
+            "addresses",
             money("value").alias("value"),
             "change_probability",
             F.expr("IF(is_given_away, label = 1, vout = pick AND change_probability > 0.5) AS is_change"),
             F.expr("IF(is_given_away, 'address_reuse', 'model') AS basis"),
+            "data_split",
         )
         accuracy = picked.where("data_split = 'test' AND label = 1").agg(
             F.expr("count(*) AS payments"),

@@ -1,9 +1,13 @@
 """How long a transaction will wait for a block, from what its announcement shows.
 
 The logarithm of the wait falls about linearly with that of the fee rate, so the model is a regression of
-the one on the other, and on the transaction's size and shape.
+the one on the other, and on the transaction's size and shape. Some transactions are sighted only after their
+block, and have a delay of 0. Huber's loss lets those count without dragging the whole line down.
 """
 
+import math
+import sys
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -30,8 +34,8 @@ _FEATURES = {
     "log_inputs": "ln(1 + size(inputs))",
     "log_outputs": "ln(1 + size(outputs))",
 }
-# No prediction goes beyond ten years, however strange the transaction.
-_LONGEST_WAIT = 10 * 365 * 86_400
+# The exponential of anything greater would overflow.
+_LARGEST_LOG = math.floor(math.log(sys.float_info.max))
 
 
 def examples(sightings: DataFrame, ledger: Ledger) -> DataFrame:
@@ -47,20 +51,19 @@ def examples(sightings: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def fit(train: DataFrame) -> PipelineModel:
-    """Solved in one pass by the normal equations. The slight ridge copes with features that don't vary."""
+    """The slight ridge copes with features that don't vary."""
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, LinearRegression(solver="normal", regParam=0.01)]).fit(train)
+    return Pipeline(stages=[assembler, LinearRegression(loss="huber", regParam=0.001, maxIter=40)]).fit(train)
 
 
 def predict_delays(store: Store, sightings: DataFrame, ledger: Ledger) -> None:
     """Publish the model, `predicted_delays`, and in `delay_error` the held-out error beside the baseline's."""
     with Scratch(store.spark) as scratch, store.change() as change:
         sighted = scratch.keep(examples(sightings, ledger))
-        # A delay of 0 means that the block was seen first, which says nothing about the wait.
-        train = training_set(sighted.where("data_split = 'train' AND delay_seconds > 0"), "txid")
+        train = training_set(sighted.where("data_split = 'train'"), "txid")
         model = None if train is None else fit(train)
         scored = model.transform(sighted) if model else sighted.selectExpr("*", "0D AS prediction")
-        seconds = f"least(greatest(expm1(prediction), 0D), {_LONGEST_WAIT}D) AS predicted_seconds"
+        seconds = f"expm1(least(greatest(prediction, 0D), {_LARGEST_LOG}D)) AS predicted_seconds"
 
         def publish() -> None:
             written = change.replace(

@@ -57,6 +57,11 @@ def without(rows: DataFrame, keys: DataFrame, unique: bool = False) -> DataFrame
     return lookup(rows, keys if unique else keys.distinct(), keys.columns, "left_anti")
 
 
+def flagged(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """`rows` with the boolean column `flag`, true where they agree with one of the distinct `keys`."""
+    return lookup(rows, keys.selectExpr("*", f"true AS {flag}"), keys.columns, "left").fillna(False, [flag])
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

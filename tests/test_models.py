@@ -92,6 +92,18 @@ def test_segments_explain_most_of_the_spread(spark, sample_dir):
     assert {row.segment: row.addresses for row in store.read("segment_centres").collect()} == Counter(segment)
 
 
+def test_delay_model_learns_from_delays_of_zero_and_predicts_without_a_ceiling(spark, sample_dir):
+    sightings, ledger = read_table(spark, sample_dir, "mempool_sightings"), ledger_of(spark, sample_dir)
+    # Made up for the test: every transaction is sighted a century early, or else three in four a century late.
+    shifted = {"early": "-100", "late": "IF(pmod(hash(txid), 4) = 0, 0, 100)"}
+    medians = {}
+    for name, years in shifted.items():
+        store = new_store(spark)
+        delays.predict_delays(store, sightings.withColumn("seen_at", F.expr(f"seen_at + make_ym_interval({years})")), ledger)
+        medians[name] = median(row.predicted_seconds for row in store.read("predicted_delays").collect())
+    assert medians["late"] < 60 and medians["early"] > 50 * 365 * 86_400
+
+
 def test_planted_oddity_gets_the_highest_anomaly_score(spark, sample_dir):
     staged, store = read_staged(spark, sample_dir), new_store(spark)
     # Made up for the test: a transaction that declares ten million inputs.
@@ -107,7 +119,16 @@ def test_planted_oddity_gets_the_highest_anomaly_score(spark, sample_dir):
 def test_change_model_finds_held_out_change_far_better_than_chance(spark, sample_dir):
     store = new_store(spark)
     change.detect_change(store, ledger_of(spark, sample_dir))
-    score = store.read("change_accuracy").first()
-    assert score.payments >= 20 and score.model_accuracy >= score.chance_accuracy + 0.2
+    tables, rows = Tables(sample_dir), store.read("change_outputs").collect()
+    payments = {row.txid for rivals in tables.claims.values() for row in rivals}
+    assert sorted((row.txid.hex(), row.vout) for row in rows) == sorted(key for key in tables.outputs if key[0] in payments)
+
+    hits, chances = [], []
+    for txid, outputs in grouped((row for row in rows if row.data_split == "test"), lambda row: row.txid.hex()).items():
+        senders = {address for output in tables.spent_by[txid] for address in output.addresses}
+        hits.append(not senders.isdisjoint(max(outputs, key=lambda row: (row.change_probability, row.vout)).addresses))
+        chances.append(1 / len(outputs))
+    assert len(hits) >= 20 and mean(hits) >= mean(chances) + 0.2
+    assert store.read("change_accuracy").first().model_accuracy == pytest.approx(mean(hits))
     guessed = store.read("change_outputs").where("basis = 'model' AND is_change")
     assert 0 < guessed.count() == guessed.select("txid").distinct().count()
