@@ -4,7 +4,7 @@ A filter never misses an address, and wrongly admits fewer than one in a thousan
 into shards by address, so that no filter outgrows a few kilobytes.
 """
 
-from collections.abc import Sequence
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,11 +68,18 @@ def build_filters(ledger: Ledger, addresses_per_shard: int = ADDRESSES_PER_SHARD
     )
 
 
-def heights_to_rescan(filters: DataFrame, addresses: Sequence[str]) -> DataFrame:
-    """The heights that may touch any of one wallet's addresses. It scans the filters and nothing else."""
+def heights_to_rescan(filters: DataFrame, wallet: DataFrame, addresses_per_pass: int = 10_000) -> DataFrame:
+    """The heights that may touch any `address` of a wallet.
+
+    The addresses are dealt into lists of about `addresses_per_pass`, and every filter is probed with each list.
+    """
+    addresses = wallet.select("address").where("address IS NOT NULL").distinct()
+    passes = max(math.ceil(addresses.count() / addresses_per_pass), 1)
+    lists = addresses.groupBy(F.expr(f"int(pmod(xxhash64(address), {passes})) AS pass"))
+    lists = materialize(lists.agg(F.expr("collect_list(address) AS wallet")))
     fingerprint = _fingerprint("address")
     bit = _bit(fingerprint, "probe", "CAST(size(bits) AS bigint)")
     admits = f"""pmod({fingerprint}, shards) = shard AND forall(sequence(1, {PROBES}),
         probe -> bit_get(bits[{bit} div {_WORD_BITS}], CAST({bit} % {_WORD_BITS} AS int)) = 1)"""
-    asked = filters.withColumn("wallet", F.lit(list(addresses)).cast("array<string>"))
+    asked = lookup(filters.selectExpr("*", f"explode(sequence(0, {passes - 1})) AS pass"), lists, ["pass"])
     return asked.where(f"exists(wallet, address -> {admits})").select("block_height").distinct()

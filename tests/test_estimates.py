@@ -10,6 +10,7 @@ from chaintally.queries import reports
 from chaintally.queries.support import ledger_of
 from chaintally.sources.scratch import materialize
 from tests.brute_force.tables import Tables, grouped, monday
+from tests.support import frame
 
 
 @pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
@@ -54,11 +55,12 @@ def test_sharded_filters_miss_no_height_of_an_address(spark, tables):
     legs = grouped(tables.all_legs, lambda leg: leg.address)
     by_use = sorted(legs, key=lambda address: (len(legs[address]), address))
     for address in (min(legs), by_use[0], *by_use[-3:]):
-        heights = {row.block_height for row in filters.heights_to_rescan(built, [address]).collect()}
+        wallet = frame(spark, "address", [(address,)])
+        heights = {row.block_height for row in filters.heights_to_rescan(built, wallet).collect()}
         assert heights >= {leg.height for leg in legs[address]}
 
 
 def test_filters_rarely_admit_a_stranger(spark, tables):
     built = reports.block_address_filters(spark, tables.data_dir)
-    strangers = [f"stranger {number}" for number in range(100)]
-    assert filters.heights_to_rescan(built, strangers).count() <= 0.002 * len(strangers) * built.count()
+    strangers = frame(spark, "address", [(f"stranger {number}",) for number in range(100)])
+    assert filters.heights_to_rescan(built, strangers, addresses_per_pass=40).count() <= 0.002 * 100 * built.count()
