@@ -12,42 +12,55 @@ from chaintally.operators import payments
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, stack
 from chaintally.session import in_parallel
-from chaintally.sources.scratch import materialize
+from chaintally.sources.scratch import Scratch, materialize
 
 DAMPING = 0.85
 
 
 def address_rank(ledger: Ledger, steps: int = 10) -> DataFrame:
     """Each address that pays or is paid by another, with its degrees and its score after `steps` steps."""
-    nodes, ends = _numbered(payments.pools_of(ledger.movements.withColumn("received", F.lit(0))))
-    weight = f"{DAMPING}D / out_degree AS weight"
-    outlets = ends.where("is_outlet AND out_degree > 0").selectExpr("node", "pool", weight)
-    inlets = ends.where("NOT is_outlet")
-    node_count, payer_count = nodes.selectExpr("greatest(count(*), 1)", "count_if(out_degree > 0)").first()
-
-    # A score is the `base` that all addresses share, plus the address's `inflow` from its payers.
-    base, inflows = 1 / node_count, nodes.selectExpr("node", "0D AS inflow").limit(0)
-    for steps_left in reversed(range(steps)):
-        # Until the last step, the addresses that pay nobody matter only through the sum of their scores.
-        passed_on = _pass_on(base, inflows, outlets, inlets.where("out_degree > 0") if steps_left else inlets)
-        summed = inflows.selectExpr("coalesce(sum(inflow), 0D) AS inflow")
-        inflows, held = in_parallel(nodes.sparkSession, partial(materialize, passed_on), summed.first)
-        base = (1 - DAMPING * (payer_count * base + held.inflow)) / node_count
-    return nodes.join(inflows, "node", "left").select("address", "in_degree", "out_degree", _score(base).alias("score"))
+    pools = payments.PaymentGraph(ledger.movements.withColumn("received", F.lit(0))).pools()
+    spark = pools.outlets.sparkSession
+    with Scratch(spark) as scratch:
+        nodes, ends, relays = _numbered(pools, scratch)
+        weight = f"{DAMPING}D / out_degree AS weight"
+        outlets = ends.where("is_outlet AND out_degree > 0").selectExpr("node", "pool", weight)
+        inlets, relays = ends.where("NOT is_outlet"), None if relays.isEmpty() else relays
+        node_count, payer_count = nodes.selectExpr("greatest(count(*), 1)", "count_if(out_degree > 0)").first()
+
+        # A score is the `base` that all addresses share, plus the address's `inflow` from its payers.
+        base, inflows = 1 / node_count, scratch.keep(nodes.selectExpr("node", "0D AS inflow").limit(0))
+        for steps_left in reversed(range(steps)):
+            # Until the last step, the addresses that pay nobody matter only through the sum of their scores.
+            passed_on = _pass_on(base, inflows, outlets, relays, inlets.where("out_degree > 0") if steps_left else inlets)
+            summed = inflows.selectExpr("coalesce(sum(inflow), 0D) AS inflow")
+            passed_on, held = in_parallel(spark, partial(scratch.keep, passed_on), summed.first)
+            scratch.release(inflows)
+            base, inflows = (1 - DAMPING * (payer_count * base + held.inflow)) / node_count, passed_on
+        scored = nodes.join(inflows, "node", "left").withColumn("score", _score(base))
+        return materialize(scored.select("address", "in_degree", "out_degree", "score"))
 
 
 def _score(base: float) -> Column:
     return F.expr("coalesce(inflow, 0D)") + base
 
 
-def _pass_on(base: float, inflows: DataFrame, outlets: DataFrame, inlets: DataFrame) -> DataFrame:
+def _pass_on(base: float, inflows: DataFrame, outlets: DataFrame, relays: DataFrame | None, inlets: DataFrame) -> DataFrame:
     paid = lookup(outlets, inflows, ["node"], "left")
     pools = paid.groupBy("pool").agg(F.sum(F.col("weight") * _score(base)).alias("pooled"))
+    if relays is not None:
+        pools = stack(pools, _relayed(relays, pools, "pooled"))
     return lookup(inlets, pools, ["pool"]).groupBy("node").agg(F.expr("sum(weight * pooled) AS inflow"))
 
 
-def _numbered(pools: payments.Pools) -> tuple[DataFrame, DataFrame]:
-    """The addresses with their degrees and a `node` number, and all outlets and inlets between numbers.
+def _relayed(relays: DataFrame, pools: DataFrame, amount: str) -> DataFrame:
+    """What the targets of `relays` get of each pool's `amount`."""
+    arriving = lookup(relays, pools.select("pool", amount), ["pool"]).groupBy(F.expr("target AS pool"))
+    return arriving.agg(F.expr(f"sum(weight * {amount}) AS {amount}"))
+
+
+def _numbered(pools: payments.Pools, scratch: Scratch) -> list[DataFrame]:
+    """The addresses with their degrees and a `node` number; all outlets and inlets; and the relays, between numbers.
 
     Every step shuffles these keys, and a number is a fifth of the size of an address or a pool's name.
     """
@@ -55,13 +68,19 @@ def _numbered(pools: payments.Pools) -> tuple[DataFrame, DataFrame]:
         pools.outlets.selectExpr("pool", "sender AS address", "true AS is_outlet"),
         pools.inlets.selectExpr("pool", "receiver AS address", "false AS is_outlet", "weight"),
     )
-    sizes = ends.groupBy("pool").agg(F.expr("count_if(is_outlet) AS senders"), F.expr("sum(weight) AS receivers"))
-    used = materialize(sizes.where("senders > 0 AND receivers != 0").withColumn("id", F.monotonically_increasing_id()))
-    sized = materialize(lookup(ends, used, ["pool"]).drop("pool").withColumnRenamed("id", "pool"))
+    own = ends.groupBy("pool").agg(F.expr("count_if(is_outlet) AS senders"), F.expr("sum(weight) AS receivers"))
+    own, relays = scratch.keep_all(own, pools.relays)
+    backwards = relays.selectExpr("target AS pool", "pool AS target", "weight")
+    sizes = stack(own, _relayed(relays, own, "senders"), _relayed(backwards, own, "receivers")).groupBy("pool")
+    sizes = sizes.agg(F.expr("sum(senders) AS senders"), F.expr("sum(receivers) AS receivers"))
+    used = scratch.keep(sizes.where("senders != 0 AND receivers != 0"), numbered=True)
+    sized = scratch.keep(lookup(ends, used, ["pool"]).drop("pool").withColumnRenamed("row_id", "pool"))
     degrees = sized.groupBy("address").agg(
         F.expr("sum(IF(is_outlet, 0, weight * senders)) AS in_degree"),
         F.expr("sum(IF(is_outlet, receivers, 0)) AS out_degree"),
     )
-    nodes = materialize(degrees.where("in_degree + out_degree > 0").withColumn("node", F.monotonically_increasing_id()))
+    nodes = scratch.keep(degrees.where("in_degree + out_degree > 0"), numbered=True).withColumnRenamed("row_id", "node")
+    for end in ("pool", "target"):
+        relays = lookup(relays, used.selectExpr(f"pool AS {end}", "row_id"), [end]).drop(end).withColumnRenamed("row_id", end)
     numbered = lookup(sized, nodes, ["address"]).select("node", "pool", "is_outlet", "weight", "out_degree")
-    return nodes, materialize(numbered)
+    return [nodes, *scratch.keep_all(numbered, relays)]

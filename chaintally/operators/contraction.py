@@ -47,12 +47,13 @@ def shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def measure_parents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Set `parent_depth` to the longest path above each link in its slab. A parent's links must come first."""
+    """Raise each link's `parent_depth` by the longer paths that its slab shows. A parent's links must come first."""
     for slab in _slabs(batches):
-        depths = {}
-        for node, parent in zip(slab["node"], slab["parent"]):
-            depths[node] = max(depths.get(node, 0), depths.get(parent, 0) + 1)
-        yield slab.assign(parent_depth=[depths.get(parent, 0) for parent in slab["parent"]])
+        depths, raised = {}, []
+        for node, parent, known in zip(*(slab[name].tolist() for name in ("node", "parent", "parent_depth"))):
+            raised.append(max(known, depths.get(parent, 0)))
+            depths[node] = max(depths.get(node, 0), raised[-1] + 1)
+        yield slab.assign(parent_depth=raised)
 
 
 def merge_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,4 +1,7 @@
-"""Graph algorithms as repeated joins. Searches double their reach per pass, so long paths take few passes."""
+"""Graph algorithms as repeated joins. Searches double their reach per pass, so long paths take few passes.
+
+Each loop writes its passes to scratch space, frees those that it has done with, and leaves only its result behind.
+"""
 
 from collections.abc import Callable
 from itertools import count
@@ -7,18 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.contraction import measure_parents, merge_edges, shorten_paths
-from chaintally.operators.relational import lookup, stack, without
-from chaintally.sources.scratch import materialize, materialize_all
+from chaintally.operators.relational import first_per_key, lookup, matching, stack, without
+from chaintally.operators.running import Highest, running
+from chaintally.sources.scratch import Scratch, materialize
 
 # Steps within one plan share the shuffle of the edges, but a lost executor sets all of them back.
 _STEPS_PER_PLAN = 4
+# How often the nodes that a path cover has left unmatched try another parent. Results don't depend on it.
+_MATCHING_PASSES = 3
 
 
 def repeat(step: Callable[[DataFrame], DataFrame], rows: DataFrame, times: int) -> DataFrame:
     """Apply `step` to its own result `times` times, cutting the lineage every few steps."""
-    for done in range(times):
-        rows = step(materialize(rows) if done and done % _STEPS_PER_PLAN == 0 else rows)
-    return rows
+    with Scratch(rows.sparkSession) as scratch:
+        for done in range(times):
+            rows = step(scratch.keep(rows) if done and done % _STEPS_PER_PLAN == 0 else rows)
+        return materialize(rows)
 
 
 def climb(links: DataFrame, near: str) -> DataFrame:
@@ -30,31 +37,30 @@ def climb(links: DataFrame, near: str) -> DataFrame:
     """
     grouped = links.repartitionByRange(near, "node").sortWithinPartitions(near).drop(near)
     paths = grouped.withColumnRenamed("parent", "ancestor")
-    weights = {name: sql_type for name, sql_type in paths.dtypes if name not in ("node", "ancestor")}
-    climbing = materialize(paths.mapInPandas(shorten_paths, paths.schema))
-    arrived = climbing.limit(0)
-    left = None
-    while True:
-        known = stack(arrived.selectExpr("*", "true AS at_root"), climbing.selectExpr("*", "false AS at_root"))
-        above = known.selectExpr("node AS ancestor", f"struct(ancestor, at_root, {', '.join(weights)}) AS above")
-        moved = materialize(
-            lookup(climbing, above, ["ancestor"], "left").selectExpr(
-                "node",
-                "coalesce(above.ancestor, ancestor) AS ancestor",
-                "coalesce(above.at_root, true) AS at_root",
-                # Sums on a cycle grow without end, and may overflow before the cycle is found out.
-                *(
-                    f"try_cast(try_add({name}, coalesce(above.{name}, 0)) AS {sql_type}) AS {name}"
-                    for name, sql_type in weights.items()
-                ),
-            )
-        )
-        arrived = stack(arrived, moved.where("at_root").drop("at_root"))
-        climbing = moved.where("NOT at_root").drop("at_root")
-        left, before = climbing.count(), left
-        # Each pass brings home at least the node nearest to a root, so only cycles can stall.
-        if left in (0, before):
-            return arrived.withColumnRenamed("ancestor", "root")
+    with Scratch(links.sparkSession) as scratch:
+        known = scratch.keep(paths.mapInPandas(shorten_paths, paths.schema).selectExpr("*", "false AS at_root"))
+        left = None
+        while True:
+            known = scratch.advance(known, stack(known.where("at_root"), _jump(known.where("NOT at_root"), known)))
+            left, before = known.where("NOT at_root").count(), left
+            # Each pass brings home at least the node nearest to a root, so only cycles can stall.
+            if left in (0, before):
+                return materialize(known.where("at_root").drop("at_root").withColumnRenamed("ancestor", "root"))
+
+
+def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    weights = dict(known.drop("node", "ancestor", "at_root").dtypes)
+    above = known.selectExpr("node AS ancestor", f"struct(ancestor, at_root, {', '.join(weights)}) AS above")
+    return lookup(climbing, above, ["ancestor"], "left").selectExpr(
+        "node",
+        "coalesce(above.ancestor, ancestor) AS ancestor",
+        "coalesce(above.at_root, true) AS at_root",
+        # Sums on a cycle grow without end, and may overflow before the cycle is found out.
+        *(
+            f"try_cast(try_add({name}, coalesce(above.{name}, 0)) AS {sql_type}) AS {name}"
+            for name, sql_type in weights.items()
+        ),
+    )
 
 
 def ancestors(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -62,51 +68,90 @@ def ancestors(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     In `links` each `node` has one `parent`. Cycles are allowed. Only the paths from `starts` are listed.
     """
-    reached, jumps = materialize_all(starts.distinct(), links.select("node", "parent"))
-    while True:
-        further = lookup(reached, jumps, ["node"]).selectExpr("origin", "parent AS node").distinct()
-        twice = lookup(jumps.toDF("start", "node"), jumps, ["node"]).selectExpr("start AS node", "parent")
-        new, jumps = materialize_all(without(further, reached, unique=True), twice)
-        if new.isEmpty():
-            return reached
-        reached = stack(reached, new)
-
-
-def closure(edges: DataFrame) -> DataFrame:
-    """Each `origin` with every `node` that a path of the distinct edges (origin, node) leads to.
-
-    A pair is extended only if its shortest path is exactly as long as the longest found so far (Ioannidis,
-    1986), which keeps it from being found again through each of the nodes between its ends.
+    with Scratch(links.sparkSession) as scratch:
+        reached, jumps = scratch.keep_all(starts.distinct(), links.select("node", "parent"))
+        while True:
+            further = lookup(reached, jumps, ["node"]).selectExpr("origin", "parent AS node").distinct()
+            twice = lookup(jumps.toDF("start", "node"), jumps, ["node"]).selectExpr("start AS node", "parent")
+            new, doubled = scratch.keep_all(without(further, reached, unique=True), twice)
+            scratch.release(jumps)
+            if new.isEmpty():
+                return materialize(reached)
+            reached, jumps = stack(reached, new), doubled
+
+
+def path_cover(links: DataFrame) -> DataFrame:
+    """Some of the `links` (node, parent, cost), cheap ones first, so that no two share a node or a parent.
+
+    They form disjoint paths, and perhaps cycles.
+    """
+    with Scratch(links.sparkSession) as scratch:
+        chosen = links.limit(0)
+        for _ in range(_MATCHING_PASSES):
+            free = without(without(links, chosen.select("node"), unique=True), chosen.select("parent"), unique=True)
+            offers = first_per_key(free, ["node"], ["cost", "parent"])
+            matched = scratch.keep(first_per_key(offers, ["parent"], ["cost", "node"]))
+            if matched.isEmpty():
+                break
+            chosen = stack(chosen, matched)
+        return materialize(chosen)
+
+
+def furthest_reach(links: DataFrame, places: DataFrame) -> DataFrame:
+    """All that each `node` reaches by `links` (node, parent), itself included, as a `position` on each `path`.
+
+    `places` puts every node on a path, where it links to the one at the position before. So whoever reaches a
+    position reaches all lower ones, and the highest stands for them (Jagadish, 1990). Rows grow with the nodes times
+    the paths that they reach, not with the pairs. Cycles are allowed.
     """
-    pairs, reach = edges.selectExpr("origin", "node", "1L AS distance"), 1
-    while not (furthest := pairs.where(f"distance = {reach}")).isEmpty():
-        onward = lookup(furthest.selectExpr("origin AS start", "node AS origin"), pairs, ["origin"])
-        found = stack(pairs, onward.selectExpr("start AS origin", "node", f"distance + {reach} AS distance"))
-        pairs = materialize(found.groupBy("origin", "node").agg(F.expr("min(distance) AS distance")))
-        reach *= 2
-    return pairs.drop("distance")
+    own = places.select("node", "path", "position")
+    starts = own.toDF("node", "own_path", "own_position")
+    leaps = lookup(lookup(links, starts, ["node"]), own.toDF("parent", "path", "position"), ["parent"])
+    leaps = leaps.where("path != own_path OR position > own_position")
+
+    def furthest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node", "path").agg(F.expr("max(position) AS position"))
+
+    with Scratch(links.sparkSession) as scratch:
+        # A leap to another path is open to every later node of the path that it starts on.
+        first_leaps = leaps.groupBy("own_path", "path").agg(F.expr("min(own_position) AS first_leap"))
+        heirs = lookup(starts, first_leaps, ["own_path"]).where("own_position >= first_leap")
+        heirs = heirs.join(furthest(leaps), ["node", "path"], "left")
+        inherited = running(heirs, ["own_path", "path"], ["own_position"], highest=Highest("position"))
+        reach = scratch.keep(furthest(stack(own, inherited.selectExpr("node", "path", "highest AS position"))))
+        extent = None
+        # Positions start at 1 and only rise, so their sum stands still just when nothing changes.
+        while extent != (extent := reach.selectExpr("sum(CAST(position AS decimal(20,0)))").first()):
+            ends = lookup(reach.toDF("origin", "path", "position"), own, ["path", "position"]).select("origin", "node")
+            onward = lookup(ends, reach, ["node"]).selectExpr("origin AS node", "path", "position")
+            reach = scratch.advance(reach, furthest(onward))
+        return materialize(reach)
 
 
 def longest_paths(links: DataFrame, near: str) -> DataFrame:
     """Per `node` of an acyclic graph, the `depth` of its longest path to a node without a `parent`.
 
-    Linked nodes share their value of `near`, and `parent_place` falls along every path. Each node follows
-    one parent, at first the deepest that a task can see. The forest so formed is measured by `climb`; then
-    nodes that find a deeper parent switch to it, until none does.
+    Linked nodes share their value of `near`, and `parent_place` falls along every path. Each node follows the
+    deepest parent that a task can see, given the depths found so far, and `climb` measures the forest so formed.
+    A group is settled once none of its nodes has a deeper parent, which takes at most as many passes as it spans
+    tasks. Later passes work on the unsettled groups only.
     """
     order = (near, "parent_place", "node")
-    in_order = links.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr("*", "0L AS parent_depth")
-    guessed = in_order.mapInPandas(measure_parents, in_order.schema)
     deepest = F.expr("max(struct(parent_depth, parent_place, parent)) AS best")
-    choices = guessed.groupBy("node", near).agg(deepest)
-    while True:
-        depths = climb(choices.selectExpr("node", "best.parent", near, "1L AS depth"), near).drop("root")
-        offers = lookup(links, depths.selectExpr("node AS parent", "depth AS parent_depth"), ["parent"], "left")
-        choices = materialize(
-            offers.fillna(0, ["parent_depth"]).groupBy("node", near).agg(deepest).join(depths, "node")
-        )
-        if choices.where("best.parent_depth >= depth").isEmpty():
-            return depths
+    unsettled, settled = links.selectExpr("*", "0L AS parent_depth"), []
+    with Scratch(links.sparkSession) as scratch:
+        offers = None
+        while True:
+            in_order = unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
+            choices = in_order.mapInPandas(measure_parents, in_order.schema).groupBy("node", near).agg(deepest)
+            depths = climb(choices.selectExpr("node", "best.parent", near, "1L AS depth"), near).drop("root")
+            measured = lookup(unsettled.drop("parent_depth"), depths.toDF("parent", "parent_depth"), ["parent"], "left")
+            offers = scratch.advance(offers, lookup(measured.fillna(0, ["parent_depth"]), depths, ["node"]))
+            restless = scratch.keep(offers.where("parent_depth >= depth").select(near).distinct())
+            if restless.isEmpty():
+                return stack(*settled, depths)
+            settled.append(materialize(without(offers, restless, unique=True).select("node", "depth").distinct()))
+            unsettled = matching(offers, restless, unique=True).drop("depth")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -116,20 +161,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     hash and merges every node into the best-ranked one near it, which shrinks any graph by a constant factor.
     """
     node_type = dict(edges.dtypes)["a"]
-    merges = []
-    for seed in count():
-        ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
-        ties = materialize(ranked.mapInPandas(merge_edges, f"node {node_type}, leader {node_type}"))
-        merged = materialize(ties.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS component")))
-        merges.append(merged)
-        one_end = lookup(ties, merged.toDF("node", "a"), ["node"])
-        both_ends = lookup(one_end, merged.toDF("leader", "b"), ["leader"]).where("a != b")
-        edges = materialize(both_ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        if edges.isEmpty():
-            break
-    components = merges.pop()
-    for merged in reversed(merges):
-        components = lookup(merged, components.toDF("component", "final"), ["component"], "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-    return components if not merges else materialize(components)
+    with Scratch(edges.sparkSession) as scratch:
+        merges, kept = [], None
+        for seed in count():
+            ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
+            ties = scratch.advance(kept, ranked.mapInPandas(merge_edges, f"node {node_type}, leader {node_type}"))
+            best = F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS component")
+            merges.append(merged := scratch.keep(ties.groupBy("node").agg(best)))
+            one_end = lookup(ties, merged.toDF("node", "a"), ["node"])
+            both_ends = lookup(one_end, merged.toDF("leader", "b"), ["leader"]).where("a != b")
+            edges = kept = scratch.advance(ties, both_ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            if edges.isEmpty():
+                break
+        components = merges.pop()
+        for merged in reversed(merges):
+            components = lookup(merged, components.toDF("component", "final"), ["component"], "left").selectExpr(
+                "node", "coalesce(final, component) AS component"
+            )
+        return materialize(components)

@@ -1,8 +1,8 @@
 """Packages: a pending transaction together with all pending ancestors that must be mined before it.
 
 A transaction with one parent has its parent's package and itself, so chains and trees are plain sums along
-paths. Only at an *anchor*, where several parents meet or a cycle closes, can an ancestor be reached twice,
-and only there are the ancestors listed.
+paths. Only above a transaction with several parents, or on a cycle, can an ancestor be reached twice. That *core*
+is covered with disjoint paths, and a package there is the sum of a prefix of each path that it reaches.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.money import MONEY, money, per_byte, total
 from chaintally.operators import graphs, mempool
 from chaintally.operators.ledger import Ledger
-from chaintally.operators.relational import lookup, matching, stack, without
-from chaintally.session import in_parallel
+from chaintally.operators.relational import flagged, lookup, matching, stack, without
 from chaintally.sources.scratch import materialize
 
 _WEIGHTS = ("transactions", "size", "fee", "unknown_fees")
@@ -32,19 +31,7 @@ def package_rates(sightings: DataFrame, ledger: Ledger) -> DataFrame:
     named = mempool.named_by(waiting).selectExpr("txid AS node", "output_txid AS parent").where("node != parent")
     links = materialize(matching(named, nodes.selectExpr("node AS parent")).distinct())
 
-    anchors = materialize(links.groupBy("node").count().where("count > 1").select("node"))
-    paths, members = _paths_and_members(nodes, links, anchors)
-    # A path that lies on a cycle overlaps the package it leads to, or leads to none. Make it anchors.
-    sound = without(paths, members.toDF("root", "node")).select("node")
-    tangled = materialize(without(links.select("node"), stack(anchors, sound)))
-    if not tangled.isEmpty():
-        paths, members = _paths_and_members(nodes, links, stack(anchors, tangled))
-
-    ends = without(nodes, paths.select("node"))
-    others = lookup(members.where("node != origin"), nodes, ["node"]).drop("node")
-    end_packages = _summed(stack(ends.withColumnRenamed("node", "origin"), others), "origin").toDF("root", *_WEIGHTS)
-    inherited = lookup(paths.select("node", "root"), end_packages, ["root"])
-    packages = _summed(stack(end_packages.withColumnRenamed("root", "node"), paths, inherited), "node")
+    packages = summed_ancestry(materialize(nodes), links)
     return packages.select(
         F.col("node").alias("txid"),
         F.expr("transactions AS package_count"),
@@ -53,18 +40,43 @@ def package_rates(sightings: DataFrame, ledger: Ledger) -> DataFrame:
     ).withColumn("package_rate", per_byte("package_fee", "package_size"))
 
 
-def _paths_and_members(nodes: DataFrame, links: DataFrame, anchors: DataFrame) -> list[DataFrame]:
-    """The weights from each other node up to the end of its path, and the ancestors of each anchor."""
-    plain = without(links, anchors, unique=True)
+def summed_ancestry(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The weights of each `node` and of all that the distinct `links` (node, parent) lead to, each counted once."""
+    joints = materialize(links.groupBy("node").count().where("count > 1").select("node"))
+    above_joints = matching(links, joints, unique=True).selectExpr("0 AS origin", "explode(array(node, parent)) AS node")
+    tangled = graphs.ancestors(above_joints, without(links, joints, unique=True)).select("node")
+    # Nodes that run into a cycle don't come back from the climb, and so end up in the core.
+    branches = graphs.climb(without(links, tangled, unique=True).join(nodes, "node"), near="seen_at")
+    core, core_links = (without(rows, branches.select("node"), unique=True) for rows in (nodes, links))
+    if not (core_links := materialize(core_links)).isEmpty():
+        prefixes = _prefix_sums(core, core_links)
+        reach = graphs.furthest_reach(core_links, prefixes)
+        core = materialize(_summed(lookup(reach, prefixes.drop("node"), ["path", "position"]), "node"))
+    inherited = lookup(branches.select("node", "root"), core.withColumnRenamed("node", "root"), ["root"])
+    return _summed(stack(core, branches, inherited), "node")
 
-    def list_ancestors() -> DataFrame:
-        parents = matching(links, anchors, unique=True).selectExpr("node AS origin", "parent AS node")
-        return graphs.closure(graphs.ancestors(parents, plain))
 
-    return in_parallel(
-        nodes.sparkSession, lambda: graphs.climb(plain.join(nodes, "node"), near="seen_at"), list_ancestors
-    )
+def _prefix_sums(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's `path` in a cover of the graph, its `position` there, and the weights of the path up to it."""
+    times = nodes.select("node", "seen_at")
+    timed = lookup(lookup(links, times, ["node"]), times.toDF("parent", "parent_seen_at"), ["parent"])
+    # Paths get long if they go on to a node that has children itself, and to the one that was seen next.
+    cost = """struct(NOT has_children AS ends, (seen_at, node) < (parent_seen_at, parent) AS goes_back,
+        abs(seen_at - parent_seen_at) AS gap) AS cost"""
+    priced = flagged(timed, links.selectExpr("parent AS node").distinct(), "has_children")
+    cover = graphs.path_cover(materialize(priced.selectExpr("node", "parent", cost)))
+
+    def climb(steps: DataFrame) -> DataFrame:
+        return graphs.climb(steps.drop("cost").join(nodes, "node"), near="seen_at")
+
+    climbed = climb(cover)
+    cycles = without(cover, climbed.select("node"), unique=True)
+    if not cycles.isEmpty():
+        climbed = stack(climbed, climb(cycles.where("NOT cost.goes_back")))
+    heads = without(nodes, climbed.select("node"), unique=True).selectExpr("*", "node AS root")
+    terms = stack(heads, climbed, lookup(climbed.select("node", "root"), heads.drop("node"), ["root"]))
+    return materialize(_summed(terms, "node", "root").selectExpr("node", "root AS path", "transactions AS position", *_WEIGHTS))
 
 
-def _summed(terms: DataFrame, key: str) -> DataFrame:
-    return terms.groupBy(key).agg(*((total(name) if name == "fee" else F.sum(name)).alias(name) for name in _WEIGHTS))
+def _summed(terms: DataFrame, *key: str) -> DataFrame:
+    return terms.groupBy(*key).agg(*((total(name) if name == "fee" else F.sum(name)).alias(name) for name in _WEIGHTS))

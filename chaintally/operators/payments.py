@@ -4,122 +4,172 @@ A transaction of many senders and receivers stands for far too many pairs to lis
 *pools*, into which senders pay and out of which receivers are paid. Each transaction is a pool. That counts
 a pair once per payment, so further pools correct for the pairs that meet more than once:
 
-- a *circle* is all senders that pay in just the same wide transactions, and shares one pool for their overlap;
+- a *circle* is all senders that pay in just the same wide transactions, and an *audience* all receivers that are
+  paid in just the same ones. One row stands for all pairs between a circle and an audience;
 - each sender has a pool for the rest, to which a narrow transaction adds only a few rows.
 
 A sender's widest transaction adds none: it is only probed for the receivers found elsewhere.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.money import money, total
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, matching, stack
-from chaintally.sources.scratch import materialize
+from chaintally.sources.scratch import materialize, materialize_all
 
 # A transaction is wide if more than this many of its receivers are paid elsewhere too. Results don't depend on it.
 NARROW = 32
 
+_BEST_FIRST = ("-tx_count", "-received", "receiver")
+
 
 class Pools(NamedTuple):
-    """`outlets` lead from a `sender` to a `pool`, and `inlets` from a `pool` to a `receiver`.
+    """`outlets` lead from a `sender` to a `pool`, `relays` on to a `target` pool, and `inlets` to a `receiver`.
 
-    Over the pools between two addresses, the inlets' `weight` adds up to 1 if one pays the other, else to 0.
-    The greatest `tx_count` and `received` among them are the number of those payments and their value.
+    Over the ways between two addresses, the `weight` adds up to 1 if one pays the other, else to 0. A way has at
+    most one relay, and the inlets behind a relay weigh 1.
     """
 
     outlets: DataFrame
+    relays: DataFrame
     inlets: DataFrame
 
 
-def pools_of(movements: DataFrame) -> Pools:
-    """The pools, from whether each address `sends` and `receives` in each txid and what it `received` there."""
-    parties = materialize(movements.select("address", "txid", "sends", "receives", "received"))
-    senders = parties.where("sends").selectExpr("txid", "address AS sender")
-    receivers = parties.where("receives").selectExpr("txid", "address AS receiver", "received")
-    circles, shared, repeated = _overlaps(senders, receivers)
-    to_self = parties.where("sends AND receives").selectExpr("address AS sender", "address AS receiver", "-1 AS weight")
-    own = materialize(stack(repeated, to_self.distinct()))
-
-    inlet = ("receiver", "weight", "tx_count", "received")
-    outlets = stack(
-        senders.selectExpr("sender", _pool("txid")),
-        stack(circles.selectExpr("sender", _pool("circle")), own.selectExpr("sender", _pool("sender"))).distinct(),
-    )
-    inlets = stack(
-        receivers.selectExpr(_pool("txid"), "receiver", "1L AS weight", "1L AS tx_count", "received"),
-        shared.selectExpr(_pool("circle"), *inlet),
-        own.selectExpr(_pool("sender"), *inlet),
-    )
-    return Pools(outlets, inlets)
-
-
-def _pool(owner: str) -> str:
-    """The pool of the column `owner`. Its initial keeps the three kinds of pool apart."""
-    return f"concat(CAST('{owner[0]}' AS binary), CAST({owner} AS binary)) AS pool"
-
-
-def _overlaps(senders: DataFrame, receivers: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The members of each circle, and the receivers that a circle, and that a single sender, pays repeatedly."""
-    regulars = receivers.groupBy("receiver").count().where("count > 1").select("receiver")
-    paid = materialize(matching(receivers, regulars, unique=True))
-    paying = lookup(senders, paid.groupBy("txid").agg(F.expr("count(*) AS width")), ["txid"])
-    # A circle is known by two independent sums of the hashes of its transactions.
-    sums = (f"sum(CAST(xxhash64({seed}, txid) AS decimal(20,0))) FILTER (WHERE width > {NARROW})" for seed in (1, 2))
-    habits = paying.groupBy("sender").agg(
-        F.expr("max_by(txid, struct(width, txid)) AS widest"), F.concat_ws(":", *map(F.expr, sums)).alias("circle")
-    )
-    others = materialize(lookup(paying, habits, ["sender"]).where("txid != widest"))
-    wide, narrow = others.where(f"width > {NARROW}"), others.where(f"width <= {NARROW}")
-
-    of_circles = _receivers_met(wide.select("circle", "widest", "txid").distinct(), paid, "circle")
-    shared = materialize(_with_counted(of_circles, "circle", counted="in_widest"))
-    in_circle = shared.selectExpr("circle", "receiver", "struct(tx_count, received) AS in_circle")
-    of_senders = lookup(_receivers_met(narrow, paid, "sender", "circle"), in_circle, ["circle", "receiver"], "left")
-    own = _with_counted(of_senders, "sender", counted="coalesce(in_circle, in_widest)")
-    return wide.select("sender", "circle"), shared.where("tx_count > 1"), own.where("tx_count > 1")
-
-
-def _receivers_met(paying: DataFrame, paid: DataFrame, *payer: str) -> DataFrame:
-    """Per payer and receiver: their `payments` and the value, and apart from those the one `in_widest`."""
-    pairs = lookup(paying, paid, ["txid"]).groupBy(*payer, "widest", "receiver")
-    met = pairs.agg(F.expr("count(*) AS payments"), total("received").alias("received"))
-    in_widest = paid.selectExpr("txid AS widest", "receiver", "struct(1L AS tx_count, received) AS in_widest")
-    return lookup(met, in_widest, ["widest", "receiver"], "left")
-
-
-def _with_counted(met: DataFrame, payer: str, counted: str) -> DataFrame:
-    """Inlets from payments, and from the SQL struct `counted` of those that other pools have made one edge of."""
-    return met.select(
-        payer,
-        "receiver",
-        F.expr(f"IF({counted} IS NULL, 1, 0) - payments AS weight"),
-        F.expr(f"payments + coalesce({counted}.tx_count, 0) AS tx_count"),
-        money(f"received + coalesce({counted}.received, 0)").alias("received"),
-    )
+class PaymentGraph:
+    """Made from whether each address `sends` and `receives` in each txid, and what it `received` there."""
+
+    def __init__(self, movements: DataFrame):
+        self._parties = materialize(movements.select("address", "txid", "sends", "receives", "received"))
+        self._senders = self._parties.where("sends").selectExpr("txid", "address AS sender")
+        self._receivers = self._parties.where("receives").selectExpr("txid", "address AS receiver", "received")
+
+        regulars = self._receivers.groupBy("receiver").count().where("count > 1").select("receiver")
+        paid = materialize(matching(self._receivers, regulars, unique=True))
+        widths = paid.groupBy("txid").agg(F.expr("count(*) AS width"))
+        paid, paying = (lookup(rows, widths, ["txid"]) for rows in (paid, self._senders))
+        habits = paying.groupBy("sender").agg(F.expr("max_by(txid, struct(width, txid)) AS widest"), _wide_set("circle"))
+        self._paid, others = materialize_all(
+            lookup(paid, paid.groupBy("receiver").agg(_wide_set("audience")), ["receiver"]),
+            lookup(paying, habits, ["sender"]).where("txid != widest"),
+        )
+        wide, self._widely_paid = others.where(f"width > {NARROW}"), self._paid.where(f"width > {NARROW}")
+        self._circles = wide.select("sender", "circle").distinct()
+        self._meetings = materialize(_meetings(wide, self._widely_paid))
+        self._repeats = materialize(self._own_repeats(others.where(f"width <= {NARROW}")))
+
+    def pools(self) -> Pools:
+        """The pools that count each pair of a sender and another receiver once."""
+        to_self = self._parties.where("sends AND receives").selectExpr("address AS sender", "address AS receiver")
+        own = stack(self._repeats, to_self.distinct().selectExpr("*", "-1L AS weight"))
+        inlets = stack(
+            self._receivers.selectExpr(_pool("txid"), "receiver", "1L AS weight"),
+            self._widely_paid.selectExpr(_pool("audience"), "receiver", "1L AS weight").distinct(),
+            own.selectExpr(_pool("sender"), "receiver", "weight"),
+        )
+        relays = self._overlaps().selectExpr(_pool("circle"), _pool("audience", "target"), "1 - tx_count AS weight")
+        return Pools(self._outlets(own), relays, inlets)
+
+    def leading_pairs(self, places: int) -> DataFrame:
+        """Each `sender` with at least its first `places` receivers, itself perhaps among them.
+
+        A receiver can place only if it leads in one of the sender's pools. The greatest `tx_count` and `received`
+        that any pool shows for a pair are the number of its payments and their value.
+        """
+        figures = ("receiver", "tx_count", "received")
+        contenders = stack(
+            self._receivers.selectExpr(_pool("txid"), "receiver", "1L AS tx_count", "received"),
+            self._in_circles(self.circle_contenders(places)).selectExpr(_pool("circle"), *figures),
+            self._repeats.selectExpr(_pool("sender"), *figures),
+        )
+        pairs = lookup(self._outlets(self._repeats), _leading(contenders, ["pool"], _BEST_FIRST, places), ["pool"])
+        return pairs.groupBy("sender", "receiver").agg(*(F.max(name).alias(name) for name in figures[1:]))
+
+    def circle_contenders(self, places: int) -> DataFrame:
+        """Per `circle`, the receivers that may be among its first `places`, with their `audience`.
+
+        All of an audience are paid equally often, by any circle. So a member is out if `places` others got the same
+        amounts and come first by name, or got more in each payment than it did in any. And an audience is out if
+        `places` others are paid more often.
+        """
+        amounts = self._widely_paid.groupBy("audience", "receiver").agg(
+            _wide_set("amounts", "txid, received"), F.expr("min(received) AS least"), F.expr("max(received) AS most")
+        )
+        unlike = materialize(_leading(amounts, ["audience", "amounts"], ["receiver"], places).drop("place"))
+        bars = _leading(unlike, ["audience"], ["-least"], places).where(f"place = {places}")
+        members = lookup(unlike, bars.selectExpr("audience", "least AS bar"), ["audience"], "left")
+        rank = "rank() OVER (PARTITION BY circle ORDER BY tx_count DESC) AS rank"
+        audiences = self._overlaps().selectExpr("*", rank).where(f"rank <= {places}")
+        contenders = lookup(audiences, members.where("bar IS NULL OR most >= bar"), ["audience"])
+        return contenders.select("circle", "audience", "receiver")
+
+    def _outlets(self, own: DataFrame) -> DataFrame:
+        return stack(
+            self._senders.selectExpr("sender", _pool("txid")),
+            self._circles.selectExpr("sender", _pool("circle")),
+            own.selectExpr("sender", _pool("sender")).distinct(),
+        )
+
+    def _overlaps(self) -> DataFrame:
+        return self._meetings.groupBy("circle", "audience").agg(F.expr("count(*) AS tx_count")).where("tx_count > 1")
+
+    def _in_circles(self, pairs: DataFrame) -> DataFrame:
+        """The payments and their value, for those of the distinct (circle, audience, receiver) that have met."""
+        payments = lookup(lookup(pairs, self._meetings, ["circle", "audience"]), self._receivers, ["txid", "receiver"])
+        return payments.groupBy("circle", "receiver").agg(F.expr("count(*) AS tx_count"), total("received").alias("received"))
+
+    def _own_repeats(self, narrow: DataFrame) -> DataFrame:
+        """The pairs that meet in a narrow transaction and elsewhere, with the weight that leaves one edge of them."""
+        pairs = lookup(narrow, self._paid.drop("width"), ["txid"]).groupBy("sender", "circle", "widest", "receiver", "audience")
+        met = materialize(pairs.agg(F.expr("count(*) AS payments"), total("received").alias("received")))
+        in_widest = self._paid.selectExpr("txid AS widest", "receiver", "struct(1L AS tx_count, received) AS in_widest")
+        in_circle = self._in_circles(met.select("circle", "audience", "receiver").distinct()).selectExpr(
+            "circle", "receiver", "struct(tx_count, received) AS in_circle"
+        )
+        # What other pools have made one edge of already.
+        counted = "coalesce(in_circle, in_widest)"
+        met = lookup(lookup(met, in_widest, ["widest", "receiver"], "left"), in_circle, ["circle", "receiver"], "left")
+        return met.select(
+            "sender",
+            "receiver",
+            F.expr(f"IF({counted} IS NULL, 1, 0) - payments AS weight"),
+            F.expr(f"payments + coalesce({counted}.tx_count, 0) AS tx_count"),
+            money(f"received + coalesce({counted}.received, 0)").alias("received"),
+        ).where("tx_count > 1")
+
+
+def _pool(owner: str, name: str = "pool") -> str:
+    """The pool of the column `owner`. Its initial keeps the kinds of pool apart."""
+    return f"concat(CAST('{owner[0]}' AS binary), CAST({owner} AS binary)) AS {name}"
+
+
+def _wide_set(name: str, of: str = "txid") -> Column:
+    """The aggregate that names a set of rows in wide transactions, by two independent sums of their hashes."""
+    sums = (f"sum(CAST(xxhash64({seed}, {of}) AS decimal(20,0))) FILTER (WHERE width > {NARROW})" for seed in (1, 2))
+    return F.concat_ws(":", *map(F.expr, sums)).alias(name)
+
+
+def _meetings(paying: DataFrame, paid: DataFrame) -> DataFrame:
+    """Every `txid` in which a `circle` pays an `audience`, if it does so in any besides its widest."""
+    heard = paid.select("audience", "txid").distinct()
+    met = lookup(paying.select("circle", "widest", "txid").distinct(), heard, ["txid"])
+    in_widest = matching(met.selectExpr("circle", "audience", "widest AS txid").distinct(), heard, unique=True)
+    return stack(met.drop("widest"), in_widest)
 
 
 def top_counterparties(ledger: Ledger, places: int = 3) -> DataFrame:
-    """Each sender's receivers with the most payments, then the most value received in them.
-
-    A receiver can place only if it leads in one of the sender's pools. One more than `places` are taken
-    from each, because the sender itself may be among them.
-    """
-    outlets, inlets = pools_of(ledger.movements)
-    pairs = (
-        lookup(outlets, _leading(inlets, "pool", places + 1), ["pool"])
-        .where("sender != receiver")
-        .groupBy("sender", "receiver")
-        .agg(F.expr("max(tx_count) AS tx_count"), F.expr("max(received) AS received"))
-    )
-    best = _leading(pairs, "sender", places)
+    """Each sender's receivers with the most payments, then the most value received in them."""
+    # One more is taken, because the sender itself may be among them.
+    pairs = PaymentGraph(ledger.movements).leading_pairs(places + 1).where("sender != receiver")
+    best = _leading(pairs, ["sender"], _BEST_FIRST, places)
     return best.selectExpr("sender", "place", "receiver", "tx_count", "received AS receiver_value")
 
 
-def _leading(rows: DataFrame, key: str, places: int) -> DataFrame:
-    """The best-paid receivers of each key. Spark applies the limit before the shuffle too, so a hot key is cheap."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("tx_count"), F.desc("received"), "receiver"))
+def _leading(rows: DataFrame, key: Sequence[str], order: Sequence[str], places: int) -> DataFrame:
+    """The first rows of each key. Spark applies the limit before the shuffle too, so a hot key is cheap."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.expr, order)))
     return rows.withColumn("place", place).where(f"place <= {places}")

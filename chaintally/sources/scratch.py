@@ -71,8 +71,15 @@ class Scratch:
         """Keep several tables, written side by side."""
         return in_parallel(self._spark, *(partial(self.keep, rows) for rows in tables))
 
+    def advance(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """Keep a loop's next pass, and release the `previous` one if there is any."""
+        kept = self.keep(rows)
+        if previous is not None:
+            self.release(previous)
+        return kept
+
     def release(self, *tables: DataFrame) -> None:
-        """Remove kept tables that nothing will read again, so that a loop holds only its latest pass."""
+        """Remove kept tables that nothing will read again."""
         for rows in tables:
             self._shared.remove(self._names.pop(rows))
 

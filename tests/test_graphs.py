@@ -1,10 +1,13 @@
 """The graph algorithms on long paths and cycles that are spread over several tasks."""
 
 import random
+from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 
-from chaintally.operators import graphs
+from chaintally.operators import graphs, packages
+from chaintally.sources import scratch
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("scattered")
@@ -24,26 +27,57 @@ def test_ancestors_stop_at_roots_and_go_through_cycles_once(spark):
     assert_same_rows(found, [("path", node) for node in range(7)] + [("cycle", node) for node in (20, 21, 22)])
 
 
-def test_closure_lists_each_pair_once_however_many_paths_join_it(spark):
-    ladder = [(node, node - step) for node in range(40) for step in (1, 2) if node >= step]
-    found = graphs.closure(frame(spark, "origin node", [*ladder, (50, 51), (51, 50)]))
-    below = [(node, lower) for node in range(40) for lower in range(node)]
-    assert_same_rows(found, [*below, (50, 50), (50, 51), (51, 50), (51, 51)])
+def test_furthest_reach_covers_all_ancestors_across_paths_and_cycles(spark):
+    chance = random.Random(3)
+    places = [(node, node // 10, node % 10 + 1) for node in range(60)]
+    links = {(node, node - 1) for node in range(60) if node % 10} | {(chance.randrange(60), chance.randrange(60)) for _ in range(12)}
+    expected = []
+    for origin in range(60):
+        reached = {origin}
+        while further := {parent for node, parent in links if node in reached} - reached:
+            reached |= further
+        expected += [(origin, path, position) for path, position in dict(places[node][1:] for node in sorted(reached)).items()]
+    found = graphs.furthest_reach(frame(spark, "node parent", links), frame(spark, "node path position", places))
+    assert_same_rows(found, expected)
 
 
-def test_longest_paths_in_one_large_group(spark):
+def test_packages_of_a_long_ladder_take_few_rows_per_transaction(spark, monkeypatch):
+    rungs, sizes, write = 1000, [], scratch.write_parquet
+
+    def write_and_count(rows, path, *partition_by):
+        write(rows, path, *partition_by)
+        sizes.append(pyarrow.dataset.dataset(path).count_rows())
+
+    monkeypatch.setattr(scratch, "write_parquet", write_and_count)
+    weights = ("1L AS transactions", "id AS size", "CAST(1 AS decimal(30,0)) AS fee", "0L AS unknown_fees")
+    nodes = spark.range(rungs).selectExpr("id AS node", "timestamp_seconds(id) AS seen_at", *weights)
+    ladder = frame(spark, "node parent", [(node, node - step) for node in range(rungs) for step in (1, 2) if node >= step])
+    found = packages.summed_ancestry(nodes, ladder).select("node", "transactions", "size")
+    assert_same_rows(found, [(node, node + 1, node * (node + 1) // 2) for node in range(rungs)])
+    assert max(sizes) <= 3 * rungs
+
+
+def test_longest_paths_take_few_passes_and_leave_settled_groups_alone(spark, monkeypatch):
     chance = random.Random(5)
     parents = {node: {chance.randrange(max(node - 30, 0), node) for _ in range(2)} for node in range(1, 400)}
     depths = {0: 0}
     for node, own in parents.items():
         depths[node] = 1 + max(depths[parent] for parent in own)
     rows = [(node, parent, 0, parent) for node, own in parents.items() for parent in own]
-    found = graphs.longest_paths(frame(spark, "node parent block parent_place", rows), near="block")
-    assert_same_rows(found, [(node, depths[node]) for node in parents])
+    pairs = [(1000 + 2 * block, 1001 + 2 * block, block, 0) for block in range(1, 21)]
+    climb, climbed = graphs.climb, []
+    monkeypatch.setattr(graphs, "climb", lambda links, near: climbed.append(links.count()) or climb(links, near))
+    found = graphs.longest_paths(frame(spark, "node parent block parent_place", rows + pairs), near="block")
+    assert_same_rows(found, [(node, depths[node]) for node in parents] + [(node, 1) for node, *_ in pairs])
+    assert len(climbed) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert set(climbed[1:]) == {len(parents)}
 
 
 def test_connected_components_of_a_long_path_and_a_star(spark):
     edges = [(node, node + 1) for node in range(2000)] + [(5000, leaf) for leaf in range(5001, 6000)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     found = graphs.connected_components(frame(spark, "a b", edges).repartition(4))
+    assert len(set(shared.iterdir()) - before) == 1
     components = found.groupBy("component").agg({"node": "min", "*": "count"})
     assert_same_rows(components.select("min(node)", "count(1)"), [(0, 2001), (5000, 1000)])

@@ -1,6 +1,7 @@
 """The pools that stand for the graph of payments are exact, and stay small where pairs are many."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from chaintally.operators import centrality, payments
 from chaintally.queries.support import ledger_of
@@ -32,9 +33,27 @@ def test_wide_transactions_between_the_same_parties_are_not_expanded_into_pairs(
         "id % 2 = 1 AS receives",
         "1 AS received",
     )
-    outlets, inlets = payments.pools_of(movements)
-    assert outlets.count() + inlets.count() <= 12 * PARTIES
+    graph = payments.PaymentGraph(movements)
+    outlets, relays, inlets = graph.pools()
+    assert outlets.count() + relays.count() + inlets.count() <= 12 * PARTIES + 1
 
-    edges = outlets.where("sender = '0'").join(inlets, "pool").groupBy("receiver")
-    found = edges.agg({"weight": "sum", "tx_count": "max"}).select("receiver", "sum(weight)", "max(tx_count)")
-    assert_same_rows(found, [(str(receiver), 1, 4 if receiver == 1 else 3) for receiver in range(1, 2 * PARTIES, 2)])
+    own = outlets.where("sender = '0'").selectExpr("pool", "1L AS share")
+    pools = own.union(own.join(relays, "pool").select("target", "weight"))
+    edges = pools.join(inlets, "pool").groupBy("receiver").agg(F.expr("sum(share * weight)"))
+    assert_same_rows(edges, [(str(receiver), 1) for receiver in range(1, 2 * PARTIES, 2)])
+    leading = graph.leading_pairs(2).where("sender = '0'").select("receiver", "tx_count")
+    assert_same_rows(leading, [("1", 4), ("1001", 3)])
+
+
+def test_senders_in_different_sets_of_wide_transactions_add_few_rows_each(spark):
+    # Every receiver is paid in all of 24 transactions, and every sender pays in about a quarter of them.
+    movements = spark.range(2 * PARTIES).selectExpr(
+        "CAST(id AS string) AS address",
+        "explode(CAST(sequence(1, 24) AS array<string>)) AS txid",
+        "id % 2 = 0 AS sends",
+        "id % 2 = 1 AS receives",
+        "id % 7 AS received",
+    )
+    graph = payments.PaymentGraph(movements.where("receives OR pmod(xxhash64(address, txid), 4) = 0"))
+    assert sum(rows.count() for rows in graph.pools()) <= 36 * PARTIES
+    assert graph.circle_contenders(4).count() <= 4 * PARTIES
