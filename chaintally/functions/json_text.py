@@ -5,8 +5,6 @@ strings into decimals on request. The node's formats allow none of that. So leav
 which remembers the JSON type and every digit, and the `as_*` accessors give null for a wrong type.
 """
 
-from pyspark.sql import SparkSession
-
 from chaintally.functions.hashes import HASH_DIGITS
 
 U32_MAX = 2**32 - 1
@@ -15,25 +13,29 @@ _OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false
                   'columnNameOfCorruptRecord', 'fault')"""
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of a repeated key hold inside VARIANT values too. Spark has no per-call option for it."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and let `body` use it as `name`."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse(text: str, schema: str) -> str:
-    """`text` as a value of type `schema`; null unless it is exactly one JSON value of that shape."""
+def parse(text: str, schema: str, nested: bool = False) -> str:
+    """`text` as a value of type `schema`; null unless it is exactly one JSON value of that shape.
+
+    In a `nested` schema, a key's value can have the wrong shape and yet be overruled by a later one of that key.
+    The reader then reports a fault, but has read on. What it read holds if the text has the shape once its
+    repeated keys are settled.
+    """
     # The text is read inside an object whose only other key is a seal. The reader reaches the seal next only
     # if nothing but white space follows the value. The seal is the text's hash, so no text can imitate it.
     seal = f"CAST(xxhash64({text}) AS string)"
     wrapped = f"""concat('{{"parts":{{"text":[', {text}, '],"', {seal}, '":[]}}}}')"""
-    parsed = f"from_json({wrapped}, 'parts map<string, array<{schema}>>, fault string', {_OPTIONS})"
+    read = f"from_json({{}}, 'parts map<string, array<{schema}>>, fault string', {_OPTIONS})".format
     is_one_value = f"map_keys(json.parts) = array('text', {seal}) AND size(json.parts['text']) = 1"
-    return let("json", parsed, f"IF(json.fault IS NULL AND {is_one_value}, json.parts['text'][0], NULL)")
+    has_shape = "json.fault IS NULL"
+    if nested:
+        settled = f"coalesce(to_json(try_parse_json({wrapped})), 'no JSON')"
+        has_shape = f"IF({has_shape}, true, {read(settled)}.fault IS NULL)"
+    return let("json", read(wrapped), f"IF({is_one_value} AND {has_shape}, json.parts['text'][0], NULL)")
 
 
 def is_absent(value: str) -> str:

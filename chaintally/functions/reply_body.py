@@ -8,6 +8,12 @@ from chaintally.functions.input_object import INPUT_FIELDS, verdict_of_fields
 from chaintally.functions.money import UNITS_PER_COIN
 
 MAX_COINS = 10**10
+_DECIMALS = len(str(UNITS_PER_COIN)) - 1
+_MAX_DIGITS = len(str(MAX_COINS * UNITS_PER_COIN - 1))
+
+# The key "value" in any spelling, and a number with an exponent or surplus decimals, which the reader may round.
+_VALUE_KEY = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "value")
+_ROUNDABLE_VALUE = rf'("{_VALUE_KEY}"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d{{{_DECIMALS + 1},}}+))'
 
 _SCHEMA = f"""struct<
     id: variant,
@@ -33,7 +39,10 @@ def decode_reply(body: str) -> Column:
     sound = """reply.id IS NOT NULL
         AND (reply.error IS NULL) = (doc.error IS NULL)
         AND (reply.block IS NULL) = (doc.result IS NULL)"""
-    return F.expr(json.let("doc", json.parse(body, _SCHEMA), _checked("reply", typed, sound)))
+    decoded = json.let("doc", json.parse("quoted", _SCHEMA, nested=True), _checked("reply", typed, sound))
+    # Such numbers are put in quotes before they are read, behind a mark that no string of the body can imitate.
+    quoted = f"""regexp_replace({body}, r'{_ROUNDABLE_VALUE}', concat('$1"', mark, '$2"'))"""
+    return F.expr(json.let("mark", f"concat(xxhash64({body}), ' ')", json.let("quoted", quoted, decoded)))
 
 
 def _checked(name: str, typed: str, sound: str) -> str:
@@ -112,11 +121,26 @@ def _output(vout: str) -> str:
 
 def _units(value: str) -> str:
     """Whole units for a JSON number of coins; null if it is out of range or finer than one unit."""
-    coins = f"""CASE WHEN left(schema_of_variant({value}), 6) IN ('DECIMA', 'BIGINT', 'DOUBLE')
-                     THEN try_cast({value} AS decimal(38,27)) END"""
-    return json.let(
+    plain = json.let(
         "coins",
-        coins,
-        f"""CASE WHEN coins >= 0 AND coins < {MAX_COINS} AND coins = round(coins, 8)
-                 THEN CAST(CAST(coins AS decimal(18,8)) * {UNITS_PER_COIN} AS bigint) END""",
+        f"try_cast({value} AS decimal({_MAX_DIGITS},{_DECIMALS}))",
+        f"IF(coins >= 0, CAST(coins * {UNITS_PER_COIN} AS bigint), NULL)",
+    )
+    quoted = json.let("number", f"substring_index(CAST({value} AS string), ' ', -1)", _units_of_text("number"))
+    return f"""CASE WHEN left(schema_of_variant({value}), 6) IN ('DECIMA', 'BIGINT') THEN {plain}
+                    WHEN startswith({json.as_string(value)}, mark) THEN {quoted} END"""
+
+
+def _units_of_text(number: str) -> str:
+    """The same from a number's text: its significant digits, and as many zeros as its point and exponent call for."""
+    mantissa = f"regexp_replace({number}, '[-.]|[eE].*', '')"
+    exponent = f"try_cast(coalesce(nullif(regexp_extract({number}, '[eE](.*)'), ''), '0') AS int)"
+    decimals = f"length(regexp_extract({number}, '[.]([0-9]+)'))"
+    zeros = f"{_DECIMALS}L + {exponent} - {decimals} + length({mantissa}) - length(rtrim('0', {mantissa}))"
+    return json.let(
+        "units",
+        f"named_struct('digits', btrim({mantissa}, '0'), 'zeros', {zeros})",
+        f"""CASE WHEN units.digits = '' THEN 0L
+                 WHEN NOT startswith({number}, '-') AND units.zeros BETWEEN 0 AND {_MAX_DIGITS} - length(units.digits)
+                 THEN CAST(concat(units.digits, repeat('0', int(units.zeros))) AS bigint) END""",
     )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions import json_text
 from chaintally.functions.hashes import readable
 from chaintally.functions.input_object import input_verdict
 from chaintally.functions.money import or_zero, paid_out
@@ -14,6 +13,7 @@ from chaintally.operators import chain, crediting, linking
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, stack, without
 from chaintally.operators.running import Total, running
+from chaintally.session import require_parsing_session
 from chaintally.sources.tables import Staged
 
 _WIDE_COLUMNS = ("raw_tx", "input_data", "script_pubkey", "output_data")
@@ -172,7 +172,7 @@ def early_spends(ledger: Ledger) -> DataFrame:
 
 def input_verdicts(inputs: DataFrame) -> DataFrame:
     """Each staged input as 'coinbase', 'usual' or the reason why its object is invalid."""
-    json_text.allow_repeated_keys(inputs.sparkSession)
+    require_parsing_session(inputs)
     judged = inputs.select("txid", "vin", "block_height", input_verdict("input_data").alias("verdict"))
     return linking.counted_inputs(judged).drop("block_height")
 

@@ -7,11 +7,11 @@ array with the inputs and outputs nested inside.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions import json_text
 from chaintally.functions.money import money, paid_out
 from chaintally.functions.output_data import encode_output
 from chaintally.functions.reply_body import decode_reply
 from chaintally.operators.relational import first_per_key, last_per_key, lookup
+from chaintally.session import require_parsing_session
 from chaintally.sources.tables import Staged
 
 # The error codes by which a node says that it has no such block, or no such height.
@@ -37,7 +37,7 @@ def judge(replies: DataFrame) -> DataFrame:
 
     Repeated replies stay: each later step drops them in a shuffle that it needs anyway.
     """
-    json_text.allow_repeated_keys(replies.sparkSession)
+    require_parsing_session(replies)
     # As the output of a generator, the body is parsed once; Spark would copy a plain column's expression
     # into every filter on it.
     parsed = replies.select("*", F.explode(F.array(decode_reply("body"))).alias("reply"))
@@ -71,9 +71,9 @@ def rejects(judged: DataFrame) -> DataFrame:
     return once_each(judged.where(f"NOT {ACCEPTED}").select(*_REQUEST, *_FAILURE))
 
 
-def winners(documents: DataFrame) -> DataFrame:
-    """Per height, the document that was fetched last."""
-    return last_per_key(documents, ["height"], ["reply_id"])
+def winners(documents: DataFrame, earliest: bool = False) -> DataFrame:
+    """Per height, the document that was fetched last, or if asked the `earliest`."""
+    return (first_per_key if earliest else last_per_key)(documents, ["height"], ["reply_id"])
 
 
 def distinct_blocks(documents: DataFrame) -> DataFrame:
@@ -148,8 +148,9 @@ def staged_rows(documents: DataFrame) -> Staged:
         "tx_index",
         "input_data",
         "output_txid",
-        # No transaction has 2^31 outputs, so an input that names a higher position names nothing.
-        "try_cast(output_vout AS int) AS output_vout",
+        # The column is a signed 32-bit integer and keeps all 32 bits, so 4294967295 is stored as -1. No output has
+        # a negative position, and the input stays the dangling reference that it is.
+        f"CAST(IF(output_vout < {2**31}, output_vout, output_vout - {2**32}) AS int) AS output_vout",
     )
     outputs = flat_outputs(documents).select(
         "txid",

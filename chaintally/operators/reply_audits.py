@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions import json_text as json
 from chaintally.functions.hashes import HASH_DIGITS
+from chaintally.session import require_parsing_session
 
 # The fields without which a block can't be stored, and those that hold hashes.
 REQUIRED_IN_BLOCK = ("height", "hash", "size", "time", "tx")
@@ -22,7 +23,7 @@ _OBJECT = "map<string, variant>"
 
 def _blocks(replies: DataFrame) -> DataFrame:
     """Add `block`, the result's fields, and `transactions`, where anything but an object is null."""
-    json.allow_repeated_keys(replies.sparkSession)
+    require_parsing_session(replies)
     result = json.parse("body", "struct<result: variant>") + ".result"
     blocks = replies.selectExpr(
         "reply_id", "requested_hash", f"explode(array(try_cast({result} AS {_OBJECT}))) AS block"

@@ -1,7 +1,7 @@
 """Loading blocks from node replies into the four staged tables.
 
 The tables of a load are published in one commit, so a block is stored whole or not at all. Replies are
-parsed once and written down. Winners are then picked by their keys alone, so no document is shuffled.
+parsed once and written down. Winners are then picked by their keys alone, and joined to their documents once.
 """
 
 from dataclasses import dataclass
@@ -36,32 +36,33 @@ def staged_in(tables: Snapshot) -> Staged:
     return Staged(*map(tables.read, STAGED_TABLES))
 
 
-def sync(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) -> SyncResult:
+def sync(spark: SparkSession, replies: DataFrame, target: str, chain: Chain, earliest: bool = False) -> SyncResult:
     """Store the winning block of each height that has none yet, from the start height to the lagged tip.
 
     This is both the first load and its restart. No stored block changes, so a second run adds nothing.
-    Replies without a block go to `rejected_replies`; heights still lacking are in `missing_heights`.
+    Replies without a block go to `rejected_replies`; heights still lacking are in `missing_heights`. A height's
+    latest reply wins, or if asked its `earliest`, as in a load that stores each block the moment it comes.
     """
     store = Store.open_or_create(spark, target, chain)
     _require_staging(store)
-    with Scratch(spark) as scratch, store.change() as change:
+    with Scratch(replies.sparkSession) as scratch, store.change() as change:
         judged = scratch.keep(judge_from(replies, chain.start_height), numbered=True)
         documents = reply_ops.documents(judged, "row_id")
         stored = store.read("blocks", like=documents).select("height")
         latest, tip, best = in_parallel(
             spark,
-            lambda: scratch.keep(reply_ops.winners(documents).select("height", "row_id")),
+            lambda: scratch.keep(reply_ops.winners(documents, earliest).select("height", "row_id")),
             lambda: _highest(documents),
             lambda: _highest(stored),
         )
         # Gaps below the best stored block are filled even if these replies don't reach that far.
         last = max(tip - chain_ops.CONFIRMATION_LAG, best)
-        wanted = latest.where(f"height <= {last}").join(stored, "height", "left_anti")
+        wanted = scratch.keep(latest.where(f"height <= {last}").join(stored, "height", "left_anti"))
         beyond = spark.range(last + 1, last + 2, numPartitions=1).toDF("height")
         obtained = stack(stored, wanted.select("height"), beyond)
         in_parallel(
             spark,
-            lambda: _append_blocks(change, matching(documents, wanted.select("row_id"), unique=True)),
+            lambda: _append_blocks(change, scratch.keep(matching(documents, wanted.select("row_id"), unique=True))),
             lambda: change.replace("missing_heights", chain_ops.skipped_runs(obtained, chain.start_height)),
             lambda: quarantine.rejected_replies(change, judged),
         )
@@ -70,11 +71,11 @@ def sync(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) ->
     return SyncResult(store, best)
 
 
-def refetch(spark: SparkSession, replies: DataFrame, target: str, chain: Chain) -> Store:
-    """Apply one batch of refetched blocks to the staged tables, without a confirmation lag."""
+def refetch(spark: SparkSession, replies: DataFrame, target: str, chain: Chain, lag: int = 0) -> Store:
+    """Apply one batch of refetched blocks to the staged tables, holding back those less than `lag` below the tip."""
     store = Store.open_or_create(spark, target, chain)
-    with Scratch(spark) as scratch, store.change() as change:
-        upsert_blocks(change, scratch.keep(judge_from(replies, chain.start_height), numbered=True), scratch)
+    with Scratch(replies.sparkSession) as scratch, store.change() as change:
+        upsert_blocks(change, scratch.keep(judge_from(replies, chain.start_height), numbered=True), scratch, lag)
     return store
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chaintally.functions.hashes import readable
 from chaintally.operators import audits, polls, repairs, reply_audits
 from chaintally.queries.support import ledger_of
+from chaintally.session import parsing_session
 from chaintally.sources.tables import read_staged, read_table
 
 
@@ -45,7 +46,7 @@ def audit_spend_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input object as a coinbase, a usual input, or invalid for a stated reason."""
-    return readable(audits.input_verdicts(read_table(spark, data_dir, "transactions_inputs")))
+    return readable(audits.input_verdicts(read_table(parsing_session(spark), data_dir, "transactions_inputs")))
 
 
 def decode_raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

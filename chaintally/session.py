@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,8 +19,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, each start of a stream would have to compile all its code again.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A row can be a whole block of several megabytes, so the usual 4,096 rows per batch wouldn't fit.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # No row is too late for the streaming jobs, so their state never expires and must live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +29,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What only the jobs that parse the node's JSON need.
+PARSING_SETTINGS = {
+    # The last of a repeated key holds, inside VARIANT values too. Spark has no per-call option for that.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A row can be a whole block of several megabytes, so the usual 4,096 rows per batch wouldn't fit.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
@@ -38,6 +44,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parsing_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark` with the `PARSING_SETTINGS`. Only what is read through it runs with them."""
+    settings = {**spark.conf.getAll, **PARSING_SETTINGS}
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
+def require_parsing_session(rows: DataFrame) -> None:
+    """Refuse rows whose session would take a repeated JSON key for a fault."""
+    if rows.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
+        raise ValueError("read the node's JSON through parsing_session(spark), as the readers in `sources` do")
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one doesn't idle the cluster."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chaintally.sources.files import Folder, write_parquet
 from chaintally.sources.scratch import work_folder
-from chaintally.sources.tables import SCHEMAS
+from chaintally.sources.tables import SCHEMAS, session_for
 
 # A landed line that doesn't fit the schema is the fetcher's bug, not the node's, and must stop the job.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
@@ -18,14 +18,15 @@ def land_replies(replies: DataFrame, folder: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str, table: str, file_format: str = "json") -> DataFrame:
     """All that has landed so far, with the declared schema of `table`."""
-    return spark.read.schema(SCHEMAS[table]).options(**_read_options(file_format)).load(folder, file_format)
+    reader = session_for(spark, table).read.schema(SCHEMAS[table]).options(**_read_options(file_format))
+    return reader.load(folder, file_format)
 
 
 def stream_landed(
     spark: SparkSession, folder: str, table: str, file_format: str = "json", files_per_batch: int | None = None
 ) -> DataFrame:
     """A growing landing folder as a stream, with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**_read_options(file_format))
+    reader = session_for(spark, table).readStream.schema(SCHEMAS[table]).options(**_read_options(file_format))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder, file_format)

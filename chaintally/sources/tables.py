@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chaintally.session import parsing_session
+
 SCHEMAS = {
     "blocks": """block_hash binary, height bigint, prev_hash binary, next_hash binary, block_size int,
         block_time timestamp_ntz, transactions_count int, processed boolean""",
@@ -42,9 +44,20 @@ class Staged(NamedTuple):
             *(rows.where(f"block_height {condition}") for rows in (self.transactions, self.inputs, self.outputs)),
         )
 
+    def of_heights(self, heights: DataFrame) -> "Staged":
+        """The rows at the distinct `heights`."""
+        return Staged(
+            self.blocks.join(heights, "height", "left_semi"),
+            *(rows.join(heights.toDF("block_height"), "block_height", "left_semi") for rows in self[1:]),
+        )
+
+
+def session_for(spark: SparkSession, table: str) -> SparkSession:
+    return parsing_session(spark) if table == "node_replies" else spark
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return session_for(spark, name).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:

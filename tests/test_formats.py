@@ -5,12 +5,13 @@ import json
 from chaintally.functions.hashes import hash_from_hex
 from chaintally.functions.output_data import decode_output, encode_output
 from chaintally.functions.reply_body import decode_reply
+from chaintally.session import parsing_session
 from tests.small_chain import block, transaction
 from tests.support import assert_same_rows, frame
 
 
 def assert_gives(spark, function, cases: dict) -> None:
-    texts = frame(spark, "text", [(text,) for text in cases])
+    texts = frame(parsing_session(spark), "text", [(text,) for text in cases])
     assert_same_rows(texts.select("text", function("text").alias("found")), cases.items())
 
 
@@ -42,14 +43,42 @@ def test_encoded_outputs_are_decoded_as_they_were(spark):
     assert_same_rows(encoded.select(decode_output("text").alias("found")).select("found.*"), outputs)
 
 
-def test_coins_become_units_without_losing_a_digit(spark):
-    def body(coins: str) -> str:
-        sound = json.dumps({"id": 1, "result": block(0, transaction("paying", [], (50_000_000, "A")))})
-        return sound.replace('"value": 0.5', f'"value": {coins}')
+BODY = json.dumps({"id": 1, "result": block(0, transaction("paying", [], (50_000_000, "A")))})
+
 
-    def units(text: str):
-        return decode_reply(text)["block"]["transactions"][0]["outputs"][0]["value"]
+def units(text: str):
+    return decode_reply(text)["block"]["transactions"][0]["outputs"][0]["value"]
 
-    cases = {"0.00000001": 1, "1e-8": 1, "20999999.9769": 2099999997690000, "9999999999.99999999": 10**18 - 1}
-    refused = ["0.000000001", "10000000000", "-1", '"1"']
-    assert_gives(spark, units, {body(coins): found for coins, found in {**cases, **dict.fromkeys(refused)}.items()})
+
+def test_coins_become_units_without_losing_a_digit(spark):
+    cases = {
+        "0.00000001": 1,
+        "1e-8": 1,
+        "20999999.9769": 2099999997690000,
+        "9999999999.99999999": 10**18 - 1,
+        "9.007199254740993E7": 9007199254740993,
+        "1.23456789012345678E9": 123456789012345678,
+        "9.99999999999999999e9": 10**18 - 1,
+        "0.00120e+2": 12_000_000,
+        "1." + "0" * 60: 10**8,
+        "-0.0": 0,
+        "-0e99999999999": 0,
+    }
+    refused = ["0.000000001", "10000000000", "1e10", "1e-9", "-1", "-1e0", '"1"', '"1e0"', "01e0", "1e99999999999"]
+    cases |= dict.fromkeys([*refused, "1." + "0" * 30 + "1", "1." + "0" * 60 + "1"])
+    assert_gives(spark, units, {BODY.replace('"value": 0.5', f'"value": {coins}'): cases[coins] for coins in cases})
+
+
+def test_of_a_repeated_key_the_last_holds_whatever_shape_the_others_have(spark):
+    edits = {
+        ('"id": 1', '"id": 1, "error": "x", "error": null'): 50_000_000,
+        ('"result"', '"result": 5, "result"'): 50_000_000,
+        ('"tx"', '"tx": [[1], {"vin": 3}], "tx"'): 50_000_000,
+        ('"vin"', '"vin": {"a": 1, "a": 2}, "vin"'): 50_000_000,
+        ('"scriptPubKey"', '"scriptPubKey": [], "scriptPubKey"'): 50_000_000,
+        ('"value": 0.5', '"value": 1e0, "\\u0076alue": 9.007199254740993E7'): 9007199254740993,
+        ('"id": 1', '"id": 1, "error": null, "error": "x"'): None,
+        ('["A"]}', '["A"]}, "scriptPubKey": 7'): None,
+        ('"vin": [{', '"vin": 1, "vin": [{"coinbase": "00", '): None,
+    }
+    assert_gives(spark, units, {BODY.replace(*edit): found for edit, found in edits.items()})

@@ -2,11 +2,14 @@
 
 import pytest
 
+from chaintally.operators import linking
+from chaintally.operators import replies as reply_ops
 from chaintally.plans import archive, sync, transform
 from chaintally.queries.support import new_store
+from chaintally.session import PARSING_SETTINGS
 from chaintally.sources.store import Chain, Change, ManifestMismatch, Store
 from chaintally.sources.tables import read_table
-from tests.small_chain import BLOCKS, CUT_REPLY, REORGANISATION, block_hash, replies
+from tests.small_chain import BLOCKS, CUT_REPLY, REORGANISATION, block, block_hash, replies, transaction
 from tests.support import assert_same_rows
 
 # Per height: its hash and its transactions, inputs and outputs.
@@ -72,6 +75,21 @@ def test_replaced_block_goes_with_all_its_rows_and_a_replay_does_not_bring_it_ba
     assert_same_rows(stored_rows(store).where("height <= 4"), expected)
 
 
+def test_highest_position_stays_a_dangling_reference(spark, folder_of):
+    rows = replies(block(0, transaction("far", [("parent", 2**32 - 1)], (1, "A"))))
+    judged = reply_ops.judge(read_table(spark, folder_of(node_replies=rows), "node_replies"))
+    [staged] = reply_ops.staged_rows(reply_ops.documents(judged)).inputs.where(linking.NAMES_AN_OUTPUT).collect()
+    assert staged.output_vout % 2**32 == 2**32 - 1
+
+
+def test_parsing_leaves_the_settings_of_the_session_alone(spark, landed):
+    before = spark.conf.getAll
+    reply_ops.judge(landed).collect()
+    assert spark.conf.getAll == before and not PARSING_SETTINGS.keys() & before.keys()
+    with pytest.raises(ValueError, match="parsing_session"):
+        reply_ops.judge(spark.createDataFrame([], landed.schema))
+
+
 def test_archive_holds_exact_values_and_counts_the_rejects(spark, landed):
     store = new_store(spark)
     archive.archive_blocks(store, landed)
