@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.plans import incremental, index, maintenance, reporting, serving, sync, transform
+from chaintally.plans import admission, incremental, index, maintenance, reporting, serving, sync, transform, unconfirmed
 from chaintally.queries.catalog import QUERIES, purpose
 from chaintally.session import build_session
 from chaintally.sources import landing
@@ -31,6 +31,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "the folder in which files land, in a subfolder per table"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--replies": {"required": True, "help": "the folder in which the node's replies land"},
+    "--sightings": {"required": True, "help": "the folder in which sightings of unmined transactions land"},
     "--requests": {"required": True, "help": "the folder in which API requests land"},
     "--answers": {"nargs": "*", "default": (), "choices": serving.ANSWERS, "help": "the full answers to write too"},
     "--format": {"default": "json", "choices": ("json", "parquet"), "help": "the format of landed files"},
@@ -46,6 +47,7 @@ _OPTIONS = {
     "--start-height": {"default": Chain.start_height, "type": int},
 }
 _CHAIN_OPTIONS = ("--coin", "--chain", "--start-height")
+_STREAM_OPTIONS = ("--every", "--files-per-batch", *_CHAIN_OPTIONS)
 
 
 def _chain(args: Namespace) -> Chain:
@@ -72,6 +74,13 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
     node.follow_blocks(Store.open_or_create(spark, args.staging, _chain(args)), replies, args.every).awaitTermination()
 
 
+def _follow_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Keep TARGET/staging and the published TARGET/ledger current as replies land."""
+    replies = landing.stream_landed(spark, args.replies, "node_replies", args.format, args.files_per_batch)
+    stores = (Store.open_or_create(spark, f"{args.target}/{name}", _chain(args)) for name in ("ledger", "staging"))
+    node.follow_ledger(*stores, replies, args.every).awaitTermination()
+
+
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Go from landed replies to TARGET/staging and on to a published TARGET/ledger."""
     index.index_chain(spark, _replies(spark, args), args.target, _chain(args))
@@ -90,6 +99,17 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     index.catch_up(Store.open_or_create(spark, args.ledger, staging.chain), staging)
 
 
+def _admit(spark: SparkSession, args: Namespace) -> None:
+    """Merge the heights of a folder of staged tables that keep a ledger's keys, and quarantine the others."""
+    admission.merge_sound_blocks(Store.open(spark, args.ledger), read_staged(spark, args.data))
+
+
+def _announce(spark: SparkSession, args: Namespace) -> None:
+    """Add sighted transactions to a ledger as unconfirmed. Later merges settle them."""
+    sightings = landing.read_landed(spark, args.sightings, "mempool_sightings", args.format)
+    unconfirmed.publish_sightings(Store.open(spark, args.ledger), sightings)
+
+
 def _roll_back(spark: SparkSession, args: Namespace) -> None:
     """Remove a ledger's tail."""
     incremental.roll_back(Store.open(spark, args.ledger), args.from_height)
@@ -131,14 +151,17 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     "run": (_run, "query", "--data", "--target"),
     "sync": (_sync, "--replies", "--format", "--staging", *_CHAIN_OPTIONS),
-    "follow": (_follow, "--replies", "--format", "--staging", "--every", "--files-per-batch", *_CHAIN_OPTIONS),
+    "follow": (_follow, "--replies", "--format", "--staging", *_STREAM_OPTIONS),
+    "follow-ledger": (_follow_ledger, "--replies", "--format", "--target", *_STREAM_OPTIONS),
     "index": (_index, "--replies", "--format", "--target", *_CHAIN_OPTIONS),
     "transform": (_transform, "--data", "--ledger", *_CHAIN_OPTIONS),
     "catch-up": (_catch_up, "--staging", "--ledger"),
+    "admit": (_admit, "--data", "--ledger"),
+    "announce": (_announce, "--sightings", "--format", "--ledger"),
     "roll-back": (_roll_back, "--ledger", "--from-height"),
     "answer": (_answer, "--ledger", "--requests", "--format", "--target", "--answers", "--coin", "--chain"),
     "report": (_report, "report", "--ledger", "--target"),
-    "stream": (_stream, "stream", "--landing", "--format", "--target", "--every", "--files-per-batch", *_CHAIN_OPTIONS),
+    "stream": (_stream, "stream", "--landing", "--format", "--target", *_STREAM_OPTIONS),
     "compact": (_compact, "--store"),
     "status": (_status, "--store"),
 }

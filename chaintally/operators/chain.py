@@ -36,12 +36,6 @@ def with_next_hashes(blocks: DataFrame, successors: DataFrame | None = None) ->
     )
 
 
-def without_next_hashes(blocks: DataFrame, removed: DataFrame) -> DataFrame:
-    """`blocks` with `next_hash` cleared right below each of the distinct `removed` heights."""
-    marked = lookup(blocks, removed.selectExpr("height - 1 AS height", "true AS is_cut_off"), ["height"], "left")
-    return marked.withColumn("next_hash", F.expr("IF(is_cut_off, NULL, next_hash)")).drop("is_cut_off")
-
-
 def is_unlinked(blocks: DataFrame) -> Column:
     """True for a block below the top that has no `next_hash`."""
     return F.col("next_hash").isNull() & (F.col("height") < top_height(blocks))

@@ -39,6 +39,25 @@ def movements(all_legs: DataFrame, holder: str = "address") -> DataFrame:
     )
 
 
+def history_terms(outputs: DataFrame, spends: DataFrame, sign: str = "1") -> DataFrame:
+    """What each listing adds to the history row of its address and txid, times the SQL `sign`.
+
+    `legs` counts the receipts and sendings. A row exists while it has any, even if they are worth nothing.
+    """
+    return stack(
+        listings(outputs).selectExpr("address", "txid", f"{sign} AS legs", f"{sign} * value AS received"),
+        listings(spends).selectExpr("address", "txid", f"{sign} AS legs", f"{sign} * value AS sent"),
+    )
+
+
+def history_rows(terms: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The history of `transactions`, from terms and from stored rows that they are added to."""
+    summed = terms.groupBy("address", "txid").agg(
+        total("received").alias("received"), total("sent").alias("sent"), F.expr("sum(legs) AS legs")
+    )
+    return positioned(summed.where("legs > 0"), transactions).select(*HISTORY_COLUMNS, "legs")
+
+
 def positioned(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add the height, index and time of each row's transaction. Rows of an unknown txid are left out."""
     positions = transactions.select("txid", "block_height", "tx_index", "block_time")
@@ -94,7 +113,15 @@ def statistics(confirmed: DataFrame, unconfirmed: DataFrame | None = None) -> Da
 
 def confirmed_figures(stats: DataFrame) -> DataFrame:
     """The confirmed half of a statistics table, under the plain names of the figures."""
-    return stats.selectExpr("address", *(f"{name}_confirmed AS {name}" for name in FIGURES))
+    confirmed = stats.where("count_history_confirmed > 0")
+    return confirmed.selectExpr("address", *(f"{name}_confirmed AS {name}" for name in FIGURES))
+
+
+def add_statistics(*tables: DataFrame) -> DataFrame:
+    """The sum of statistics tables, which may hold differences, without the addresses that have no history left."""
+    rows = stack(*tables)
+    sums = ((F.sum(name) if name.startswith("count") else total(name)).alias(name) for name in rows.columns[1:])
+    return rows.groupBy("address").agg(*sums).where("count_history_confirmed + count_history_unconfirmed > 0")
 
 
 def _suffixed(figures: DataFrame, side: str) -> DataFrame:
@@ -104,15 +131,17 @@ def _suffixed(figures: DataFrame, side: str) -> DataFrame:
 def figure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every address of either table with its figures `after` (0 if gone), and what happened to it.
 
-    `change` is 'inserted', 'updated', 'unchanged' or 'removed'.
+    `change` is 'inserted', 'updated', 'unchanged' or 'removed'. Further columns are compared too, and null if gone.
     """
-    packed = f"struct({', '.join(FIGURES)})"
+    further = after.drop("address", *FIGURES).columns
+    packed = f"struct({', '.join([*FIGURES, *further])})"
     both = before.selectExpr("address", f"{packed} AS before").join(
         after.selectExpr("address", f"{packed} AS after"), "address", "full"
     )
     return both.selectExpr(
         "address",
         *(f"coalesce(after.{name}, 0) AS {name}" for name in FIGURES),
+        *(f"after.{name}" for name in further),
         """CASE WHEN before IS NULL THEN 'inserted' WHEN after IS NULL THEN 'removed'
                 WHEN before = after THEN 'unchanged' ELSE 'updated' END AS change""",
     )

@@ -16,6 +16,9 @@ from chaintally.operators.relational import matching
 from chaintally.sources.store import Snapshot
 from chaintally.sources.tables import Staged
 
+# In a published ledger, the rows of transactions that wait for a block have no height.
+CONFIRMED = "block_height IS NOT NULL"
+
 
 class Ledger(ABC):
     """Views that follow from four tables. With `addresses`, the address views hold only those."""
@@ -149,7 +152,10 @@ class StagedLedger(Ledger):
 
 
 class PublishedLedger(Ledger):
-    """The views over a store's tables, where the linking and crediting is already done."""
+    """The views over a store's tables, where the linking and crediting is already done.
+
+    They hold confirmed rows only, except for `whole_history`. Narrowed views read only their addresses' buckets.
+    """
 
     def __init__(self, tables: Snapshot, addresses: DataFrame | None = None):
         super().__init__(addresses)
@@ -158,6 +164,12 @@ class PublishedLedger(Ledger):
     def of_addresses(self, addresses: DataFrame) -> "PublishedLedger":
         return PublishedLedger(self._tables, addresses)
 
+    def _by_address(self, table: str) -> DataFrame:
+        if self._addresses is None:
+            return self._tables.read(table)
+        buckets = self._tables.partitions_of(table, "address_bucket", self._addresses)
+        return self._narrowed(self._tables.read(table, where=buckets))
+
     @cached_property
     def links(self) -> DataFrame:
         return self._tables.read("links")
@@ -168,7 +180,7 @@ class PublishedLedger(Ledger):
 
     @cached_property
     def transactions(self) -> DataFrame:
-        return self._tables.read("transactions")
+        return self._tables.read("transactions", where=CONFIRMED)
 
     @cached_property
     def completed_transactions(self) -> DataFrame:
@@ -209,12 +221,17 @@ class PublishedLedger(Ledger):
 
     @cached_property
     def history(self) -> DataFrame:
-        return self._narrowed(self._tables.read("address_history"))
+        return self.whole_history.where(CONFIRMED)
+
+    @cached_property
+    def whole_history(self) -> DataFrame:
+        """`history` and the rows of waiting transactions, whose `block_time` is when they were first seen."""
+        return self._by_address("address_history").select(*crediting.HISTORY_COLUMNS)
 
     @cached_property
     def unspent(self) -> DataFrame:
-        return self._narrowed(self._tables.read("address_unspent"))
+        return self._by_address("address_unspent").where(CONFIRMED)
 
     @cached_property
     def figures(self) -> DataFrame:
-        return self._narrowed(crediting.confirmed_figures(self._tables.read("stats_addresses")))
+        return crediting.confirmed_figures(self._by_address("stats_addresses"))

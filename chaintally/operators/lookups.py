@@ -10,7 +10,7 @@ from chaintally.functions.hashes import from_hex, hash_from_hex
 from chaintally.functions.money import MONEY, money, or_zero, total
 from chaintally.operators import crediting, linking
 from chaintally.operators.chain import top_height
-from chaintally.operators.ledger import Ledger
+from chaintally.operators.ledger import Ledger, PublishedLedger
 from chaintally.operators.relational import lookup, matching, stack
 from chaintally.operators.running import Highest, Total, running
 from chaintally.sources.scratch import materialize
@@ -64,6 +64,26 @@ def history_pages(requests: DataFrame, ledger: Ledger) -> DataFrame:
     return on_page.selectExpr("request_id", position, "txid", "block_height", "tx_index", "received", "sent")
 
 
+def whole_histories(requests: DataFrame, ledger: PublishedLedger, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Every entry of each address that a 'history' request names, with its page and its place there, both from 1.
+
+    Confirmed entries come in chain order, and then the waiting ones by the time they were first seen.
+    """
+    entries = ledger.of_addresses(_of_kind(requests, "history")).whole_history
+    order = [F.asc_nulls_last("block_height"), "tx_index", F.expr("IF(block_height IS NULL, block_time, NULL)"), "txid"]
+    return running(entries, ["address"], order, entry=Total("1")).selectExpr(
+        "address",
+        "txid",
+        f"(entry - 1) div {page_size} + 1 AS page_number",
+        f"int((entry - 1) % {page_size} + 1) AS page_position",
+        "block_height",
+        "tx_index",
+        "block_time AS entry_time",
+        "received",
+        "sent",
+    )
+
+
 def balances_at_height(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """For each 'balance' request, its address's balance through its height, or in all without one."""
     asked = _of_kind(requests, "balance").select("request_id", "address", "block_height")
@@ -176,9 +196,11 @@ def outcomes(requests: DataFrame, ledger: Ledger) -> DataFrame:
 
     about_addresses = keyed.where(by_address)
     figures = ledger.of_addresses(about_addresses).figures.select("address", "count_history", "count_unspent")
-    known_txids = ledger.transactions.selectExpr("txid", "1L AS matches")
+    # Narrowed to what was asked first, so that a small log is broadcast and the transactions aren't shuffled.
+    known_txids = matching(ledger.transactions, keyed.where(by_id).select("txid")).selectExpr("txid", "1L AS matches")
     position = ["block_height", "tx_index"]
-    positions = ledger.transactions.groupBy(*position).agg(F.expr("count(*) AS matches"))
+    placed = matching(ledger.transactions, keyed.where(by_position).select(*position))
+    positions = placed.groupBy(*position).agg(F.expr("count(*) AS matches"))
     valid = stack(
         lookup(about_addresses, figures, ["address"], "left").selectExpr(
             "request_id",

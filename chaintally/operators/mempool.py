@@ -34,23 +34,29 @@ def named_by(transactions: DataFrame, *columns: str) -> DataFrame:
     return transactions.selectExpr("txid", *columns, "inline(inputs)")
 
 
-def pending_movements(waiting: DataFrame, ledger: Ledger) -> DataFrame:
-    """What each address receives and sends in each pending transaction.
+def pending_coins(waiting: DataFrame, outputs: DataFrame, inputs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The well-formed outputs of pending transactions, with `is_unspent`, and their inputs that spend something.
 
-    An input spends the ledger's output if there is one, else that of a pending transaction.
+    `outputs` and `inputs` are those of the ledger. An input spends the ledger's output if there is a well-formed
+    one, else that of a pending transaction.
     """
-    inputs = named_by(waiting)
+    naming = named_by(waiting)
     created = linking.decoded(waiting.selectExpr("txid", "posexplode(outputs) AS (vout, output_data)"))
-    created = created.select("txid", "vout", "value", "addresses")
-    stored = matching(ledger.outputs, linking.named_outputs(inputs)).select(*created.columns)
+    created = created.where(linking.WELL_FORMED).select("txid", "vout", "value", "addresses")
+    stored = matching(outputs.where(linking.WELL_FORMED), linking.named_outputs(naming)).select(*created.columns)
     spendable = first_per_key(
         stack(stored.selectExpr("*", "0 AS priority"), created.selectExpr("*", "1 AS priority")),
         linking.OUTPUT_KEY,
         ["priority"],
     )
-    mined_inputs = matching(ledger.inputs, waiting.selectExpr("txid AS output_txid"))
-    receipts = linking.mark_unspent(crediting.listings(created), stack(inputs, mined_inputs.select(*inputs.columns)))
-    return crediting.movements(crediting.legs(receipts, linking.spend(inputs, crediting.listings(spendable))))
+    mined_inputs = matching(inputs, waiting.selectExpr("txid AS output_txid")).select(*naming.columns)
+    return linking.mark_unspent(created, stack(naming, mined_inputs)), linking.spend(naming, spendable)
+
+
+def pending_movements(waiting: DataFrame, ledger: Ledger) -> DataFrame:
+    """What each address receives and sends in each pending transaction."""
+    coins, spends = pending_coins(waiting, ledger.outputs, ledger.inputs)
+    return crediting.movements(crediting.legs(crediting.listings(coins), crediting.listings(spends)))
 
 
 def unconfirmed_history(sightings: DataFrame, ledger: Ledger) -> DataFrame:

@@ -59,8 +59,8 @@ def statements(watched: DataFrame, ledger: Ledger) -> DataFrame:
     )
 
 
-def payments_to_watched(outputs: DataFrame, watched: DataFrame) -> DataFrame:
+def payments_to_watched(listings: DataFrame, watched: DataFrame) -> DataFrame:
     """One row per listing on a decoded output and wallet that watches the address."""
-    return lookup(crediting.listings(outputs), _watch_list(watched), ["address"]).select(
+    return lookup(listings, _watch_list(watched), ["address"]).select(
         "wallet_id", "address", "txid", "vout", "block_height", money("value").alias("value")
     )

@@ -1,4 +1,6 @@
-"""The checks that a ledger goes through before it is published."""
+"""The checks that a ledger, and every later change to it, goes through before it is published."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,29 +8,32 @@ from pyspark.sql import functions as F
 from chaintally.operators import chain
 from chaintally.operators.relational import stack
 from chaintally.session import in_parallel
-from chaintally.sources.store import Change, Snapshot
+from chaintally.sources.store import Change
 
 # Only a fault of the load or of the transform itself can break one of these.
-BINDING_RULES = (
-    "repeated_txid",
-    "missing_txid",
-    "repeated_address",
-    "missing_address",
-    "missing_height",
-    "repeated_history_row",
-    "repeated_input",
-    "missing_field",
-)
-# Forks and double spends in the chain as it was loaded break these.
-ADVISORY_RULES = ("repeated_height", "repeated_position", "repeated_spend")
-
-# The tables in which no column may be null, and the columns that are let off. `raw_size` stands in for `raw_tx`.
-_NULLABLE = {
-    "blocks": ("prev_hash", "next_hash"),
-    "transactions": ("raw_tx",),
-    "address_history": (),
-    "address_unspent": (),
-}
+BINDING_RULES = ("repeated_txid", "missing_txid", "repeated_address", "missing_address", "missing_field")
+# Forks, cut writes and double spends in the chain as it was loaded break these.
+ADVISORY_RULES = ("repeated_height", "missing_height", "repeated_position", "repeated_spend")
+
+# The columns that may be null in a block and in a confirmed row. `raw_size` stands in for `raw_tx`.
+_NULLABLE = ("prev_hash", "next_hash", "reply_id", "raw_tx")
+
+
+class ChainRows(NamedTuple):
+    """All blocks and transactions of some heights, and all links of some outpoints."""
+
+    blocks: DataFrame
+    transactions: DataFrame
+    links: DataFrame
+
+
+class DerivedRows(NamedTuple):
+    """History and unspent rows, and at least the transactions and statistics that they refer to."""
+
+    transactions: DataFrame
+    address_history: DataFrame
+    address_unspent: DataFrame
+    stats_addresses: DataFrame
 
 
 class BrokenLedger(RuntimeError):
@@ -37,10 +42,23 @@ class BrokenLedger(RuntimeError):
 
 def check_ledger(change: Change) -> None:
     """Record in the note `checks` how often each rule is broken, and raise if a binding one is."""
-    counts = _violations(change).groupBy("rule").count()
-    rows, _ = in_parallel(change.spark, counts.collect, lambda: check_next_hashes(change))
+    rows = ChainRows(*map(change.read, ChainRows._fields))
+    change.notes["checks"] = dict.fromkeys((*BINDING_RULES, *ADVISORY_RULES), 0)
+    _count(change, stack(_chain_faults(rows), _own_faults(rows, DerivedRows(*map(change.read, DerivedRows._fields)))))
+
+
+def check_revision(change: Change, before: ChainRows, after: ChainRows, derived: DerivedRows) -> None:
+    """What `check_ledger` does, from just the rows that a change has reached."""
+    _count(change, stack(_chain_faults(after), _own_faults(after, derived)), mended=_chain_faults(before))
+
+
+def _count(change: Change, faults: DataFrame, mended: DataFrame | None = None) -> None:
+    signed = faults.selectExpr("rule", "1 AS sign")
+    if mended is not None:
+        signed = stack(signed, mended.selectExpr("rule", "-1 AS sign"))
+    rows, _ = in_parallel(change.spark, signed.groupBy("rule").sum().collect, lambda: check_next_hashes(change))
     found = dict(map(tuple, rows))
-    change.notes["checks"] = {rule: found.get(rule, 0) for rule in (*BINDING_RULES, *ADVISORY_RULES)}
+    change.notes["checks"] = {rule: count + found.get(rule, 0) for rule, count in change.notes["checks"].items()}
     broken = {rule: count for rule, count in found.items() if rule in BINDING_RULES}
     if broken:
         raise BrokenLedger(f"the ledger isn't published, because it has {broken}")
@@ -56,18 +74,20 @@ def check_next_hashes(change: Change) -> None:
     change.notes["next_hash_check"] = {"passed": nulls <= 1, "surplus_nulls": max(nulls - 1, 0)}
 
 
-def _violations(ledger: Snapshot) -> DataFrame:
-    transactions, links, history = map(ledger.read, ("transactions", "links", "address_history"))
-    address_rows = (history, ledger.read("address_unspent"))
+def _chain_faults(rows: ChainRows) -> DataFrame:
+    return stack(
+        _key_faults("height", rows.blocks.selectExpr("height AS block_height"), rows.transactions),
+        _key_faults("position", rows.transactions.select("block_height", "tx_index")),
+        rows.links.where("is_repeat_claim").selectExpr("'repeated_spend' AS rule"),
+    )
+
+
+def _own_faults(rows: ChainRows, derived: DerivedRows) -> DataFrame:
+    address_rows = (derived.address_history, derived.address_unspent)
     return stack(
-        _key_faults("txid", transactions.select("txid"), *address_rows),
-        _key_faults("address", ledger.read("stats_addresses").select("address"), *address_rows),
-        _key_faults("height", ledger.read("blocks").selectExpr("height AS block_height"), transactions),
-        _key_faults("position", transactions.select("block_height", "tx_index")),
-        _key_faults("history_row", history.select("address", "txid")),
-        _key_faults("input", links.where("input_txid IS NOT NULL").select("input_txid", "input_vin")),
-        links.where("is_repeat_claim").selectExpr("'repeated_spend' AS rule"),
-        *(_null_faults(ledger.read(table).drop(*nullable)) for table, nullable in _NULLABLE.items()),
+        _key_faults("txid", derived.transactions.select("txid"), *address_rows),
+        _key_faults("address", derived.stats_addresses.select("address"), *address_rows),
+        *(_null_faults(table.drop(*_NULLABLE)) for table in (rows.blocks, rows.transactions, *address_rows)),
     )
 
 

@@ -1,34 +1,25 @@
-"""Changing a published ledger: merging newly loaded blocks in, and taking blocks out.
+"""Changing a published ledger: merging newly loaded blocks in, taking blocks out, or both in one commit.
 
-After any of these the ledger equals one built from scratch from the rows that it then has. Only the
-transactions that a change reaches are derived again, and only their rows are written. Finding them scans
-the stored links and keys, but doesn't shuffle those unless the change itself is large.
+Afterwards every table, the quarantine and the checks equal those of a fresh build from the rows that the ledger
+then has. Only what a change reaches is written. To find it, a merge reads the links and the transactions' keys
+once each, and shuffles neither unless the change itself is large. A rollback skips the settled links below it.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chaintally.functions.money import total
 from chaintally.operators import chain, crediting, linking
-from chaintally.operators.relational import matching, stack, without
-from chaintally.plans import relinking, transform
-from chaintally.plans.relinking import Relinked
+from chaintally.operators.ledger import CONFIRMED
+from chaintally.operators.relational import lookup, matching, stack
+from chaintally.plans import checks, layout, maintenance, quarantine, relinking, transform, unconfirmed
+from chaintally.plans.relinking import Relinked, Removal
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch, materialize
 from chaintally.sources.store import Change, Snapshot, Store
 from chaintally.sources.tables import Staged
 
 
-@dataclass(frozen=True)
-class _Reach:
-    """What a change reaches: link rows, the distinct txids to derive again, and what is stored for those."""
-
-    relinked: Relinked
-    txids: DataFrame
-    stale: DataFrame
-    stale_history: DataFrame
-
-
 def last_batch(ledger: Snapshot) -> int:
     """The number of the last batch that was merged; -1 before the first."""
     return ledger.notes.get("merged_batch", -1)
@@ -43,37 +34,19 @@ def merge(store: Store, batch: Staged, batch_number: int) -> bool:
     transform.require_transformed(store)
     if batch_number <= last_batch(store):
         return False
-    with Scratch(store.spark) as scratch, store.change() as change:
-        rows = transform.prepared(batch)
-        arrived, inputs, outputs = scratch.keep_all(rows.transactions, rows.inputs, rows.outputs)
-        reach = _reach(store, relinking.add_rows(change, inputs, outputs, scratch), arrived, scratch)
-        offered = stack(reach.stale, arrived)
-        terms = _rederive(change, reach, linking.counted_transactions(offered), scratch)
-
-        def update_blocks() -> None:
-            stored = store.read("blocks")
-            blocks = stack(stored, rows.blocks.join(stored, "block_hash", "left_anti"))
-            relinked_heights = rows.blocks.selectExpr("explode(array(height - 1, height)) AS height")
-            heights = scratch.keep(stack(_heights_of(offered), relinked_heights).distinct())
-            _retotal(change, chain.with_next_hashes(matching(blocks, heights, unique=True), blocks), heights)
-
-        in_parallel(store.spark, update_blocks, lambda: transform.adjust_statistics(change, terms, scratch))
+    blockless, *_ = quarantine.set_aside(store, "no_block")
+    admitted = matching(blockless, batch.blocks.selectExpr("height AS block_height"))
+    with store.change() as change:
+        revise(change, batch._replace(transactions=stack(batch.transactions, admitted)))
         change.notes["merged_batch"] = batch_number
+    maintenance.tidy(store)
     return True
 
 
 def roll_back(store: Store, from_height: int) -> None:
     """Remove everything at or above a height, as after a reorganisation. Doing it again changes nothing."""
-    links = store.read("links")
-    heights = stack(
-        # The block below the tail loses its link even if the tail begins with a gap.
-        store.spark.range(from_height, from_height + 1, numPartitions=1).toDF("height"),
-        store.read("blocks").select("height"),
-        _heights_of(store.read("transactions")),
-        links.selectExpr("input_block_height AS height"),
-        links.selectExpr("output_block_height AS height"),
-    )
-    delete_heights(store, heights.where(f"height >= {from_height}"))
+    with store.change() as change:
+        revise(change, None, Removal(from_height))
 
 
 def delete_contested(store: Store) -> DataFrame:
@@ -97,94 +70,153 @@ def delete_contested(store: Store) -> DataFrame:
 def delete_heights(store: Store, heights: DataFrame) -> None:
     """Remove the blocks, transactions, inputs and outputs at `heights`, and all that follows from them.
 
-    The block below each of them loses its `next_hash`.
+    The block below each of them loses its `next_hash`. A transaction that a higher block holds too counts there
+    from now on: its rows come back from the quarantine.
     """
     transform.require_transformed(store)
     with Scratch(store.spark) as scratch:
         heights = scratch.keep(heights.distinct())
         lowest, _ = chain.height_span(heights)
         if lowest is not None:
+            removal = Removal(lowest, heights)
+            spare = Staged(store.read("blocks").limit(0), *map(removal.staying, quarantine.set_aside(store, "superseded")))
             with store.change() as change:
-                _delete(change, heights, lowest, scratch)
-
-
-def _delete(change: Change, heights: DataFrame, lowest: int, scratch: Scratch) -> None:
-    gone = heights.toDF("block_height")
-    relinked = relinking.remove_heights(change, heights, lowest, scratch)
-    removed = matching(change.read("transactions").where(f"block_height >= {lowest}"), gone, unique=True)
-    reach = _reach(change, relinked, removed, scratch)
-    staying = without(reach.stale, gone, unique=True)
-    terms = _rederive(change, reach, staying, scratch)
-    blocks = without(change.read("blocks"), heights, unique=True)
-
-    def update_blocks() -> None:
-        touched = scratch.keep(stack(heights.selectExpr("height - 1 AS height"), _heights_of(staying)).distinct())
-        _retotal(change, chain.without_next_hashes(matching(blocks, touched, unique=True), heights), touched)
-
-    in_parallel(
-        change.spark,
-        update_blocks,
-        lambda: change.delete("blocks", heights),
-        lambda: transform.adjust_statistics(change, terms, scratch),
-    )
+                revise(change, spare.at_heights(f"> {lowest}"), removal)
+
+
+def revise(change: Change, batch: Staged | None, removal: Removal = Removal()) -> None:
+    """Take the stored rows of `removal` out of a ledger, and put the staged rows of `batch` in."""
+    transform.require_transformed(change)
+    with Scratch(change.spark) as scratch:
+        _Revision(change, batch, removal, scratch).apply()
+
+
+class _Revision:
+    """The steps of `revise`. All reading of what was stored goes to `ledger`, the commit before the change."""
+
+    def __init__(self, change: Change, batch: Staged | None, removal: Removal, scratch: Scratch):
+        self.change, self.ledger, self.removal, self.scratch = change, change.frozen(), removal, scratch
+        self.only_removes = batch is None
+        if batch is None:
+            batch = Staged(change.read("blocks"), *quarantine.set_aside(change, "superseded")).at_heights("= NULL")
+        self.batch = transform.prepared(batch)
+
+    def apply(self) -> None:
+        change, scratch = self.change, self.scratch
+        txids, outpoints = scratch.keep_all(self._named_txids(), relinking.named_outpoints(self.batch.inputs))
+        before = relinking.links_of(self.ledger, txids, None if self.only_removes else outpoints, self.removal, scratch)
+        relinked = relinking.relink(change, before, self.batch.inputs, self.batch.outputs, self.removal, scratch)
+
+        known = self._known_transactions(txids, relinked)
+        stale, unchanged = known.where("is_changed"), known.where("NOT is_changed").select("txid")
+        # Their heights are known by now, so raw bytes and history are read only there.
+        nearby = layout.within_span(_heights_of(stale))
+        old_transactions, old_history = scratch.keep_all(
+            *(
+                matching(self.ledger.read(table, where=nearby), stale.select("txid"), unique=True)
+                for table in ("transactions", "address_history")
+            )
+        )
+        offered = stack(self.removal.staying(old_transactions), self.batch.transactions)
+        offered = offered.select(*transform.TRANSACTION_COLUMNS)
+
+        def derive() -> None:
+            transactions = self._write_transactions(offered, old_transactions, relinked)
+            owners = stack(unchanged, transactions.select("txid"))
+            chain_rows, address_rows = in_parallel(
+                change.spark,
+                lambda: self._write_blocks(stack(_heights_of(stale), _heights_of(transactions)), relinked),
+                lambda: self._write_address_rows(transactions, old_history, known, owners, relinked),
+            )
+            checks.check_revision(change, *chain_rows, checks.DerivedRows(owners, *address_rows))
+
+        contenders = (offered, relinked.inputs, relinked.outputs)
+        in_parallel(change.spark, derive, lambda: quarantine.revise(change, contenders, self.removal, scratch))
+
+    def _named_txids(self) -> DataFrame:
+        """The txids of which a row arrives, or whose transaction goes."""
+        named = [rows.select("txid") for rows in self.batch[1:]]
+        if self.removal.lowest is not None:
+            tail = self.ledger.read("transactions", where=layout.from_height(self.removal.lowest))
+            named.append(self.removal.going(tail).select("txid"))
+        if self.removal.txids is not None:
+            named.append(self.removal.txids)
+        return stack(*named).distinct()
+
+    def _known_transactions(self, txids: DataFrame, relinked: Relinked) -> DataFrame:
+        """The stored transactions that the change reaches. One whose outputs are only spent isn't `is_changed`."""
+        reached = stack(txids.selectExpr("txid", "true AS is_changed"), relinked.reached_txids())
+        reached = self.scratch.keep(reached.groupBy("txid").agg(F.expr("bool_or(is_changed) AS is_changed")))
+        keys = self.ledger.read("transactions", where=CONFIRMED).select("txid", "block_height")
+        return self.scratch.keep(lookup(keys, reached, ["txid"]))
+
+    def _write_transactions(self, offered: DataFrame, old: DataFrame, relinked: Relinked) -> DataFrame:
+        """A stored transaction's sums move by the difference in its spends. A new one has all of its in `relinked`."""
+        undone = matching(linking.spends_of(relinked.before), old.select("txid"), unique=True)
+        terms = stack(
+            offered.selectExpr("txid", "0 AS inputs_found"),
+            old.select("txid", "inputs_found", "inputs_total"),
+            undone.selectExpr("txid", "-1 AS inputs_found", "-value AS inputs_total"),
+            linking.spends_of(relinked.after).selectExpr("txid", "1 AS inputs_found", "value AS inputs_total"),
+        )
+        sums = terms.groupBy("txid").agg(
+            F.expr("sum(inputs_found) AS inputs_found"), total("inputs_total").alias("inputs_total")
+        )
+        return self._exchange("transactions", old.select("txid"), linking.counted_transactions(offered).join(sums, "txid"))
+
+    def _write_address_rows(
+        self, transactions: DataFrame, old_history: DataFrame, known: DataFrame, owners: DataFrame, relinked: Relinked
+    ) -> list[DataFrame]:
+        """Write history, unspent rows and statistics. Txids are in the ledger if `known` before, and `owners` after."""
+        before, after = relinked.before, relinked.after
+        undone = crediting.history_terms(linking.outputs_of(before), linking.spends_of(before), "-1")
+        terms = stack(
+            old_history,
+            matching(undone, known.select("txid"), unique=True),
+            crediting.history_terms(linking.outputs_of(after), linking.spends_of(after)),
+        )
+        old_unspent = crediting.unspent_rows(crediting.listings(linking.outputs_of(before)), known)
+        new_unspent = crediting.unspent_rows(crediting.listings(linking.outputs_of(after)), owners)
+        stale_txids, stale_outputs = known.where("is_changed")[["txid"]], old_unspent[["txid", "vout"]].distinct()
+        history, unspent = in_parallel(
+            self.change.spark,
+            lambda: self._exchange("address_history", stale_txids, crediting.history_rows(terms, transactions)),
+            lambda: self._exchange("address_unspent", stale_outputs, new_unspent),
+        )
+        moves = stack(crediting.figure_terms(history, unspent), crediting.figure_terms(old_history, old_unspent, -1))
+        waiting = unconfirmed.settle(self.change, self.ledger, self.scratch)
+        return [history, unspent, transform.adjust_statistics(self.change, moves, self.scratch, waiting)]
+
+    def _write_blocks(self, retotalled: DataFrame, relinked: Relinked) -> list[checks.ChainRows]:
+        """Link and total the blocks at and below each changed height. Gives what those held before, and hold now."""
+        stored, arrived = self.ledger.read("blocks"), self.batch.blocks
+        marked = self.removal.by_height(stored.selectExpr("*", "height + 1 AS above"), "height", "is_gone")
+        marked = self.removal.by_height(marked, "above", "is_cut_off")
+        relinked_heights = arrived.selectExpr("explode(array(height - 1, height)) AS height")
+        heights = stack(retotalled, relinked_heights, marked.where("is_gone OR is_cut_off").select("height"))
+        staying = marked.where("NOT is_gone").withColumn("next_hash", F.expr("IF(is_cut_off, NULL, next_hash)"))
+        heights, blocks = self.scratch.keep_all(
+            heights.distinct(), stack(staying, arrived.join(staying, "block_hash", "left_anti")).select(*arrived.columns)
+        )
+
+        nearby = layout.within_span(heights)
+        before, after = self.scratch.keep_all(
+            *(
+                matching(tables.read("transactions", where=nearby).drop("raw_tx"), heights.toDF("block_height"), True)
+                for tables in (self.ledger, self.change)
+            )
+        )
+        linked = chain.with_next_hashes(matching(blocks, heights, unique=True), blocks)
+        written = self._exchange("blocks", heights, transform.with_totals(linked, after))
+        return [
+            checks.ChainRows(matching(stored, heights, unique=True), before, relinked.before),
+            checks.ChainRows(written, after, relinked.after),
+        ]
+
+    def _exchange(self, table: str, old_keys: DataFrame, rows: DataFrame) -> DataFrame:
+        change = self.change
+        return in_parallel(change.spark, lambda: change.append(table, rows), lambda: change.delete(table, old_keys))[0]
 
 
 def _heights_of(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("block_height AS height")
-
-
-def _within_span(heights: DataFrame) -> str:
-    """SQL that holds from the lowest to the highest of `heights`. Unlike a join, it lets a scan skip files."""
-    lowest, highest = chain.height_span(heights)
-    return "false" if lowest is None else f"block_height BETWEEN {lowest} AND {highest}"
-
-
-def _reach(ledger: Snapshot, relinked: Relinked, also: DataFrame, scratch: Scratch) -> _Reach:
-    """A change reaches the txids whose receipts or sendings it has changed, and those in `also`."""
-    txids = scratch.keep(stack(relinking.moved_txids(relinked), also.select("txid")).distinct())
-    stored = ledger.read("transactions").select(*transform.TRANSACTION_COLUMNS)
-    # Their heights are found first, from the keys alone, so that raw bytes and history are read only there.
-    nearby = _within_span(_heights_of(matching(stored, txids, unique=True)))
-    stale = scratch.keep(matching(stored.where(nearby), txids, unique=True))
-    return _Reach(relinked, txids, stale, matching(ledger.read("address_history").where(nearby), txids, unique=True))
-
-
-def _rederive(change: Change, reach: _Reach, transactions: DataFrame, scratch: Scratch) -> DataFrame:
-    """Replace the rows of the stale transactions by those of `transactions`.
-
-    Outputs of other transactions may have been spent or given back, which changes their unspent rows but
-    not their history. Gives the signed terms by which all this changes the statistics.
-    """
-    stale_txids = reach.stale.select("txid")
-    links = change.read("links").drop(*linking.TEXTS)
-    outputs, spends, old_unspent = scratch.keep_all(
-        stack(
-            matching(linking.outputs_of(links), reach.txids, unique=True),
-            without(linking.outputs_of(reach.relinked.after.drop(*linking.TEXTS)), reach.txids, unique=True),
-        ),
-        matching(linking.spends_of(links).select("txid", "value", "addresses"), reach.txids, unique=True),
-        _outdated_unspent(change.read("address_unspent"), stale_txids, reach.relinked),
-    )
-    owners = matching(change.read("transactions").select("txid"), outputs.where("is_unspent").select("txid"))
-    others = without(owners, stale_txids, unique=True)
-    added, *_ = in_parallel(
-        change.spark,
-        lambda: transform.append_derived(change, transactions, outputs, spends, others),
-        lambda: change.delete("transactions", stale_txids),
-        lambda: change.delete("address_history", stale_txids),
-        lambda: change.delete("address_unspent", old_unspent.select(*linking.OUTPUT_KEY)),
-    )
-    return stack(added.figure_terms(), crediting.figure_terms(reach.stale_history, old_unspent, sign=-1))
-
-
-def _outdated_unspent(unspent: DataFrame, txids: DataFrame, relinked: Relinked) -> DataFrame:
-    """The stored unspent rows of `txids` and of the relinked outputs."""
-    other_outputs = without(linking.outputs_of(relinked.before).select(*linking.OUTPUT_KEY), txids, unique=True)
-    return stack(matching(unspent, txids, unique=True), matching(unspent, other_outputs, unique=True))
-
-
-def _retotal(change: Change, blocks: DataFrame, heights: DataFrame) -> None:
-    """Store `blocks`, which lie at the distinct `heights`, with the totals of the transactions there now."""
-    nearby = change.read("transactions").where(_within_span(heights))
-    transactions = matching(nearby, heights.toDF("block_height"), unique=True)
-    change.upsert("blocks", transform.with_totals(blocks, transactions), ["block_hash"])

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators import linking
 from chaintally.operators.chain import height_span
-from chaintally.operators.relational import matching, without
-from chaintally.plans import incremental, sync, transform
+from chaintally.operators.relational import matching, stack, without
+from chaintally.plans import incremental, layout, maintenance, quarantine, sync, transform
+from chaintally.plans.relinking import Removal
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Snapshot, Store
 from chaintally.sources.tables import Staged
@@ -27,33 +28,52 @@ def index_chain(spark: SparkSession, replies: DataFrame, target: str, chain: Cha
 
 
 def catch_up(ledger: Store, staging: Snapshot) -> None:
-    """Bring a ledger level with the staged tables. It can be stopped and run again at any point.
+    """Bring a ledger level with the staged tables, in one commit. It can be stopped and run again at any point.
 
-    The first time that is the whole transform. Later the ledger is rolled back to the lowest height at which
-    the two differ, as after a reorganisation or a filled gap, and the blocks from there on are merged.
+    The first time that is the whole transform. Later only the heights at which the two differ are worked on: those
+    whose block was replaced, gaps that were filled, and new ones.
     """
     staged = sync.staged_in(staging)
     with Scratch(ledger.spark) as scratch:
         if not ledger.has_finished(transform.TRANSFORMED):
-            transform.transform(ledger, _without_repeats(staged, staged.transactions, scratch))
+            transform.transform(ledger, _without_repeats(staged, scratch))
             return
-        published = ledger.read("blocks")
-        fork, _ = height_span(staged.blocks.join(published, ["height", "block_hash"], "left_anti"))
-        if fork is None:
+        fetch = ["height", "block_hash", "reply_id"]
+        fetches = stack(staged.blocks.select(*fetch), ledger.read("blocks").select(*fetch)).groupBy(*fetch).count()
+        heights = scratch.keep(fetches.where("count = 1").select("height").distinct())
+        lowest, _ = height_span(heights)
+        if lowest is None:
             return
-        if not published.where(f"height >= {fork}").isEmpty():
-            incremental.roll_back(ledger, fork)
-        batch = staged.at_heights(f">= {fork}")
-        namesakes = matching(staged.transactions, scratch.keep(batch.transactions.select("txid")))
-        incremental.merge(ledger, _without_repeats(batch, namesakes, scratch), incremental.last_batch(ledger) + 1)
+        txids = scratch.keep(_txids_at(ledger, staged, heights, lowest))
+        batch = _without_repeats(_rows_of(staged, heights, txids, scratch), scratch)
+        with ledger.change() as change:
+            incremental.revise(change, Staged(*scratch.keep_all(*batch)), Removal(lowest, heights, txids))
+    maintenance.tidy(ledger)
 
 
-def _without_repeats(staged: Staged, transactions: DataFrame, scratch: Scratch) -> Staged:
-    """`staged` without the inputs and outputs of each occurrence of a txid but its first in `transactions`.
+def _txids_at(ledger: Snapshot, staged: Staged, heights: DataFrame, lowest: int) -> DataFrame:
+    """The txids that `heights` held or now hold. Each may count at another height afterwards."""
+    published = ledger.read("transactions", where=layout.from_height(lowest))
+    superseded, *_ = quarantine.set_aside(ledger, "superseded")
+    held = stack(*(rows.select("txid", "block_height") for rows in (published, superseded, staged.transactions)))
+    return matching(held.where(f"block_height >= {lowest}"), heights.toDF("block_height"), True)[["txid"]].distinct()
+
+
+def _rows_of(staged: Staged, heights: DataFrame, txids: DataFrame, scratch: Scratch) -> Staged:
+    """The blocks at `heights`, and the rows of `txids` in whichever block."""
+    # Their heights are found first, from the keys alone, so that the wide rows are read only there.
+    lowest, highest = height_span(matching(staged.transactions, txids, unique=True).selectExpr("block_height AS height"))
+    nearby = staged.at_heights("= NULL" if lowest is None else f"BETWEEN {lowest} AND {highest}")
+    transactions, inputs, outputs = (matching(rows, txids, unique=True) for rows in nearby[1:])
+    return Staged(staged.of_heights(heights).blocks, scratch.keep(transactions), inputs, outputs)
+
+
+def _without_repeats(staged: Staged, scratch: Scratch) -> Staged:
+    """`staged` without the inputs and outputs of each occurrence of a txid but its first.
 
     A repeat may have other inputs or more outputs than the first occurrence, and none of those count.
     """
-    position = ["block_height", "tx_index"]
+    position, transactions = ["block_height", "tx_index"], staged.transactions
     first = linking.counted_transactions(transactions).select(*position)
     repeats = scratch.keep(transactions.select(*position).join(first, position, "left_anti"))
     inputs, outputs = (without(rows, repeats, unique=True) for rows in (staged.inputs, staged.outputs))

@@ -1,24 +1,78 @@
-"""How published tables are laid out in their files."""
+"""How published tables are partitioned, so that lookups, merges and rollbacks read only the folders they need."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-# Per table, the columns that it is read by.
-_READ_BY = {
+from chaintally.operators import chain
+from chaintally.sources.store import Change
+
+HEIGHTS_PER_BUCKET = 10_000
+# The values of a link's `state`. Blocks on top of the chain change the open and contested ones, and few others.
+SETTLED, OPEN, CONTESTED = 0, 1, 2
+
+_LINK_STATE = f"""CASE WHEN is_contested THEN {CONTESTED}
+    WHEN input_txid IS NULL OR output_txid IS NOT NULL AND output_block_height IS NULL THEN {OPEN}
+    ELSE {SETTLED} END"""
+
+# Per table, the order of the rows within a partition's files.
+_ORDER = {
+    "links": ("input_block_height", "output_block_height"),
+    "transactions": ("block_height", "tx_index"),
     "address_history": ("address", "block_height", "tx_index", "txid"),
     "address_unspent": ("address", "txid", "vout"),
+    "stats_addresses": ("address",),
     "unconfirmed_history": ("address", "history_position"),
+    "first_sightings": ("window_start",),
 }
 
 
+def partitions(spark: SparkSession, table: str) -> dict[str, str]:
+    """A table's partition columns as SQL. Address buckets grow with the shuffle partitions, which follow the data."""
+    buckets = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 64, 4), 1024)
+    by_address = {"address_bucket": f"int(pmod(xxhash64(address), {buckets}))"}
+    return {
+        "links": {"state": _LINK_STATE, **_by_height("greatest(input_block_height, output_block_height)")},
+        "transactions": _by_height("block_height"),
+        "address_history": {**by_address, **_by_height("block_height")},
+        "address_unspent": by_address,
+        "stats_addresses": by_address,
+        "unconfirmed_history": by_address,
+        "first_sightings": {"day": "unix_date(date(window_start))"},
+    }.get(table, {})
+
+
+def _by_height(height: str) -> dict[str, str]:
+    return {"height_bucket": f"int({height} div {HEIGHTS_PER_BUCKET})"}
+
+
+def from_height(lowest: int, height: str = "block_height") -> str:
+    """The condition that reads a table from a height upwards."""
+    return f"height_bucket >= {lowest} div {HEIGHTS_PER_BUCKET} AND {height} >= {lowest}"
+
+
+def within_span(heights: DataFrame) -> str:
+    """The condition that reads a table from the lowest to the highest of `heights`."""
+    lowest, highest = chain.height_span(heights)
+    if lowest is None:
+        return "false"
+    return f"{from_height(lowest)} AND height_bucket <= {highest} div {HEIGHTS_PER_BUCKET} AND block_height <= {highest}"
+
+
+def with_partitions(table: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in partitions(rows.sparkSession, table).items()))
+
+
 def arranged(table: str, rows: DataFrame) -> DataFrame:
-    """`rows` cut into sorted ranges, so that Parquet statistics lead a lookup to the few files it needs.
-
-    The ranges go beyond the address, so a busy address spreads over several files and not into one task.
-    Statistics come evenly spread by address already, so they are only sorted. Other tables only get files
-    of an even size.
-    """
-    if table == "stats_addresses":
-        return rows.sortWithinPartitions("address")
-    if table not in _READ_BY:
-        return rows.hint("rebalance")
-    return rows.repartitionByRange(*_READ_BY[table]).sortWithinPartitions(*_READ_BY[table])
+    """`rows` in tasks of even size that each hold few partitions. That of a busy address is split over several."""
+    columns = partitions(rows.sparkSession, table)
+    grouped = with_partitions(table, rows).hint("rebalance", *columns)
+    return grouped.sortWithinPartitions(*columns, *_ORDER[table]) if columns else grouped
+
+
+def rewrite(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Write a table whole, in its layout."""
+    return change.replace(table, arranged(table, rows), partitions(rows.sparkSession, table))
+
+
+def extend(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Append to a table, or begin it in its layout."""
+    return change.append(table, rows) if change.has(table) else rewrite(change, table, rows)

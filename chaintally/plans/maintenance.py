@@ -1,17 +1,43 @@
 """Upkeep of a store that takes many small changes."""
 
-from chaintally.plans.layout import arranged
+from chaintally.plans import layout
+from chaintally.sources.files import Folder
 from chaintally.sources.store import Store
 
+# Each change adds a folder or two to a table. At this many, `tidy` makes them fewer.
+TIDY_AT_FOLDERS = 32
+
 
 def compact(store: Store, min_folders: int = 2) -> list[str]:
     """Rewrite each table that is spread over at least `min_folders`, with its removals applied.
 
-    Reads get their file skipping back and lose their anti-joins. Gives the names of the rewritten tables.
+    All rows are then in their partitions, and reads lose their anti-joins. Gives the names of the rewritten tables.
     """
-    scattered = [table for table in store.tables if len(store.folders(table)) >= min_folders]
+    scattered = _scattered(store, min_folders)
     if scattered:
         with store.change() as change:
             for table in scattered:
-                change.replace(table, arranged(table, store.read(table)))
+                layout.rewrite(change, table, store.read(table))
     return scattered
+
+
+def tidy(store: Store) -> None:
+    """Keep the folders few, at a cost that follows what was written since and not the size of the tables.
+
+    The smaller half of a scattered table's folders are gathered. The table is rewritten whole only once the
+    changes outweigh its largest folder.
+    """
+    scattered = _scattered(store, TIDY_AT_FOLDERS)
+    if scattered:
+        root = Folder(store.spark, store.root)
+        with store.change() as change:
+            for table in scattered:
+                sizes = {folder: root.size(folder) for folder in store.folders(table)}
+                if sum(sizes.values()) > 2 * max(sizes.values()):
+                    layout.rewrite(change, table, store.read(table))
+                else:
+                    change.gather(table, set(sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]))
+
+
+def _scattered(store: Store, min_folders: int) -> list[str]:
+    return [table for table in store.tables if len(store.folders(table)) >= min_folders]

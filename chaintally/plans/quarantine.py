@@ -1,17 +1,26 @@
 """Rows that a job can't use are kept in tables of their own, each with the reason."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators import linking, replies
-from chaintally.operators.relational import lookup, stack, without
+from chaintally.operators.relational import lookup, matching, stack, without
+from chaintally.plans.relinking import Removal
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
-from chaintally.sources.store import Change, Store
+from chaintally.sources.store import Change, Snapshot, Store
 from chaintally.sources.tables import Staged
 
+# For transactions, inputs and outputs: the table, its columns, the key, and the order in which rows of a key count.
+_STAGED_ROWS = (
+    ("quarantined_transactions", linking.TRANSACTION_COLUMNS, ("txid",), linking.CHAIN_ORDER),
+    ("quarantined_inputs", linking.INPUT_COLUMNS, linking.INPUT_KEY, ("block_height",)),
+    ("quarantined_outputs", linking.OUTPUT_COLUMNS, linking.OUTPUT_KEY, ("block_height",)),
+)
+
 
 def rejected_replies(change: Change, judged: DataFrame) -> None:
     """Keep each reply that gave no block, once, with its outcome and its body."""
@@ -20,29 +29,46 @@ def rejected_replies(change: Change, judged: DataFrame) -> None:
     change.append("rejected_replies", rejects.join(kept, "reply_id", "left_anti"))
 
 
-def unused_rows(change: Change, staged: Staged, scratch: Scratch) -> None:
-    """Keep the staged rows that lose to another of their key, and the transactions that have no block.
+def unused_rows(change: Change, staged: Staged, scratch: Scratch, require_blocks: bool) -> None:
+    """Keep the staged rows that lose to another of their key, and if blocks are required, transactions without one.
 
     Exact replays of a row that is used aren't kept.
     """
 
-    def keep_transactions() -> None:
-        rows = staged.transactions.select(*linking.TRANSACTION_COLUMNS)
-        marked = _mark_superseded(rows, ["txid"], linking.CHAIN_ORDER, scratch)
-        blockless = without(marked.where("reason IS NULL"), staged.blocks.selectExpr("height AS block_height"))
-        unused = stack(marked.where("reason IS NOT NULL"), blockless.withColumn("reason", F.lit("no_block")))
-        change.replace("quarantined_transactions", unused.distinct())
-
-    def keep(table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        marked = _mark_superseded(rows, key, ["block_height"], scratch)
-        change.replace(table, marked.where("reason IS NOT NULL").distinct())
-
-    in_parallel(
-        change.spark,
-        keep_transactions,
-        lambda: keep("quarantined_inputs", staged.inputs.select(*linking.INPUT_COLUMNS), linking.INPUT_KEY),
-        lambda: keep("quarantined_outputs", staged.outputs.select(*linking.OUTPUT_COLUMNS), linking.OUTPUT_KEY),
-    )
+    def keep(rows: DataFrame, table: str, columns: Sequence[str], key: Sequence[str], order: Sequence[str]) -> None:
+        marked = _mark_superseded(rows.select(*columns), key, order, scratch)
+        unused = marked.where("reason IS NOT NULL")
+        if require_blocks and rows is staged.transactions:
+            blockless = without(marked.where("reason IS NULL"), staged.blocks.selectExpr("height AS block_height"))
+            unused = stack(unused, blockless.withColumn("reason", F.lit("no_block")))
+        change.replace(table, unused.distinct())
+
+    in_parallel(change.spark, *(partial(keep, rows, *kind) for rows, kind in zip(staged[1:], _STAGED_ROWS)))
+
+
+def revise(change: Change, contenders: Sequence[DataFrame], removal: Removal, scratch: Scratch) -> None:
+    """Drop the rows that `removal` takes, and judge anew the transactions, inputs and decoded outputs given.
+
+    With any row of a key, `contenders` must hold the one that counts.
+    """
+
+    def judge(rows: DataFrame, table: str, columns: Sequence[str], key: Sequence[str], order: Sequence[str]) -> None:
+        stored, marked = change.read(table), _mark_superseded(rows, key, order, scratch)
+        if "value" in rows.columns:
+            marked = marked.withColumn("reason", F.expr("coalesce(reason, nvl2(value, NULL, 'malformed'))"))
+        outdated = stack(removal.going(stored), matching(stored, rows.select(*key, *order)))
+        in_parallel(
+            change.spark,
+            lambda: change.delete(table, outdated.select(*key, *order)),
+            lambda: change.append(table, marked.where("reason IS NOT NULL").select(*columns, "reason").distinct()),
+        )
+
+    in_parallel(change.spark, *(partial(judge, rows, *kind) for rows, kind in zip(contenders, _STAGED_ROWS)))
+
+
+def set_aside(ledger: Snapshot, reason: str) -> list[DataFrame]:
+    """The transactions, inputs and outputs that are kept for a reason, as they were staged."""
+    return [ledger.read(table, where=f"reason = '{reason}'").drop("reason") for table, *_ in _STAGED_ROWS]
 
 
 def _mark_superseded(rows: DataFrame, key: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:

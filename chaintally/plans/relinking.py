@@ -11,88 +11,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators import linking
-from chaintally.operators.relational import matching, stack, without
+from chaintally.operators.relational import flagged, matching, stack
+from chaintally.plans import layout
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
-from chaintally.sources.store import Change
+from chaintally.sources.store import Change, Snapshot
 
-_INPUT = ("input_txid", "input_vin")
-# Rows are taken out by outpoint, and an input that names none by its own key.
-_HANDLE = {
-    "handle_txid": f"IF({linking.NAMES_AN_OUTPUT}, output_txid, input_txid)",
-    "handle_index": f"IF({linking.NAMES_AN_OUTPUT}, output_vout, input_vin)",
-}
+
+@dataclass(frozen=True)
+class Removal:
+    """The stored rows that a change takes out; by default none.
+
+    They are those from the height `lowest` upwards, or only at the distinct `heights` if these are given, and
+    besides all rows of the distinct `txids`.
+    """
+
+    lowest: int | None = None
+    heights: DataFrame | None = None
+    txids: DataFrame | None = None
+
+    def by_height(self, rows: DataFrame, height: str, flag: str) -> DataFrame:
+        """`rows` with the column `flag`, true where their column `height` names a removed one."""
+        if self.heights is not None:
+            return flagged(rows, self.heights.toDF(height), flag)
+        reached = "false" if self.lowest is None else f"{height} IS NOT NULL AND {height} >= {self.lowest}"
+        return rows.selectExpr("*", f"{reached} AS {flag}")
+
+    def going(self, rows: DataFrame) -> DataFrame:
+        return self._marked(rows).where("at_height OR of_txid").select(*rows.columns)
+
+    def staying(self, rows: DataFrame) -> DataFrame:
+        return self._marked(rows).where("NOT (at_height OR of_txid)").select(*rows.columns)
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        rows = self.by_height(rows, "block_height", "at_height")
+        return rows.selectExpr("*", "false AS of_txid") if self.txids is None else flagged(rows, self.txids, "of_txid")
 
 
 @dataclass(frozen=True)
 class Relinked:
-    """The link rows that a change took out, and those it put in their place."""
+    """The link rows that a change took out, those it put in their place, and the rows that these were chosen from."""
 
     before: DataFrame
     after: DataFrame
+    inputs: DataFrame
+    outputs: DataFrame
 
     def signed(self) -> DataFrame:
-        """All of the rows, with a `sign` of -1 if taken out and 1 if put in."""
+        """All of the link rows, with a `sign` of -1 if taken out and 1 if put in."""
         return stack(self.before.selectExpr("*", "-1 AS sign"), self.after.selectExpr("*", "1 AS sign"))
 
-
-def add_rows(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scratch) -> Relinked:
-    """Link new inputs and decoded outputs in. Of several rows of a key, new or stored, the lowest stays."""
-    if not change.has("links"):
-        links = change.append("links", linking.link(inputs, outputs))
-        return Relinked(links.limit(0), links)
-    links = _with_handles(change.read("links"))
-    arriving = inputs.withColumnsRenamed(dict(zip(linking.INPUT_KEY, _INPUT)))
-    handles = stack(
-        _with_handles(arriving).select(*_HANDLE),
-        matching(links, arriving.select(*_INPUT)).select(*_HANDLE),
-        outputs.select(*linking.OUTPUT_KEY).toDF(*_HANDLE),
-    )
-    before = scratch.keep(matching(links, scratch.keep(handles.distinct()), unique=True).drop(*_HANDLE))
-    all_inputs = stack(linking.inputs_of(before), inputs)
-    all_outputs = stack(linking.outputs_of(before).drop("is_unspent"), outputs)
-    return _exchange(change, before, linking.link(all_inputs, all_outputs))
+    def reached_txids(self) -> DataFrame:
+        """Each txid on either side of the rows. It `is_changed` if its receipts or sendings differ afterwards."""
+        links = self.signed()
+        legs = stack(
+            linking.outputs_of(links).select("txid", "vout", "block_height", "value", "addresses", "sign"),
+            linking.spends_of(links).select("txid", "vin", "value", "addresses", "sign"),
+        )
+        return legs.groupBy(*legs.drop("sign").columns).agg(F.expr("sum(sign) != 0 AS is_changed"))["txid", "is_changed"]
 
 
-def remove_heights(change: Change, heights: DataFrame, lowest: int, scratch: Scratch) -> Relinked:
-    """Unlink the inputs and outputs at the distinct `heights`. What they spent is unspent again.
+def links_of(
+    ledger: Snapshot, txids: DataFrame, outpoints: DataFrame | None, removal: Removal, scratch: Scratch
+) -> DataFrame:
+    """The stored links with a side in the distinct `txids` or at a removed height, or of the distinct `outpoints`.
 
-    No height is below `lowest`, so Parquet statistics skip the older files that hold no double spend.
+    Settled links are read once. Without `outpoints` nothing arrives, and those below the removal are left out.
     """
-    links = change.read("links")
-    tail = links.where(f"input_block_height >= {lowest} OR output_block_height >= {lowest}")
-    of_input, of_output = heights.toDF("input_block_height"), heights.toDF("output_block_height")
-    with_input = matching(tail, of_input, unique=True)
-    with_output_only = without(matching(tail, of_output, unique=True), of_input, unique=True)
-    affected = scratch.keep(stack(with_input, with_output_only))
-    rivals = matching(links.where("is_contested"), affected.where("is_contested").select(*linking.OUTPOINT))
-    before = stack(affected.where("NOT is_contested"), scratch.keep(rivals))
-
-    gone = heights.toDF("block_height")
-    inputs = without(linking.inputs_of(before), gone, unique=True)
-    outputs = without(linking.outputs_of(before).drop("is_unspent"), gone, unique=True)
-    return _exchange(change, before, linking.link_counted(inputs, outputs))
-
-
-def _with_handles(links: DataFrame) -> DataFrame:
-    return links.withColumns({name: F.expr(handle) for name, handle in _HANDLE.items()})
-
-
-def _exchange(change: Change, before: DataFrame, links: DataFrame) -> Relinked:
+    tail = " OR ".join(layout.from_height(removal.lowest, f"{side}_block_height") for side in ("input", "output"))
+    links = ledger.read("links", where=f"state != {layout.SETTLED} OR {tail}" if outpoints is None else None)
+    marked = links.selectExpr("*", "false AS is_named") if outpoints is None else flagged(links, outpoints, "is_named")
+    for side in ("input", "output"):
+        marked = flagged(marked, txids.toDF(f"{side}_txid"), f"{side}_reached")
+        marked = removal.by_height(marked, f"{side}_block_height", f"{side}_gone")
+    touched = marked.where("is_named OR input_reached OR output_reached OR input_gone OR output_gone")
+    touched = scratch.keep(touched.select(*links.columns))
+    contested = ledger.read("links", where=f"state = {layout.CONTESTED}")
+    rivals = matching(contested, touched.where("is_contested").select(*linking.OUTPOINT))
+    return stack(touched.where("NOT is_contested"), scratch.keep(rivals))
+
+
+def relink(
+    change: Change, before: DataFrame, inputs: DataFrame, outputs: DataFrame, removal: Removal, scratch: Scratch
+) -> Relinked:
+    """Link what stays of the stored rows `before` with new inputs and decoded outputs. The lowest of a key counts."""
+    inputs, outputs = scratch.keep_all(
+        stack(removal.staying(linking.inputs_of(before)), inputs),
+        stack(removal.staying(linking.outputs_of(before).drop("is_unspent")), outputs),
+    )
     after, _ = in_parallel(
         change.spark,
-        lambda: change.append("links", links),
-        lambda: change.delete("links", before.select(*linking.OUTPOINT, *_INPUT)),
+        lambda: change.append("links", linking.link(inputs, outputs)),
+        lambda: change.delete("links", before.select(*linking.OUTPOINT, "input_txid", "input_vin")),
     )
-    return Relinked(before, after)
+    return Relinked(before, after, inputs, outputs)
 
 
-def moved_txids(relinked: Relinked) -> DataFrame:
-    """The txids whose receipts or sendings differ after the change. Being spent changes neither."""
-    links = relinked.signed()
-    legs = stack(
-        linking.outputs_of(links).select("txid", "vout", "block_height", "sign"),
-        linking.spends_of(links).select("txid", "vin", "block_height", "output_block_height", "sign"),
-    )
-    balances = legs.groupBy(*legs.drop("sign").columns).agg(F.expr("sum(sign) AS balance"))
-    return balances.where("balance != 0").select("txid")
+def named_outpoints(inputs: DataFrame) -> DataFrame:
+    return inputs.where(linking.NAMES_AN_OUTPUT).select(*linking.OUTPOINT).distinct()

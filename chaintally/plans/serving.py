@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.hashes import readable
 from chaintally.operators import lookups
-from chaintally.operators.ledger import Ledger, PublishedLedger
+from chaintally.operators.ledger import PublishedLedger
 from chaintally.plans.transform import require_transformed
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Store
 
 # The tables of full answers that can be written beside the outcomes.
-ANSWERS: dict[str, Callable[[DataFrame, Ledger], DataFrame]] = {
+ANSWERS: dict[str, Callable[[DataFrame, PublishedLedger], DataFrame]] = {
     "address_history_page": lookups.history_pages,
+    "page_ledger_history": lookups.whole_histories,
     "address_utxos": lookups.unspent_of_addresses,
     "address_summary": lookups.summaries,
     "address_balance_at_height": lookups.balances_at_height,

@@ -1,19 +1,16 @@
 """The transform: from staged tables to the published ledger.
 
-All tables but `links` and `blocks` are derived per transaction from the links, so a first build, a restart
-and every later change share `append_derived`.
+Inputs and outputs are linked first, and all other tables are derived from the links. Which row of a txid counts,
+and what it spends, is settled on narrow columns; the raw bytes join in last, in the one shuffle that orders them.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.money import or_zero
 from chaintally.operators import chain, crediting, linking
-from chaintally.operators.relational import lookup, matching, stack
-from chaintally.plans import checks, quarantine
-from chaintally.plans.layout import arranged
+from chaintally.operators.relational import flagged, lookup, matching, stack
+from chaintally.plans import checks, layout, quarantine
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Change, ManifestMismatch, Snapshot, Store
@@ -23,23 +20,25 @@ LINKED = "linked"
 TRANSFORMED = "transformed"
 
 LEDGER_TABLES = ("blocks", "transactions", "links", "address_history", "address_unspent", "stats_addresses")
-BLOCK_COLUMNS = ("height", "block_hash", "prev_hash", "next_hash", "block_size", "block_time", "transactions_count")
+# `reply_id` names the fetch that a block came from, where the loader has recorded that.
+BLOCK_COLUMNS = (
+    "height",
+    "block_hash",
+    "prev_hash",
+    "next_hash",
+    "block_size",
+    "block_time",
+    "transactions_count",
+    "reply_id",
+)
+BLOCK_COUNTS = ("inputs_count", "outputs_count")
+BLOCK_AMOUNTS = ("inputs_total", "outputs_total")
 TRANSACTION_COLUMNS = (*linking.TRANSACTION_COLUMNS, "raw_size")
 
+_PLACE = (*linking.CHAIN_ORDER, "txid")
 
-@dataclass(frozen=True)
-class Derived:
-    """The rows that a set of transactions has added to the ledger, as written."""
-
-    transactions: DataFrame
-    history: DataFrame
-    unspent: DataFrame
-
-    def figure_terms(self) -> DataFrame:
-        return crediting.figure_terms(self.history, self.unspent)
 
-
-def transform(store: Store, staged: Staged) -> None:
+def transform(store: Store, staged: Staged, require_blocks: bool = True) -> None:
     """Transform every stored block, set aside what can't be used, check the result and publish it at once.
 
     Raises `checks.BrokenLedger`, and publishes nothing, if a key that the ledger relies on doesn't hold.
@@ -47,54 +46,52 @@ def transform(store: Store, staged: Staged) -> None:
     with Scratch(store.spark) as scratch, store.change() as change:
         in_parallel(
             store.spark,
-            lambda: _build(change, staged, staged.blocks.select("height")),
-            lambda: quarantine.unused_rows(change, staged, scratch),
-        )
-        in_parallel(
-            store.spark,
-            lambda: checks.check_ledger(change),
-            lambda: quarantine.malformed_outputs(change, linking.outputs_of(change.read("links"))),
+            lambda: _build(change, staged, staged.blocks.select("height") if require_blocks else None, scratch),
+            lambda: quarantine.unused_rows(change, staged, scratch, require_blocks),
         )
-        change.finish(TRANSFORMED)
+        _finish(change)
 
 
 def build_ledger(store: Store, staged: Staged) -> None:
     """Publish a ledger for merges to continue. As in those, a transaction counts even without its block."""
-    with store.change() as change:
-        _build(change, staged)
-        change.finish(TRANSFORMED)
+    transform(store, staged, require_blocks=False)
 
 
 def build_processed(store: Store, staged: Staged) -> None:
     """Write the ledger as a stopped transform left it: all links, but only the heights it had finished."""
     with Scratch(store.spark) as scratch, store.change() as change:
-        _build(change, staged, scratch.keep(chain.processed_heights(staged.blocks)))
+        _build(change, staged, scratch.keep(chain.processed_heights(staged.blocks)), scratch)
         change.finish(LINKED)
 
 
 def resume(store: Store, staged: Staged) -> DataFrame:
     """Transform the blocks of a ledger that aren't processed yet, and give the history rows that this adds."""
+    if store.has_finished(TRANSFORMED):
+        return store.read("address_history").select(*crediting.HISTORY_COLUMNS).limit(0)
     with Scratch(store.spark) as scratch, store.change() as change:
-        blocks, links = store.read("blocks"), store.read("links")
+        blocks = store.read("blocks")
         heights = scratch.keep(chain.pending_heights(blocks))
-        change.finish(TRANSFORMED)
-        if heights.isEmpty():
-            return store.read("address_history").limit(0)
-        all_transactions = prepared(staged).transactions
-        pending = matching(linking.counted_transactions(all_transactions), heights.toDF("block_height"), unique=True)
-        txids = scratch.keep(pending.select("txid"))
-        transactions, outputs, spends = (
-            matching(rows, txids, unique=True)
-            for rows in (all_transactions, linking.outputs_of(links), linking.spends_of(links))
-        )
-        added = append_derived(change, linking.counted_transactions(transactions), outputs, spends)
-        finished = with_totals(matching(blocks, heights, unique=True), added.transactions)
-        in_parallel(
-            store.spark,
-            lambda: change.upsert("blocks", finished, ["block_hash"]),
-            lambda: adjust_statistics(change, added.figure_terms(), scratch),
-        )
-    return added.history
+
+        def add_rows() -> DataFrame:
+            places = scratch.keep(_places(staged.transactions, heights))
+            links, txids = store.read("links"), places.select("txid")
+            outputs, spends = (matching(side(links), txids, True) for side in (linking.outputs_of, linking.spends_of))
+            transactions, (history, unspent) = in_parallel(
+                store.spark,
+                lambda: change.append("transactions", _completed(staged.transactions, places, spends)),
+                lambda: _write_address_rows(change, places, outputs, spends),
+            )
+            finished = with_totals(matching(blocks, heights, unique=True), transactions)
+            in_parallel(
+                store.spark,
+                lambda: change.upsert("blocks", finished, ["height"]),
+                lambda: adjust_statistics(change, crediting.figure_terms(history, unspent), scratch),
+            )
+            return history
+
+        added, _ = in_parallel(store.spark, add_rows, lambda: quarantine.unused_rows(change, staged, scratch, True))
+        _finish(change)
+    return added.select(*crediting.HISTORY_COLUMNS)
 
 
 def require_transformed(ledger: Snapshot) -> None:
@@ -105,87 +102,107 @@ def require_transformed(ledger: Snapshot) -> None:
 
 def prepared(staged: Staged) -> Staged:
     """The columns that the ledger keeps, with transactions sized and outputs decoded."""
+    reply_id = "reply_id" if "reply_id" in staged.blocks.columns else "bigint(NULL)"
     return Staged(
-        staged.blocks.select(*BLOCK_COLUMNS),
+        staged.blocks.withColumn("reply_id", F.expr(reply_id)).select(*BLOCK_COLUMNS),
         linking.sized(staged.transactions).select(*TRANSACTION_COLUMNS),
         staged.inputs.select(*linking.INPUT_COLUMNS),
         linking.decoded(staged.outputs.select(*linking.OUTPUT_COLUMNS)),
     )
 
 
-def _build(change: Change, staged: Staged, heights: DataFrame | None = None) -> None:
+def _build(change: Change, staged: Staged, heights: DataFrame | None, scratch: Scratch) -> None:
     """Write a whole ledger: all links, and the transactions at `heights` or, without those, at any."""
     for table in LEDGER_TABLES:
         change.drop(table)
     rows = prepared(staged)
-    links = change.append("links", linking.link(rows.inputs, rows.outputs))
-    transactions = linking.counted_transactions(rows.transactions)
-    if heights is not None:
-        transactions = matching(transactions, heights.toDF("block_height"))
-    added = append_derived(change, transactions, linking.outputs_of(links), linking.spends_of(links))
-
-    linked = chain.with_next_hashes(rows.blocks)
-    if heights is None:
-        blocks = with_totals(linked, added.transactions)
-    else:
-        done = lookup(linked, heights.distinct().selectExpr("height", "true AS is_done"), ["height"], "left")
-        blocks = with_totals(done, added.transactions, processed="is_done IS NOT NULL")
-    stats = crediting.statistics(crediting.add_figures(added.figure_terms()))
+    links, places = in_parallel(
+        change.spark,
+        lambda: layout.rewrite(change, "links", linking.link(rows.inputs, rows.outputs)),
+        lambda: scratch.keep(_places(staged.transactions, heights)),
+    )
+    outputs, spends = linking.outputs_of(links), linking.spends_of(links)
+
+    def write_chain() -> None:
+        completed = _completed(staged.transactions, places, spends)
+        transactions = change.replace("transactions", completed, layout.partitions(change.spark, "transactions"))
+        blocks, processed = chain.with_next_hashes(rows.blocks), "true"
+        if heights is not None:
+            blocks, processed = flagged(blocks, heights.distinct(), "is_done"), "is_done"
+        change.replace("blocks", with_totals(blocks, transactions, processed))
+
+    def write_addresses() -> None:
+        terms = crediting.figure_terms(*_write_address_rows(change, places, outputs, spends))
+        layout.rewrite(change, "stats_addresses", crediting.statistics(crediting.add_figures(terms)))
+
+    in_parallel(change.spark, write_chain, write_addresses)
+
+
+def _finish(change: Change) -> None:
     in_parallel(
         change.spark,
-        lambda: change.append("blocks", blocks),
-        lambda: change.append("stats_addresses", arranged("stats_addresses", stats)),
+        lambda: checks.check_ledger(change),
+        lambda: quarantine.malformed_outputs(change, linking.outputs_of(change.read("links"))),
     )
+    change.finish(TRANSFORMED)
+
+
+def _places(transactions: DataFrame, heights: DataFrame | None) -> DataFrame:
+    """Where each txid counts, if that is at one of `heights`."""
+    places = linking.counted_transactions(transactions.select(*_PLACE))
+    return places if heights is None else matching(places, heights.toDF("block_height"))
 
 
-def append_derived(
-    change: Change, transactions: DataFrame, outputs: DataFrame, spends: DataFrame, others: DataFrame | None = None
-) -> Derived:
-    """Append the rows of `transactions`, given at least their outputs (with `is_unspent`) and their spends.
+def _completed(transactions: DataFrame, places: DataFrame, spends: DataFrame) -> DataFrame:
+    """The staged transactions at `places`, with what they spend, in ranges of chain order.
 
-    Outputs of the txids in `others`, which the ledger has already, get unspent rows too, but no history.
-    The transactions are written first, so their raw bytes pass through one shuffle and aren't read again.
+    Sorting the two together, instead of joining them, both drops the replays and gives the layout of the table.
     """
-    completed = crediting.with_inputs_total(transactions, spends)
-    written = change.append("transactions", completed.sortWithinPartitions("block_height", "tx_index"))
-    receipts = crediting.listings(outputs)
-    moved = crediting.movements(crediting.legs(receipts, crediting.listings(spends)))
-    history = crediting.positioned(moved, written).select(*crediting.HISTORY_COLUMNS)
-    unspent = crediting.unspent_rows(receipts, written if others is None else stack(written.select("txid"), others))
-    address_rows = in_parallel(
+    staged = linking.sized(transactions).select(*TRANSACTION_COLUMNS)
+    both = layout.with_partitions("transactions", stack(staged, crediting.with_inputs_total(places, spends)))
+    key = ("height_bucket", *_PLACE)
+    filled = [F.expr(f"first({name}, true) AS {name}") for name in both.columns if name not in key]
+    merged = both.repartitionByRange(*key).groupBy(*key).agg(*filled)
+    return merged.where("inputs_found IS NOT NULL").select(*both.columns)
+
+
+def _write_address_rows(change: Change, places: DataFrame, outputs: DataFrame, spends: DataFrame) -> list[DataFrame]:
+    """Write the history and the unspent rows of the transactions at `places`, and give both."""
+    history = crediting.history_rows(crediting.history_terms(outputs, spends), places)
+    return in_parallel(
         change.spark,
-        lambda: change.append("address_history", arranged("address_history", history)),
-        lambda: change.append("address_unspent", arranged("address_unspent", unspent)),
+        lambda: layout.extend(change, "address_history", history),
+        lambda: layout.extend(change, "address_unspent", crediting.unspent_rows(crediting.listings(outputs), places)),
     )
-    return Derived(written, *address_rows)
 
 
 def with_totals(blocks: DataFrame, transactions: DataFrame, processed: str = "true") -> DataFrame:
-    """`blocks` with the value that the transactions at their height spend and pay out.
+    """`blocks` with the number and value of the inputs and outputs of the transactions at their height.
 
-    Blocks that fail the SQL condition `processed` are flagged so, and have no totals yet.
+    Blocks that fail the SQL condition `processed` are flagged so, and have no figures yet.
     """
-    amounts = ("inputs_total", "outputs_total")
-    totals = crediting.block_totals(transactions).select("height", *amounts)
-    flagged = blocks.selectExpr(*BLOCK_COLUMNS, f"{processed} AS processed")
-    return lookup(flagged, totals, ["height"], "left").select(
-        *BLOCK_COLUMNS, *(F.when(F.col("processed"), or_zero(name)).alias(name) for name in amounts), "processed"
+    marked = blocks.selectExpr(*BLOCK_COLUMNS, f"{processed} AS processed")
+    figures = {name: F.expr(f"coalesce({name}, 0)") for name in BLOCK_COUNTS} | {name: or_zero(name) for name in BLOCK_AMOUNTS}
+    return lookup(marked, crediting.block_totals(transactions), ["height"], "left").select(
+        *BLOCK_COLUMNS, *(F.when(F.col("processed"), value).alias(name) for name, value in figures.items()), "processed"
     )
 
 
-def adjust_statistics(change: Change, terms: DataFrame, scratch: Scratch) -> None:
-    """Add signed terms to the stored statistics. Only addresses whose figures change are written."""
-    is_change = " OR ".join(f"{name} != 0" for name in crediting.FIGURES)
-    differences = scratch.keep(crediting.add_figures(terms).where(is_change))
-    stored = crediting.confirmed_figures(change.read("stats_addresses", like=crediting.statistics(differences)))
+def adjust_statistics(
+    change: Change, terms: DataFrame, scratch: Scratch, unconfirmed_terms: DataFrame | None = None
+) -> DataFrame:
+    """Add signed terms to the stored statistics, of which only their addresses' buckets are read. Gives the new rows."""
+    sides = [crediting.add_figures(side) for side in (terms, unconfirmed_terms) if side is not None]
+    differences = scratch.keep(crediting.statistics(*sides))
+    if not change.has("stats_addresses"):
+        return layout.rewrite(change, "stats_addresses", crediting.add_statistics(differences))
     touched = differences.select("address")
-    figures = crediting.add_figures(stack(differences, stored.join(touched, "address", "left_semi")))
-    stats = crediting.statistics(figures.where("count_history > 0"))
-    in_parallel(
-        change.spark,
-        lambda: change.delete("stats_addresses", touched),
-        lambda: change.append("stats_addresses", arranged("stats_addresses", stats)),
+    stored = change.read("stats_addresses", where=change.partitions_of("stats_addresses", "address_bucket", touched))
+    stats = crediting.add_statistics(differences, stored.join(touched, "address", "left_semi"))
+    written, _ = in_parallel(
+        change.spark, lambda: change.append("stats_addresses", stats), lambda: change.delete("stats_addresses", touched)
     )
+    return written
 
 
 def rows_per_block(ledger: Snapshot, heights: DataFrame | None = None) -> DataFrame:

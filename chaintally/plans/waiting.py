@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from chaintally.operators import mempool
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import matching, stack
-from chaintally.plans.layout import arranged
+from chaintally.plans import layout
 from chaintally.sources.store import Snapshot, Store
 
 _NO_POSITION = ("CAST(NULL AS bigint) AS block_height", "CAST(NULL AS int) AS tx_index")
@@ -48,4 +48,4 @@ def publish_unconfirmed_history(store: Store, sightings: DataFrame, ledger: Ledg
     """Write `unconfirmed_history`: the history rows of pending transactions, with a null height and index."""
     rows = mempool.unconfirmed_history(sightings, ledger).selectExpr("*", *_NO_POSITION)
     with store.change() as change:
-        change.replace("unconfirmed_history", arranged("unconfirmed_history", rows))
+        layout.rewrite(change, "unconfirmed_history", rows)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.hashes import readable
 from chaintally.functions.money import money
-from chaintally.operators import chain, crediting, economy, linking
+from chaintally.operators import books, chain, constraints, crediting, economy, linking
 from chaintally.operators.ledger import PublishedLedger, StagedLedger
-from chaintally.plans import incremental, quarantine, transform
-from chaintally.plans.layout import arranged
-from chaintally.queries.support import ledger_of, new_store, published
+from chaintally.operators.relational import stack
+from chaintally.plans import admission, incremental, quarantine, transform
+from chaintally.queries.support import ledger_of, new_store, nine_tenths, published
 from chaintally.sources.tables import read_staged, read_table
 
 # How many blocks `rollback_from_height` takes off the top.
@@ -45,18 +45,18 @@ def block_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each address received and sent in each transaction."""
-    return readable(published("address_history", arranged("address_history", ledger_of(spark, data_dir).history)))
+    return readable(published("address_history", ledger_of(spark, data_dir).history, arranged=True))
 
 
 def address_unspent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unspent outputs of each address."""
-    return readable(published("address_unspent", arranged("address_unspent", ledger_of(spark, data_dir).unspent)))
+    return readable(published("address_unspent", ledger_of(spark, data_dir).unspent, arranged=True))
 
 
 def stats_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address: its history rows, its unspent outputs, and all it received and sent."""
     stats = crediting.statistics(ledger_of(spark, data_dir).figures)
-    return published("stats_addresses", arranged("stats_addresses", stats))
+    return published("stats_addresses", stats, arranged=True)
 
 
 def unspent_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,7 @@ def catch_up_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives each address's final figures, and whether the merges inserted, updated or left them unchanged.
     """
     staged, store = read_staged(spark, data_dir), new_store(spark)
-    lowest, highest = (height or 0 for height in chain.height_span(staged.blocks))
-    cut = lowest + (highest - lowest) * 9 // 10
+    cut, highest = nine_tenths(staged.blocks, "height")
     halfway = (cut + highest) // 2
     transform.build_ledger(store, staged.at_heights(f"<= {cut}"))
     before = PublishedLedger(store).figures
@@ -119,3 +118,27 @@ def delete_block(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     transform.build_ledger(store, read_staged(spark, data_dir))
     return incremental.delete_contested(store)
+
+
+def enforce_merge_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the unprocessed heights to a ledger of the processed ones, and merge those that keep its keys.
+
+    Gives each offered height's outcome and faults, and for a merged one the figures of its published block.
+    """
+    staged, store = read_staged(spark, data_dir), new_store(spark)
+    offered = chain.pending_heights(staged.blocks)
+    transform.build_ledger(store, staged.of_heights(chain.processed_heights(staged.blocks)))
+    admission.merge_sound_blocks(store, staged.of_heights(offered))
+    merged = store.read("blocks").join(offered, "height", "left_semi")
+    faultless = (f"0L AS {fault}" for fault in constraints.FAULTS)
+    return stack(
+        merged.selectExpr("height", "'merged' AS outcome", *faultless, *transform.BLOCK_COUNTS, *transform.BLOCK_AMOUNTS),
+        store.read("quarantined_heights").drop("reason"),
+    )
+
+
+def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ledger, compare each address's books with its unspent rows, and account for any difference."""
+    store = new_store(spark)
+    transform.build_ledger(store, read_staged(spark, data_dir))
+    return books.reconciled(PublishedLedger(store))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.hashes import readable
 from chaintally.operators import lookups, wallets
+from chaintally.operators.ledger import PublishedLedger
 from chaintally.operators.relational import stack
-from chaintally.plans import serving, transform
+from chaintally.plans import serving, transform, unconfirmed
 from chaintally.queries.support import MAIN_CHAIN, ledger_of, new_store
 from chaintally.sources.scratch import work_folder
 from chaintally.sources.tables import read_staged, read_table
@@ -20,6 +21,14 @@ def address_history_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(lookups.history_pages(_requests(spark, data_dir), ledger_of(spark, data_dir)))
 
 
+def page_ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history of each requested address in pages, from a published ledger, with pending payments last."""
+    ledger = new_store(spark)
+    transform.build_ledger(ledger, read_staged(spark, data_dir))
+    unconfirmed.publish_sightings(ledger, read_table(spark, data_dir, "mempool_sightings"))
+    return readable(lookups.whole_histories(_requests(spark, data_dir), PublishedLedger(ledger)))
+
+
 def address_utxos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unspent outputs of all requested addresses, with their confirmations."""
     return readable(lookups.unspent_of_addresses(_requests(spark, data_dir), ledger_of(spark, data_dir)))

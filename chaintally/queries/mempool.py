@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.functions.hashes import readable
 from chaintally.operators import mempool, packages
-from chaintally.plans import waiting
-from chaintally.queries.support import ledger_of, new_store
-from chaintally.sources.tables import read_table
+from chaintally.operators.relational import stack
+from chaintally.plans import incremental, transform, unconfirmed, waiting
+from chaintally.queries.support import ledger_of, new_store, nine_tenths
+from chaintally.sources.tables import read_staged, read_table
 
 
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,20 @@ def confirm_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(waiting.statuses(store))
 
 
+def settle_unconfirmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish waiting transactions in a ledger, then settle them by merging the last tenth of the heights.
+
+    Gives the published statistics of both stages, 'before' and 'after' the merge.
+    """
+    staged, store = read_staged(spark, data_dir), new_store(spark)
+    cut, _ = nine_tenths(staged.blocks, "height")
+    transform.build_ledger(store, staged.at_heights(f"<= {cut}"))
+    unconfirmed.publish_sightings(store, _sightings(spark, data_dir))
+    before = store.read("stats_addresses").selectExpr("'before' AS stage", "*")
+    incremental.merge(store, staged.at_heights(f"> {cut}"), batch_number=1)
+    return stack(before, store.read("stats_addresses").selectExpr("'after' AS stage", "*"))
+
+
 def mempool_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending transactions that compete for the same output, ranked by fee rate."""
     return readable(mempool.conflicts(_sightings(spark, data_dir), ledger_of(spark, data_dir)))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.functions.hashes import readable
 from chaintally.operators import crediting
+from chaintally.plans import transform
 from chaintally.queries.support import MAIN_CHAIN, TEST_CHAIN, new_store
 from chaintally.session import in_parallel
 from chaintally.sources.landing import Backfill
@@ -45,6 +46,15 @@ def follow_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(blocks.select("height", "block_hash", "state", *counts))
 
 
+def follow_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry arriving replies through to the published ledger, across reorganisations. Gives its blocks."""
+    ledger = new_store(spark, TEST_CHAIN)
+    _backfilled(partial(node.follow_ledger, ledger), read_replies(spark, data_dir), chain=TEST_CHAIN)
+    figures = (*transform.BLOCK_COUNTS, *transform.BLOCK_AMOUNTS)
+    blocks = ledger.read("blocks").select("height", "block_hash", "next_hash", *figures)
+    return readable(blocks.join(transform.rows_per_block(ledger).select("height", "unspent_rows"), "height"))
+
+
 def stream_reorg_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each height at which the node has reported more than one best block."""
     store = _backfilled(node.alert_on_reorgs, read_table(spark, data_dir, "node_polls"))

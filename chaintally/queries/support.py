@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators.ledger import Ledger, StagedLedger
+from chaintally.plans import layout
 from chaintally.sources.scratch import work_folder
 from chaintally.sources.store import Chain, Store
 from chaintally.sources.tables import read_staged
@@ -20,7 +21,13 @@ def new_store(spark: SparkSession, chain: Chain = MAIN_CHAIN) -> Store:
     return Store.open_or_create(spark, work_folder(spark, "store"), chain)
 
 
-def published(table: str, rows: DataFrame) -> DataFrame:
-    """Write `rows` as the one table of a new store and read them back."""
+def nine_tenths(rows: DataFrame, column: str) -> tuple[int, int]:
+    """The value nine tenths of the way up a column's range, rounded down, and its highest; both 0 without rows."""
+    lowest, highest = (value or 0 for value in rows.selectExpr(f"min({column})", f"max({column})").first())
+    return lowest + (highest - lowest) * 9 // 10, highest
+
+
+def published(table: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
+    """Write `rows` as the one table of a new store, `arranged` for lookups if asked, and read them back."""
     with new_store(rows.sparkSession).change() as change:
-        return change.replace(table, rows)
+        return layout.rewrite(change, table, rows) if arranged else change.replace(table, rows)

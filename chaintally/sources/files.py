@@ -12,7 +12,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 class Folder:
-    """A folder on HDFS, an object store or the local disk."""
+    """A folder on any file system that Hadoop knows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -32,6 +32,22 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._at(folder))]
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
+    def holds_rows(self, name: str) -> bool:
+        """Whether a folder that Spark has written has any row. If not, it has one Parquet file at most."""
+        parts = [part for part in self.names(name) if not part.startswith(("_", "."))]
+        if len(parts) != 1 or not parts[0].endswith(".parquet"):
+            return bool(parts)
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(self._system.getConf(), self._at(f"{name}/{parts[0]}"))
+        try:
+            return reader.getRecordCount() > 0
+        finally:
+            reader.close()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:
@@ -48,7 +64,11 @@ class Folder:
             stream.close()
 
     def move(self, name: str, new_name: str) -> None:
-        """Give a file or folder a name that isn't taken yet."""
+        """Give a file or folder a name that isn't taken yet.
+
+        Only on HDFS and Azure Data Lake Storage does the rename itself refuse a taken name. On S3, Cloud Storage
+        and local disks two callers that race can both succeed, so there a scheduler must keep them apart.
+        """
         if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 

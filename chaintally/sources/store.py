@@ -4,23 +4,26 @@ No file is ever changed. A job writes new Parquet folders and then one small man
 folders of every table, so readers see all of a job's work or none of it, and a job that dies leaves
 nothing that counts. Deleting or upserting rows writes only their keys; reading applies those as an
 anti-join. What a batch writes thus follows the batch and not the table. One job writes at a time.
+
+A table that is written whole may be partitioned. What is appended later isn't cut into a file per partition, but
+carries the partition columns, so that one filter prunes both.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from chaintally.sources.files import Folder, write_parquet
 
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 # The stage of a store in which no job has finished yet.
 CREATED = "created"
 
@@ -70,6 +73,10 @@ class Snapshot:
         """Small facts that jobs record with their tables: progress, counts and results of checks."""
         return self.manifest["notes"]
 
+    def frozen(self) -> "Snapshot":
+        """The tables as they are now, whatever is written later."""
+        return Snapshot(self.spark, self.root, copy.deepcopy(self.manifest))
+
     def has_finished(self, stage: str) -> bool:
         return stage in self.manifest["stages"]
 
@@ -83,25 +90,42 @@ class Snapshot:
     def folders(self, table: str) -> set[str]:
         """The folders that a table is read from. Any other folder under it matters only to older snapshots."""
         entry = self.manifest["tables"][table]
-        return set(entry["rows"]).union(*entry["removals"].values())
+        return set(entry["rows"]).union(entry["partitioned"], *entry["removals"].values())
+
+    def read(self, table: str, like: DataFrame | None = None, where: str | None = None) -> DataFrame:
+        """A table's rows. If it isn't written yet, `like` gives the columns of an empty one.
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. If it isn't written yet, `like` gives the columns of an empty one."""
+        The SQL condition `where` may also name the table's partition columns, which aren't returned.
+        """
         if like is not None and not self.has(table):
             return like.limit(0)
         entry = self.manifest["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._scan(schema, entry["rows"])
-        for key_text, folders in entry["removals"].items():
+        schema = _stored_schema(entry)
+        rows = self._scan(schema, entry["partitioned"] or entry["rows"])
+        if entry["partitioned"] and entry["rows"]:
+            rows = rows.unionByName(self._scan(schema, entry["rows"]))
+        if where:
+            rows = rows.where(where)
+        for key_text, folders in list(entry["removals"].items()):
             key = key_text.split(",")
             removed = self._scan(StructType([schema[name] for name in key]), folders)
             removed = removed.toDF(*(f"_removed_{name}" for name in key), "_removed_by")
             matches = [f"{name} <=> _removed_{name}" for name in key] + [f"{_COMMIT} < _removed_by"]
             rows = rows.join(removed, F.expr(" AND ".join(matches)), "left_anti")
-        return rows.drop(_COMMIT)
+        return rows.drop(_COMMIT, *entry["partitions"])
+
+    def partitions_of(self, table: str, column: str, keys: DataFrame) -> str | None:
+        """A condition for `read` that leaves the values of the partition `column` that `keys` fall into."""
+        value = self.manifest["tables"].get(table, {}).get("partitions", {}).get(column)
+        if value is None:
+            return None
+        found = sorted(row[0] for row in keys.selectExpr(value).distinct().collect())
+        return f"{column} IN ({', '.join(map(str, found))})" if found else "false"
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         stamped = StructType(list(schema)).add(_COMMIT, LongType())
+        if not folders:
+            return self.spark.range(0).limit(0).to(stamped)
         return self.spark.read.schema(stamped).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
 
@@ -113,31 +137,39 @@ class Change(Snapshot):
     """
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        entry = self.manifest["tables"].setdefault(table, self._new_entry(rows))
-        schema = StructType.fromJson(entry["schema"])
-        folder = self._write(table, rows.to(schema))
-        entry["rows"].append(folder)
-        return self._scan(schema, [folder]).drop(_COMMIT)
+        return self._add(table, rows)[0]
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        self.drop(table)
-        return self.append(table, rows)
+    def replace(self, table: str, rows: DataFrame, partitions: Mapping[str, str] | None = None) -> DataFrame:
+        """Write a table whole. `partitions` maps integer columns, which `rows` may have already, to their SQL."""
+        self.manifest["tables"][table] = _new_entry(rows, partitions or {})
+        return self._add(table, rows, partitioned=bool(partitions))[0]
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add `rows` in place of the stored rows with their keys. Few of `rows` may share a key."""
         existed = self.has(table)
-        written = self.append(table, rows)
+        written, folders = self._add(table, rows)
         if existed:
-            self._record_removal(table, key, self.manifest["tables"][table]["rows"][-1])
+            self._record_removal(table, key, folders)
         return written
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Remove the stored rows that equal a row of `keys`, nulls included. A key may repeat only a few times."""
         if self.has(table):
-            schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
+            schema = _stored_schema(self.manifest["tables"][table])
             typed = keys.to(StructType([schema[name] for name in keys.columns]))
             self._record_removal(table, keys.columns, self._write(table, typed))
 
+    def gather(self, table: str, folders: set[str]) -> None:
+        """Rewrite those of a table's appended rows and removed keys that lie in `folders`, a folder of each kind."""
+        entry = self.manifest["tables"][table]
+        schema = _stored_schema(entry)
+        for columns, listed in [(",".join(schema.names), entry["rows"]), *entry["removals"].items()]:
+            chosen = [folder for folder in listed if folder in folders]
+            if len(chosen) > 1:
+                rows = self._scan(StructType([schema[name] for name in columns.split(",")]), chosen)
+                gathered = self._write(table, rows.hint("rebalance"))
+                listed[:] = [folder for folder in listed if folder not in folders] + gathered
+
     def drop(self, table: str) -> None:
         self.manifest["tables"].pop(table, None)
 
@@ -149,16 +181,34 @@ class Change(Snapshot):
         """A path below the root that neither an earlier commit nor a failed attempt at this one has used."""
         return f"{name}/{self.commit:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _new_entry(self, rows: DataFrame) -> dict[str, Any]:
-        return {"schema": rows.schema.toNullable().jsonValue(), "rows": [], "removals": {}}
+    def _add(self, table: str, rows: DataFrame, partitioned: bool = False) -> tuple[DataFrame, list[str]]:
+        entry = self.manifest["tables"].setdefault(table, _new_entry(rows, {}))
+        schema, partitions = _stored_schema(entry), entry["partitions"]
+        lacking = [f"{value} AS {name}" for name, value in partitions.items() if name not in rows.columns]
+        folders = self._write(table, rows.selectExpr("*", *lacking).to(schema), list(partitions) * partitioned)
+        entry["partitioned" if partitioned else "rows"] += folders
+        return self._scan(schema, folders).drop(_COMMIT, *partitions), folders
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
+        """The new folder, or none if there are no rows: every listed folder makes each later read dearer."""
         folder = self.new_folder(table)
-        write_parquet(rows.withColumn(_COMMIT, F.expr(f"{self.commit}L")), f"{self.root}/{folder}")
-        return folder
+        stamped = rows if _COMMIT in rows.columns else rows.withColumn(_COMMIT, F.expr(f"{self.commit}L"))
+        write_parquet(stamped, f"{self.root}/{folder}", partition_by)
+        return [folder] if Folder(self.spark, self.root).holds_rows(folder) else []
+
+    def _record_removal(self, table: str, key: Sequence[str], folders: list[str]) -> None:
+        if folders:
+            self.manifest["tables"][table]["removals"].setdefault(",".join(key), []).extend(folders)
+
+
+def _new_entry(rows: DataFrame, partitions: Mapping[str, str]) -> dict[str, Any]:
+    schema = StructType([field for field in rows.schema.toNullable() if field.name not in partitions]).jsonValue()
+    return {"schema": schema, "partitions": dict(partitions), "partitioned": [], "rows": [], "removals": {}}
+
 
-    def _record_removal(self, table: str, key: Sequence[str], folder: str) -> None:
-        self.manifest["tables"][table]["removals"].setdefault(",".join(key), []).append(folder)
+def _stored_schema(entry: dict[str, Any]) -> StructType:
+    partitions = [StructField(name, IntegerType()) for name in entry["partitions"]]
+    return StructType([*StructType.fromJson(entry["schema"]), *partitions])
 
 
 class Store(Snapshot):

@@ -5,24 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chaintally.plans.maintenance import compact
+from chaintally.plans.maintenance import tidy
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Change, Store
 
 BatchStep = Callable[[Change, DataFrame, Scratch], None]
 
-# Each batch adds a folder or two to a table. At this many the table is rewritten, so reads don't slow down.
-COMPACT_AT_FOLDERS = 1000
-
 
 def start(
-    store: Store, name: str, stream: DataFrame, step: BatchStep, every: str | None, output_mode: str = "append"
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    step: BatchStep,
+    every: str | None,
+    output_mode: str = "append",
+    then: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Run `step` on each batch. It goes on at the interval `every`, or without one stops when caught up.
 
     The batch number is published in the same commit as the batch's rows. Spark may hand over a batch
     again after a failure; its number then shows that there is nothing left to do. Steps get the batch as
     a written table with a `row_id`, so it is computed once and their joins run with adaptive execution.
+    `then` follows every batch, also a repeated one, so it must do no harm when it runs twice.
     """
     progress = f"{name}_batch"
 
@@ -30,11 +34,13 @@ def start(
         if number <= store.notes.get(progress, -1):
             # Stateful operators save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
-            return
-        with Scratch(store.spark) as scratch, store.change() as change:
-            step(change, scratch.keep(batch, numbered=True), scratch)
-            change.notes[progress] = number
-        compact(store, COMPACT_AT_FOLDERS)
+        else:
+            with Scratch(stream.sparkSession) as scratch, store.change() as change:
+                step(change, scratch.keep(batch, numbered=True), scratch)
+                change.notes[progress] = number
+        tidy(store)
+        if then:
+            then()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)

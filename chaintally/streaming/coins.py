@@ -1,4 +1,8 @@
-"""Jobs over streams of staged inputs and outputs. Either may come first, and no row is too late."""
+"""Jobs over streams of staged inputs and outputs. Either may come first, and no row is too late.
+
+What a later row may need is kept in Spark's keyed state, which is read by key, so a batch costs the same however
+long the history is. Only the address statistics read stored tables.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.functions.money import money, total
 from chaintally.operators import crediting, linking, wallets
-from chaintally.operators.relational import lookup, stack, without
-from chaintally.plans import relinking
+from chaintally.operators.relational import stack
+from chaintally.plans import layout, relinking
 from chaintally.plans.transform import adjust_statistics
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
@@ -20,22 +24,23 @@ def maintain_unspent_set(
 ) -> StreamingQuery:
     """Keep `unspent_outputs` at the well-formed outputs that no input has ever named.
 
-    Spark's state holds each output's lowest row and whether it was named, so a batch reads no stored table.
+    The state of an output is the least of its rows. An input that names it sorts below them all and has no other
+    field, so of a spent output only the key is left.
     """
     created = linking.decoded(outputs).selectExpr(
-        "txid", "vout", "struct(block_height, script_pubkey, value) AS output"
+        "txid", "vout", "true AS is_unspent", "block_height", "script_pubkey", "value"
     )
     states = (
-        stack(created, linking.named_outputs(inputs).selectExpr("*", "true AS is_named"))
+        stack(created, linking.named_outputs(inputs).selectExpr("*", "false AS is_unspent"))
         .groupBy(*linking.OUTPUT_KEY)
-        .agg(F.expr("min(output) AS output"), F.expr("count(is_named) = 0 AS is_unspent"))
+        .agg(F.expr("min(struct(is_unspent, block_height, script_pubkey, value)) AS output"), F.expr("count(*) AS seen"))
     )
 
     def step(change: Change, updated: DataFrame, _: Scratch) -> None:
-        unspent = updated.where("is_unspent AND output.value IS NOT NULL").select("txid", "vout", "output.*")
+        unspent = updated.select("txid", "vout", "output.*").where("is_unspent AND value IS NOT NULL").drop("is_unspent")
         in_parallel(
             change.spark,
-            lambda: change.delete("unspent_outputs", updated.select(*linking.OUTPUT_KEY)),
+            lambda: change.delete("unspent_outputs", updated.where("seen > 1").select(*linking.OUTPUT_KEY)),
             lambda: change.append("unspent_outputs", unspent.withColumn("value", money("value"))),
         )
 
@@ -43,35 +48,18 @@ def maintain_unspent_set(
 
 
 def emit_spend_links(store: Store, inputs: DataFrame, outputs: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append to `spend_links` each pair of an input row and the output row it names, when the later one comes.
-
-    The rows wait in tables and not in a stream-stream join, which would keep all inputs of an outpoint in
-    one task.
-    """
-    naming = inputs.where(linking.NAMES_AN_OUTPUT).selectExpr(
-        "txid AS input_txid", "vin AS input_vin", "block_height AS input_height", *linking.OUTPOINT
-    )
+    """Append to `spend_links` each pair of an input row and the output row it names, when the later one comes."""
+    naming = inputs.where(linking.NAMES_AN_OUTPUT).dropDuplicates([*linking.INPUT_KEY, "block_height"])
+    naming = naming.selectExpr("txid AS input_txid", "vin AS input_vin", "block_height AS input_height", *linking.OUTPOINT)
     named = linking.decoded(outputs).selectExpr(
         "txid AS output_txid", "vout AS output_vout", "block_height AS output_height", "value"
     )
+    links = naming.join(named.dropDuplicates([*linking.OUTPOINT, "output_height"]), list(linking.OUTPOINT))
 
-    def step(change: Change, arrivals: DataFrame, _: Scratch) -> None:
-        new_inputs = arrivals.where("input_txid IS NOT NULL").select(*naming.columns)
-        new_outputs = arrivals.where("input_txid IS NULL").select(*named.columns)
-        links = stack(
-            lookup(new_inputs, stack(change.read("arrived_outputs", like=new_outputs), new_outputs), linking.OUTPOINT),
-            lookup(change.read("arrived_inputs", like=new_inputs), new_outputs, linking.OUTPOINT),
-        )
-        in_parallel(
-            change.spark,
-            lambda: change.append(
-                "spend_links", links.select(*naming.columns, "output_height", money("value").alias("value"))
-            ),
-            lambda: change.append("arrived_inputs", new_inputs),
-            lambda: change.append("arrived_outputs", new_outputs),
-        )
+    def step(change: Change, linked: DataFrame, _: Scratch) -> None:
+        change.append("spend_links", linked.select(*naming.columns, "output_height", money("value").alias("value")))
 
-    return batches.start(store, "spend_links", stack(naming, named).dropDuplicates(), step, every)
+    return batches.start(store, "spend_links", links, step, every)
 
 
 def maintain_address_stats(
@@ -88,8 +76,7 @@ def maintain_address_stats(
     def step(change: Change, arrivals: DataFrame, scratch: Scratch) -> None:
         new_inputs = arrivals.where("vin IS NOT NULL").select(*spending.columns)
         new_outputs = arrivals.where("vout IS NOT NULL").select(*paying.columns)
-        relinked = relinking.add_rows(change, new_inputs, new_outputs, scratch)
-        differences = scratch.keep(_leg_differences(relinked))
+        differences = scratch.keep(_leg_differences(_link_in(change, new_inputs, new_outputs, scratch)))
         key = ["address", "txid"]
         stored = change.read("address_legs", like=differences).select(*key, "legs").join(differences, key, "left_semi")
         counted = differences.join(stored.withColumnRenamed("legs", "before"), key, "left").fillna(0, ["before"])
@@ -104,6 +91,15 @@ def maintain_address_stats(
     return batches.start(store, "address_stats", stack(spending, paying), step, every)
 
 
+def _link_in(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scratch) -> relinking.Relinked:
+    if not change.has("links"):
+        links = layout.rewrite(change, "links", linking.link(inputs, outputs))
+        return relinking.Relinked(links.limit(0), links, inputs, outputs)
+    nothing = relinking.Removal()
+    keys = scratch.keep_all(stack(inputs, outputs).select("txid").distinct(), relinking.named_outpoints(inputs))
+    return relinking.relink(change, relinking.links_of(change, *keys, nothing, scratch), inputs, outputs, nothing, scratch)
+
+
 def _leg_differences(relinked: relinking.Relinked) -> DataFrame:
     links = relinked.signed()
     legs = stack(
@@ -126,12 +122,9 @@ def notify_wallets(store: Store, outputs: DataFrame, watched: DataFrame, every:
     """Append to `wallet_notifications` each payment to a watched address, once per wallet and height."""
 
     def step(change: Change, paid: DataFrame, _: Scratch) -> None:
-        payments = wallets.payments_to_watched(paid, watched).distinct()
-        notified = change.read("wallet_notifications", like=payments)
-        key = ["wallet_id", "address", "txid", "vout", "block_height"]
-        # Narrowing the stored table first lets a small batch be broadcast instead of that table shuffled.
-        earlier = notified.join(paid.select("txid", "vout", "block_height"), key[2:], "left_semi")
-        change.append("wallet_notifications", without(payments, earlier.select(*key), unique=True))
-
-    paid = linking.decoded(outputs).select("txid", "vout", "block_height", "value", "addresses")
+        change.append("wallet_notifications", wallets.payments_to_watched(paid, watched))
+
+    key = ["address", "txid", "vout", "block_height"]
+    listed = crediting.listings(linking.decoded(outputs)).select(*key, "value")
+    paid = listed.join(watched, "address", "left_semi").dropDuplicates(key)
     return batches.start(store, "wallet_notifications", paid, step, every)

@@ -1,10 +1,12 @@
 """Jobs over the stream of announcements of unmined transactions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.operators import mempool
-from chaintally.operators.relational import matching, stack
+from chaintally.operators.relational import first_per_key, matching
+from chaintally.plans import layout
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Change, Store
@@ -14,22 +16,25 @@ from chaintally.streaming import batches
 def chart_hourly_inflow(store: Store, sightings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `hourly_inflow` at the transactions first seen in each clock hour.
 
-    An earlier sighting that arrives late moves its transaction to another hour. A maximum can't be taken
-    back, so both hours are added up again from `first_sightings`.
+    Spark's state holds each txid's earliest sighting, which is filed under every hour that the txid was seen in.
+    An earlier sighting that arrives late thus shows in the hour that it leaves. A maximum can't be taken back, so
+    the touched hours are added up again, from just their days of `first_sightings`.
     """
+    earliest = F.expr("min(struct(seen_at, tx_size, fee)) AS earliest")
+    states = mempool.with_hour(sightings).groupBy("txid").agg(earliest, F.expr("collect_set(window_start) AS hours"))
 
-    def step(change: Change, batch: DataFrame, scratch: Scratch) -> None:
-        arrivals = batch.drop("row_id")
-        known = matching(change.read("first_sightings", like=arrivals), arrivals.select("txid"))
-        sighted = stack(known, arrivals)
+    def step(change: Change, updated: DataFrame, scratch: Scratch) -> None:
+        filed = updated.selectExpr("txid", "earliest.*", "explode(hours) AS window_start")
         hours, _ = in_parallel(
             change.spark,
-            lambda: scratch.keep(sighted.select("window_start").distinct()),
-            lambda: change.upsert("first_sightings", mempool.first_sightings(sighted), ["txid"]),
+            lambda: scratch.keep(filed.select("window_start").distinct()),
+            lambda: layout.extend(change, "first_sightings", filed),
         )
-        inflow = mempool.hourly_inflow(matching(change.read("first_sightings"), hours, unique=True))
+        days = change.read("first_sightings", where=change.partitions_of("first_sightings", "day", hours))
+        firsts = first_per_key(matching(days, hours, unique=True), ["window_start", "txid"], ["seen_at"])
+        inflow = mempool.hourly_inflow(firsts.where("seen_at >= window_start"))
         in_parallel(
             change.spark, lambda: change.delete("hourly_inflow", hours), lambda: change.append("hourly_inflow", inflow)
         )
 
-    return batches.start(store, "hourly_inflow", mempool.with_hour(sightings.drop("inputs", "outputs")), step, every)
+    return batches.start(store, "hourly_inflow", states, step, every, "update")

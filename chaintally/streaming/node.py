@@ -1,23 +1,36 @@
 """Following the node: its blocks, and its changes of mind about the best one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.operators import chain, polls, replies
 from chaintally.operators.relational import matching, stack
-from chaintally.plans import sync
+from chaintally.plans import index, sync
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Change, Snapshot, Store
 from chaintally.streaming import batches
 
 
-def follow_blocks(store: Store, node_replies: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_blocks(
+    store: Store, node_replies: DataFrame, every: str | None = None, then: Callable[[], None] | None = None
+) -> StreamingQuery:
     """Keep the staged tables at the latest reply for each height that is deep enough below the tip."""
 
     def step(change: Change, judged: DataFrame, scratch: Scratch) -> None:
         sync.upsert_blocks(change, judged, scratch, lag=chain.CONFIRMATION_LAG)
 
-    return batches.start(store, "blocks", sync.judge_from(node_replies, store.chain.start_height), step, every)
+    judged = sync.judge_from(node_replies, store.chain.start_height)
+    return batches.start(store, "blocks", judged, step, every, then=then)
+
+
+def follow_ledger(ledger: Store, staging: Store, node_replies: DataFrame, every: str | None = None) -> StreamingQuery:
+    """The indexer's steady state: stage each batch of replies, then bring the ledger level in one commit.
+
+    A job that dies between the two gets the batch again, finds it staged, and catches up.
+    """
+    return follow_blocks(staging, node_replies, every, then=lambda: index.catch_up(ledger, staging))
 
 
 def followed_blocks(tables: Snapshot) -> DataFrame:

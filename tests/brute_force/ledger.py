@@ -1,6 +1,6 @@
 """The ledger's tables, the jobs that change them, and their streaming counterparts."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 from tests.brute_force import formats
 from tests.brute_force.tables import figures, grouped
@@ -105,6 +105,55 @@ def delete_block(tables):
             yield height, deleted, *(count * deleted for count in (blocks, transactions, history, unspent))
 
 
+def enforce_merge_constraints(tables):
+    def distinct(table):
+        return list({repr(row): row for row in tables.rows(table)}.values())
+
+    transactions, inputs, outputs = map(distinct, ("transactions_initial", "transactions_inputs", "transactions_outputs"))
+    stored = {height for height, blocks in tables.by_height.items() if all(block.processed for block in blocks)}
+    compared, published, verdicts = set(stored), set(stored), []
+    for height in sorted(tables.by_height.keys() - stored):
+        compared.add(height)
+        own = [tx for tx in transactions if tx.block_height == height]
+        txids = Counter(tx.txid for tx in transactions if tx.block_height in compared)
+        places = Counter(tx.tx_index for tx in own)
+        claims = [(row.block_height, row.output_txid, row.output_vout) for row in inputs if row.block_height in compared]
+        named = Counter(claim[1:] for claim in claims if None not in claim)
+        faults = (
+            sum(txids[tx.txid] > 1 or places[tx.tx_index] > 1 for tx in own),
+            sum(claim[0] == height and named[claim[1:]] > 1 for claim in claims),
+            sum(row.block_height == height and all(tx.txid != row.txid for tx in own) for row in inputs + outputs),
+        )
+        outcome = "held" if height > 0 and height - 1 not in published else "merged"
+        outcome = "refused" if any(faults) or len(tables.by_height[height]) > 1 else outcome
+        published |= {height} if outcome == "merged" else set()
+        verdicts.append((height, outcome, faults, own))
+
+    values = {key: output.value for key, output in tables.at_heights(published.__contains__).outputs.items()}
+    for height, outcome, faults, own in verdicts:
+        spent = sum(values.get((row.output_txid, row.output_vout), 0) for row in inputs if row.block_height == height)
+        counts = sum(tx.inputs_count for tx in own), sum(tx.outputs_count for tx in own)
+        totals = (*counts, spent, sum(int(tx.outputs_total) for tx in own))
+        yield height, outcome, *faults, *(totals if outcome == "merged" else [None] * 4)
+
+
+def reconcile_balances(tables):
+    sums = defaultdict(Counter)
+    for key, output in tables.outputs.items():
+        sendings = sum(row.txid in tables.transactions for row in tables.claims.get(key, []))
+        if output.txid not in tables.transactions:
+            times = {"missing_received": sendings} if sendings else {}
+        elif key not in tables.claims:
+            times = {"unspent": 1}
+        else:
+            times = {"repeated_sent": sendings - 1} if sendings else {"missing_sent": 1}
+        for address in output.addresses:
+            sums[address].update({name: count * output.value for name, count in times.items()})
+    for address, (_, _, received, sent) in figures(tables.legs).items():
+        parts = [sums[address][name] for name in ("unspent", "missing_sent", "repeated_sent", "missing_received")]
+        yield address, received - sent, *parts, received - sent == parts[0]
+
+
 def stream_address_stats(tables):
     return [(address, *values) for address, values in figures(tables.all_legs).items()]
 

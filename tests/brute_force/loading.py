@@ -163,11 +163,13 @@ def follow_blocks(tables):
         yield height, block.hash, "stored" if height in stored else "pending", *_counts(block), _total(block)
 
 
-def index_chain(tables):
-    transactions = {}
-    for _, block in sorted(_deep_enough(_winners(_accepted(tables))).items()):
+def _ledger(blocks):
+    """What the blocks come to, if the last at each height wins."""
+    loaded, transactions, heights = _deep_enough(_winners(blocks)), {}, {}
+    for height, block in sorted(loaded.items()):
         for tx in block.tx:
             transactions.setdefault(tx["txid"].lower(), tx)
+            heights.setdefault(tx["txid"].lower(), height)
     outputs = {(txid, vout): output for txid, tx in transactions.items() for vout, output in enumerate(tx["vout"])}
     inputs = [
         (txid, (item.get("txid", "").lower(), item.get("vout")))
@@ -186,7 +188,40 @@ def index_chain(tables):
                 Leg(address, txid, 0, _units(outputs[key]), False, False, None, None)
                 for address in _addresses(outputs[key])
             ]
-    return [(address, *values) for address, values in figures(legs).items()]
+    spent = [(txid, _units(outputs[key])) for txid, key in inputs if key in outputs]
+    return SimpleNamespace(blocks=loaded, transactions=transactions, heights=heights, legs=legs, spent=spent)
+
+
+def index_chain(tables):
+    return [(address, *values) for address, values in figures(_ledger(_accepted(tables)).legs).items()]
+
+
+def reorg_catch_up(tables):
+    def with_last_height(ledger):
+        heights = grouped(ledger.legs, lambda leg: leg.address)
+        return {
+            address: (*values, max(ledger.heights[leg.txid] for leg in heights[address]))
+            for address, values in figures(ledger.legs).items()
+        }
+
+    ids, blocks = [reply.reply_id for reply in _replies(tables)], _accepted(tables)
+    early = [block for block in blocks if 10 * (block.reply.reply_id - ids[0]) <= 9 * (ids[-1] - ids[0])]
+    old, new = with_last_height(_ledger(reversed(early))), with_last_height(_ledger(blocks))
+    for address in old.keys() - new.keys():
+        yield address, 0, 0, 0, 0, None, "deleted"
+    for address, values in new.items():
+        yield address, *values, "inserted" if address not in old else "unchanged" if old[address] == values else "updated"
+
+
+def follow_ledger(tables):
+    ledger = _ledger(_accepted(tables))
+    for height, block in ledger.blocks.items():
+        own = {txid: tx for txid, tx in ledger.transactions.items() if ledger.heights[txid] == height}
+        counted = SimpleNamespace(tx=own.values())
+        next_hash = ledger.blocks[height + 1].hash if height + 1 in ledger.blocks else block.next
+        spent = sum(value for txid, value in ledger.spent if txid in own)
+        unspent = sum(leg.is_unspent for leg in ledger.legs if leg.txid in own)
+        yield height, block.hash, next_hash, *_counts(counted)[1:], spent, _total(counted), unspent
 
 
 def _examined(tables):

@@ -17,15 +17,23 @@ def _rate(fee, size):
     return fee / size if fee is not None and size > 0 else None
 
 
-def _pending_legs(tables):
+def _is_outspent(tables, sighting):
+    return any(row.txid != sighting.txid for key in _outpoints(sighting) for row in tables.claims.get(key, []))
+
+
+def _unconfirmed(tables):
+    return {txid: sighting for txid, sighting in tables.pending.items() if not _is_outspent(tables, sighting)}
+
+
+def _pending_legs(tables, pending):
     created = {
         (txid, vout): decoded
-        for txid, sighting in tables.pending.items()
+        for txid, sighting in pending.items()
         for vout, decoded in enumerate(map(formats.output_data, sighting.outputs))
         if decoded
     }
     spendable = {**created, **{key: (output.value, output.addresses) for key, output in tables.outputs.items()}}
-    inputs = [(txid, key) for txid, sighting in tables.pending.items() for key in _outpoints(sighting)]
+    inputs = [(txid, key) for txid, sighting in pending.items() for key in _outpoints(sighting)]
     named = {*tables.claims, *(key for _, key in inputs)}
     legs = [
         Leg(address, key[0], value, 0, True, key not in named, None, None)
@@ -39,26 +47,50 @@ def _pending_legs(tables):
 
 
 def unconfirmed_history(tables):
-    for address, legs in grouped(_pending_legs(tables), lambda leg: leg.address).items():
+    for address, legs in grouped(_pending_legs(tables, tables.pending), lambda leg: leg.address).items():
         entries = grouped(legs, lambda leg: (tables.pending[leg.txid].seen_at, leg.txid))
         for position, ((seen_at, txid), own) in enumerate(sorted(entries.items()), 1):
             yield address, txid, seen_at, sum(leg.received for leg in own), sum(leg.sent for leg in own), position
 
 
-def unconfirmed_stats(tables):
-    sides = figures(tables.legs), figures(_pending_legs(tables))
+def _split_figures(tables, pending):
+    sides = figures(tables.legs), figures(_pending_legs(tables, pending))
     for address in {*sides[0], *sides[1]}:
         pairs = zip(*(side.get(address, (0, 0, 0, 0)) for side in sides))
         yield address, *(figure for pair in pairs for figure in pair)
 
 
+def unconfirmed_stats(tables):
+    return _split_figures(tables, tables.pending)
+
+
+def settle_unconfirmed(tables):
+    lowest, highest = min(tables.by_height, default=0), max(tables.by_height, default=0)
+    before = tables.at_heights(lambda height: 10 * (height - lowest) <= 9 * (highest - lowest))
+    for stage, seen in (("before", before), ("after", tables)):
+        yield from ((stage, *row) for row in _split_figures(seen, _unconfirmed(seen)))
+
+
+def page_ledger_history(tables):
+    waiting = grouped(_pending_legs(tables, _unconfirmed(tables)), lambda leg: leg.address)
+    for address in {row.address for row in tables.rows("lookup_requests") if row.kind == "history"}:
+        entries = [
+            (entry.tx.txid, entry.tx.block_height, entry.tx.tx_index, entry.tx.block_time, entry.received, entry.sent)
+            for entry in tables.history_of.get(address, [])
+        ]
+        by_time = grouped(waiting.get(address, []), lambda leg: (tables.pending[leg.txid].seen_at, leg.txid))
+        for (seen_at, txid), legs in sorted(by_time.items()):
+            entries.append((txid, None, None, seen_at, sum(leg.received for leg in legs), sum(leg.sent for leg in legs)))
+        for place, (txid, *entry) in enumerate(entries):
+            yield address, txid, place // 25 + 1, place % 25 + 1, *entry
+
+
 def confirm_transactions(tables):
     for txid, sighting in tables.first_sightings.items():
         if tx := tables.transactions.get(txid):
             yield txid, sighting.seen_at, "confirmed", tx.block_height, tx.tx_index
         else:
-            lost = any(row.txid != txid for key in _outpoints(sighting) for row in tables.claims.get(key, []))
-            yield txid, sighting.seen_at, "evicted" if lost else "waiting", None, None
+            yield txid, sighting.seen_at, "evicted" if _is_outspent(tables, sighting) else "waiting", None, None
 
 
 def mempool_conflicts(tables):

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from chaintally.session import build_session
+from chaintally.sources import scratch, store
+from chaintally.sources.files import write_parquet
 from tests.odd_tables import OddChain, write_tables
 
 
@@ -48,6 +50,20 @@ def scattered(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """Collects every write to a store or to scratch space, as its path and the DataFrame written."""
+    written = []
+
+    def write_and_record(rows, path, *partition_by):
+        write_parquet(rows, path, *partition_by)
+        written.append((path, rows))
+
+    for module in (scratch, store):
+        monkeypatch.setattr(module, "write_parquet", write_and_record)
+    return written
+
+
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
     """Writes input tables, given by name as lists of rows, to a new data folder."""
@@ -66,4 +82,6 @@ def empty_dir(folder_of):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -2,8 +2,10 @@
 
 import importlib
 import inspect
+import io
 import math
 import pkgutil
+from contextlib import redirect_stdout
 from decimal import Decimal
 
 import pyarrow as pa
@@ -30,6 +32,12 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(columns.split(), map(list, zip(*rows)), strict=True))))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_plain, value))

@@ -1,16 +1,20 @@
 """After a merge, a rollback or a deletion, every table of a ledger equals that of a fresh build."""
 
+import re
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from chaintally.operators import linking
 from chaintally.operators.ledger import PublishedLedger, StagedLedger
-from chaintally.plans import incremental, transform
+from chaintally.plans import admission, checks, incremental, index, layout, sync, transform, unconfirmed
 from chaintally.queries.support import new_store
-from chaintally.sources.store import Store
-from chaintally.sources.tables import Staged, read_staged
-from tests.support import assert_same_rows, frame
+from chaintally.sources.store import Chain, Store
+from chaintally.sources.tables import Staged, read_staged, read_table
+from tests import small_chain
+from tests.brute_force.mempool import settle_unconfirmed
+from tests.brute_force.tables import Tables
+from tests.support import assert_same_rows, frame, plan_of
 
 
 def built(staged):
@@ -20,9 +24,15 @@ def built(staged):
 
 
 def assert_same_ledger(found, expected, ignoring=()):
-    for table in transform.LEDGER_TABLES:
+    for table in set(expected.tables) - set(ignoring):
         columns = [name for name in expected.read(table).columns if name not in ignoring]
         assert_same_rows(found.read(table).select(*columns), expected.read(table).select(*columns))
+    assert found.notes["checks"] == expected.notes["checks"]
+
+
+def scans(plan, table):
+    """The partition filters of each scan of a table's first folder."""
+    return re.findall(rf"Location: [^\n]*/{table}/00000001-[^\n]*\n(?:PartitionFilters: ([^\n]*))?", plan)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +72,7 @@ def test_rollback_done_twice_equals_a_build_of_the_lower_heights(staged, copy_of
     for _ in range(2):
         incremental.roll_back(copy_of_whole, below + 1)
     expected = built(staged.at_heights(f"<= {below}"))
-    assert_same_ledger(copy_of_whole, expected, ignoring=["next_hash"])
+    assert_same_ledger(copy_of_whole, expected, ignoring=["next_hash", "unlinked_blocks"])
     assert_same_rows(
         copy_of_whole.read("blocks").select("block_hash", "next_hash"),
         expected.read("blocks").selectExpr("block_hash", f"IF(height = {below}, NULL, next_hash) AS next_hash"),
@@ -70,12 +80,79 @@ def test_rollback_done_twice_equals_a_build_of_the_lower_heights(staged, copy_of
 
 
 def test_deleting_heights_equals_a_build_without_their_rows(spark, staged, copy_of_whole):
-    incremental.delete_heights(copy_of_whole, frame(spark, "height", [(9,), (18,), (18,)]))
-    counted = Staged(
-        staged.blocks,
-        linking.counted_transactions(staged.transactions),
-        linking.counted_inputs(staged.inputs),
-        linking.counted_outputs(staged.outputs),
-    )
-    assert_same_ledger(copy_of_whole, built(counted.at_heights("NOT IN (9, 18)")), ignoring=["next_hash"])
+    repeated = staged.transactions.groupBy("txid").agg(F.min("block_height").alias("height"), F.max("block_height"))
+    first_home = repeated.where("height < `max(block_height)`").agg(F.min("height")).first()[0]
+    incremental.delete_heights(copy_of_whole, frame(spark, "height", [(9,), (18,), (18,), (first_home,)]))
+    expected = built(staged.at_heights(f"NOT IN (9, 18, {first_home})"))
+    assert_same_ledger(copy_of_whole, expected, ignoring=["next_hash", "unlinked_blocks"])
     assert copy_of_whole.read("blocks").where("height IN (8, 17) AND next_hash IS NOT NULL").isEmpty()
+
+
+def test_catch_up_is_one_commit_that_rewrites_only_what_it_reaches(spark, folder_of, tmp_path, monkeypatch, writes):
+    def stage(*blocks, first_id):
+        landed = read_table(spark, folder_of(node_replies=small_chain.replies(*blocks, first_id=first_id)), "node_replies")
+        return sync.refetch(spark, landed, str(tmp_path), Chain(), lag=3)
+
+    ledger = new_store(spark)
+    index.catch_up(ledger, stage(*small_chain.BLOCKS, first_id=0))
+    staging = stage(*small_chain.REORGANISATION, first_id=100)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(checks, "check_revision", lambda *_: 1 / 0)
+        index.catch_up(ledger, staging)
+    assert_same_rows(PublishedLedger(Store.open(spark, ledger.root)).figures, small_chain.FIGURES)
+
+    writes.clear()
+    index.catch_up(ledger, staging)
+    assert ledger.commit == 2
+    [written] = (spark.read.parquet(path) for path, rows in writes if "/transactions/" in path and "raw_tx" in rows.columns)
+    assert_same_rows(written.select("txid"), [(small_chain.txid(name),) for name in ("r2", "t3")])
+    fresh = new_store(spark)
+    index.catch_up(fresh, staging)
+    assert_same_ledger(ledger, fresh)
+
+
+def test_lookups_and_rollbacks_prune_partitions_and_a_merge_reads_settled_links_once(spark, staged, writes):
+    def stretched(rows, column="block_height"):
+        return rows.withColumn(column, F.col(column) * (layout.HEIGHTS_PER_BUCKET // 10))
+
+    tall = Staged(stretched(staged.blocks, "height"), *map(stretched, staged[1:]))
+    store, tail = built(tall), 3 * layout.HEIGHTS_PER_BUCKET
+    asked = PublishedLedger(store).of_addresses(frame(spark, "address", [("hot",)]))
+    for view, table in ((asked.history, "address_history"), (asked.figures, "stats_addresses")):
+        [filters] = scans(plan_of(view), table)
+        assert "address_bucket" in filters
+
+    writes.clear()
+    incremental.roll_back(store, tail)
+    plans = "".join(plan_of(rows) for _, rows in writes)
+    settled = [filters for filters in scans(plans, "links") if f"= {layout.CONTESTED})" not in filters]
+    assert settled and all(re.search(r"height_bucket#\d+ >= 3", filters) for filters in settled)
+    assert all("height_bucket" in filters for filters in scans(plans, "address_history"))
+
+    writes.clear()
+    incremental.merge(store, tall.at_heights(f"= {tail}"), batch_number=1)
+    plans = "".join(plan_of(rows) for _, rows in writes)
+    assert sum(f"= {layout.CONTESTED})" not in filters for filters in scans(plans, "links")) == 1
+
+
+def test_sightings_published_twice_count_once_and_have_no_place_in_the_chain(spark, odd_dir, whole, copy_of_whole):
+    for _ in range(2):
+        unconfirmed.publish_sightings(copy_of_whole, read_table(spark, odd_dir, "mempool_sightings"))
+    tables = Tables(odd_dir)
+    expected = [row for stage, *row in settle_unconfirmed(tables) if stage == "after"]
+    assert_same_rows(copy_of_whole.read("stats_addresses"), expected)
+    waiting = copy_of_whole.read("transactions").where("block_height IS NULL").collect()
+    assert waiting and all((tx.tx_index, tx.block_time) == (None, tables.pending[tx.txid.hex()].seen_at) for tx in waiting)
+    assert_same_rows(PublishedLedger(copy_of_whole).activity, PublishedLedger(whole).activity)
+
+
+def test_strict_merge_publishes_no_row_of_a_height_set_aside_and_a_second_run_adds_nothing(spark, staged):
+    store = built(staged.at_heights("< 4"))
+    admission.merge_sound_blocks(store, staged)
+    first_run = store.frozen()
+    set_aside = store.read("quarantined_heights").collect()
+    assert {row.outcome for row in set_aside} == {"refused", "held"} and all(row.reason for row in set_aside)
+    published = store.read("blocks").select("height").union(spark.range(4)).distinct()
+    assert_same_ledger(store, built(staged.of_heights(published)))
+    admission.merge_sound_blocks(store, staged)
+    assert_same_ledger(store, first_run)

@@ -1,5 +1,6 @@
 """Every query with an exact answer against its brute-force version, on dirty, empty and sample tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -33,7 +34,8 @@ def results(request, spark):
         return QUERIES[name](spark, data_dir).collect()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    cases = [(case["name"], case["tables"]) for case in selected]
+    available = {"odd_dir", "empty_dir", *(["sample_dir"] if "TEST_DATA_DIR" in os.environ else [])}
+    cases = [(case["name"], case["tables"]) for case in selected if case["tables"] in available]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
     pool.shutdown(cancel_futures=True)

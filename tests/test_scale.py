@@ -50,7 +50,9 @@ def test_linking_splits_an_output_that_a_third_of_all_inputs_name(spark, eager_t
 
 
 def test_history_of_a_hot_address_is_laid_out_over_several_tasks(spark, eager_to_split):
-    history = spark.range(ROWS).selectExpr(f"{HOT_KEY} AS address", "1 AS block_height", "id AS tx_index", "id AS txid")
+    history = spark.range(ROWS, numPartitions=8).selectExpr(
+        f"{HOT_KEY} AS address", "1 AS block_height", "id AS tx_index", "id AS txid"
+    )
     assert largest_task(arranged("address_history", history)) < ROWS / 10
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from chaintally.plans import maintenance
 from chaintally.plans.maintenance import compact
 from chaintally.sources.scratch import Scratch, materialize
 from chaintally.sources.store import Chain, ManifestMismatch, Store
@@ -54,6 +55,19 @@ def test_upserts_and_deletes_apply_in_order_and_survive_compaction(spark, store)
     assert_same_rows(before, PRICES)
 
 
+def test_tidying_gathers_small_changes_and_leaves_a_large_folder_alone(spark, store, monkeypatch):
+    with store.change() as change:
+        change.replace("prices", spark.range(50_000).selectExpr("string(id) AS item", "xxhash64(id) AS price"))
+    large = store.folders("prices")
+    monkeypatch.setattr(maintenance, "TIDY_AT_FOLDERS", 6)
+    for price in range(8):
+        with store.change() as change:
+            change.upsert("prices", frame(spark, "item price", [(str(price % 2), price)]), ["item"])
+        maintenance.tidy(store)
+    assert large < store.folders("prices") and len(store.folders("prices")) <= 6
+    assert_same_rows(store.read("prices").where("item IN ('0', '1')"), [("0", 6), ("1", 7)])
+
+
 def test_second_writer_of_a_commit_fails(spark, store):
     rival = Store.open(spark, store.root)
     with store.change() as change:

@@ -1,51 +1,57 @@
-"""Streaming jobs resume after a stop, and count nothing twice when Spark hands them a batch again."""
+"""Streaming jobs resume after a stop, count nothing twice when a batch comes again, and don't reread their past."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chaintally.operators import crediting
-from chaintally.sources.landing import Backfill
-from chaintally.sources.store import Store
-from chaintally.sources.tables import read_staged
-from chaintally.streaming import batches, coins
-from tests.brute_force import ledger as expected
+from chaintally.plans import maintenance
+from chaintally.queries import streams
+from chaintally.queries.catalog import QUERIES
+from chaintally.streaming import batches
 from tests.brute_force.tables import Tables
-from tests.support import assert_same_rows
-
-JOBS = {
-    "unspent_outputs": (coins.maintain_unspent_set, expected.stream_unspent_set),
-    "spend_links": (coins.emit_spend_links, expected.stream_spend_links),
-    "stats_addresses": (coins.maintain_address_stats, expected.stream_address_stats),
-}
-
-
-def die(*_):
-    raise TimeoutError
-
-
-@pytest.mark.parametrize("table", JOBS)
-def test_job_that_dies_between_publishing_and_its_checkpoint_counts_nothing_twice(
-    spark, odd_dir, tmp_path, monkeypatch, table
-):
-    job, brute_force = JOBS[table]
-    staged = read_staged(spark, odd_dir)
-    backfills = [Backfill(rows, deliveries=2) for rows in (staged.inputs, staged.outputs)]
-
-    def deliver_and_run(delivery):
-        for backfill in backfills:
-            backfill.deliver(delivery)
-        store = Store.open_or_create(spark, str(tmp_path))
-        job(store, *(backfill.stream for backfill in backfills)).awaitTermination()
-        return store
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(batches, "compact", die)
-        deliver_and_run(0)
-    assert Store.open(spark, str(tmp_path)).has(table)
-
-    monkeypatch.setattr(batches, "COMPACT_AT_FOLDERS", 2)
-    store = deliver_and_run(1)
-    assert len(store.folders(table)) == 1
-    rows = store.read(table)
-    found = crediting.confirmed_figures(rows) if table == "stats_addresses" else rows
-    assert_same_rows(found, brute_force(Tables(odd_dir)))
+from tests.support import assert_same_rows, plan_of, public_functions
+
+BRUTE_FORCE = public_functions("tests.brute_force", first_parameter="tables")
+STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
+
+
+@pytest.fixture(scope="module")
+def after_a_crash(spark, odd_dir):
+    """Each stream's rows, if it dies between publishing its first batch and its checkpoint, and is started again."""
+    crashed, start = set(), batches.start
+
+    def die_once(store):
+        if store.root not in crashed:
+            crashed.add(store.root)
+            raise TimeoutError
+        maintenance.tidy(store)
+
+    def start_again(store, *arguments, **options):
+        if store.root not in crashed:
+            with pytest.raises(StreamingQueryException):
+                start(store, *arguments, **options).awaitTermination()
+            assert store.tables
+        return start(store, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(batches, "tidy", die_once)
+        patch.setattr(batches, "start", start_again)
+        patch.setattr(maintenance, "TIDY_AT_FOLDERS", 3)
+        patch.setattr(streams, "DELIVERIES", 2)
+        return {name: pool.submit(lambda name: QUERIES[name](spark, odd_dir).collect(), name) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_job_that_dies_between_publishing_and_its_checkpoint_counts_nothing_twice(after_a_crash, odd_dir, name):
+    assert_same_rows(after_a_crash[name].result(), BRUTE_FORCE[name](Tables(odd_dir)))
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_spend_links", "stream_unspent_set", "stream_wallet_notifications", "stream_mempool_windows"]
+)
+def test_batches_read_no_stored_rows_but_those_of_their_own_days(spark, odd_dir, writes, monkeypatch, name):
+    monkeypatch.setattr(streams, "DELIVERIES", 2)
+    QUERIES[name](spark, odd_dir)
+    nodes = [node for _, rows in writes for node in plan_of(rows).split("\n\n")]
+    assert all("day" in node.partition("Filters:")[2] for node in nodes if "Location" in node and "/store-" in node)

@@ -1,5 +1,7 @@
 """The transform: what it publishes, sets aside and refuses, and how it resumes."""
 
+import re
+
 import pytest
 
 from chaintally.operators.ledger import PublishedLedger, StagedLedger
@@ -9,8 +11,9 @@ from chaintally.sources.store import ManifestMismatch, Store
 from chaintally.sources.tables import read_staged, read_table
 from tests.brute_force import blocks as expected_blocks
 from tests.brute_force import mempool as expected_mempool
+from tests.brute_force.ledger import block_totals
 from tests.brute_force.tables import Tables, figures
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +65,18 @@ def test_faults_of_the_chain_are_recorded(ledger, tables):
     assert ledger.notes["checks"]["repeated_spend"] == sum(len(claims) - 1 for claims in tables.claims.values())
 
 
+def test_published_blocks_count_their_inputs_and_outputs(ledger, tables):
+    expected = [(row[0], row[2], row[4]) for row in block_totals(tables) if row[0] in tables.by_height]
+    counted = ledger.read("blocks").select("height", "inputs_count", "outputs_count").distinct()
+    assert_same_rows(counted.where(counted.height.isin([row[0] for row in expected])), expected)
+
+
+def test_raw_bytes_cross_one_shuffle(spark, odd_dir, scattered, writes):
+    transform.transform(new_store(spark), read_staged(spark, odd_dir))
+    [plan] = (plan_of(rows) for path, rows in writes if "/transactions/" in path)
+    assert sum("raw_tx" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan)) == 1
+
+
 def test_ledger_with_broken_keys_is_not_published(spark, ledger):
     with pytest.raises(checks.BrokenLedger) as refusal, ledger.change() as change:
         change.append("transactions", ledger.read("transactions").limit(1))
