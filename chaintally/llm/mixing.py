@@ -121,13 +121,15 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     """Settle all but `LANDING_DOCS` of the `chances` at 0 or 1, keeping their sum and their sum weighted by size.
 
     Two constraints leave any three documents one direction to move in. All triples move at once, each until one
-    of its members is settled, forwards or backwards with the odds that keep every expectation.
+    of its members is settled, forwards or backwards with the odds that keep every expectation. The longest few
+    sit the flight out: in the landing, only they can make up for rounding one that is far longer than the rest.
     """
     chances = chances.copy()
     while len(undecided := np.flatnonzero(chances % 1)) > LANDING_DOCS:
-        moves = min(len(undecided) // 3, len(undecided) - LANDING_DOCS)
         # Long documents meet their like: next to two short ones, a long one could hardly move.
-        triples = undecided[np.argsort(-sizes[undecided], kind="stable")][: 3 * moves].reshape(moves, 3)
+        flying = undecided[np.argsort(-sizes[undecided], kind="stable")][LANDING_DOCS // 2 :]
+        moves = min(len(flying) // 3, len(undecided) - LANDING_DOCS)
+        triples = flying[: 3 * moves].reshape(moves, 3)
         direction = np.cross(np.ones(3), sizes[triples])
         direction[~direction.any(axis=1)] = (1, -1, 0)
         ahead, back = _room(chances[triples], direction), _room(chances[triples], -direction)

@@ -26,6 +26,13 @@ def test_landing_takes_the_closest_rounding():
     assert land(np.array([1, 0.5, 0.5, 0.5, 0]), np.array([9.0, 10, 21, 30, 9])).tolist() in ([1, 0, 0, 1, 0], [1, 1, 1, 0, 0])
 
 
+def test_other_long_documents_make_up_for_rounding_the_longest():
+    random_numbers = np.random.default_rng(1)
+    sizes = np.array([9000, 3000, 2500, 2000, 1500, 1000, *random_numbers.integers(50, 600, 60)], float)
+    landed = land(fly(np.full(len(sizes), 0.5), sizes, random_numbers), sizes)
+    assert landed @ sizes == pytest.approx(sizes.sum() / 2, rel=0.005)
+
+
 def test_sizes_count_the_words_of_every_row(spark):
     rows = with_odd_rows(["three short words"])
     sized = word_sizes(with_clashes(documents(spark, rows), "source size"))
