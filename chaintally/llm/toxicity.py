@@ -12,24 +12,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chaintally.llm.labelled import labelled_texts
 from chaintally.llm.optimizer import Adam
-from chaintally.llm.texts import Words, bounds_of, is_alphanumeric, map_texts, owners_of
+from chaintally.llm.texts import Words, bounds_of, is_alphanumeric, map_texts, matrix_rows, owners_of
 from chaintally.sources.scratch import Scratch
 
-# A word longer than this also counts as its stem, so that what is learned of one inflection holds for the others.
-STEM_BYTES = 5
-# The G statistic that a term must reach against the label (p < 0.0005), and that a pair must add to its terms'.
-_TERM_EVIDENCE, _PAIR_EVIDENCE = 12.0, 30.0
+# A word also counts as its beginnings of these lengths, so that what is learned of one inflection holds for others.
+STEM_BYTES = (4, 5, 7)
+# The G statistic that a term must reach against the label (p < 0.0001), and that a pair must add to its terms'.
+_TERM_EVIDENCE, _PAIR_EVIDENCE = 15.0, 30.0
 # Among this many of the commonest terms, pairs are sought that matter although neither term does alone.
 _PAIRED_TERMS = 512
+# Texts are taken for copies of each other if they share any of this many least hashes of their word shingles.
+_MIN_HASHES, _SHINGLE_WORDS = 3, 5
 _BLOCK_DOCS = 256
 _STEPS, _RATE = 1200, 0.08
 # The Gaussian priors of weights and factors, as penalties on the summed loss.
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.01, 0.5
+_COUNTS = (
+    "count(*) AS n",
+    "count_if(label = 1) AS toxic",
+    "count(is_original) AS originals",
+    "count_if(label = 1 AND is_original) AS toxic_originals",
+)
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,7 @@ class FactorizationMachine:
     parameters: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        blocks = _presence(_term_lists(texts, self.terms), self.terms)
+        blocks = _presence(_term_lists(_words_of(texts), self.terms), self.terms)
         return np.concatenate([self._predict(present.astype(np.float64))[0] for present in blocks])
 
     def _predict(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +93,12 @@ def fit_toxicity(
     """
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_texts(docs, labels, max_examples)
-        examples = scratch.keep(map_texts(sample, lambda texts: [_term_lists(texts)], "terms array<int>"))
-        total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-        uses = examples.selectExpr("label", "explode(terms) AS term").groupBy("term")
-        uses = scratch.keep(uses.agg(F.expr("count(*) AS n"), F.expr("sum(label) AS toxic")).where("n > 1"))
-        telling = _telling_terms(uses, total, toxic, max_terms)
+        examples = scratch.keep(map_texts(sample, _terms_and_min_hashes, "terms array<int>, min_hashes array<bigint>"))
+        marked = examples.join(F.broadcast(_originals(examples)), "doc_id", "left")
+        totals = marked.selectExpr(*_COUNTS).first()
+        uses = marked.selectExpr("label", "is_original", "explode(terms) AS term").groupBy("term")
+        uses = scratch.keep(uses.agg(*map(F.expr, _COUNTS)).where("n > 1"))
+        telling = _telling_terms(uses, totals, max_terms)
         common = uses.orderBy(F.desc("n"), "term").limit(_PAIRED_TERMS).toArrow()["term"].to_numpy()
         candidates = np.union1d(telling, common)
         bits, targets = _collect_bits(examples, candidates)
@@ -99,7 +108,7 @@ def fit_toxicity(
     random = np.random.default_rng(seed)
     model = FactorizationMachine(candidates[chosen], np.zeros((len(chosen) + 1, factors + 1), np.float32))
     model.parameters[:-1, 1:] = random.normal(0, 0.02, (len(chosen), factors))
-    model.parameters[-1, 0] = np.log((toxic + 1) / (total - toxic + 1))
+    model.parameters[-1, 0] = np.log((totals.toxic + 1) / (totals.n - totals.toxic + 1))
     if len(chosen):
         _descend(model, bits, targets, chosen, random)
     return model
@@ -117,21 +126,41 @@ def _descend(
         optimizer.descend(gradient + penalty * model.parameters, _RATE * (1 - step / _STEPS))
 
 
-def _term_lists(texts: pa.Array, only: np.ndarray | None = None) -> pa.Array:
-    """The distinct 32-bit hashes of each text's words and stems, with A-Z in lower case; if given, `only` those."""
-    words = Words.of(pc.ascii_lower(texts), is_alphanumeric)
+def _words_of(texts: pa.Array) -> Words:
+    return Words.of(pc.ascii_lower(texts), is_alphanumeric)
+
+
+def _terms_and_min_hashes(texts: pa.Array) -> list[pa.Array]:
+    words = _words_of(texts)
     (distinct, codes), text = words.coded(), owners_of(words.bounds)
-    stems = pc.binary_slice(distinct, 0, STEM_BYTES).dictionary_encode()
-    keys = []
-    for hashes, wanted in (
-        (_hashes(distinct, seed=0), np.ones(len(distinct), bool)),
-        (_hashes(stems.dictionary, seed=1)[stems.indices], pc.binary_length(distinct).to_numpy() > STEM_BYTES),
-    ):
-        used = (wanted if only is None else wanted & np.isin(hashes.view(np.int32), only))[codes]
+    hashes = _hashes(distinct, seed=0).astype(np.int64)[codes]
+    shingles = [np.roll(hashes, -step) * (np.roll(text, -step) == text) for step in range(_SHINGLE_WORDS)]
+    least = np.full((len(texts), _MIN_HASHES), np.iinfo(np.int64).max)
+    for column, factors in zip(least.T, np.random.default_rng(0).integers(2**63, size=(_MIN_HASHES, _SHINGLE_WORDS))):
+        np.minimum.at(column, text, sum(map(np.multiply, shingles, factors)))
+    return [_term_lists(words), matrix_rows(least)]
+
+
+def _originals(examples: DataFrame) -> DataFrame:
+    """The examples that copy no earlier one with their label."""
+    families = examples.selectExpr("doc_id", "label", "posexplode(min_hashes)").groupBy("label", "pos", "col")
+    firsts = families.agg(F.expr("min(doc_id) AS doc_id")).groupBy("doc_id").count()
+    return firsts.where(f"count = {_MIN_HASHES}").selectExpr("doc_id", "true AS is_original")
+
+
+def _term_lists(words: Words, only: np.ndarray | None = None) -> pa.Array:
+    """The distinct 32-bit hashes of each text's words and stems; if given, `only` those."""
+    (distinct, codes), text = words.coded(), owners_of(words.bounds)
+    lengths, keys = pc.binary_length(distinct).to_numpy(), []
+    for cut in (0, *STEM_BYTES):
+        stems = (pc.binary_slice(distinct, 0, cut) if cut else distinct).dictionary_encode()
+        hashes = _hashes(stems.dictionary, seed=cut)[stems.indices]
+        used = ((lengths > cut) & (only is None or np.isin(hashes.view(np.int32), only)))[codes]
         keys.append(text[used] << 32 | hashes[codes[used]])
     keys = np.sort(np.concatenate(keys))
     keys = keys[np.diff(keys, prepend=-1) > 0]
-    return pa.ListArray.from_arrays(bounds_of(np.bincount(keys >> 32, minlength=len(texts))), keys.astype(np.int32))
+    bounds = bounds_of(np.bincount(keys >> 32, minlength=len(words.counts)))
+    return pa.ListArray.from_arrays(bounds, keys.astype(np.int32))
 
 
 def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
@@ -171,21 +200,26 @@ def _unpack(bits: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def _evidence(toxic: np.ndarray, n: np.ndarray, all_toxic: float, total: float) -> np.ndarray:
     """The G statistic of being among `n` of `total` examples against being toxic (Dunning, 1993)."""
 
-    def log_likelihood(hits, trials):
-        return sum(sign * count * np.log(np.maximum(count, 1.0)) for sign, count in ((1, hits), (1, trials - hits), (-1, trials)))
+    def fit(hits, trials):
+        hit, missed, tried = (count * np.log(np.maximum(count, 1.0)) for count in (hits, trials - hits, trials))
+        return hit + missed - tried
 
-    return 2 * (log_likelihood(toxic, n) + log_likelihood(all_toxic - toxic, total - n) - log_likelihood(all_toxic, total))
+    return 2 * (fit(toxic, n) + fit(all_toxic - toxic, total - n) - fit(all_toxic, total))
 
 
-def _telling_terms(uses: DataFrame, total: int, toxic: int, max_terms: int) -> np.ndarray:
+def _telling_terms(uses: DataFrame, totals: Row, max_terms: int) -> np.ndarray:
+    """The terms that go with toxicity. They rank by originals, or one much-copied text would crowd out the rest."""
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence = _evidence(batch["toxic"].to_numpy(), batch["n"].to_numpy(), toxic, total)
-            yield pa.record_batch({"term": batch["term"], "evidence": evidence})
-
-    suspect = uses.where(f"toxic * {total} > n * {toxic}").mapInArrow(weigh, "term int, evidence double")
-    best = suspect.where(f"evidence >= {_TERM_EVIDENCE}").orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return best.toArrow()["term"].to_numpy()
+            evidence, merit = (
+                _evidence(batch[toxic].to_numpy(), batch[n].to_numpy(), totals[toxic], totals[n])
+                for toxic, n in (("toxic", "n"), ("toxic_originals", "originals"))
+            )
+            yield pa.record_batch({"term": batch["term"], "merit": merit}).filter(evidence >= _TERM_EVIDENCE)
+
+    suspect = uses.where(f"toxic * {totals.n} > n * {totals.toxic}").mapInArrow(weigh, "term int, merit double")
+    return suspect.orderBy(F.desc("merit"), "term").limit(max_terms).toArrow()["term"].to_numpy()
 
 
 def _in_telling_pairs(bits: np.ndarray, labels: np.ndarray, columns: np.ndarray) -> np.ndarray:
