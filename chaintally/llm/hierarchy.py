@@ -13,7 +13,9 @@ def sum_arrays(column: str, width: int) -> Column:
     return F.array(*(F.sum(F.col(column)[place]) for place in range(width)))
 
 
-def with_priors(rows: DataFrame, groups: DataFrame, strengths: Mapping[str, float], overall: Sequence[float]) -> DataFrame:
+def with_priors(
+    rows: DataFrame, groups: DataFrame, strengths: Mapping[str, float], overall: Sequence[float]
+) -> DataFrame:
     """`rows`, whose `evidence` is an array of probabilities, with such an array `LEVEL_prior` for every level.
 
     `strengths` names the level columns from the widest to the narrowest. `groups` has the `members` and the summed
@@ -39,7 +41,8 @@ def with_priors(rows: DataFrame, groups: DataFrame, strengths: Mapping[str, floa
     for level, (members, mass), (own_members, own_mass) in zip(levels, counted, [*counted[1:], ("1", "evidence")]):
         strength = f"{float(strengths[level])!r}D"
         shrunk = f"""transform({prior}, (above, i) -> IF({level} IS NULL, above,
-            (greatest({mass}[i] - {own_mass}[i], 0) + {strength} * above) / ({members} - {own_members} + {strength})))"""
+            (greatest({mass}[i] - {own_mass}[i], 0) + {strength} * above)
+            / ({members} - {own_members} + {strength})))"""
         prior = f"{level}_prior"
         joined = joined.withColumn(prior, F.expr(shrunk))
     return joined.drop(*totals.columns)

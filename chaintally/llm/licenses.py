@@ -80,7 +80,8 @@ class TemplateIndex:
         places = np.flatnonzero(np.isin(hashes, self._fingerprints))
         owners = np.searchsorted(words.bounds, places, side="right") - 1
         diagonals: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for text, place, found in zip(owners.tolist(), (places - words.bounds[owners]).tolist(), hashes[places].tolist()):
+        hits = zip(owners.tolist(), (places - words.bounds[owners]).tolist(), hashes[places].tolist())
+        for text, place, found in hits:
             for template, template_place in self._postings[found]:
                 diagonals[text][template].append(place - template_place)
 

@@ -52,7 +52,7 @@ class QualityModel:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
-    """Learn what `labels` (doc_id, label) marks 1, from a sample of at most `max_examples`. With none, odds are even."""
+    """Learn what `labels` (doc_id, label) marks 1, from at most `max_examples` of them. With none, odds are even."""
     sample = labelled_texts(docs, labels, max_examples)
     examples = map_texts(sample, lambda texts: [matrix_rows(_features(Words.of(texts)))], "features array<double>")
     examples = examples.toArrow().sort_by("doc_id")
@@ -105,12 +105,14 @@ def score_quality(
     Null and empty texts score near 0. A score of at least `threshold` is kept. Repeated rows each count, null ids
     are passed on, and other columns are ignored.
     """
+
+    def weigh(texts: pa.Array) -> list[pa.Array]:
+        return [matrix_rows(model.probabilities(texts)[:, None])]
+
     path = F.when(F.col("host").isNotNull(), F.col("path")).alias("path")
     placed = rows.select(F.struct(*ids).alias("ids"), "text", "host", path)
     with Scratch(rows.sparkSession) as scratch:
-        read = scratch.keep(
-            map_texts(placed, lambda texts: [matrix_rows(model.probabilities(texts)[:, None])], "evidence array<double>")
-        )
+        read = scratch.keep(map_texts(placed, weigh, "evidence array<double>"))
         sites = scratch.keep(
             read.groupBy("host", "path").agg(
                 F.count("*").alias("members"),

@@ -102,3 +102,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice or text in every document; a document without any has one row of nulls."""
     return scan_licenses(read_corpus(spark, data_dir, "documents")).select("doc_id", F.inline_outer("matches"))
+
+
+QUERIES = (
+    embedding_neighbours,
+    quality_scores,
+    source_mix,
+    language_model_scores,
+    languages,
+    quality_verdicts,
+    simhash_components,
+    toxicity_scores,
+    packed_pieces,
+    license_matches,
+)

@@ -97,7 +97,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, block_size: int, scra
     blocks = scratch.keep(_blocks(distinct, max_distance // 2 + 1, block_size, scratch), numbered=True)
     members = blocks.select("row_id", "members")
     pairs = _block_pairs(blocks, max_distance)
-    pairs = lookup(lookup(pairs, members.toDF("low_id", "low"), ["low_id"]), members.toDF("high_id", "high"), ["high_id"])
+    for side in ("low", "high"):
+        pairs = lookup(pairs, members.toDF(f"{side}_id", side), [f"{side}_id"])
     spread = pairs.select("low", "high").hint("rebalance")
     return spread.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
 

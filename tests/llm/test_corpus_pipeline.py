@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from chaintally.llm import queries
+from chaintally.llm.__main__ import main
 from chaintally.sources.scratch import materialize
 from tests.llm.corpus import prose, table, with_clashes
 from tests.support import assert_same_rows
@@ -86,6 +87,7 @@ def test_query_gives_its_columns_and_all_rows(spark, corpus_dir, query, rows, co
     assert result.schema.simpleString().startswith(f"struct<{columns}") and len(result.collect()) == rows
 
 
-def test_packed_pieces_give_a_null_text_its_end_alone(spark, corpus_dir):
-    piece = queries.packed_pieces(spark, corpus_dir).where(f"doc_id = {NO_LANGUAGE[0]}").drop("sequence_id", "offset")
+def test_command_writes_packed_pieces_in_which_a_null_text_is_its_end_alone(spark, corpus_dir, tmp_path):
+    main(["packed_pieces", "--data", corpus_dir, "--target", f"{tmp_path}/out"])
+    piece = spark.read.parquet(f"{tmp_path}/out").where(f"doc_id = {NO_LANGUAGE[0]}").drop("sequence_id", "offset")
     assert_same_rows(piece, [(NO_LANGUAGE[0], 0, 0, 1, zlib.crc32(bytes(4)))])

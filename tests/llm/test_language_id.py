@@ -33,7 +33,8 @@ def test_each_kind_of_evidence_settles_a_doubtful_text_and_none_overrules_a_clea
         for language in ("aa", "bb")
         for declared, host in ((language.upper(), None), (None, f"{language}.example.com"), (None, f"new.{language}"))
     ]
-    cases += [(prose(chance, 40, "cc"), "aa", "aa.example.com", "cc"), ("שפה שאיש לא למד כאן " * 9, "aa", None, UNDETERMINED)]
+    cases += [(prose(chance, 40, "cc"), "aa", "aa.example.com", "cc")]
+    cases += [("ενα κειμενο σε αγνωστη γλωσσα " * 9, "aa", None, UNDETERMINED)]
     cases += [(text, "aa", "aa.example.com", UNDETERMINED) for text in (None, "", "12 + 3 …")]
     rows = table(spark, ROWS, [(doc_id, *row[:3]) for doc_id, row in enumerate(cases + background)])
 
@@ -45,13 +46,15 @@ def test_each_kind_of_evidence_settles_a_doubtful_text_and_none_overrules_a_clea
 
 def test_odd_rows_each_get_a_verdict(spark, model):
     rows = [(*row, None, None) for row in with_odd_rows(["kati rone"])]
-    found = identify_languages(with_clashes(table(spark, ROWS, rows), "evidence ids suffix language kept"), model).collect()
+    clashing = with_clashes(table(spark, ROWS, rows), "evidence ids suffix language kept")
+    found = identify_languages(clashing, model).collect()
     assert sorted(map(repr, (row.doc_id for row in found))) == sorted(repr(row[0]) for row in rows)
     assert all(0 < row.confidence <= 1 and row.kept is not None for row in found)
 
 
 def test_without_labels_nothing_is_determined_and_no_rows_give_none(spark, model):
-    [row] = identify_languages(table(spark, ROWS, [(1, "ma", "aa", "a.b")]), fit_languages(table(spark, LABELLED, []))).collect()
+    untaught = fit_languages(table(spark, LABELLED, []))
+    [row] = identify_languages(table(spark, ROWS, [(1, "ma", "aa", "a.b")]), untaught).collect()
     assert (row.language, row.kept) == (UNDETERMINED, False)
     assert identify_languages(table(spark, ROWS, []), model).collect() == []
 

@@ -15,7 +15,10 @@ WORDINGS = [(template.license, template.text.replace("[", "").replace("]", ""))
 def matches(spark, texts, **options):
     """Per text, the license, coverage and spanned text of each match."""
     found = sorted(scan_licenses(documents(spark, enumerate(texts)), **options).collect())
-    return [[(hit.license, hit.coverage, text[hit.start : hit.end]) for hit in row.matches] for row, text in zip(found, texts)]
+    return [
+        [(hit.license, hit.coverage, text[hit.start : hit.end]) for hit in row.matches]
+        for row, text in zip(found, texts)
+    ]
 
 
 def test_winnowing_keeps_the_least_hash_of_every_window():
@@ -44,9 +47,11 @@ def test_every_template_is_found_as_itself_with_its_span(spark):
 
 def test_edits_lower_the_coverage_but_a_changed_name_is_no_match(spark):
     whole = next(wording for license_id, wording in WORDINGS if license_id == "MIT")
-    edited = whole.replace("\n", "\n * ").replace("THE AUTHORS OR COPYRIGHT", "ACME").replace("merge, ", "merge, bend, fold, ")
+    edited = whole.replace("THE AUTHORS OR COPYRIGHT", "ACME").replace("merge, ", "merge, bend, fold, ")
+    edited = edited.replace("\n", "\n * ")
     others = ["Released under the Zed License", "Licensed under CC BY-XY 4.0", "all the rights reserved", whole[:400]]
-    [(license_id, coverage, span)], twice, *unmatched = matches(spark, [edited, "All rights reserved. ALL  RIGHTS\nRESERVED", *others])
+    repeated = "All rights reserved. ALL  RIGHTS\nRESERVED"
+    [(license_id, coverage, span)], twice, *unmatched = matches(spark, [edited, repeated, *others])
     assert (license_id, span) == ("MIT", edited[:-1]) and 0.95 < coverage < 1
     assert [span for *_, span in twice] == ["All rights reserved", "ALL  RIGHTS\nRESERVED"]
     assert unmatched == [[]] * len(others)

@@ -61,10 +61,11 @@ def test_gradient_agrees_with_finite_differences(model):
         direction = AttentionModel(SHAPE, model.edges, 0, np.zeros_like(model.parameters))
         direction.weights[part][:] = random_numbers.normal(size=direction.weights[part].shape)
         ahead, behind = (
-            AttentionModel(SHAPE, model.edges, 0, model.parameters + step * direction.parameters).log_probabilities(windows)
+            AttentionModel(SHAPE, model.edges, 0, model.parameters + step * direction.parameters)
             for step in (1e-6, -1e-6)
         )
-        assert model.gradient(windows) @ direction.parameters == pytest.approx((behind - ahead).sum() / 2e-6 / 40, rel=1e-4)
+        slope = (behind.log_probabilities(windows) - ahead.log_probabilities(windows)).sum() / 2e-6 / 40
+        assert model.gradient(windows) @ direction.parameters == pytest.approx(slope, rel=1e-4)
 
 
 def test_attention_learns_to_look_back():
@@ -72,7 +73,8 @@ def test_attention_learns_to_look_back():
     random_numbers = np.random.default_rng(2)
     first = random_numbers.integers(0, 8, 3000)
     tree = SymbolTree(np.ones(33))
-    leaves = tree.leaf_of[np.column_stack([first, *(random_numbers.integers(0, 8, (2, 3000)) + [[8], [16]]), first + 24]).ravel()]
+    between = random_numbers.integers(0, 8, (3000, 2)) + [8, 16]
+    leaves = tree.leaf_of[np.column_stack([first, between, first + 24]).ravel()]
     model = AttentionModel.untrained(Shape(), tree, end=tree.leaf_of[32], seed=0)
     training, held_out = (model.windows(half, np.array([0, 6000])) for half in np.split(leaves, 2))
     optimizer = Adam(model.parameters)
@@ -95,7 +97,7 @@ def test_baseline_is_exact_and_the_model_prefers_held_out_sentences_to_their_wor
     slots = [["The", "A"], ["old", "red", "shy"], ["cat", "dog", "owl"], ["sees", "likes"], ["us.", "them."]]
     texts = [" ".join(chance.choice(slot) for slot in slots * 60) + f" rare{doc_id % 400}" for doc_id in range(600)]
     texts += [" ".join(chance.sample(text.split(), 301)) for text in texts[580:]]
-    rows = [(doc_id, text, doc_id and (580 <= doc_id < 620 or doc_id % 5 == 1)) for doc_id, text in with_odd_rows(texts)]
+    rows = [(key, text, key and (580 <= key < 620 or key % 5 == 1)) for key, text in with_odd_rows(texts)]
     rows = [(doc_id, text, None if held_out is None else bool(held_out)) for doc_id, text, held_out in rows]
 
     docs = with_clashes(table(spark, ROWS, rows), "score stage subwords word n row_id")

@@ -23,7 +23,8 @@ def test_flight_keeps_both_totals_and_every_probability():
 
 
 def test_landing_takes_the_closest_rounding():
-    assert land(np.array([1, 0.5, 0.5, 0.5, 0]), np.array([9.0, 10, 21, 30, 9])).tolist() in ([1, 0, 0, 1, 0], [1, 1, 1, 0, 0])
+    landed = land(np.array([1, 0.5, 0.5, 0.5, 0]), np.array([9.0, 10, 21, 30, 9]))
+    assert landed.tolist() in ([1, 0, 0, 1, 0], [1, 1, 1, 0, 0])
 
 
 def test_other_long_documents_make_up_for_rounding_the_longest():
@@ -47,10 +48,12 @@ def test_weights_go_by_code_point_with_null_last(spark):
 
 def test_mix_meets_capped_targets_and_does_not_depend_on_partitioning(spark):
     chance = random.Random(4)
-    hot = [(doc_id, "hot", 100 + side * spread) for doc_id in range(1500) for spread in [chance.randrange(90)] for side in (1, -1)]
+    spreads = chance.choices(range(90), k=1500)
+    hot = [(doc_id, "hot", 100 + side * spread) for doc_id, spread in enumerate(spreads) for side in (1, -1)]
     rows = [*hot, *[(2000, "copies", 100)] * 900, *((doc_id, None, 50) for doc_id in range(100))]
     rows += [(None, "small", 1000), (2001, "small", None), (2002, "wordless", 0), (2003, "unwanted", 4000)]
-    weights = table(spark, "source string, weight int", [("hot", 4), ("copies", 1), (None, 1), ("small", 9), ("wordless", 1)])
+    weighed = {"hot": 4, "copies": 1, None: 1, "small": 9, "wordless": 1}
+    weights = table(spark, "source string, weight int", weighed.items())
     # Of 600,000 words, two sources take twice their size, and the other 588,000 are shared four to one.
     targets = {"hot": 470_400, "copies": 117_600, None: 10_000, "small": 2000, "wordless": 0, "unwanted": 0}
 

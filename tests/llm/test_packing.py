@@ -46,7 +46,8 @@ def test_sequences_hold_exactly_the_pieces_of_every_row(spark):
     placed = {(row.sequence_id, row.offset): row for row in packed.collect()}
     found, sequences = [], assemble(packed).collect()
     for sequence in sequences:
-        ids, own = np.frombuffer(sequence.ids, "<u4").tolist(), [placed[sequence.sequence_id, at] for at in sequence.offsets]
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        own = [placed[sequence.sequence_id, offset] for offset in sequence.offsets]
         assert [*sequence.offsets, len(ids)] == [0, *accumulate(row.length for row in own)] and len(ids) <= CAPACITY
         found += [(row.doc_id, row.piece, row.start, ids[row.offset : row.offset + row.length]) for row in own]
     assert_same_rows(found, expected)

@@ -44,9 +44,11 @@ def test_doubtful_text_goes_with_its_path_and_host_and_a_sparse_site_is_shrunk(s
 
 
 def test_priors_leave_out_the_row_and_its_own_subgroup(spark):
-    rows = table(spark, "host string, path string, evidence array<double>", [("h", "x", [1.0]), ("h", "x", [0.0]), ("h", "y", [1.0])])
-    groups = table(spark, "host string, path string, members bigint, mass array<double>", [("h", "x", 2, [1.0]), ("h", "y", 1, [1.0])])
-    found = with_priors(rows, groups, {"host": 3, "path": 1}, [0.2]).selectExpr("concat(path, evidence[0])", "path_prior[0]")
+    site = "host string, path string"
+    rows = table(spark, f"{site}, evidence array<double>", [("h", "x", [1.0]), ("h", "x", [0.0]), ("h", "y", [1.0])])
+    groups = table(spark, f"{site}, members bigint, mass array<double>", [("h", "x", 2, [1.0]), ("h", "y", 1, [1.0])])
+    weighed = with_priors(rows, groups, {"host": 3, "path": 1}, [0.2])
+    found = weighed.selectExpr("concat(path, evidence[0])", "path_prior[0]")
     assert_same_rows(found, [("x1.0", 0.2), ("x0.0", 0.7), ("y1.0", 0.32)])
 
 

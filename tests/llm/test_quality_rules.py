@@ -26,7 +26,8 @@ def test_statistics_equal_plain_counts_and_need_neither_python_nor_a_shuffle(spa
     half_repeated = " ".join(["same"] * 30 + [f"w{number}" for number in range(30)])
     rows = with_odd_rows([*repetitive, half_repeated, "a a a", "a a a a", "ab c d a bc d"])
     docs = with_clashes(documents(spark, rows), "words keys n_words rule kept")
-    assert_same_rows(judge(docs, DecisionList()).select("doc_id", *COUNTS), [(key, *counts(text)) for key, text in rows])
+    expected = [(doc_id, *counts(text)) for doc_id, text in rows]
+    assert_same_rows(judge(docs, DecisionList()).select("doc_id", *COUNTS), expected)
 
     plan = plan_of(keep_passing(spark.range(9).selectExpr("string(id) AS text"), DecisionList((("word_length > 9",),))))
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange")) and plan.count("array_remove(split(") == 1
@@ -36,7 +37,8 @@ def test_covering_finds_a_conjunction_and_a_second_rule_and_prunes_what_noise_ad
     chance = random.Random(2)
     points = [(chance.random(), chance.random(), chance.random()) for _ in range(4000)]
     truth = [a > 0.6 and b < 0.5 or c < 0.1 for a, b, c in points]
-    rows = [(*point, bad, bad != (chance.random() < 0.03), number % 3 > 0) for number, (point, bad) in enumerate(zip(points, truth))]
+    noisy = [bad != (chance.random() < 0.03) for bad in truth]
+    rows = [(*points[number], truth[number], noisy[number], number % 3 > 0) for number in range(4000)]
     schema = "a double, b double, c double, truth boolean, bad boolean, grows boolean"
     learned = learn_decision_list(table(spark, schema, rows[:3000]), ["a", "b", "c"])
     held_out = table(spark, schema, rows[3000:])

@@ -46,7 +46,8 @@ def test_components_equal_those_of_all_pairs(spark):
     rows = with_odd_rows([*texts, "five words make a tie"])
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     group = components([value for _, value in prints], all_links({value for _, value in prints}, 4))
-    first = {group[value]: doc_id for doc_id, value in sorted((row for row in prints if row[0] is not None), reverse=True)}
+    named = sorted((row for row in prints if row[0] is not None), reverse=True)
+    first = {group[value]: doc_id for doc_id, value in named}
     assert len(set(group.values())) < len(group)
 
     found = near_duplicates(with_clashes(documents(spark, rows), "fingerprint component component_id"))

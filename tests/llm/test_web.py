@@ -6,7 +6,8 @@ from tests.support import assert_same_rows
 
 
 def test_pages_give_their_content_language_and_site(spark):
-    article = """<HTML class=x LANG='de-AT'><title>t</title><script>let p = "</p>";</script><nav>menu</nav><!-- <p>ad -->
+    article = """<HTML class=x LANG='de-AT'><title>t</title><script>let p = "</p>";</script>
+        <nav>menu</nav><!-- <p>ad -->
         <p>Eins &amp;lt; <b>zwei</b></p><p>1 < 2</p><footer>never closed"""
     pages = [
         (1, "https://user@WWW.Example.de:8080/blog/2020/a?x=/y/", article),
