@@ -6,7 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.plans import admission, incremental, index, maintenance, reporting, serving, sync, transform, unconfirmed
+from chaintally.plans import (
+    admission,
+    incremental,
+    index,
+    maintenance,
+    reporting,
+    serving,
+    sync,
+    transform,
+    unconfirmed,
+)
 from chaintally.queries.catalog import QUERIES, purpose
 from chaintally.session import build_session
 from chaintally.sources import landing

@@ -13,7 +13,8 @@ _MAX_DIGITS = len(str(MAX_COINS * UNITS_PER_COIN - 1))
 
 # The key "value" in any spelling, and a number with an exponent or surplus decimals, which the reader may round.
 _VALUE_KEY = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "value")
-_ROUNDABLE_VALUE = rf'("{_VALUE_KEY}"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d{{{_DECIMALS + 1},}}+))'
+_ROUNDABLE = rf"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d{{{_DECIMALS + 1},}}+)"
+_ROUNDABLE_VALUE = rf'("{_VALUE_KEY}"\s*+:\s*+)({_ROUNDABLE})'
 
 _SCHEMA = f"""struct<
     id: variant,

@@ -32,7 +32,8 @@ def address_rank(ledger: Ledger, steps: int = 10) -> DataFrame:
         base, inflows = 1 / node_count, scratch.keep(nodes.selectExpr("node", "0D AS inflow").limit(0))
         for steps_left in reversed(range(steps)):
             # Until the last step, the addresses that pay nobody matter only through the sum of their scores.
-            passed_on = _pass_on(base, inflows, outlets, relays, inlets.where("out_degree > 0") if steps_left else inlets)
+            needed = inlets.where("out_degree > 0") if steps_left else inlets
+            passed_on = _pass_on(base, inflows, outlets, relays, needed)
             summed = inflows.selectExpr("coalesce(sum(inflow), 0D) AS inflow")
             passed_on, held = in_parallel(spark, partial(scratch.keep, passed_on), summed.first)
             scratch.release(inflows)
@@ -45,7 +46,9 @@ def _score(base: float) -> Column:
     return F.expr("coalesce(inflow, 0D)") + base
 
 
-def _pass_on(base: float, inflows: DataFrame, outlets: DataFrame, relays: DataFrame | None, inlets: DataFrame) -> DataFrame:
+def _pass_on(
+    base: float, inflows: DataFrame, outlets: DataFrame, relays: DataFrame | None, inlets: DataFrame
+) -> DataFrame:
     paid = lookup(outlets, inflows, ["node"], "left")
     pools = paid.groupBy("pool").agg(F.sum(F.col("weight") * _score(base)).alias("pooled"))
     if relays is not None:
@@ -81,6 +84,7 @@ def _numbered(pools: payments.Pools, scratch: Scratch) -> list[DataFrame]:
     )
     nodes = scratch.keep(degrees.where("in_degree + out_degree > 0"), numbered=True).withColumnRenamed("row_id", "node")
     for end in ("pool", "target"):
-        relays = lookup(relays, used.selectExpr(f"pool AS {end}", "row_id"), [end]).drop(end).withColumnRenamed("row_id", end)
+        relays = lookup(relays, used.selectExpr(f"pool AS {end}", "row_id"), [end])
+        relays = relays.drop(end).withColumnRenamed("row_id", end)
     numbered = lookup(sized, nodes, ["address"]).select("node", "pool", "is_outlet", "weight", "out_degree")
     return [nodes, *scratch.keep_all(numbered, relays)]

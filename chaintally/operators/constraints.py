@@ -34,7 +34,8 @@ def verdicts(stored: Staged, offered: Staged) -> DataFrame:
     kinds = stack(*(rows.selectExpr("block_height AS height", f"'{kind}' AS kind") for kind, rows in found.items()))
     counted = kinds.groupBy("height").agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in found))
     first_fault = " ".join(f"WHEN {fault} > 0 THEN '{fault}'" for fault in FAULTS)
-    counted = materialize(counted.selectExpr("*", f"CASE WHEN blocks > 1 THEN 'several_blocks' {first_fault} END AS fault"))
+    fault = f"CASE WHEN blocks > 1 THEN 'several_blocks' {first_fault} END AS fault"
+    counted = materialize(counted.selectExpr("*", fault))
 
     admitted = chain.admit(stored.blocks.select("height").distinct(), counted.where("fault IS NULL").select("height"))
     return counted.join(admitted, "height", "left").selectExpr(

@@ -170,7 +170,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merges.append(merged := scratch.keep(ties.groupBy("node").agg(best)))
             one_end = lookup(ties, merged.toDF("node", "a"), ["node"])
             both_ends = lookup(one_end, merged.toDF("leader", "b"), ["leader"]).where("a != b")
-            edges = kept = scratch.advance(ties, both_ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+            contracted = both_ends.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges = kept = scratch.advance(ties, contracted)
             if edges.isEmpty():
                 break
         components = merges.pop()

@@ -43,7 +43,8 @@ def package_rates(sightings: DataFrame, ledger: Ledger) -> DataFrame:
 def summed_ancestry(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The weights of each `node` and of all that the distinct `links` (node, parent) lead to, each counted once."""
     joints = materialize(links.groupBy("node").count().where("count > 1").select("node"))
-    above_joints = matching(links, joints, unique=True).selectExpr("0 AS origin", "explode(array(node, parent)) AS node")
+    joining = matching(links, joints, unique=True)
+    above_joints = joining.selectExpr("0 AS origin", "explode(array(node, parent)) AS node")
     tangled = graphs.ancestors(above_joints, without(links, joints, unique=True)).select("node")
     # Nodes that run into a cycle don't come back from the climb, and so end up in the core.
     branches = graphs.climb(without(links, tangled, unique=True).join(nodes, "node"), near="seen_at")
@@ -75,7 +76,8 @@ def _prefix_sums(nodes: DataFrame, links: DataFrame) -> DataFrame:
         climbed = stack(climbed, climb(cycles.where("NOT cost.goes_back")))
     heads = without(nodes, climbed.select("node"), unique=True).selectExpr("*", "node AS root")
     terms = stack(heads, climbed, lookup(climbed.select("node", "root"), heads.drop("node"), ["root"]))
-    return materialize(_summed(terms, "node", "root").selectExpr("node", "root AS path", "transactions AS position", *_WEIGHTS))
+    prefixes = _summed(terms, "node", "root")
+    return materialize(prefixes.selectExpr("node", "root AS path", "transactions AS position", *_WEIGHTS))
 
 
 def _summed(terms: DataFrame, *key: str) -> DataFrame:

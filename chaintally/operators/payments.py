@@ -52,7 +52,8 @@ class PaymentGraph:
         paid = materialize(matching(self._receivers, regulars, unique=True))
         widths = paid.groupBy("txid").agg(F.expr("count(*) AS width"))
         paid, paying = (lookup(rows, widths, ["txid"]) for rows in (paid, self._senders))
-        habits = paying.groupBy("sender").agg(F.expr("max_by(txid, struct(width, txid)) AS widest"), _wide_set("circle"))
+        widest = F.expr("max_by(txid, struct(width, txid)) AS widest")
+        habits = paying.groupBy("sender").agg(widest, _wide_set("circle"))
         self._paid, others = materialize_all(
             lookup(paid, paid.groupBy("receiver").agg(_wide_set("audience")), ["receiver"]),
             lookup(paying, habits, ["sender"]).where("txid != widest"),
@@ -120,11 +121,13 @@ class PaymentGraph:
     def _in_circles(self, pairs: DataFrame) -> DataFrame:
         """The payments and their value, for those of the distinct (circle, audience, receiver) that have met."""
         payments = lookup(lookup(pairs, self._meetings, ["circle", "audience"]), self._receivers, ["txid", "receiver"])
-        return payments.groupBy("circle", "receiver").agg(F.expr("count(*) AS tx_count"), total("received").alias("received"))
+        figures = F.expr("count(*) AS tx_count"), total("received").alias("received")
+        return payments.groupBy("circle", "receiver").agg(*figures)
 
     def _own_repeats(self, narrow: DataFrame) -> DataFrame:
         """The pairs that meet in a narrow transaction and elsewhere, with the weight that leaves one edge of them."""
-        pairs = lookup(narrow, self._paid.drop("width"), ["txid"]).groupBy("sender", "circle", "widest", "receiver", "audience")
+        payments = lookup(narrow, self._paid.drop("width"), ["txid"])
+        pairs = payments.groupBy("sender", "circle", "widest", "receiver", "audience")
         met = materialize(pairs.agg(F.expr("count(*) AS payments"), total("received").alias("received")))
         in_widest = self._paid.selectExpr("txid AS widest", "receiver", "struct(1L AS tx_count, received) AS in_widest")
         in_circle = self._in_circles(met.select("circle", "audience", "receiver").distinct()).selectExpr(

@@ -1,7 +1,5 @@
 """A strict merge: only blocks that keep the ledger's keys and connect to it get in, each whole or not at all."""
 
-from pyspark.sql import DataFrame
-
 from chaintally.operators import constraints
 from chaintally.operators.ledger import PublishedLedger
 from chaintally.operators.relational import stack, without

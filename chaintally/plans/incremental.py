@@ -79,7 +79,8 @@ def delete_heights(store: Store, heights: DataFrame) -> None:
         lowest, _ = chain.height_span(heights)
         if lowest is not None:
             removal = Removal(lowest, heights)
-            spare = Staged(store.read("blocks").limit(0), *map(removal.staying, quarantine.set_aside(store, "superseded")))
+            superseded = quarantine.set_aside(store, "superseded")
+            spare = Staged(store.read("blocks").limit(0), *map(removal.staying, superseded))
             with store.change() as change:
                 revise(change, spare.at_heights(f"> {lowest}"), removal)
 
@@ -162,7 +163,8 @@ class _Revision:
         sums = terms.groupBy("txid").agg(
             F.expr("sum(inputs_found) AS inputs_found"), total("inputs_total").alias("inputs_total")
         )
-        return self._exchange("transactions", old.select("txid"), linking.counted_transactions(offered).join(sums, "txid"))
+        completed = linking.counted_transactions(offered).join(sums, "txid")
+        return self._exchange("transactions", old.select("txid"), completed)
 
     def _write_address_rows(
         self, transactions: DataFrame, old_history: DataFrame, known: DataFrame, owners: DataFrame, relinked: Relinked
@@ -196,7 +198,8 @@ class _Revision:
         heights = stack(retotalled, relinked_heights, marked.where("is_gone OR is_cut_off").select("height"))
         staying = marked.where("NOT is_gone").withColumn("next_hash", F.expr("IF(is_cut_off, NULL, next_hash)"))
         heights, blocks = self.scratch.keep_all(
-            heights.distinct(), stack(staying, arrived.join(staying, "block_hash", "left_anti")).select(*arrived.columns)
+            heights.distinct(),
+            stack(staying, arrived.join(staying, "block_hash", "left_anti")).select(*arrived.columns),
         )
 
         nearby = layout.within_span(heights)

@@ -62,7 +62,8 @@ def _txids_at(ledger: Snapshot, staged: Staged, heights: DataFrame, lowest: int)
 def _rows_of(staged: Staged, heights: DataFrame, txids: DataFrame, scratch: Scratch) -> Staged:
     """The blocks at `heights`, and the rows of `txids` in whichever block."""
     # Their heights are found first, from the keys alone, so that the wide rows are read only there.
-    lowest, highest = height_span(matching(staged.transactions, txids, unique=True).selectExpr("block_height AS height"))
+    homes = matching(staged.transactions, txids, unique=True).selectExpr("block_height AS height")
+    lowest, highest = height_span(homes)
     nearby = staged.at_heights("= NULL" if lowest is None else f"BETWEEN {lowest} AND {highest}")
     transactions, inputs, outputs = (matching(rows, txids, unique=True) for rows in nearby[1:])
     return Staged(staged.of_heights(heights).blocks, scratch.keep(transactions), inputs, outputs)

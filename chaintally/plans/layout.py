@@ -54,7 +54,8 @@ def within_span(heights: DataFrame) -> str:
     lowest, highest = chain.height_span(heights)
     if lowest is None:
         return "false"
-    return f"{from_height(lowest)} AND height_bucket <= {highest} div {HEIGHTS_PER_BUCKET} AND block_height <= {highest}"
+    up_to_highest = f"height_bucket <= {highest} div {HEIGHTS_PER_BUCKET} AND block_height <= {highest}"
+    return f"{from_height(lowest)} AND {up_to_highest}"
 
 
 def with_partitions(table: str, rows: DataFrame) -> DataFrame:

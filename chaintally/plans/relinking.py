@@ -68,7 +68,8 @@ class Relinked:
             linking.outputs_of(links).select("txid", "vout", "block_height", "value", "addresses", "sign"),
             linking.spends_of(links).select("txid", "vin", "value", "addresses", "sign"),
         )
-        return legs.groupBy(*legs.drop("sign").columns).agg(F.expr("sum(sign) != 0 AS is_changed"))["txid", "is_changed"]
+        balances = legs.groupBy(*legs.drop("sign").columns).agg(F.expr("sum(sign) != 0 AS is_changed"))
+        return balances.select("txid", "is_changed")
 
 
 def links_of(

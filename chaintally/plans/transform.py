@@ -33,6 +33,7 @@ BLOCK_COLUMNS = (
 )
 BLOCK_COUNTS = ("inputs_count", "outputs_count")
 BLOCK_AMOUNTS = ("inputs_total", "outputs_total")
+BLOCK_FIGURES = (*BLOCK_COUNTS, *BLOCK_AMOUNTS)
 TRANSACTION_COLUMNS = (*linking.TRANSACTION_COLUMNS, "raw_size")
 
 _PLACE = (*linking.CHAIN_ORDER, "txid")
@@ -182,7 +183,8 @@ def with_totals(blocks: DataFrame, transactions: DataFrame, processed: str = "tr
     Blocks that fail the SQL condition `processed` are flagged so, and have no figures yet.
     """
     marked = blocks.selectExpr(*BLOCK_COLUMNS, f"{processed} AS processed")
-    figures = {name: F.expr(f"coalesce({name}, 0)") for name in BLOCK_COUNTS} | {name: or_zero(name) for name in BLOCK_AMOUNTS}
+    figures = {name: F.expr(f"coalesce({name}, 0)") for name in BLOCK_COUNTS}
+    figures |= {name: or_zero(name) for name in BLOCK_AMOUNTS}
     return lookup(marked, crediting.block_totals(transactions), ["height"], "left").select(
         *BLOCK_COLUMNS, *(F.when(F.col("processed"), value).alias(name) for name, value in figures.items()), "processed"
     )
@@ -191,7 +193,7 @@ def with_totals(blocks: DataFrame, transactions: DataFrame, processed: str = "tr
 def adjust_statistics(
     change: Change, terms: DataFrame, scratch: Scratch, unconfirmed_terms: DataFrame | None = None
 ) -> DataFrame:
-    """Add signed terms to the stored statistics, of which only their addresses' buckets are read. Gives the new rows."""
+    """Add signed terms to the stored statistics, reading only their addresses' buckets. Gives the new rows."""
     sides = [crediting.add_figures(side) for side in (terms, unconfirmed_terms) if side is not None]
     differences = scratch.keep(crediting.statistics(*sides))
     if not change.has("stats_addresses"):

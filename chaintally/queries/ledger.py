@@ -132,7 +132,7 @@ def enforce_merge_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = store.read("blocks").join(offered, "height", "left_semi")
     faultless = (f"0L AS {fault}" for fault in constraints.FAULTS)
     return stack(
-        merged.selectExpr("height", "'merged' AS outcome", *faultless, *transform.BLOCK_COUNTS, *transform.BLOCK_AMOUNTS),
+        merged.selectExpr("height", "'merged' AS outcome", *faultless, *transform.BLOCK_FIGURES),
         store.read("quarantined_heights").drop("reason"),
     )
 

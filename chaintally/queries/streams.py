@@ -50,8 +50,7 @@ def follow_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry arriving replies through to the published ledger, across reorganisations. Gives its blocks."""
     ledger = new_store(spark, TEST_CHAIN)
     _backfilled(partial(node.follow_ledger, ledger), read_replies(spark, data_dir), chain=TEST_CHAIN)
-    figures = (*transform.BLOCK_COUNTS, *transform.BLOCK_AMOUNTS)
-    blocks = ledger.read("blocks").select("height", "block_hash", "next_hash", *figures)
+    blocks = ledger.read("blocks").select("height", "block_hash", "next_hash", *transform.BLOCK_FIGURES)
     return readable(blocks.join(transform.rows_per_block(ledger).select("height", "unspent_rows"), "height"))
 
 

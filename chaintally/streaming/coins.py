@@ -30,14 +30,16 @@ def maintain_unspent_set(
     created = linking.decoded(outputs).selectExpr(
         "txid", "vout", "true AS is_unspent", "block_height", "script_pubkey", "value"
     )
+    rows_seen = F.expr("count(*) AS seen")
     states = (
         stack(created, linking.named_outputs(inputs).selectExpr("*", "false AS is_unspent"))
         .groupBy(*linking.OUTPUT_KEY)
-        .agg(F.expr("min(struct(is_unspent, block_height, script_pubkey, value)) AS output"), F.expr("count(*) AS seen"))
+        .agg(F.expr("min(struct(is_unspent, block_height, script_pubkey, value)) AS output"), rows_seen)
     )
 
     def step(change: Change, updated: DataFrame, _: Scratch) -> None:
-        unspent = updated.select("txid", "vout", "output.*").where("is_unspent AND value IS NOT NULL").drop("is_unspent")
+        rows = updated.select("txid", "vout", "output.*")
+        unspent = rows.where("is_unspent AND value IS NOT NULL").drop("is_unspent")
         in_parallel(
             change.spark,
             lambda: change.delete("unspent_outputs", updated.where("seen > 1").select(*linking.OUTPUT_KEY)),
@@ -50,7 +52,9 @@ def maintain_unspent_set(
 def emit_spend_links(store: Store, inputs: DataFrame, outputs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to `spend_links` each pair of an input row and the output row it names, when the later one comes."""
     naming = inputs.where(linking.NAMES_AN_OUTPUT).dropDuplicates([*linking.INPUT_KEY, "block_height"])
-    naming = naming.selectExpr("txid AS input_txid", "vin AS input_vin", "block_height AS input_height", *linking.OUTPOINT)
+    naming = naming.selectExpr(
+        "txid AS input_txid", "vin AS input_vin", "block_height AS input_height", *linking.OUTPOINT
+    )
     named = linking.decoded(outputs).selectExpr(
         "txid AS output_txid", "vout AS output_vout", "block_height AS output_height", "value"
     )
@@ -97,7 +101,8 @@ def _link_in(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scr
         return relinking.Relinked(links.limit(0), links, inputs, outputs)
     nothing = relinking.Removal()
     keys = scratch.keep_all(stack(inputs, outputs).select("txid").distinct(), relinking.named_outpoints(inputs))
-    return relinking.relink(change, relinking.links_of(change, *keys, nothing, scratch), inputs, outputs, nothing, scratch)
+    before = relinking.links_of(change, *keys, nothing, scratch)
+    return relinking.relink(change, before, inputs, outputs, nothing, scratch)
 
 
 def _leg_differences(relinked: relinking.Relinked) -> DataFrame:

@@ -109,7 +109,7 @@ def enforce_merge_constraints(tables):
     def distinct(table):
         return list({repr(row): row for row in tables.rows(table)}.values())
 
-    transactions, inputs, outputs = map(distinct, ("transactions_initial", "transactions_inputs", "transactions_outputs"))
+    transactions, inputs, outputs = (distinct(f"transactions_{name}") for name in ("initial", "inputs", "outputs"))
     stored = {height for height, blocks in tables.by_height.items() if all(block.processed for block in blocks)}
     compared, published, verdicts = set(stored), set(stored), []
     for height in sorted(tables.by_height.keys() - stored):
@@ -117,7 +117,8 @@ def enforce_merge_constraints(tables):
         own = [tx for tx in transactions if tx.block_height == height]
         txids = Counter(tx.txid for tx in transactions if tx.block_height in compared)
         places = Counter(tx.tx_index for tx in own)
-        claims = [(row.block_height, row.output_txid, row.output_vout) for row in inputs if row.block_height in compared]
+        claims = [(row.block_height, row.output_txid, row.output_vout) for row in inputs]
+        claims = [claim for claim in claims if claim[0] in compared]
         named = Counter(claim[1:] for claim in claims if None not in claim)
         faults = (
             sum(txids[tx.txid] > 1 or places[tx.tx_index] > 1 for tx in own),

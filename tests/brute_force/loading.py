@@ -210,7 +210,8 @@ def reorg_catch_up(tables):
     for address in old.keys() - new.keys():
         yield address, 0, 0, 0, 0, None, "deleted"
     for address, values in new.items():
-        yield address, *values, "inserted" if address not in old else "unchanged" if old[address] == values else "updated"
+        action = "inserted" if address not in old else "unchanged" if old[address] == values else "updated"
+        yield address, *values, action
 
 
 def follow_ledger(tables):

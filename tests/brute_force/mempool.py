@@ -80,7 +80,8 @@ def page_ledger_history(tables):
         ]
         by_time = grouped(waiting.get(address, []), lambda leg: (tables.pending[leg.txid].seen_at, leg.txid))
         for (seen_at, txid), legs in sorted(by_time.items()):
-            entries.append((txid, None, None, seen_at, sum(leg.received for leg in legs), sum(leg.sent for leg in legs)))
+            amounts = sum(leg.received for leg in legs), sum(leg.sent for leg in legs)
+            entries.append((txid, None, None, seen_at, *amounts))
         for place, (txid, *entry) in enumerate(entries):
             yield address, txid, place // 25 + 1, place % 25 + 1, *entry
 

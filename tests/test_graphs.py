@@ -30,13 +30,15 @@ def test_ancestors_stop_at_roots_and_go_through_cycles_once(spark):
 def test_furthest_reach_covers_all_ancestors_across_paths_and_cycles(spark):
     chance = random.Random(3)
     places = [(node, node // 10, node % 10 + 1) for node in range(60)]
-    links = {(node, node - 1) for node in range(60) if node % 10} | {(chance.randrange(60), chance.randrange(60)) for _ in range(12)}
+    links = {(node, node - 1) for node in range(60) if node % 10}
+    links |= {(chance.randrange(60), chance.randrange(60)) for _ in range(12)}
     expected = []
     for origin in range(60):
         reached = {origin}
         while further := {parent for node, parent in links if node in reached} - reached:
             reached |= further
-        expected += [(origin, path, position) for path, position in dict(places[node][1:] for node in sorted(reached)).items()]
+        furthest = dict(places[node][1:] for node in sorted(reached))
+        expected += [(origin, path, position) for path, position in furthest.items()]
     found = graphs.furthest_reach(frame(spark, "node parent", links), frame(spark, "node path position", places))
     assert_same_rows(found, expected)
 
@@ -51,7 +53,8 @@ def test_packages_of_a_long_ladder_take_few_rows_per_transaction(spark, monkeypa
     monkeypatch.setattr(scratch, "write_parquet", write_and_count)
     weights = ("1L AS transactions", "id AS size", "CAST(1 AS decimal(30,0)) AS fee", "0L AS unknown_fees")
     nodes = spark.range(rungs).selectExpr("id AS node", "timestamp_seconds(id) AS seen_at", *weights)
-    ladder = frame(spark, "node parent", [(node, node - step) for node in range(rungs) for step in (1, 2) if node >= step])
+    steps = [(node, node - step) for node in range(rungs) for step in (1, 2) if node >= step]
+    ladder = frame(spark, "node parent", steps)
     found = packages.summed_ancestry(nodes, ladder).select("node", "transactions", "size")
     assert_same_rows(found, [(node, node + 1, node * (node + 1) // 2) for node in range(rungs)])
     assert max(sizes) <= 3 * rungs

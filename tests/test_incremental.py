@@ -90,7 +90,8 @@ def test_deleting_heights_equals_a_build_without_their_rows(spark, staged, copy_
 
 def test_catch_up_is_one_commit_that_rewrites_only_what_it_reaches(spark, folder_of, tmp_path, monkeypatch, writes):
     def stage(*blocks, first_id):
-        landed = read_table(spark, folder_of(node_replies=small_chain.replies(*blocks, first_id=first_id)), "node_replies")
+        folder = folder_of(node_replies=small_chain.replies(*blocks, first_id=first_id))
+        landed = read_table(spark, folder, "node_replies")
         return sync.refetch(spark, landed, str(tmp_path), Chain(), lag=3)
 
     ledger = new_store(spark)
@@ -104,7 +105,8 @@ def test_catch_up_is_one_commit_that_rewrites_only_what_it_reaches(spark, folder
     writes.clear()
     index.catch_up(ledger, staging)
     assert ledger.commit == 2
-    [written] = (spark.read.parquet(path) for path, rows in writes if "/transactions/" in path and "raw_tx" in rows.columns)
+    [path] = (path for path, rows in writes if "/transactions/" in path and "raw_tx" in rows.columns)
+    written = spark.read.parquet(path)
     assert_same_rows(written.select("txid"), [(small_chain.txid(name),) for name in ("r2", "t3")])
     fresh = new_store(spark)
     index.catch_up(fresh, staging)
@@ -142,7 +144,8 @@ def test_sightings_published_twice_count_once_and_have_no_place_in_the_chain(spa
     expected = [row for stage, *row in settle_unconfirmed(tables) if stage == "after"]
     assert_same_rows(copy_of_whole.read("stats_addresses"), expected)
     waiting = copy_of_whole.read("transactions").where("block_height IS NULL").collect()
-    assert waiting and all((tx.tx_index, tx.block_time) == (None, tables.pending[tx.txid.hex()].seen_at) for tx in waiting)
+    assert waiting and all(tx.tx_index is None for tx in waiting)
+    assert all(tx.block_time == tables.pending[tx.txid.hex()].seen_at for tx in waiting)
     assert_same_rows(PublishedLedger(copy_of_whole).activity, PublishedLedger(whole).activity)
 
 

@@ -99,7 +99,8 @@ def test_delay_model_learns_from_delays_of_zero_and_predicts_without_a_ceiling(s
     medians = {}
     for name, years in shifted.items():
         store = new_store(spark)
-        delays.predict_delays(store, sightings.withColumn("seen_at", F.expr(f"seen_at + make_ym_interval({years})")), ledger)
+        moved = sightings.withColumn("seen_at", F.expr(f"seen_at + make_ym_interval({years})"))
+        delays.predict_delays(store, moved, ledger)
         medians[name] = median(row.predicted_seconds for row in store.read("predicted_delays").collect())
     assert medians["late"] < 60 and medians["early"] > 50 * 365 * 86_400
 
@@ -121,7 +122,8 @@ def test_change_model_finds_held_out_change_far_better_than_chance(spark, sample
     change.detect_change(store, ledger_of(spark, sample_dir))
     tables, rows = Tables(sample_dir), store.read("change_outputs").collect()
     payments = {row.txid for rivals in tables.claims.values() for row in rivals}
-    assert sorted((row.txid.hex(), row.vout) for row in rows) == sorted(key for key in tables.outputs if key[0] in payments)
+    expected = [key for key in tables.outputs if key[0] in payments]
+    assert_same_rows([(row.txid.hex(), row.vout) for row in rows], expected)
 
     hits, chances = [], []
     for txid, outputs in grouped((row for row in rows if row.data_split == "test"), lambda row: row.txid.hex()).items():
