@@ -9,7 +9,7 @@ The rows are dealt into shards and the queries into blocks. A task indexes one s
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from chaintally.llm.texts import as_matrix, bounds_of
 
 _ROTATION_ROUNDS = 20
-# Gives, for a query and the rows that it may match, candidate rows and their distances.
-Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Gives, for a query's id and vector, the ids of candidates and their distances.
+Search = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -74,21 +74,31 @@ class MultiIndex:
         keys = (substrings + self._table_starts).ravel()
         self._rows = (np.argsort(keys, kind="stable") // self.tables).astype(np.int32)
         self._bounds = bounds_of(np.bincount(keys, minlength=self.tables << substring_bits))
-
-    def probe(self, code: np.ndarray, flipped: int) -> np.ndarray:
-        """The rows that differ from `code` in exactly `flipped` bits of some substring, once for each such.
-
-        Probing with 0 to s flips yields every row within `tables * (s + 1) - 1` bits.
-        """
-        keys = ((code + self._table_starts)[:, None] ^ self._flips[flipped]).ravel()
+        self._last_place = np.empty(len(substrings), np.int32)
+
+    def probe(self, code: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Probe with ever more bits flipped. Each step gives the new rows, and the radius within which none is left."""
+        found = np.empty(0, np.int32)
+        for flipped, flips in enumerate(self._flips):
+            rows = self._postings(code, flips)
+            # Several tables hold a row. Marking places finds the new ones at a cost that ignores the index's size.
+            places = np.arange(len(rows), dtype=np.int32)
+            self._last_place[rows] = places
+            self._last_place[found] = -1
+            new = rows[self._last_place[rows] == places]
+            found = np.concatenate([found, new])
+            yield new, self.tables * (flipped + 1) - 1
+
+    def _postings(self, code: np.ndarray, flips: np.ndarray) -> np.ndarray:
+        keys = ((code + self._table_starts)[:, None] ^ flips).ravel()
         starts, sizes = self._bounds[keys], self._bounds[keys + 1] - self._bounds[keys]
         return self._rows[np.repeat(starts - bounds_of(sizes)[:-1], sizes) + np.arange(sizes.sum())]
 
     def hamming(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(self.substrings[rows] ^ code).sum(axis=1)
+        return np.bitwise_count(self.substrings[rows] ^ code).sum(axis=1, dtype=np.uint16)
 
 
-def _hashed_search(vectors: np.ndarray, k: int, coder: Coder, margin: float) -> Search:
+def _hashed_search(ids: np.ndarray, vectors: np.ndarray, k: int, coder: Coder, margin: float) -> Search:
     index, bits = MultiIndex(coder.substrings(vectors), coder.substring_bits), coder.projection.shape[1]
     lengths = _lengths(vectors - coder.centre)
     shortest, longest = lengths.min(), lengths.max()
@@ -100,34 +110,29 @@ def _hashed_search(vectors: np.ndarray, k: int, coder: Coder, margin: float) ->
         chance = math.acos(np.clip(cosine, -1, 1)) / math.pi
         return bits * chance + margin * math.sqrt(bits * chance * (1 - chance)) + 1
 
-    def search(query: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         code, length, radius = coder.substrings(query[None])[0], _lengths(query - coder.centre), bits
-        unseen, hamming, distances = allowed.copy(), np.full(len(vectors), np.inf), np.full(len(vectors), np.inf)
-
-        def measure(rows: np.ndarray) -> None:
-            distances[rows], hamming[rows] = _lengths(vectors[rows] - query), np.inf
-
-        for flipped in range(coder.substring_bits + 1):
-            hit = np.zeros(len(vectors), bool)
-            hit[index.probe(code, flipped)] = True
-            new = np.flatnonzero(hit & unseen)
-            unseen[new], hamming[new] = False, index.hamming(code, new)
-            # The closest codes so far bound the k-th distance, and with it the radius.
-            measure(new[np.argsort(hamming[new], kind="stable")[: 2 * k]])
-            known = np.sort(distances[distances < np.inf])
-            if len(known) >= k:
-                radius = radius_for(length, known[k - 1])
-            if radius < index.tables * (flipped + 1):
+        retrieved, nearest = [], np.empty(0)
+        for rows, covered in index.probe(code):
+            rows = rows[ids[rows] != query_id]
+            hamming = index.hamming(code, rows)
+            # The closest codes so far bound the k-th distance, and with it the radius. They stay candidates.
+            closest = np.argsort(hamming, kind="stable")[: 2 * k]
+            nearest = np.sort(np.append(nearest, _lengths(vectors[rows[closest]] - query)))[:k]
+            hamming[closest] = 0
+            retrieved.append((rows, hamming))
+            if len(nearest) == k:
+                radius = radius_for(length, nearest[-1])
+            if radius <= covered:
                 break
-        measure(np.flatnonzero(hamming <= radius))
-        rows = np.flatnonzero(distances < np.inf)
-        return rows, distances[rows]
+        within = np.concatenate([rows[hamming <= radius] for rows, hamming in retrieved])
+        return ids[within], _lengths(vectors[within] - query)
 
     return search
 
 
-def _full_scan(vectors: np.ndarray, k: int) -> Search:
-    return lambda query, allowed: (np.flatnonzero(allowed), _lengths(vectors[allowed] - query))
+def _full_scan(ids: np.ndarray, vectors: np.ndarray, k: int) -> Search:
+    return lambda query_id, query: (ids[ids != query_id], _lengths(vectors[ids != query_id] - query))
 
 
 def nearest_neighbours(
@@ -191,7 +196,7 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
 def _search_tiles(
     vectors: DataFrame,
     queries: DataFrame,
-    searcher: Callable[[np.ndarray, int], Search],
+    searcher: Callable[[np.ndarray, np.ndarray, int], Search],
     k: int,
     width: int,
     shards: int,
@@ -210,16 +215,17 @@ def _search_tiles(
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(shard) and len(block):
+            shard = shard.sort_by("vec_id")
             ids = shard["vec_id"].to_numpy()
             # Rows that share an id may crowd others out, so as many more are kept.
             wanted = k + len(ids) - len(np.unique(ids))
-            search = searcher(_matrix(shard, width), wanted)
+            search = searcher(ids, _matrix(shard, width), wanted)
             for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block, width)):
-                rows, distances = search(query, ids != query_id)
-                best = np.lexsort((ids[rows], distances))[:wanted]
-                best = best[np.sort(np.unique(ids[rows[best]], return_index=True)[1])[:k]]
+                candidates, distances = search(query_id, query)
+                best = np.lexsort((candidates, distances))[:wanted]
+                best = best[np.sort(np.unique(candidates[best], return_index=True)[1])[:k]]
                 found["query_id"] += [query_id] * len(best)
-                found["vec_id"] += ids[rows[best]].tolist()
+                found["vec_id"] += candidates[best].tolist()
                 found["score"] += distances[best].tolist()
         return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
 
