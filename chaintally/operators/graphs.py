@@ -28,12 +28,12 @@ def repeat(step: Callable[[DataFrame], DataFrame], rows: DataFrame, times: int)
         return materialize(rows)
 
 
-def climb(links: DataFrame, near: str) -> DataFrame:
+def climb(links: DataFrame, near: str, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Follow each `node`'s one `parent` link to a `root`, a parent without a link of its own.
 
     Other columns are weights of the link, never null, and come back summed over the path. `near` is a
     column, not returned, in which a node and its parent tend to be close. Nodes that run into a cycle are
-    left out.
+    left out. `keep` writes the result.
     """
     grouped = links.repartitionByRange(near, "node").sortWithinPartitions(near).drop(near)
     paths = grouped.withColumnRenamed("parent", "ancestor")
@@ -45,7 +45,7 @@ def climb(links: DataFrame, near: str) -> DataFrame:
             left, before = known.where("NOT at_root").count(), left
             # Each pass brings home at least the node nearest to a root, so only cycles can stall.
             if left in (0, before):
-                return materialize(known.where("at_root").drop("at_root").withColumnRenamed("ancestor", "root"))
+                return keep(known.where("at_root").drop("at_root").withColumnRenamed("ancestor", "root"))
 
 
 def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
@@ -144,13 +144,15 @@ def longest_paths(links: DataFrame, near: str) -> DataFrame:
         while True:
             in_order = unsettled.repartitionByRange(*order).sortWithinPartitions(*order)
             choices = in_order.mapInPandas(measure_parents, in_order.schema).groupBy("node", near).agg(deepest)
-            depths = climb(choices.selectExpr("node", "best.parent", near, "1L AS depth"), near).drop("root")
+            climbed = climb(choices.selectExpr("node", "best.parent", near, "1L AS depth"), near, scratch.keep)
+            depths = climbed.select("node", "depth")
             measured = lookup(unsettled.drop("parent_depth"), depths.toDF("parent", "parent_depth"), ["parent"], "left")
             offers = scratch.advance(offers, lookup(measured.fillna(0, ["parent_depth"]), depths, ["node"]))
+            scratch.release(climbed)
             restless = scratch.keep(offers.where("parent_depth >= depth").select(near).distinct())
-            if restless.isEmpty():
-                return stack(*settled, depths)
             settled.append(materialize(without(offers, restless, unique=True).select("node", "depth").distinct()))
+            if restless.isEmpty():
+                return stack(*settled)
             unsettled = matching(offers, restless, unique=True).drop("depth")
 
 

@@ -69,7 +69,7 @@ def test_longest_paths_take_few_passes_and_leave_settled_groups_alone(spark, mon
     rows = [(node, parent, 0, parent) for node, own in parents.items() for parent in own]
     pairs = [(1000 + 2 * block, 1001 + 2 * block, block, 0) for block in range(1, 21)]
     climb, climbed = graphs.climb, []
-    monkeypatch.setattr(graphs, "climb", lambda links, near: climbed.append(links.count()) or climb(links, near))
+    monkeypatch.setattr(graphs, "climb", lambda links, *rest: climbed.append(links.count()) or climb(links, *rest))
     found = graphs.longest_paths(frame(spark, "node parent block parent_place", rows + pairs), near="block")
     assert_same_rows(found, [(node, depths[node]) for node in parents] + [(node, 1) for node, *_ in pairs])
     assert len(climbed) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
