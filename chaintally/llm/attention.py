@@ -5,6 +5,7 @@ Raffel et al., 2020); a feed-forward layer follows. The next symbol is predicted
 which frequent symbols lie near the root (Morin and Bengio, 2005), so the cost hardly depends on the vocabulary.
 """
 
+import math
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -28,8 +29,8 @@ class Shape:
     stride: int = 24
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.window or self.width < 2:
-            raise ValueError(f"no model has this shape: {self}")
+        if not 0 < self.stride <= self.window or self.width < 2 or self.width % 2:
+            raise ValueError(f"the stride must fit the window, and the width must be even: {self}")
 
 
 class SymbolTree:
@@ -103,6 +104,7 @@ class AttentionModel:
         self.parameters = np.zeros(self._bounds[-1], np.float32) if parameters is None else parameters
         self.weights = self._views(self.parameters)
         self._distances = np.arange(shape.window - shape.stride, shape.window)[:, None] - np.arange(shape.window)
+        self._pairs_of = np.arange(self.padding * shape.width // 2).reshape(self.padding, -1)
 
     @classmethod
     def untrained(cls, shape: Shape, tree: SymbolTree, end: int, seed: int) -> "AttentionModel":
@@ -155,7 +157,7 @@ class AttentionModel:
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray, Weights], None]]:
         """The hidden state before each target, and a function that takes its gradient back to the weights."""
         weights, width, window, stride = self.weights, self.shape.width, self.shape.window, self.shape.stride
-        per_window, row_sums = (len(inputs), stride, -1), np.ones((window, window), self.parameters.dtype)
+        per_window = (len(inputs), stride, -1)
         causal = np.where(self._distances >= 0, np.exp(weights.distance[self._distances]), 0)
 
         keys = weights.embedding.take(inputs, axis=0)
@@ -163,8 +165,10 @@ class AttentionModel:
         queries = (own @ weights.query_key).reshape(per_window)
         attention = _exp(queries @ keys.mT)
         attention *= causal
-        attention /= (attention.reshape(-1, window) @ row_sums).reshape(per_window)
+        # What is gathered is narrower than the window, so it is scaled in place of the attention itself.
+        scale = 1 / _row_sums(attention.reshape(-1, window))
         gathered = (attention @ keys).reshape(-1, width)
+        gathered *= scale
         mixed = gathered @ weights.value
         mixed += own
         hidden = mixed @ weights.feed_forward
@@ -180,8 +184,9 @@ class AttentionModel:
             to_mixed += to_active @ weights.feed_forward.T
             gradient.value[:] = gathered.T @ to_mixed
             to_gathered = (to_mixed @ weights.value.T).reshape(per_window)
+            to_gathered *= scale.reshape(per_window)
             to_scores = to_gathered @ keys.mT
-            to_scores -= ((to_scores * attention).reshape(-1, window) @ row_sums).reshape(per_window)
+            to_scores -= _row_sums(to_gathered.reshape(-1, width) * gathered).reshape(per_window)
             to_scores *= attention
             gradient.distance[:] = np.bincount(self._distances.ravel() % window, to_scores.sum(axis=0).ravel())
             to_queries = (to_scores @ keys).reshape(-1, width)
@@ -190,12 +195,15 @@ class AttentionModel:
             to_keys = attention.mT @ to_gathered
             to_keys += to_scores.mT @ queries
             to_keys[:, -stride:] += to_mixed.reshape(per_window)
-            symbols = inputs.ravel().astype(np.intp)
-            for unit, column in enumerate(to_keys.reshape(-1, width).T):
-                gradient.embedding[:, unit] = np.bincount(symbols, column, self.padding)
+            self._scatter(to_keys, inputs, gradient.embedding)
 
         return hidden, backward
 
+    def _scatter(self, rows: np.ndarray, symbols: np.ndarray, table: np.ndarray) -> None:
+        """Add each row to its symbol's. Seen as complex numbers, they take half as many steps."""
+        pairs = np.result_type(table.dtype, np.complex64)
+        np.add.at(table.view(pairs).ravel(), self._pairs_of.take(symbols, axis=0).ravel(), rows.view(pairs).ravel())
+
 
 class _TreeWalk:
     """The choices that lead to each target. Targets are sorted, so each node takes one slice and one product."""
@@ -224,11 +232,12 @@ class _TreeWalk:
         self._odds[: steps[1]] *= np.diff(model.edges[0]) > 0
 
     def log_probabilities(self) -> np.ndarray:
-        totals = self._odds @ np.ones(_BRANCHES, self._odds.dtype)
+        totals = _row_sums(self._odds).ravel()
         return np.bincount(self._rows, np.log(self._odds.take(self._chosen) / totals), len(self.order))
 
     def backward(self, to_weights: np.ndarray) -> np.ndarray:
-        to_scores = self._odds / (self._odds @ np.ones((_BRANCHES, _BRANCHES), self._odds.dtype))
+        to_scores = self._odds
+        to_scores *= 1 / _row_sums(to_scores)
         to_scores.ravel()[self._chosen] -= 1
         to_hidden = np.zeros_like(self._hidden)
         for node, rows, own_steps in self._visited:
@@ -237,5 +246,21 @@ class _TreeWalk:
         return to_hidden
 
 
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    """A column of the sums. For short rows, a product is several times faster than `sum`."""
+    return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]
+
+
 def _exp(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+    """The odds of the scores, which are overwritten.
+
+    In single precision a score is written straight into the bits of a float (Schraudolph, 1999). That is linear
+    between powers of two, and up to 6% above the exponential; odds are divided by their sum all the same.
+    """
+    np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores)
+    if scores.dtype != np.float32:
+        return np.exp(scores)
+    scores *= 2**23 / math.log(2)
+    bits = scores.astype(np.int32)
+    bits += np.float32(1).view(np.int32)
+    return bits.view(np.float32)

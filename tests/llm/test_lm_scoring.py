@@ -32,7 +32,9 @@ def last_log_probabilities(model, contexts, targets):
     return model.log_probabilities(Windows(np.array(contexts), padded, np.arange(len(targets))))
 
 
-def test_probabilities_of_all_next_symbols_add_up_to_one(model):
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_probabilities_of_all_next_symbols_add_up_to_one(model, precision):
+    model = AttentionModel(SHAPE, model.edges, model.end, model.parameters.astype(precision))
     logs = last_log_probabilities(model, [[5, 9, 200, 3, 3]] * SYMBOLS, np.arange(SYMBOLS))
     assert np.exp(logs).sum() == pytest.approx(1)
 
