@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chaintally.llm.attention import AttentionModel, Shape, SymbolTree, Windows
 from chaintally.llm.optimizer import Adam
-from chaintally.llm.subwords import SharedTokenizer
+from chaintally.llm.subwords import SharedTokenizer, tokenizer_file
 from chaintally.llm.texts import Words, binary_runs, flat_bytes, map_texts, slabs, sum_runs
 from chaintally.operators.relational import lookup
 from chaintally.sources.scratch import Scratch, materialize
@@ -24,7 +24,9 @@ from chaintally.sources.scratch import Scratch, materialize
 # What the baseline adds to every count.
 SMOOTHING = 0.5
 # The larger a slab, the more of its words repeat and are counted or looked up together.
-_WORD_SLAB_BYTES = 8 << 20
+_WORD_SLAB_BYTES = 6 << 20
+# Asking a rank file about a word is cheap, so a short memory does.
+_REMEMBERED_WORDS = 400_000
 _BATCH_TOKENS = 24_576
 _FIRST_BATCH_TOKENS = 3072
 
@@ -97,7 +99,7 @@ def score_documents(
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("doc_id", "coalesce(held_out, true) AS held_out", "make_valid_utf8(text) AS text")
-    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    tokenizer = SharedTokenizer(spark, tokenizer_path or tokenizer_file("byte_bpe_50k.tiktoken"), _REMEMBERED_WORDS)
     with Scratch(spark) as scratch:
         training = docs.where("NOT held_out")
         counts, ends = scratch.keep(count_words(training)), training.count()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chaintally.llm.subwords import SharedTokenizer
+from chaintally.llm.subwords import SharedTokenizer, tokenizer_file
 from chaintally.llm.texts import binary_runs, bounds_of, owners_of, slabs
 from chaintally.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def cut_pieces(
     little-endian unsigned 32-bit integers. A null or empty text is just the end. Every row is cut, so a repeated
     one gives its pieces again, and a null `doc_id` is passed on. Other columns are ignored.
     """
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path or tokenizer_file("byte_bpe_50k.json"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, size=_SLAB_BYTES):

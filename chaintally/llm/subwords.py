@@ -1,13 +1,16 @@
 """Subword ids from a published tokenizer, which is asked about each distinct word only once."""
 
+import base64
 import json
 import os
-from functools import partial
+from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,20 +21,23 @@ REMEMBERED_WORDS = 1 << 20
 LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 64
 _IDS = pa.large_list(pa.uint32())
+# How the GPT-2 family splits a text before it merges bytes. Rank files don't say. A run of white space is bounded
+# here, because one of a million characters would overflow the matcher's stack.
+_SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s{1,65536}(?!\S)|\s"
 
 
-def default_tokenizer_path() -> str:
-    """The byte-level BPE of 50,257 ids in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class SharedTokenizer:
-    """A `tokenizers` file, read where the job is submitted and broadcast, so executors need no copy of it."""
+    """A `tokenizers` file or a `tiktoken` rank file. It is broadcast, so executors need no copy of their own."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
-        self.size = Tokenizer.from_str(definition).get_vocab_size()
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+    def __init__(self, spark: SparkSession, path: str, remembered_words: int = REMEMBERED_WORDS):
+        definition = Path(path).read_text(encoding="utf-8")
+        self.size = len(_load(definition).token_bytes)
+        self._shared = spark.sparkContext.broadcast({"arguments": (definition, remembered_words)})
 
     def encoder(self) -> "Encoder":
         """This worker's encoder. It lives with the broadcast value, so that later tasks profit from its memory."""
@@ -39,7 +45,7 @@ class SharedTokenizer:
         if "encoder" not in shared:
             # Spark already runs a task on every core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["encoder"] = Encoder(shared["definition"])
+            shared["encoder"] = Encoder(*shared["arguments"])
         return shared["encoder"]
 
 
@@ -47,11 +53,7 @@ class Encoder:
     """Gives exactly the tokenizer's ids, with no special tokens added."""
 
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _never_merges_words(json.loads(definition))
-        self._token_bytes = _token_bytes(self._tokenizer)
+        self._encode, self._token_bytes, self._by_word = _load(definition)
         self._limit = remembered_words
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], _IDS)
@@ -95,16 +97,31 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return pa.array((np.array(encode([text.decode()])[0].ids, np.uint32) for text in texts.to_pylist()), _IDS)
-
-
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
-    """The length of each token. A byte-level vocabulary spells a byte as one character."""
-    lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
-    for token_id, added in tokenizer.get_added_tokens_decoder().items():
-        lengths[token_id] = len(added.content.encode())
-    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
+        return pa.array((np.array(self._encode(text.decode()), np.uint32) for text in texts.to_pylist()), _IDS)
+
+
+class _Loaded(NamedTuple):
+    encode: Callable[[str], list[int]]
+    token_bytes: np.ndarray
+    never_merges_words: bool
+
+
+def _load(definition: str) -> _Loaded:
+    if definition.lstrip().startswith("{"):
+        tokenizer, by_word = Tokenizer.from_str(definition), _never_merges_words(json.loads(definition))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # A byte-level vocabulary spells each byte as one character.
+        lengths = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
+        lengths |= {key: len(added.content.encode()) for key, added in tokenizer.get_added_tokens_decoder().items()}
+
+        def encode(text: str) -> list[int]:
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    else:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode, lengths, by_word = encoding.encode_ordinary, {rank: len(token) for token, rank in ranks.items()}, True
+    return _Loaded(encode, np.bincount(list(lengths), list(lengths.values())).astype(np.int64), by_word)
 
 
 def _never_merges_words(definition: dict) -> bool:

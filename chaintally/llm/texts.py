@@ -72,7 +72,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of each run of `values`, without copying them."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    buffers = [None, pa.py_buffer(bounds * np.int64(values.itemsize)), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from chaintally.llm.packing import assemble, best_fit, cut_pieces, pack
-from chaintally.llm.subwords import default_tokenizer_path
+from chaintally.llm.subwords import tokenizer_file
 from tests.llm.corpus import documents, prose, with_clashes, with_odd_rows
 from tests.support import assert_same_rows
 
@@ -32,7 +32,7 @@ def test_piece_that_fits_no_sequence_is_refused(length):
 
 
 def test_sequences_hold_exactly_the_pieces_of_every_row(spark):
-    chance, tokenizer = random.Random(2), Tokenizer.from_file(default_tokenizer_path())
+    chance, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     fitting_exactly = [" a" * (CAPACITY - 1), " a" * CAPACITY]
     rows = with_odd_rows([*fitting_exactly, *(prose(chance, chance.randint(1, 120)) for _ in range(300))])
     expected = []

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chaintally.llm.subwords import Encoder, default_tokenizer_path
+from chaintally.llm.subwords import Encoder, tokenizer_file
 from chaintally.llm.texts import Words, is_alphanumeric, slabs
 from tests.llm.corpus import words_of
 
@@ -37,10 +37,13 @@ def test_slabs_hold_every_row_once_and_never_cut_one():
     assert parts == [["aaa", None, "b" * 50], ["", "ccc"], ["ddd", "eee", "f"]]
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "word_bpe_49k.json"])
 def tokenizer_and_encoder(request):
-    definition = Path(default_tokenizer_path()).with_name(request.param).read_text()
-    return Tokenizer.from_str(definition), Encoder(definition, remembered_words=20)
+    path = Path(tokenizer_file(request.param))
+    tokenizer = Tokenizer.from_file(str(path.with_suffix(".json")))
+    # A rank file has no special tokens.
+    tokenizer.encode_special_tokens = path.suffix == ".tiktoken"
+    return tokenizer, Encoder(path.read_text(), remembered_words=20)
 
 
 @ARBITRARY
