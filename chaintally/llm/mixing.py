@@ -111,12 +111,42 @@ def _settle_block(block: pa.Table) -> pa.Table:
     block = block.sort_by("draw")
     chances, whole = np.modf(block["copies"].to_numpy())
     sizes = block["size"].to_numpy().astype(np.float64)
-    chances = fly(chances, sizes, np.random.default_rng(block["draw"][0].as_py() % 2**64))
+    random = np.random.default_rng(block["draw"][0].as_py() % 2**64)
     if block["lands"][0].as_py():
-        chances = land(chances, sizes)
+        chances = land(fly(round_giants(chances, sizes, random), sizes, random), sizes)
+    else:
+        chances = fly(chances, sizes, random)
     return block.drop_columns(["draw", "block", "lands", "copies"]).append_column("copies", [whole + chances])
 
 
+def round_giants(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide ahead of the flight each document too long for the landing to make up for, and let all others do so.
+
+    That keeps the expected tokens, as far as the others have them, at the cost of the expected documents.
+    """
+    chances = chances.copy()
+    while len(undecided := _longest_first(chances, sizes)) > LANDING_DOCS:
+        giant, others = undecided[0], undecided[1:]
+        if sizes[giant] <= sizes[undecided[1 : LANDING_DOCS // 2]].sum() or not sizes[others].any():
+            break
+        expected, most = chances[others] @ sizes[others], sizes[others].sum()
+        # What the others must give if the giant is left out, and if it is taken.
+        needed = expected + sizes[giant] * (chances[giant] - np.array([0, 1]))
+        given = np.clip(needed, 0, most)
+        taken = np.abs(needed - given).argmin() if (needed != given).any() else int(random.random() < chances[giant])
+        if given[taken] < expected:
+            chances[others] *= given[taken] / expected
+        else:
+            chances[others] = 1 - (1 - chances[others]) * (most - given[taken]) / (most - expected)
+        chances[giant] = taken
+    return chances
+
+
+def _longest_first(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    undecided = np.flatnonzero(chances % 1)
+    return undecided[np.argsort(-sizes[undecided], kind="stable")]
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Settle all but `LANDING_DOCS` of the `chances` at 0 or 1, keeping their sum and their sum weighted by size.
 
@@ -125,9 +155,9 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     sit the flight out: in the landing, only they can make up for rounding one that is far longer than the rest.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero(chances % 1)) > LANDING_DOCS:
+    while len(undecided := _longest_first(chances, sizes)) > LANDING_DOCS:
         # Long documents meet their like: next to two short ones, a long one could hardly move.
-        flying = undecided[np.argsort(-sizes[undecided], kind="stable")][LANDING_DOCS // 2 :]
+        flying = undecided[LANDING_DOCS // 2 :]
         moves = min(len(flying) // 3, len(undecided) - LANDING_DOCS)
         triples = flying[: 3 * moves].reshape(moves, 3)
         direction = np.cross(np.ones(3), sizes[triples])

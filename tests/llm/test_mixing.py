@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from chaintally.llm.mixing import LANDING_DOCS, fly, land, mix, weights_in_turn, word_sizes
+from chaintally.llm.mixing import LANDING_DOCS, fly, land, mix, round_giants, weights_in_turn, word_sizes
 from tests.brute_force.tables import grouped
 from tests.llm.corpus import documents, table, with_clashes, with_odd_rows, words_of
 from tests.support import assert_same_rows
@@ -27,11 +27,13 @@ def test_landing_takes_the_closest_rounding():
     assert landed.tolist() in ([1, 0, 0, 1, 0], [1, 1, 1, 0, 0])
 
 
-def test_other_long_documents_make_up_for_rounding_the_longest():
+@pytest.mark.parametrize("longest", [9000, 25_000])
+@pytest.mark.parametrize("chance", [0.2, 0.5, 0.9])
+def test_the_others_make_up_for_rounding_the_longest_document(longest, chance):
     random_numbers = np.random.default_rng(1)
-    sizes = np.array([9000, 3000, 2500, 2000, 1500, 1000, *random_numbers.integers(50, 600, 60)], float)
-    landed = land(fly(np.full(len(sizes), 0.5), sizes, random_numbers), sizes)
-    assert landed @ sizes == pytest.approx(sizes.sum() / 2, rel=0.005)
+    sizes = np.array([longest, 3000, 2500, 2000, 1500, 1000, *random_numbers.integers(50, 600, 60)], float)
+    chances = round_giants(np.full(len(sizes), chance), sizes, random_numbers)
+    assert land(fly(chances, sizes, random_numbers), sizes) @ sizes == pytest.approx(chance * sizes.sum(), rel=0.005)
 
 
 def test_sizes_count_the_words_of_every_row(spark):
