@@ -12,7 +12,7 @@ from chaintally.functions.money import MONEY, money, per_byte, total
 from chaintally.operators import graphs, mempool
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import flagged, lookup, matching, stack, without
-from chaintally.sources.scratch import materialize
+from chaintally.sources.scratch import materialize, materialize_all
 
 _WEIGHTS = ("transactions", "size", "fee", "unknown_fees")
 
@@ -31,7 +31,7 @@ def package_rates(sightings: DataFrame, ledger: Ledger) -> DataFrame:
     named = mempool.named_by(waiting).selectExpr("txid AS node", "output_txid AS parent").where("node != parent")
     links = materialize(matching(named, nodes.selectExpr("node AS parent")).distinct())
 
-    packages = summed_ancestry(materialize(nodes), links)
+    packages = summed_ancestry(nodes, links)
     return packages.select(
         F.col("node").alias("txid"),
         F.expr("transactions AS package_count"),
@@ -48,8 +48,9 @@ def summed_ancestry(nodes: DataFrame, links: DataFrame) -> DataFrame:
     tangled = graphs.ancestors(above_joints, without(links, joints, unique=True)).select("node")
     # Nodes that run into a cycle don't come back from the climb, and so end up in the core.
     branches = graphs.climb(without(links, tangled, unique=True).join(nodes, "node"), near="seen_at")
-    core, core_links = (without(rows, branches.select("node"), unique=True) for rows in (nodes, links))
-    if not (core_links := materialize(core_links)).isEmpty():
+    inner = (without(rows, branches.select("node"), unique=True) for rows in (nodes, links))
+    core, core_links = materialize_all(*inner)
+    if not core_links.isEmpty():
         prefixes = _prefix_sums(core, core_links)
         reach = graphs.furthest_reach(core_links, prefixes)
         core = materialize(_summed(lookup(reach, prefixes.drop("node"), ["path", "position"]), "node"))

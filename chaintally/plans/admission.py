@@ -17,7 +17,7 @@ def merge_sound_blocks(store: Store, offered: Staged) -> None:
     """
     transform.require_transformed(store)
     with Scratch(store.spark) as scratch, store.change() as change:
-        heights = scratch.keep(without(offered.blocks.select("height").distinct(), store.read("blocks")[["height"]]))
+        heights = scratch.keep(offered.blocks.select("height").subtract(store.read("blocks").select("height")))
         offered = Staged(*scratch.keep_all(*(rows.distinct() for rows in offered.of_heights(heights))))
         verdicts = scratch.keep(constraints.verdicts(_all_rows(store), offered))
         merged, set_aside = verdicts.where("outcome = 'merged'").select("height"), verdicts.where("outcome != 'merged'")
@@ -31,5 +31,5 @@ def merge_sound_blocks(store: Store, offered: Staged) -> None:
 def _all_rows(tables: Snapshot) -> Staged:
     """The staged rows that a ledger was made from, with those that lost to another of their key."""
     ledger = PublishedLedger(tables)
-    counted = (ledger.transactions, ledger.inputs, ledger.all_outputs)
-    return Staged(ledger.blocks, *map(stack, counted, quarantine.set_aside(tables, "superseded")))
+    counted = (ledger.blocks, ledger.transactions, ledger.inputs, ledger.all_outputs)
+    return Staged(*map(stack, counted, quarantine.set_aside(tables, "superseded")))

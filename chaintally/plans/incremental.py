@@ -34,7 +34,7 @@ def merge(store: Store, batch: Staged, batch_number: int) -> bool:
     transform.require_transformed(store)
     if batch_number <= last_batch(store):
         return False
-    blockless, *_ = quarantine.set_aside(store, "no_block")
+    blockless = quarantine.set_aside(store, "no_block").transactions
     admitted = matching(blockless, batch.blocks.selectExpr("height AS block_height"))
     with store.change() as change:
         revise(change, batch._replace(transactions=stack(batch.transactions, admitted)))
@@ -79,10 +79,9 @@ def delete_heights(store: Store, heights: DataFrame) -> None:
         lowest, _ = chain.height_span(heights)
         if lowest is not None:
             removal = Removal(lowest, heights)
-            superseded = quarantine.set_aside(store, "superseded")
-            spare = Staged(store.read("blocks").limit(0), *map(removal.staying, superseded))
+            no_blocks, *superseded = quarantine.set_aside(store, "superseded").at_heights(f"> {lowest}")
             with store.change() as change:
-                revise(change, spare.at_heights(f"> {lowest}"), removal)
+                revise(change, Staged(no_blocks, *map(removal.staying, superseded)), removal)
 
 
 def revise(change: Change, batch: Staged | None, removal: Removal = Removal()) -> None:
@@ -98,9 +97,7 @@ class _Revision:
     def __init__(self, change: Change, batch: Staged | None, removal: Removal, scratch: Scratch):
         self.change, self.ledger, self.removal, self.scratch = change, change.frozen(), removal, scratch
         self.only_removes = batch is None
-        if batch is None:
-            batch = Staged(change.read("blocks"), *quarantine.set_aside(change, "superseded")).at_heights("= NULL")
-        self.batch = transform.prepared(batch)
+        self.batch = transform.prepared(batch or quarantine.set_aside(change, "superseded").emptied())
 
     def apply(self) -> None:
         change, scratch = self.change, self.scratch
@@ -111,13 +108,10 @@ class _Revision:
         known = self._known_transactions(txids, relinked)
         stale, unchanged = known.where("is_changed"), known.where("NOT is_changed").select("txid")
         # Their heights are known by now, so raw bytes and history are read only there.
-        nearby = layout.within_span(_heights_of(stale))
-        old_transactions, old_history = scratch.keep_all(
-            *(
-                matching(self.ledger.read(table, where=nearby), stale.select("txid"), unique=True)
-                for table in ("transactions", "address_history")
-            )
-        )
+        nearby = layout.near_heights(_heights_of(stale))
+        stored = (self.ledger.read(table, where=nearby) for table in ("transactions", "address_history"))
+        outdated = (matching(rows, stale.select("txid"), unique=True) for rows in stored)
+        old_transactions, old_history = scratch.keep_all(*outdated)
         offered = stack(self.removal.staying(old_transactions), self.batch.transactions)
         offered = offered.select(*transform.TRANSACTION_COLUMNS)
 
@@ -179,7 +173,8 @@ class _Revision:
         )
         old_unspent = crediting.unspent_rows(crediting.listings(linking.outputs_of(before)), known)
         new_unspent = crediting.unspent_rows(crediting.listings(linking.outputs_of(after)), owners)
-        stale_txids, stale_outputs = known.where("is_changed")[["txid"]], old_unspent[["txid", "vout"]].distinct()
+        stale_txids = known.where("is_changed").select("txid")
+        stale_outputs = old_unspent.select(*linking.OUTPUT_KEY).distinct()
         history, unspent = in_parallel(
             self.change.spark,
             lambda: self._exchange("address_history", stale_txids, crediting.history_rows(terms, transactions)),
@@ -202,13 +197,10 @@ class _Revision:
             stack(staying, arrived.join(staying, "block_hash", "left_anti")).select(*arrived.columns),
         )
 
-        nearby = layout.within_span(heights)
-        before, after = self.scratch.keep_all(
-            *(
-                matching(tables.read("transactions", where=nearby).drop("raw_tx"), heights.toDF("block_height"), True)
-                for tables in (self.ledger, self.change)
-            )
-        )
+        nearby = layout.near_heights(heights)
+        versions = (tables.read("transactions", where=nearby).drop("raw_tx") for tables in (self.ledger, self.change))
+        touched = heights.toDF("block_height")
+        before, after = self.scratch.keep_all(*(matching(rows, touched, unique=True) for rows in versions))
         linked = chain.with_next_hashes(matching(blocks, heights, unique=True), blocks)
         written = self._exchange("blocks", heights, transform.with_totals(linked, after))
         return [

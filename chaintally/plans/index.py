@@ -54,9 +54,10 @@ def catch_up(ledger: Store, staging: Snapshot) -> None:
 def _txids_at(ledger: Snapshot, staged: Staged, heights: DataFrame, lowest: int) -> DataFrame:
     """The txids that `heights` held or now hold. Each may count at another height afterwards."""
     published = ledger.read("transactions", where=layout.from_height(lowest))
-    superseded, *_ = quarantine.set_aside(ledger, "superseded")
+    superseded = quarantine.set_aside(ledger, "superseded").transactions
     held = stack(*(rows.select("txid", "block_height") for rows in (published, superseded, staged.transactions)))
-    return matching(held.where(f"block_height >= {lowest}"), heights.toDF("block_height"), True)[["txid"]].distinct()
+    tail = held.where(f"block_height >= {lowest}")
+    return matching(tail, heights.toDF("block_height"), unique=True).select("txid").distinct()
 
 
 def _rows_of(staged: Staged, heights: DataFrame, txids: DataFrame, scratch: Scratch) -> Staged:
@@ -64,7 +65,7 @@ def _rows_of(staged: Staged, heights: DataFrame, txids: DataFrame, scratch: Scra
     # Their heights are found first, from the keys alone, so that the wide rows are read only there.
     homes = matching(staged.transactions, txids, unique=True).selectExpr("block_height AS height")
     lowest, highest = height_span(homes)
-    nearby = staged.at_heights("= NULL" if lowest is None else f"BETWEEN {lowest} AND {highest}")
+    nearby = staged.emptied() if lowest is None else staged.at_heights(f"BETWEEN {lowest} AND {highest}")
     transactions, inputs, outputs = (matching(rows, txids, unique=True) for rows in nearby[1:])
     return Staged(staged.of_heights(heights).blocks, scratch.keep(transactions), inputs, outputs)
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.operators import chain
 from chaintally.sources.store import Change
 
 HEIGHTS_PER_BUCKET = 10_000
@@ -49,13 +48,13 @@ def from_height(lowest: int, height: str = "block_height") -> str:
     return f"height_bucket >= {lowest} div {HEIGHTS_PER_BUCKET} AND {height} >= {lowest}"
 
 
-def within_span(heights: DataFrame) -> str:
-    """The condition that reads a table from the lowest to the highest of `heights`."""
-    lowest, highest = chain.height_span(heights)
-    if lowest is None:
+def near_heights(heights: DataFrame) -> str:
+    """The condition that reads a table in the buckets of `heights`, from the lowest to the highest of them."""
+    bucket = _by_height("height")["height_bucket"]
+    buckets, lowest, highest = heights.selectExpr(f"collect_set({bucket})", "min(height)", "max(height)").first()
+    if not buckets:
         return "false"
-    up_to_highest = f"height_bucket <= {highest} div {HEIGHTS_PER_BUCKET} AND block_height <= {highest}"
-    return f"{from_height(lowest)} AND {up_to_highest}"
+    return f"height_bucket IN ({', '.join(map(str, buckets))}) AND block_height BETWEEN {lowest} AND {highest}"
 
 
 def with_partitions(table: str, rows: DataFrame) -> DataFrame:

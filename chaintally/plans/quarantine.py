@@ -66,9 +66,10 @@ def revise(change: Change, contenders: Sequence[DataFrame], removal: Removal, sc
     in_parallel(change.spark, *(partial(judge, rows, *kind) for rows, kind in zip(contenders, _STAGED_ROWS)))
 
 
-def set_aside(ledger: Snapshot, reason: str) -> list[DataFrame]:
-    """The transactions, inputs and outputs that are kept for a reason, as they were staged."""
-    return [ledger.read(table, where=f"reason = '{reason}'").drop("reason") for table, *_ in _STAGED_ROWS]
+def set_aside(ledger: Snapshot, reason: str) -> Staged:
+    """The transactions, inputs and outputs that are kept for a reason, as they were staged, and no blocks."""
+    kept = (ledger.read(table, where=f"reason = '{reason}'").drop("reason") for table, *_ in _STAGED_ROWS)
+    return Staged(ledger.read("blocks").limit(0), *kept)
 
 
 def _mark_superseded(rows: DataFrame, key: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:

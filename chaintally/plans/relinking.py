@@ -79,9 +79,13 @@ def links_of(
 
     Settled links are read once. Without `outpoints` nothing arrives, and those below the removal are left out.
     """
-    tail = " OR ".join(layout.from_height(removal.lowest, f"{side}_block_height") for side in ("input", "output"))
-    links = ledger.read("links", where=f"state != {layout.SETTLED} OR {tail}" if outpoints is None else None)
-    marked = links.selectExpr("*", "false AS is_named") if outpoints is None else flagged(links, outpoints, "is_named")
+    if outpoints is None:
+        tail = " OR ".join(layout.from_height(removal.lowest, f"{side}_block_height") for side in ("input", "output"))
+        links = ledger.read("links", where=f"state != {layout.SETTLED} OR {tail}")
+        marked = links.selectExpr("*", "false AS is_named")
+    else:
+        links = ledger.read("links")
+        marked = flagged(links, outpoints, "is_named")
     for side in ("input", "output"):
         marked = flagged(marked, txids.toDF(f"{side}_txid"), f"{side}_reached")
         marked = removal.by_height(marked, f"{side}_block_height", f"{side}_gone")

@@ -76,7 +76,8 @@ def resume(store: Store, staged: Staged) -> DataFrame:
         def add_rows() -> DataFrame:
             places = scratch.keep(_places(staged.transactions, heights))
             links, txids = store.read("links"), places.select("txid")
-            outputs, spends = (matching(side(links), txids, True) for side in (linking.outputs_of, linking.spends_of))
+            sides = linking.outputs_of(links), linking.spends_of(links)
+            outputs, spends = (matching(rows, txids, unique=True) for rows in sides)
             transactions, (history, unspent) = in_parallel(
                 store.spark,
                 lambda: change.append("transactions", _completed(staged.transactions, places, spends)),

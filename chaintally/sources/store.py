@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from chaintally.sources.files import Folder, write_parquet
 
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 1
 # The stage of a store in which no job has finished yet.
 CREATED = "created"
 

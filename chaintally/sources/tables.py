@@ -44,6 +44,9 @@ class Staged(NamedTuple):
             *(rows.where(f"block_height {condition}") for rows in (self.transactions, self.inputs, self.outputs)),
         )
 
+    def emptied(self) -> "Staged":
+        return Staged(*(rows.limit(0) for rows in self))
+
     def of_heights(self, heights: DataFrame) -> "Staged":
         """The rows at the distinct `heights`."""
         return Staged(
