@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chaintally.llm.subwords import SharedTokenizer, tokenizer_file
 from chaintally.llm.texts import binary_runs, bounds_of, owners_of, slabs
@@ -19,7 +18,7 @@ from chaintally.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
 # Larger slabs than usual, because each costs one look through the encoder's memory.
-_SLAB_BYTES = 8 << 20
+_SLAB_BYTES = 4 << 20
 
 
 def cut_pieces(
@@ -62,24 +61,23 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int =
 
     Pieces are dealt at random into shards of about `shard_pieces`, and each shard is packed on its own. A random
     share has the length distribution of the whole, so it packs nearly as tightly. The draw goes by a row's place
-    in the input, which spreads even repeated rows, and it also breaks ties in length. Other columns are passed
-    on, except those named like the two new ones.
+    in the input, which spreads even repeated rows, and it also breaks ties in length. Only lengths enter a shard;
+    other columns are joined on afterwards, except those named like the two new ones.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    rows = materialize(
-        pieces.selectExpr("length", "xxhash64(monotonically_increasing_id()) AS draw", "struct(*) AS piece")
-    )
+    rows = materialize(pieces.selectExpr("length", "monotonically_increasing_id() AS row_id", "struct(*) AS piece"))
     shards = max(1, math.ceil(rows.count() / shard_pieces))
-    dealt = rows.selectExpr("*", f"pmod(draw, {shards}) AS shard")
+    dealt = rows.selectExpr("row_id", "length", "xxhash64(row_id) AS draw", f"pmod(draw, {shards}) AS shard")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("draw", "ascending")])
         bins, offsets = best_fit(shard["length"].to_numpy().tolist(), capacity)
         sequences = np.array(bins) * shards + shard["shard"][0].as_py()
-        return pa.table({"piece": shard["piece"], "sequence_id": sequences, "offset": offsets})
+        return pa.table({"row_id": shard["row_id"], "sequence_id": sequences, "offset": offsets})
 
-    schema = StructType([dealt.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("shard").applyInArrow(pack_shard, schema).select("piece.*", "sequence_id", "offset")
+    places = dealt.groupBy("shard").applyInArrow(pack_shard, "row_id bigint, sequence_id bigint, offset bigint")
+    # Hashing the places lets the tokens stream past unsorted.
+    return rows.join(places.hint("shuffle_hash"), "row_id").select("piece.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from chaintally.llm.texts import binary_runs, bounds_of, flat_bytes, is_space
 REMEMBERED_WORDS = 1 << 20
 LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 64
-_IDS = pa.large_list(pa.uint32())
+_IDS = pa.list_(pa.uint32())
+_MEMORY = pa.schema({"word": pa.large_binary(), "ids": _IDS})
 # How the GPT-2 family splits a text before it merges bytes. Rank files don't say. A run of white space is bounded
 # here, because one of a million characters would overflow the matcher's stack.
 _SPLIT_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s{1,65536}(?!\S)|\s"
@@ -55,8 +56,7 @@ class Encoder:
     def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self._encode, self._token_bytes, self._by_word = _load(definition)
         self._limit = remembered_words
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], _IDS)
+        self._memory: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
@@ -73,18 +73,20 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(self._words, value_set=distinct)
-        asked, known = places.is_valid(), places.drop_null().to_numpy()
+        memory = pa.Table.from_batches(self._memory, _MEMORY)
+        places = pc.index_in(memory["word"], value_set=distinct)
+        known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(distinct)), known)
-        order = np.empty(len(distinct), np.int64)
+        order = np.empty(len(distinct), np.int32)
         order[np.concatenate([known, new])] = np.arange(len(distinct))
-        ids = pa.concat_arrays([self._ids.filter(asked), self._ask(distinct.take(new))]).take(order)
 
-        # The words that have gone unused for longest are forgotten first.
-        short, idle = pc.less_equal(pc.binary_length(distinct), LONGEST_REMEMBERED), pc.invert(asked)
-        self._words = pa.concat_arrays([distinct.filter(short), self._words.filter(idle)])[: self._limit]
-        self._ids = pa.concat_arrays([ids.filter(short), self._ids.filter(idle)])[: self._limit]
-        return ids
+        words = distinct.take(new)
+        learned = pa.record_batch([words, self._ask(words)], _MEMORY)
+        self._memory.append(learned.filter(pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED)))
+        if len(memory) + len(learned) > self._limit:
+            # Frequent words come early, so it is the later half that is forgotten.
+            del self._memory[len(self._memory) // 2 :]
+        return pa.concat_arrays([*memory["ids"].filter(places.is_valid()).chunks, learned["ids"]]).take(order)
 
     def _ask(self, words: pa.Array) -> pa.Array:
         if not self._by_word:
@@ -94,7 +96,7 @@ class Encoder:
         joined = _word_ends(data)[bounds]
         joined[::_WORDS_PER_CALL] = False
         ids = self._tokenize(binary_runs(data, bounds[~joined])).values
-        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
         return pa.array((np.array(self._encode(text.decode()), np.uint32) for text in texts.to_pylist()), _IDS)
