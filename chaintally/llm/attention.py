@@ -17,7 +17,7 @@ from chaintally.llm.texts import bounds_of, owners_of
 
 _BRANCHES = 16
 # Scores are clipped to this before they are exponentiated, which is cheaper than subtracting each row's highest.
-_MAX_SCORE = np.float32(30)
+_MAX_SCORE = 30
 
 
 @dataclass(frozen=True)
@@ -140,8 +140,8 @@ class AttentionModel:
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log of the probability of each window's targets."""
         hidden, _ = self._attend(windows.inputs)
-        walk = _TreeWalk(self, hidden, windows.targets.ravel())
-        return np.bincount(walk.order // self.shape.stride, walk.log_probabilities(), len(windows.text))
+        logs = _TreeWalk(self, hidden, windows.targets.ravel()).log_probabilities()
+        return logs.reshape(windows.targets.shape) @ np.ones(self.shape.stride)
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the targets."""
@@ -149,10 +149,8 @@ class AttentionModel:
         gradient = self._views(flat)
         hidden, backward = self._attend(windows.inputs)
         walk = _TreeWalk(self, hidden, windows.targets.ravel())
-        to_hidden = np.zeros_like(hidden)
-        to_hidden[walk.order] = walk.backward(gradient.branch)
-        backward(to_hidden, gradient)
-        return flat / len(walk.order)
+        backward(walk.backward(gradient.branch), gradient)
+        return flat / walk.targets
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray, Weights], None]]:
         """The hidden state before each target, and a function that takes its gradient back to the weights."""
@@ -210,40 +208,46 @@ class _TreeWalk:
 
     def __init__(self, model: AttentionModel, hidden: np.ndarray, targets: np.ndarray):
         before_leaf = bounds_of(np.bincount(targets, minlength=model.padding))
-        self.order = np.argsort(targets, kind="stable")[: before_leaf[model.padding]]
-        self._hidden, self._weights = hidden.take(self.order, axis=0), model.weights.branch
+        order = np.argsort(targets, kind="stable")
+        self.targets, self._places = int(before_leaf[model.padding]), np.empty_like(order)
+        self._places[order] = np.arange(len(order))
+        self._hidden = hidden.take(order, axis=0)
 
         cuts = before_leaf[model.edges]
-        visits = cuts[:, -1] - cuts[:, 0]
-        steps, nodes = bounds_of(visits), np.flatnonzero(visits)
+        steps = bounds_of(cuts[:, -1] - cuts[:, 0])
+        scores = np.empty((steps[-1], _BRANCHES), hidden.dtype)
+        branches = np.repeat(np.tile(np.arange(_BRANCHES), len(cuts)), np.diff(cuts).ravel())
+        self._chosen = np.arange(0, scores.size, _BRANCHES) + branches
+        self._shifts, self._visits = cuts[:, 0] - steps[:-1], np.diff(steps)
+        spans = zip(cuts[:, 0].tolist(), cuts[:, -1].tolist(), steps.tolist(), steps[1:].tolist())
         self._visited = [
-            (node, slice(row, row + count), slice(step, step + count))
-            for node, row, step, count in np.stack([nodes, cuts[nodes, 0], steps[nodes], visits[nodes]], 1).tolist()
+            (node, weights, slice(first, end), slice(first_step, end_step))
+            for node, (weights, (first, end, first_step, end_step)) in enumerate(zip(model.weights.branch, spans))
+            if first < end
         ]
-        self._rows = np.arange(steps[-1]) + np.repeat(cuts[:, 0] - steps[:-1], visits)
-        branches = np.repeat(np.tile(np.arange(_BRANCHES), len(cuts)), np.diff(cuts).ravel())
-        self._chosen = np.arange(0, steps[-1] * _BRANCHES, _BRANCHES) + branches
-
-        scores = np.empty((steps[-1], _BRANCHES), hidden.dtype)
-        for node, rows, own_steps in self._visited:
-            np.dot(self._hidden[rows], self._weights[node].T, scores[own_steps])
+        for _, weights, rows, choices in self._visited:
+            self._hidden[rows].dot(weights.T, scores[choices])
         self._odds = _exp(scores)
         # The first node is the one that is filled up with branches that lead nowhere.
         self._odds[: steps[1]] *= np.diff(model.edges[0]) > 0
 
     def log_probabilities(self) -> np.ndarray:
-        totals = _row_sums(self._odds).ravel()
-        return np.bincount(self._rows, np.log(self._odds.take(self._chosen) / totals), len(self.order))
+        """That of each target, and 0 for padding."""
+        logs = np.log(self._odds.take(self._chosen) / _row_sums(self._odds).ravel())
+        rows = np.arange(len(logs)) + np.repeat(self._shifts, self._visits)
+        return np.bincount(rows, logs, len(self._hidden)).take(self._places)
 
     def backward(self, to_weights: np.ndarray) -> np.ndarray:
+        """Fills in the gradient of the branches, and gives that of the hidden states."""
         to_scores = self._odds
         to_scores *= 1 / _row_sums(to_scores)
-        to_scores.ravel()[self._chosen] -= 1
+        np.subtract.at(to_scores.ravel(), self._chosen, to_scores.dtype.type(1))
         to_hidden = np.zeros_like(self._hidden)
-        for node, rows, own_steps in self._visited:
-            np.dot(to_scores[own_steps].T, self._hidden[rows], to_weights[node])
-            to_hidden[rows] += np.dot(to_scores[own_steps], self._weights[node])
-        return to_hidden
+        for node, weights, rows, choices in self._visited:
+            own, total = to_scores[choices], to_hidden[rows]
+            own.T.dot(self._hidden[rows], to_weights[node])
+            total += own.dot(weights)
+        return to_hidden.take(self._places, axis=0)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
