@@ -17,20 +17,13 @@ SLAB_BYTES = 2 << 20
 
 def slabs(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows into parts that hold about `size` bytes of `column`."""
-    _reuse_freed_memory()
     for batch in batches:
         before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         firsts = np.flatnonzero(np.diff(before // size, prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
-
-
-def _reuse_freed_memory() -> None:
-    """Keep numpy's temporary arrays from being mapped and faulted in anew each time, which can cost a third.
-
-    The GNU C library reuses blocks up to the size of the largest that it has seen freed, if that is below 32 MB.
-    """
-    np.empty(31 << 20, np.uint8)
+    # The worker outlives its task, and the stages that follow may need the executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
