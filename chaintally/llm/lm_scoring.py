@@ -37,10 +37,12 @@ class Schedule:
 
     In a stage, every task trains a copy of the model on its own documents, and the copies are averaged (local SGD;
     Stich, 2019). That works only once they have a common start, so the first stage, of about `first_words` words
-    whatever the size of the corpus, is a single task. The learning `rate` falls from stage to stage.
+    whatever the size of the corpus, is a single task, and makes a pass at each of the `first_rates`. After it the
+    learning `rate` falls from stage to stage.
     """
 
     first_words: int = 400_000
+    first_rates: tuple[float, ...] = (0.04, 0.02, 0.005)
     growth: int = 16
     rate: float = 0.02
     seed: int = 0
@@ -216,10 +218,11 @@ def train(encoded: DataFrame, stages: int, vocabulary: int, shape: Shape, schedu
 
     start = AttentionModel.untrained(shape, tree, end, schedule.seed)
     model = SubwordModel(shape, tree.edges, end, start.parameters, leaf_of)
-    for stage in range(stages):
+    first = encoded.where("stage = 0").select("subwords").repartition(1).sortWithinPartitions(F.xxhash64("subwords"))
+    for seed, rate in enumerate(schedule.first_rates, schedule.seed):
+        _train_stage(first, model, _FIRST_BATCH_TOKENS, rate, seed)
+    for stage in range(1, stages):
         rows = encoded.where(f"stage = {stage}").select("subwords")
-        if stage == 0:
-            rows = rows.repartition(1).sortWithinPartitions(F.xxhash64("subwords"))
         batch_tokens = min(_FIRST_BATCH_TOKENS * 3**stage, _BATCH_TOKENS)
         _train_stage(rows, model, batch_tokens, schedule.rate / (stage + 1), schedule.seed)
     return model
