@@ -20,6 +20,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 CLEAN, JUNK, COPIES, NO_LANGUAGE = range(150), range(150, 180), range(180, 190), range(190, 193)
+LONGEST = 20_000
 
 
 def write_folder(spark, folder, **rows):
@@ -32,7 +33,7 @@ def write_folder(spark, folder, **rows):
 def corpus_dir(spark, tmp_path_factory):
     chance = random.Random(1)
     languages = [("aa", "bb")[doc_id % 2] for doc_id in range(193)]
-    texts = [prose(chance, chance.randint(60, 400) if doc_id else 20_000, languages[doc_id]) for doc_id in range(180)]
+    texts = [prose(chance, chance.randint(60, 400) if doc_id else LONGEST, languages[doc_id]) for doc_id in range(180)]
     texts[150:] = [text.replace(" ", " $$$ ") for text in texts[150:]]
     texts += [text.replace(" ", "  ") for text in texts[:10]] + [None, "", "1234 " * 99]
     docs = [(key, text, languages[key], ("a", "b", None)[key % 3], None) for key, text in enumerate(texts)]
@@ -57,8 +58,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus_dir):
     assert {row.doc_id for row in known} == {*CLEAN, *JUNK, *COPIES}
     assert {row.doc_id for row in good} == {*CLEAN, *COPIES}
     assert sorted(row.doc_id for row in unique) == list(CLEAN)
-    words = [sum(len(row.text.split()) for row in rows) for rows in (unique, mixed)]
-    assert words[1] == pytest.approx(1.5 * words[0], rel=0.02) and set(mixed) <= set(unique)
+    sizes, taken = (Counter(row.source for row in rows for _ in row.text.split()) for rows in (unique, mixed))
+    targets = {source: 1.5 * sizes.total() * weight / 8 for source, weight in (("a", 5), ("b", 2), (None, 1))}
+    # Whole documents bring the first source no closer to its target than by repeating its very long one alone.
+    assert 2 * sizes["a"] - LONGEST < targets["a"] < sizes["a"] + LONGEST == taken["a"]
+    assert all(taken[source] == pytest.approx(targets[source], rel=0.005) for source in ("b", None))
+    assert set(mixed) <= set(unique)
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
     assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in packed)
     assert_same_rows(corpus_pipeline.run(spark, corpus_dir)["doc_id", "ids_crc32"], results[-1]["doc_id", "ids_crc32"])
