@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chaintally.plans import reporting, serving, transform
+from chaintally.plans import reporting, serving, transform, unconfirmed
 from chaintally.queries.catalog import QUERIES
 from chaintally.queries.support import new_store
 from chaintally.sources.store import ManifestMismatch
@@ -19,6 +19,8 @@ BRUTE_FORCE = public_functions("tests.brute_force", first_parameter="tables")
 def ledger(spark, odd_dir):
     store = new_store(spark)
     transform.build_ledger(store, read_staged(spark, odd_dir))
+    # Only the whole histories may show these.
+    unconfirmed.publish_sightings(store, read_table(spark, odd_dir, "mempool_sightings"))
     return store
 
 
