@@ -1,8 +1,12 @@
 """Gradient descent for the models that are trained in numpy."""
 
+from collections import deque
+from collections.abc import Callable, Sequence
+
 import numpy as np
 
 _MOMENTUM, _MEMORY, _FLOOR = 0.9, 0.99, 1e-8
+_HISTORY, _HALVINGS, _LEAST_GAIN = 12, 40, 1e-4
 
 
 class Adam:
@@ -22,3 +26,46 @@ class Adam:
         self._square += (1 - _MEMORY) * (gradient * gradient - self._square)
         rate *= (1 - _MEMORY**self._steps) ** 0.5 / (1 - _MOMENTUM**self._steps)
         self._parameters -= rate * self._mean / (np.sqrt(self._square) + _FLOOR)
+
+
+def minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, prices: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Descend on `objective`, a value and its gradient, plus `prices @ abs(point)`, until no slope exceeds `tolerance`.
+
+    A priced coordinate stops at 0 rather than change its sign in one step (OWL-QN; Andrew and Gao, 2007).
+    """
+    (value, gradient), history, priced = objective(point), deque(maxlen=_HISTORY), prices > 0
+    while True:
+        slope = gradient + np.where(point == 0, -gradient.clip(-prices, prices), prices * np.sign(point))
+        if np.abs(slope).max() <= tolerance:
+            return point
+        direction, signs = -_newton_step(slope, history), np.sign(np.where(point == 0, -slope, point))
+        for halvings in range(_HALVINGS):
+            moved = point + direction / 2**halvings
+            moved[priced & (moved * signs <= 0)] = 0
+            new_value, new_gradient = objective(moved)
+            gain = value - new_value + prices @ (np.abs(point) - np.abs(moved))
+            if gain > _LEAST_GAIN * abs(slope @ (point - moved)):
+                break
+        else:
+            return point
+        step, turn = moved - point, (new_gradient - gradient) * (moved != point)
+        if step @ turn > 0:
+            history.append((step, turn))
+        point, value, gradient = moved, new_value, new_gradient
+
+
+def _newton_step(slope: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """`slope` over the curvature that past steps and their changes of gradient suggest (Nocedal, 1980)."""
+    if not history:
+        return slope / np.linalg.norm(slope)
+    shares = []
+    for step, turn in reversed(history):
+        shares.append(step @ slope / (step @ turn))
+        slope = slope - shares[-1] * turn
+    step, turn = history[-1]
+    slope = slope * (step @ turn / (turn @ turn))
+    for (step, turn), share in zip(history, reversed(shares)):
+        slope = slope + (share - turn @ slope / (step @ turn)) * step
+    return slope

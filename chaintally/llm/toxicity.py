@@ -12,32 +12,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.llm.labelled import labelled_texts
-from chaintally.llm.optimizer import Adam
-from chaintally.llm.texts import Words, bounds_of, is_alphanumeric, map_texts, matrix_rows, owners_of
-from chaintally.sources.scratch import Scratch
+from chaintally.llm.optimizer import minimize
+from chaintally.llm.presence import Presence
+from chaintally.llm.texts import Words, binary_runs, bounds_of, flat_bytes, is_alphanumeric, map_texts, owners_of
 
 # A word also counts as its beginnings of these lengths, so that what is learned of one inflection holds for others.
 STEM_BYTES = (4, 5, 7)
-# The G statistic that a term must reach against the label (p < 0.0001), and that a pair must add to its terms'.
-_TERM_EVIDENCE, _PAIR_EVIDENCE = 15.0, 30.0
-# Among this many of the commonest terms, pairs are sought that matter although neither term does alone.
-_PAIRED_TERMS = 512
-# Texts are taken for copies of each other if they share any of this many least hashes of their word shingles.
-_MIN_HASHES, _SHINGLE_WORDS = 3, 5
-_BLOCK_DOCS = 256
-_STEPS, _RATE = 1200, 0.08
+# The G statistic against the label that a pair must add to its terms'.
+_PAIR_EVIDENCE = 30.0
 # The Gaussian priors of weights and factors, as penalties on the summed loss.
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.01, 0.5
-_COUNTS = (
-    "count(*) AS n",
-    "count_if(label = 1) AS toxic",
-    "count(is_original) AS originals",
-    "count_if(label = 1 AND is_original) AS toxic_originals",
-)
+# The odds, before any text is seen, that a term has nothing to do with the label.
+_IDLE_ODDS = 30.0
+# A fit ends when the penalised, summed loss is this flat along every parameter.
+_TOLERANCE = 0.02
+# So many terms may join a fit in one pass, or as many as it has. Passes go on until none is left that would help.
+_LEAST_INTAKE = 256
+_BLOCK_DOCS = 1024
 
 
 @dataclass(frozen=True)
@@ -47,23 +41,31 @@ class FactorizationMachine:
     terms: np.ndarray
     parameters: np.ndarray
 
+    @property
+    def _paired(self) -> np.ndarray:
+        return self.parameters[:-1, 1:].any(axis=1)
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        blocks = _presence(_term_lists(_words_of(texts), self.terms), self.terms)
-        return np.concatenate([self._predict(present.astype(np.float64))[0] for present in blocks])
+        return _logistic(self.log_odds(Presence.of(_term_lists(_words_of(texts), self.terms), self.terms))[0])
 
-    def _predict(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability for each row of 0s and 1s, and its summed factors."""
+    def log_odds(self, present: Presence | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log odds for each row of 0s and 1s, and its summed factors."""
         weights, factors, bias = self.parameters[:-1, 0], self.parameters[:-1, 1:], self.parameters[-1, 0]
-        sums = present @ factors
-        log_odds = bias + present @ (weights - (factors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2
-        return (1 + np.tanh(log_odds / 2)) / 2, sums
-
-    def gradient(self, present: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The gradient of the mean log loss."""
-        probabilities, sums = self._predict(present)
-        errors = (probabilities - labels) / len(labels)
+        sums = present[:, self._paired] @ factors[self._paired]
+        return bias + present @ (weights - (factors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2, sums
+
+    def loss(self, present: Presence | np.ndarray, labels: np.ndarray) -> float:
+        """The mean log loss."""
+        return np.logaddexp(0, self.log_odds(present)[0] * (1 - 2 * labels)).mean()
+
+    def gradient(self, present: Presence | np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The gradient of the mean log loss, by the bias, all weights, and the factors of terms that have any."""
+        log_odds, sums = self.log_odds(present)
+        errors = (_logistic(log_odds) - labels) / len(labels)
         gradient = np.zeros_like(self.parameters)
-        gradient[:-1] = present.T @ np.column_stack([errors, errors[:, None] * sums])
+        gradient[:-1, 0] = errors @ present
+        if self._paired.any():
+            gradient[np.flatnonzero(self._paired), 1:] = ((errors * sums.T) @ present[:, self._paired]).T
         gradient[:-1, 1:] -= gradient[:-1, :1] * self.parameters[:-1, 1:]
         gradient[-1, 0] = errors.sum()
         return gradient
@@ -79,73 +81,109 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 50_000,
-    max_terms: int = 2048,
-    factors: int = 8,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, factors: int = 8, seed: int = 0
 ) -> FactorizationMachine:
     """Learn what `labels` (doc_id, label) marks 1, from a sample of at most `max_examples`. With none, odds are even.
 
-    Only terms that bear on the label get parameters: at most `max_terms` that do alone, and common ones that do in
-    pairs. Without that, the pairs of a long text's thousands of terms would drown the few that matter.
+    Every term of the sample has a weight, which only the penalties shrink. Factors go to the terms of telling pairs,
+    which are sought among all terms: with factors for all, the pairs of a long text's thousands of terms would drown
+    the few that matter. The model lists the terms whose parameters aren't all 0.
     """
-    with Scratch(docs.sparkSession) as scratch:
-        sample = labelled_texts(docs, labels, max_examples)
-        examples = scratch.keep(map_texts(sample, _terms_and_min_hashes, "terms array<int>, min_hashes array<bigint>"))
-        marked = examples.join(F.broadcast(_originals(examples)), "doc_id", "left")
-        totals = marked.selectExpr(*_COUNTS).first()
-        uses = marked.selectExpr("label", "is_original", "explode(terms) AS term").groupBy("term")
-        uses = scratch.keep(uses.agg(*map(F.expr, _COUNTS)).where("n > 1"))
-        telling = _telling_terms(uses, totals, max_terms)
-        common = uses.orderBy(F.desc("n"), "term").limit(_PAIRED_TERMS).toArrow()["term"].to_numpy()
-        candidates = np.union1d(telling, common)
-        bits, targets = _collect_bits(examples, candidates)
-
-    pairable = np.flatnonzero(np.isin(candidates, common))
-    chosen = np.union1d(np.flatnonzero(np.isin(candidates, telling)), _in_telling_pairs(bits, targets, pairable))
+    terms, present, targets = _collect(labelled_texts(docs, labels, max_examples))
+    pa.default_memory_pool().release_unused()
+    bias = np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1))
+    model = FactorizationMachine(terms[:0], np.array([[bias]]))
+    if not 0 < targets.sum() < len(targets):
+        return model
     random = np.random.default_rng(seed)
-    model = FactorizationMachine(candidates[chosen], np.zeros((len(chosen) + 1, factors + 1), np.float32))
-    model.parameters[:-1, 1:] = random.normal(0, 0.02, (len(chosen), factors))
-    model.parameters[-1, 0] = np.log((totals.toxic + 1) / (totals.n - totals.toxic + 1))
-    if len(chosen):
-        _descend(model, bits, targets, chosen, random)
-    return model
+    paired = terms[:0]
+    while True:
+        model, errors = _fit_all_terms(model, terms, present, targets)
+        found = np.setdiff1d(terms[_in_telling_pairs(docs.sparkSession, present, targets, errors)], paired)
+        if not len(found):
+            return model
+        model, paired = _with_terms(model, found, factors), np.union1d(paired, found)
+        model.parameters[np.searchsorted(model.terms, found), 1:] = random.normal(0, 0.02, (len(found), factors))
+
+
+def _collect(sample: DataFrame) -> tuple[np.ndarray, Presence, np.ndarray]:
+    """The ascending terms of the sample, which of them each example holds, at 4 bytes apiece, and the labels."""
+    examples = map_texts(sample, lambda texts: [_term_lists(_words_of(texts))], "terms array<int>")
+    examples = examples.toArrow().sort_by("doc_id")
+    terms = np.sort(np.asarray(pc.unique(pc.list_flatten(examples["terms"]))))
+    pa.default_memory_pool().release_unused()
+    return terms, Presence.of(examples["terms"], terms), examples["label"].to_numpy().astype(np.float64)
+
+
+def _with_terms(model: FactorizationMachine, added: np.ndarray, factors: int) -> FactorizationMachine:
+    """The same model, with rows of 0s for the `added` terms and room for so many `factors`."""
+    terms = np.union1d(model.terms, added)
+    parameters = np.zeros((len(terms) + 1, factors + 1))
+    parameters[np.append(np.searchsorted(terms, model.terms), -1), : model.parameters.shape[1]] = model.parameters
+    return FactorizationMachine(terms, parameters)
+
+
+def _fit_all_terms(
+    model: FactorizationMachine, terms: np.ndarray, present: Presence, labels: np.ndarray
+) -> tuple[FactorizationMachine, np.ndarray]:
+    """The model that no further term would improve, and its error for each example.
+
+    A weight stays 0 while its slope is within its price. So a descent need only see the other terms, and all that it
+    left out are looked at again after it (Perkins, Lacker and Theiler, 2003).
+    """
+    uses = np.ones(len(labels)) @ present
+    prices = _prices(uses, _evidence(labels @ present, uses, labels.sum(), len(labels)))
+    entering = None
+    while True:
+        listed = np.zeros(len(terms), bool)
+        listed[np.searchsorted(terms, model.terms)] = True
+        own = present[:, listed]
+        fitted = _descend(model, own, labels, prices[listed])
+        errors = _logistic(fitted.log_odds(own)[0]) - labels
+        settled = entering is not None and np.array_equal(fitted.parameters, model.parameters)
+        used = fitted.parameters[:-1].any(axis=1)
+        model = FactorizationMachine(fitted.terms[used], fitted.parameters[np.append(used, True)])
+
+        excess = np.abs(errors @ present) - prices
+        entering = np.flatnonzero(~listed & (excess > 2 * _TOLERANCE))
+        if settled or not len(entering):
+            return model, errors
+        entering = entering[np.argsort(-(excess[entering] ** 2) / uses[entering], kind="stable")]
+        intake = max(_LEAST_INTAKE, len(model.terms))
+        model = _with_terms(model, terms[entering[:intake]], model.parameters.shape[1] - 1)
+
+
+def _prices(uses: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """What each weight pays for its size, so that the many idle terms of a long text don't add up (Zou, 2006).
+
+    A price grows with the root of the term's uses, as a slope that is due to chance does, and fades with its evidence.
+    """
+    return np.sqrt(uses / (1 + evidence)) * _logistic(np.log(_IDLE_ODDS) - evidence / 2)
 
 
 def _descend(
-    model: FactorizationMachine, bits: np.ndarray, labels: np.ndarray, columns: np.ndarray, random: np.random.Generator
-) -> None:
-    penalty = np.zeros_like(model.parameters)
-    penalty[:-1, 0], penalty[:-1, 1:] = _WEIGHT_PENALTY / len(labels), _FACTOR_PENALTY / len(labels)
-    optimizer = Adam(model.parameters)
-    for step in range(_STEPS):
-        rows = random.choice(len(labels), min(len(labels), _BLOCK_DOCS), replace=False)
-        gradient = model.gradient(_unpack(bits[rows], columns), labels[rows])
-        optimizer.descend(gradient + penalty * model.parameters, _RATE * (1 - step / _STEPS))
+    model: FactorizationMachine, present: Presence, labels: np.ndarray, weight_prices: np.ndarray
+) -> FactorizationMachine:
+    penalties, prices = np.zeros((2, *model.parameters.shape))
+    penalties[:-1, 0], penalties[:-1, 1:], prices[:-1, 0] = _WEIGHT_PENALTY, _FACTOR_PENALTY, weight_prices
 
+    def model_at(point: np.ndarray) -> FactorizationMachine:
+        return FactorizationMachine(model.terms, point.reshape(penalties.shape))
 
-def _words_of(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts), is_alphanumeric)
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        trial, pull = model_at(point), penalties.ravel() * point
+        loss, gradient = trial.loss(present, labels), trial.gradient(present, labels).ravel()
+        return len(labels) * loss + pull @ point / 2, len(labels) * gradient + pull
 
+    return model_at(minimize(objective, model.parameters.ravel(), prices.ravel(), _TOLERANCE))
 
-def _terms_and_min_hashes(texts: pa.Array) -> list[pa.Array]:
-    words = _words_of(texts)
-    (distinct, codes), text = words.coded(), owners_of(words.bounds)
-    hashes = _hashes(distinct, seed=0).astype(np.int64)[codes]
-    shingles = [np.roll(hashes, -step) * (np.roll(text, -step) == text) for step in range(_SHINGLE_WORDS)]
-    least = np.full((len(texts), _MIN_HASHES), np.iinfo(np.int64).max)
-    for column, factors in zip(least.T, np.random.default_rng(0).integers(2**63, size=(_MIN_HASHES, _SHINGLE_WORDS))):
-        np.minimum.at(column, text, sum(map(np.multiply, shingles, factors)))
-    return [_term_lists(words), matrix_rows(least)]
 
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
-def _originals(examples: DataFrame) -> DataFrame:
-    """The examples that copy no earlier one with their label."""
-    families = examples.selectExpr("doc_id", "label", "posexplode(min_hashes)").groupBy("label", "pos", "col")
-    firsts = families.agg(F.expr("min(doc_id) AS doc_id")).groupBy("doc_id").count()
-    return firsts.where(f"count = {_MIN_HASHES}").selectExpr("doc_id", "true AS is_original")
+
+def _words_of(texts: pa.Array) -> Words:
+    return Words.of(pc.ascii_lower(texts), is_alphanumeric)
 
 
 def _term_lists(words: Words, only: np.ndarray | None = None) -> pa.Array:
@@ -168,35 +206,6 @@ def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
     return np.fromiter(hashes, np.uint32, len(strings))
 
 
-def _presence(lists: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
-    """For blocks of the lists, a matrix that tells which of the ascending `terms` each holds."""
-    for first in range(0, len(lists), _BLOCK_DOCS):
-        block = lists[first : first + _BLOCK_DOCS]
-        values, rows = block.flatten().to_numpy(), owners_of(block.offsets.to_numpy())
-        known = np.isin(values, terms)
-        present = np.zeros((len(block), len(terms)), bool)
-        present[rows[known], np.searchsorted(terms, values[known])] = True
-        yield present
-
-
-def _collect_bits(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sample as a bit per example and term, 16 MB at the default bounds, and its labels."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [row.tobytes() for block in _presence(batch["terms"], terms) for row in np.packbits(block, axis=1)]
-            yield batch.select(["doc_id", "label"]).append_column("bits", pa.array(rows, pa.binary()))
-
-    schema = examples.selectExpr("doc_id", "label", "X'' AS bits").schema.toNullable()
-    packed = examples.mapInArrow(pack, schema).toArrow().sort_by("doc_id")
-    bits = np.frombuffer(b"".join(packed["bits"].to_pylist()), np.uint8).reshape(len(packed), -(-len(terms) // 8))
-    return bits, packed["label"].to_numpy().astype(np.float32)
-
-
-def _unpack(bits: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return np.unpackbits(bits, axis=1).take(columns, axis=1).astype(np.float32)
-
-
 def _evidence(toxic: np.ndarray, n: np.ndarray, all_toxic: float, total: float) -> np.ndarray:
     """The G statistic of being among `n` of `total` examples against being toxic (Dunning, 1993)."""
 
@@ -207,29 +216,60 @@ def _evidence(toxic: np.ndarray, n: np.ndarray, all_toxic: float, total: float)
     return 2 * (fit(toxic, n) + fit(all_toxic - toxic, total - n) - fit(all_toxic, total))
 
 
-def _telling_terms(uses: DataFrame, totals: Row, max_terms: int) -> np.ndarray:
-    """The terms that go with toxicity. They rank by originals, or one much-copied text would crowd out the rest."""
+def _in_telling_pairs(spark: SparkSession, present: Presence, labels: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    """The columns that, with some other, say much more about the label than the two do apart, and mend `errors`.
+
+    A pair's factors pay for their penalty only if the summed error of its texts exceeds it. Those texts are among
+    either term's, so a term whose texts hold less error is in no such pair. All pairs of the other terms are counted,
+    each task taking those that start with its share of the terms.
+    """
+    possible = np.maximum(errors.clip(min=0) @ present, (-errors).clip(min=0) @ present) > _FACTOR_PENALTY
+    shared = spark.sparkContext.broadcast((present[:, possible], labels, errors))
+    tasks = 2 * spark.sparkContext.defaultParallelism
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            evidence, merit = (
-                _evidence(batch[toxic].to_numpy(), batch[n].to_numpy(), totals[toxic], totals[n])
-                for toxic, n in (("toxic", "n"), ("toxic_originals", "originals"))
-            )
-            yield pa.record_batch({"term": batch["term"], "merit": merit}).filter(evidence >= _TERM_EVIDENCE)
-
-    suspect = uses.where(f"toxic * {totals.n} > n * {totals.toxic}").mapInArrow(weigh, "term int, merit double")
-    return suspect.orderBy(F.desc("merit"), "term").limit(max_terms).toArrow()["term"].to_numpy()
-
-
-def _in_telling_pairs(bits: np.ndarray, labels: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The columns that, with some other, say much more about the label than the two do apart."""
-    together, toxic_together = np.zeros((2, len(columns), len(columns)))
-    for first in range(0, len(labels), _BLOCK_DOCS):
-        present = _unpack(bits[first : first + _BLOCK_DOCS], columns)
-        toxic = present[labels[first : first + _BLOCK_DOCS] > 0]
-        together += present.T @ present
-        toxic_together += toxic.T @ toxic
-    evidence = _evidence(toxic_together, together, float(labels.sum()), len(labels))
-    added = evidence - evidence.diagonal() - evidence.diagonal()[:, None]
-    return columns[(added >= _PAIR_EVIDENCE).any(axis=1)]
+            for task in batch["id"].to_pylist():
+                yield pa.record_batch({"place": _search_pairs(*shared.value, slice(task, None, tasks))})
+
+    try:
+        found = spark.range(tasks, numPartitions=tasks).mapInArrow(search, "place bigint").toArrow()
+    finally:
+        shared.destroy()
+    return np.flatnonzero(possible)[np.unique(found["place"].to_numpy())]
+
+
+def _search_pairs(present: Presence, labels: np.ndarray, errors: np.ndarray, firsts: slice) -> np.ndarray:
+    """The columns of the telling pairs that start with one of `firsts`. All rows list their terms in one order."""
+    totals = labels.sum(), len(labels)
+    alone = _evidence(labels @ present, np.ones(len(labels)) @ present, *totals)
+    own, telling = np.zeros((2, present.width), bool)
+    own[firsts] = True
+    entries = np.flatnonzero(own[present.columns])
+    entries = entries[np.argsort(present.columns[entries], kind="stable")]
+    columns, starts = np.unique(present.columns[entries], return_index=True)
+    for column, places in zip(columns, np.split(entries, starts[1:])):
+        rows = np.searchsorted(present.bounds, places, side="right") - 1
+        toxic, clean = (_count_later(present, places[each], rows[each]) for each in labels[rows] == [[1], [0]])
+        met = np.flatnonzero(toxic + clean)
+        added = _evidence(toxic[met], toxic[met] + clean[met], *totals) - alone[met] - alone[column]
+        met = met[added >= _PAIR_EVIDENCE]
+        if len(met):
+            met = met[np.abs(_count_later(present, places, rows, errors)[met]) > _FACTOR_PENALTY]
+            telling[met] = True
+            telling[column] |= len(met) > 0
+    return np.flatnonzero(telling)
+
+
+def _count_later(
+    present: Presence, places: np.ndarray, rows: np.ndarray, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """How often each column follows one of the ascending `places` in its row; if given, by the rows' `weights`."""
+    counts = np.zeros(present.width)
+    for first in range(0, len(rows), _BLOCK_DOCS):
+        block = slice(first, first + _BLOCK_DOCS)
+        edges = np.column_stack([places[block] + 1, present.bounds[rows[block] + 1]]).ravel()
+        later, _ = flat_bytes(binary_runs(present.columns, edges).take(np.arange(0, len(edges), 2)))
+        spread = None if weights is None else np.repeat(weights[rows[block]], np.diff(edges)[::2])
+        counts += np.bincount(later.view(present.columns.dtype), spread, present.width)
+    return counts
