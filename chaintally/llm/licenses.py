@@ -34,27 +34,33 @@ class Alignment(NamedTuple):
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.75, band: int = 24
+    docs: DataFrame,
+    templates: Sequence[Template] | None = None,
+    min_coverage: float = 0.75,
+    band: int = 24,
+    enough_words: int = 25,
 ) -> DataFrame:
     """Each row's `doc_id` and its `matches`, in order of place.
 
     A match has the template's `license` and `kind`; its `coverage`, the share of the template's words that were
-    matched, at least `min_coverage`; and its span, from `start` to before `end`, in code points from 0. The text
+    matched; and its span, from `start` to before `end`, in code points from 0. It takes `min_coverage` or else
+    `enough_words` matched words, so a grant without its disclaimer is found too, with its lower coverage. The text
     may drift by `band` words against the template from any fingerprint. Of overlapping matches the one with the
     higher score stands, and in a tie that of the earlier template. Templates travel with the tasks.
 
     A null or empty text has no matches. Every row is scanned on its own, also a repeated one or one with a null
     `doc_id`. Other columns are ignored.
     """
-    index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage, band)
+    index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage, band, enough_words)
     return map_texts(docs.select("doc_id", "text"), lambda texts: [index.scan(texts)], _MATCHES)
 
 
 class TemplateIndex:
     """Templates as sequences of word numbers from 1, and their fingerprints. A word of no template is 0."""
 
-    def __init__(self, templates: Sequence[Template], min_coverage: float, band: int):
+    def __init__(self, templates: Sequence[Template], min_coverage: float, band: int, enough_words: int):
         self._templates, self._min_coverage, self._band = list(templates), min_coverage, band
+        self._enough_words = enough_words
         self._words: list[list[int]] = []
         self._required: list[list[range]] = []
         self._postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -102,18 +108,19 @@ class TemplateIndex:
         for template, diagonals in candidates.items():
             words, required = self._words[template], self._required[template]
             band, explained = min(self._band, (len(words) - 1) // 2), set()
+            needed = min(self._min_coverage * len(words), self._enough_words)
             for diagonal in sorted(set(diagonals)):
                 nearby = set(text[max(diagonal - band, 0) : diagonal + len(words) + band])
                 hopeless = (
                     any(words[place] not in nearby for phrase in required for place in phrase)
-                    or sum(word in nearby for word in words) < self._min_coverage * len(words)
+                    or sum(word in nearby for word in words) < needed
                 )
                 if hopeless or diagonal in explained:
                     continue
                 score, partners = align(words, text, diagonal, band)
                 explained.update(partner - place for place, partner in partners.items())
                 coverage = len(partners) / len(words)
-                if partners and coverage >= self._min_coverage and all(_intact(each, partners) for each in required):
+                if partners and len(partners) >= needed and all(_intact(each, partners) for each in required):
                     yield (-score, template), (min(partners.values()), max(partners.values()), template, coverage)
 
 

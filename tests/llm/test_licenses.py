@@ -1,6 +1,7 @@
 """License scans on texts that are made up for the tests, and their two steps against plain versions."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -49,7 +50,7 @@ def test_edits_lower_the_coverage_but_a_changed_name_is_no_match(spark):
     whole = next(wording for license_id, wording in WORDINGS if license_id == "MIT")
     edited = whole.replace("THE AUTHORS OR COPYRIGHT", "ACME").replace("merge, ", "merge, bend, fold, ")
     edited = edited.replace("\n", "\n * ")
-    others = ["Released under the Zed License", "Licensed under CC BY-XY 4.0", "all the rights reserved", whole[:400]]
+    others = ["Released under the Zed License", "Licensed under CC BY-XY 4.0", "all the rights reserved", whole[:100]]
     repeated = "All rights reserved. ALL  RIGHTS\nRESERVED"
     [(license_id, coverage, span)], twice, *unmatched = matches(spark, [edited, repeated, *others])
     assert (license_id, span) == ("MIT", edited[:-1]) and 0.95 < coverage < 1
@@ -57,6 +58,23 @@ def test_edits_lower_the_coverage_but_a_changed_name_is_no_match(spark):
     assert unmatched == [[]] * len(others)
 
 
+def test_a_grant_without_its_disclaimer_is_found_with_its_lower_coverage(spark):
+    disclaimers = {
+        "MIT": ". THE SOFTWARE IS",
+        "GPL-3.0": ". This program is distributed",
+        "BSD-2-Clause": ". THIS SOFTWARE IS",
+        "BSD-3-Clause": ". THIS SOFTWARE IS",
+    }
+    wholes = dict(reversed(WORDINGS))
+    grants = [(license_id, wholes[license_id].partition(start)[0]) for license_id, start in disclaimers.items()]
+    grants.append(("MIT", wholes["MIT"][:400].rpartition(" ")[0].rstrip(",")))
+    found = matches(spark, [f"{prose(random.Random(4), 30)} {grant}." for _, grant in grants])
+    assert found == [
+        [(license_id, len(re.findall(r"\w+", grant)) / len(re.findall(r"\w+", wholes[license_id])), grant)]
+        for license_id, grant in grants
+    ]
+
+
 def test_own_templates_and_a_notice_at_the_end_of_a_long_text(spark):
     text = prose(random.Random(3), 50_000) + " Alle Rechte für immer vorbehalten"
     own = [Template("own", "notice", "Alle [Rechte] für immer und ewig vorbehalten")]
