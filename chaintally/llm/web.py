@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An element that is never closed runs to the end of the page, which also keeps the search linear.
-_NO_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|nav|aside|footer)\b.*?(?:</\1\s*>|\z)"
+# An element up to its closing tag. The search gives up at the next tag of the same name, which keeps it linear.
+_CLOSED = r"<(?<name>{})(?=[\s/>])(?:[^<]++|<(?!/?\k<name>[\s/>]))*+</\k<name>\s*>"
+# A comment, script or style that is never closed runs to the end of the page, as it does in a browser.
+_NO_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?![^\s/>]).*?(?:</\1\s*>|\z)|" + _CLOSED.format("title")
+_MARGINS = "nav|aside|footer"
 _LINE_BREAK = r"(?i)</?(?:p|br|div|li|tr|h[1-6]|article|section)\b[^<>]*+>"
 _TAG = r"<[a-zA-Z/!?][^<>]*+>"
 # The character references that markup can't do without. The ampersand must come last.
@@ -20,9 +23,11 @@ _FIRST_FOLDER = r"^[^/?#]*//[^/?#]*(/[^/?#]*/|/?)"
 def page_documents(pages: DataFrame) -> DataFrame:
     """Each row's `page_id`, the `text` of its `html`, its `declared` language, and its `url`'s `host` and `path`.
 
-    The path is the first folder of the address, or `/`. What a page doesn't have is null.
+    The path is the first folder of the address, or `/`. What a page doesn't have is null. A title, nav, aside or
+    footer is no part of the text; if it is never closed, only its tag is removed.
     """
-    text = F.regexp_replace(F.regexp_replace(F.regexp_replace("html", _NO_CONTENT, ""), _LINE_BREAK, "\n"), _TAG, "")
+    content = _without_margins(F.regexp_replace("html", _NO_CONTENT, ""))
+    text = F.regexp_replace(F.regexp_replace(content, _LINE_BREAK, "\n"), _TAG, "")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return pages.select(
@@ -39,5 +44,18 @@ def source_documents(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("doc_id", "text", "string(NULL) AS declared", "source AS host", "string(NULL) AS path")
 
 
+def _without_margins(html: Column) -> Column:
+    """`html` without its closed `_MARGINS`. A pass removes the innermost, so only nested ones need further passes."""
+
+    def peeled(markup: Column) -> Column:
+        return F.regexp_replace(markup, "(?i)" + _CLOSED.format(_MARGINS), "")
+
+    def finished(markup: Column) -> Column:
+        left = F.least(*(F.regexp_count(markup, F.lit(rf"(?i){start}({_MARGINS})[\s/>]")) for start in ("<", "</")))
+        return F.aggregate(F.array_repeat(F.lit(0), left), markup, lambda rest, _: peeled(rest))
+
+    return F.transform(F.array(peeled(html)), finished)[0]
+
+
 def _found(column: str, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(column, pattern, 1), F.lit(""))

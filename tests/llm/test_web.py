@@ -17,10 +17,25 @@ def test_pages_give_their_content_language_and_site(spark):
         (None, None, None),
     ]
     expected = [
-        (1, "Eins &lt; zwei\n1 < 2", "de", "www.example.de", "/blog/"),
+        (1, "Eins &lt; zwei\n1 < 2\nnever closed", "de", "www.example.de", "/blog/"),
         (2, "un", "fr", "example.org", "/"),
         (3, "", None, "example.org", "/"),
         (4, "", None, None, None),
         (None,) * 5,
     ]
     assert_same_rows(page_documents(table(spark, "page_id bigint, url string, html string", pages)), expected)
+
+
+def test_only_closed_elements_of_the_exact_name_lose_their_text(spark):
+    cases = [
+        *((f"<{name} id=a>menu<p>story", "menu\nstory") for name in ("nav", "aside", "footer", "title")),
+        *((f"<{name}-bar>menu</{name}-bar><p>story", "menu\nstory") for name in ("nav", "title", "script", "style")),
+        ("<nav>menu<p>story</p><NAV>links</nav >end", "menu\nstory\nend"),
+        ("<aside>a<aside>b<aside>c</aside>d</aside>e</aside>story", "story"),
+        ("<nav><script>'</nav>'</script>menu</nav>story", "story"),
+        ("<nav>" + "<a>link</a>" * 50_000 + "</nav>story", "story"),
+        ("<nav><title>" * 50_000 + "story", "story"),
+    ]
+    pages = [(page_id, None, html) for page_id, (html, _) in enumerate(cases)]
+    found = page_documents(table(spark, "page_id bigint, url string, html string", pages)).select("page_id", "text")
+    assert_same_rows(found, [(page_id, text) for page_id, (_, text) in enumerate(cases)])
