@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chaintally.functions.money import money, total
+from chaintally.functions.money import money
 from chaintally.operators import crediting, linking, wallets
 from chaintally.operators.relational import stack
-from chaintally.plans import layout, relinking
 from chaintally.plans.transform import adjust_statistics
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
-from chaintally.sources.store import Change, Store
-from chaintally.streaming import batches
+from chaintally.sources.store import Change, ManifestMismatch, Store
+from chaintally.streaming import batches, tallies
 
 
 def maintain_unspent_set(
@@ -72,57 +71,20 @@ def maintain_address_stats(
     """Keep `stats_addresses` current, counting every txid that inputs and outputs mention.
 
     A lower row of a key may displace one that was already counted, so each batch is applied as a signed
-    difference of link rows. `address_legs` counts an address's receipts and sendings per txid, which
-    tells when that txid enters or leaves its history.
+    difference. A store that keeps its past in `links` is refused: later batches wouldn't see that past.
     """
+    if store.has("links"):
+        raise ManifestMismatch(f"{store.root} keeps its inputs and outputs as links; stream them into a new store")
     spending, paying = inputs.drop(*linking.TEXTS), linking.decoded(outputs).drop(*linking.TEXTS)
 
     def step(change: Change, arrivals: DataFrame, scratch: Scratch) -> None:
-        new_inputs = arrivals.where("vin IS NOT NULL").select(*spending.columns)
-        new_outputs = arrivals.where("vout IS NOT NULL").select(*paying.columns)
-        differences = scratch.keep(_leg_differences(_link_in(change, new_inputs, new_outputs, scratch)))
-        key = ["address", "txid"]
-        stored = change.read("address_legs", like=differences).select(*key, "legs").join(differences, key, "left_semi")
-        counted = differences.join(stored.withColumnRenamed("legs", "before"), key, "left").fillna(0, ["before"])
-        terms = counted.withColumn("count_history", F.expr("IF(before + legs > 0, 1, 0) - IF(before > 0, 1, 0)"))
-        recounted = counted.where("legs != 0").selectExpr(*key, "before + legs AS legs")
-        in_parallel(
-            change.spark,
-            lambda: change.upsert("address_legs", recounted, key),
-            lambda: adjust_statistics(change, terms, scratch),
-        )
+        new_inputs = arrivals.where("txid IS NOT NULL AND vin IS NOT NULL").select(*spending.columns)
+        new_outputs = arrivals.where("txid IS NOT NULL AND vout IS NOT NULL").select(*paying.columns)
+        adjust_statistics(change, tallies.record(change, new_inputs, new_outputs, scratch), scratch)
 
     return batches.start(store, "address_stats", stack(spending, paying), step, every)
 
 
-def _link_in(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scratch) -> relinking.Relinked:
-    if not change.has("links"):
-        links = layout.rewrite(change, "links", linking.link(inputs, outputs))
-        return relinking.Relinked(links.limit(0), links, inputs, outputs)
-    nothing = relinking.Removal()
-    keys = scratch.keep_all(stack(inputs, outputs).select("txid").distinct(), relinking.named_outpoints(inputs))
-    before = relinking.links_of(change, *keys, nothing, scratch)
-    return relinking.relink(change, before, inputs, outputs, nothing, scratch)
-
-
-def _leg_differences(relinked: relinking.Relinked) -> DataFrame:
-    links = relinked.signed()
-    legs = stack(
-        linking.outputs_of(links).selectExpr("addresses", "txid", "sign", "value AS received", "is_unspent"),
-        linking.spends_of(links).selectExpr("addresses", "txid", "sign", "value AS sent"),
-    )
-    return (
-        crediting.listings(legs)
-        .groupBy("address", "txid")
-        .agg(
-            F.expr("sum(sign) AS legs"),
-            F.expr("sum(IF(is_unspent, sign, 0)) AS count_unspent"),
-            total("sign * received").alias("received"),
-            total("sign * sent").alias("sent"),
-        )
-    )
-
-
 def notify_wallets(store: Store, outputs: DataFrame, watched: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to `wallet_notifications` each payment to a watched address, once per wallet and height."""
 
