@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from chaintally.functions.money import or_zero
 from chaintally.operators import crediting, linking, mempool
 from chaintally.operators.ledger import CONFIRMED
-from chaintally.operators.relational import matching, stack, without
+from chaintally.operators.relational import stack, without
+from chaintally.operators.sieve import Sieve, sifted
 from chaintally.plans import transform
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
@@ -26,8 +27,7 @@ def publish_sightings(store: Store, sightings: DataFrame) -> None:
     """Add sighted transactions to a ledger, unless it has them or has spent an output they name. Replays do nothing."""
     transform.require_transformed(store)
     with Scratch(store.spark) as scratch, store.change() as change:
-        change.replace(WAITING, mempool.first_sightings(stack(store.read(WAITING, like=sightings), sightings)))
-        terms = settle(change, store, scratch)
+        terms = _settle(change, store, stack(store.read(WAITING, like=sightings), sightings), scratch)
         transform.adjust_statistics(change, terms.limit(0), scratch, terms)
 
 
@@ -37,16 +37,18 @@ def settle(change: Change, previous: Snapshot, scratch: Scratch) -> DataFrame |
     Gives the signed terms by which the unconfirmed statistics differ from `previous`, or None for a ledger that
     keeps no waiting transactions. Those that have left come back only if they are sighted again.
     """
-    if not change.has(WAITING):
-        return None
-    sighted = change.read(WAITING)
-    parents = stack(mempool.named_by(sighted).select("output_txid"), sighted.selectExpr("txid AS output_txid"))
-    mined, links = scratch.keep_all(
-        matching(change.read("transactions", where=CONFIRMED), sighted.select("txid"), unique=True).select("txid"),
-        matching(change.read("links").drop(*linking.TEXTS), scratch.keep(parents.distinct()), unique=True),
-    )
+    return _settle(change, previous, change.read(WAITING), scratch) if change.has(WAITING) else None
+
+
+def _settle(change: Change, previous: Snapshot, sightings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Mined transactions leave first, so that only the links of outputs that the others name or make are needed."""
+    mined = sifted(change.read("transactions", where=CONFIRMED).select("txid"), sightings.select("txid"))
+    sighted = scratch.keep(mempool.first_sightings(sightings).join(mined, "txid", "left_anti"))
+    named, made = Sieve(mempool.named_by(sighted).select(*linking.OUTPOINT)), Sieve(sighted.select("txid"))
+    links = change.read("links").where(named.passes(*linking.OUTPOINT) | made.passes("output_txid"))
+    links = scratch.keep(links.drop(*linking.TEXTS))
     inputs, outputs = linking.inputs_of(links), linking.outputs_of(links)
-    waiting = change.replace(WAITING, without(sighted, stack(mined, mempool.outspent(sighted, inputs))))
+    waiting = change.replace(WAITING, without(sighted, mempool.outspent(sighted, inputs), unique=True))
     coins, spends = scratch.keep_all(*mempool.pending_coins(waiting, outputs, inputs))
 
     transactions = _as_transactions(waiting, coins, spends)

@@ -88,3 +88,17 @@ def test_streamed_statistics_store_an_output_once_though_its_transaction_spans_b
 def test_streamed_statistics_refuse_a_store_whose_past_is_in_links(ledger, staged):
     with pytest.raises(ManifestMismatch):
         coins.maintain_address_stats(ledger, staged.inputs, staged.outputs)
+
+
+def test_sightings_of_mined_transactions_fetch_no_links(ledger, staged, rows_given):
+    sightings = staged.inputs.selectExpr(
+        "txid",
+        "timestamp_ntz'2020-01-01' AS seen_at",
+        "1 AS tx_size",
+        "1L AS fee",
+        "array(struct(output_txid, output_vout)) AS inputs",
+        "array('{}') AS outputs",
+    )
+    fetched = rows_given(linking, "inputs_of")
+    unconfirmed.publish_sightings(ledger, sightings)
+    assert fetched == [0] and ledger.read(unconfirmed.WAITING).isEmpty()
