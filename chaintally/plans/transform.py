@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.money import or_zero
 from chaintally.operators import chain, crediting, linking
 from chaintally.operators.relational import flagged, lookup, matching, stack
+from chaintally.operators.sieve import Sieve, sifted
 from chaintally.plans import checks, layout, quarantine
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
@@ -75,12 +76,12 @@ def resume(store: Store, staged: Staged) -> DataFrame:
 
         def add_rows() -> DataFrame:
             places = scratch.keep(_places(staged.transactions, heights))
-            links, txids = store.read("links"), places.select("txid")
-            sides = linking.outputs_of(links), linking.spends_of(links)
-            outputs, spends = (matching(rows, txids, unique=True) for rows in sides)
+            links, may_be_pending = store.read("links"), Sieve(places.select("txid")).passes("txid")
+            sources = staged.transactions, linking.outputs_of(links), linking.spends_of(links)
+            offered, outputs, spends = (rows.where(may_be_pending) for rows in sources)
             transactions, (history, unspent) = in_parallel(
                 store.spark,
-                lambda: change.append("transactions", _completed(staged.transactions, places, spends)),
+                lambda: change.append("transactions", _completed(offered, places, spends)),
                 lambda: _write_address_rows(change, places, outputs, spends),
             )
             finished = with_totals(matching(blocks, heights, unique=True), transactions)

@@ -102,3 +102,11 @@ def test_sightings_of_mined_transactions_fetch_no_links(ledger, staged, rows_giv
     fetched = rows_given(linking, "inputs_of")
     unconfirmed.publish_sightings(ledger, sightings)
     assert fetched == [0] and ledger.read(unconfirmed.WAITING).isEmpty()
+
+
+def test_resumed_transform_does_not_sort_the_finished_transactions_again(spark, staged, rows_given):
+    store = new_store(spark)
+    transform.build_processed(store, staged)
+    sorted_again = rows_given(transform, "_completed")
+    assert transform.resume(store, staged).count() == 8
+    assert max(sorted_again) < LENGTH / 10
