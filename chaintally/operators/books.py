@@ -7,8 +7,11 @@ from chaintally.functions.money import MONEY, total
 from chaintally.operators import crediting, linking
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import flagged, stack
+from chaintally.operators.sieve import Sieve
+from chaintally.sources.scratch import materialize
 
 _SUMS = ("book_balance", "unspent_value", "missing_sent", "repeated_sent", "missing_received")
+_OUTPOINT_HASH = "xxhash64(output_txid, output_vout)"
 
 
 def reconciled(ledger: Ledger) -> DataFrame:
@@ -18,11 +21,19 @@ def reconciled(ledger: Ledger) -> DataFrame:
     spends, and `missing_received` was sent from outputs whose transaction it lacks. The book balance is always the
     unspent value plus the first of these, less the other two.
     """
-    txids = ledger.transactions.select("txid")
-    claims = flagged(ledger.inputs.where(linking.NAMES_AN_OUTPUT), txids, "is_known")
+    naming = ledger.inputs.where(linking.NAMES_AN_OUTPUT)
+    txids = stack(
+        naming.selectExpr("explode(array(txid, output_txid)) AS txid"),
+        ledger.transactions.selectExpr("txid", "true AS is_held"),
+    )
+    lacking = materialize(txids.groupBy("txid").agg(F.expr("count(is_held) AS held")).where("held = 0").select("txid"))
+    doubtful = _doubtful_outpoints(naming, Sieve(lacking))
+    claims = flagged(naming.where(doubtful.passes(_OUTPOINT_HASH)), lacking, "is_lacking")
     sendings = claims.groupBy(F.expr("output_txid AS txid"), F.expr("output_vout AS vout"))
-    named = ledger.outputs.join(sendings.agg(F.expr("count_if(is_known) AS sendings")), list(linking.OUTPUT_KEY))
-    irregular = flagged(named, txids, "is_received").where("sendings != IF(is_received, 1, 0)")
+    outputs = ledger.outputs.where(doubtful.passes("xxhash64(txid, vout)"))
+    named = outputs.join(sendings.agg(F.expr("count_if(NOT is_lacking) AS sendings")), list(linking.OUTPUT_KEY))
+    named = flagged(named, lacking, "is_lacking").selectExpr("*", "NOT is_lacking AS is_received")
+    irregular = named.where("sendings != IF(is_received, 1, 0)")
     value = f"CAST(value AS {MONEY})"
     terms = stack(
         ledger.figures.selectExpr("address", "received - sent AS book_balance"),
@@ -36,3 +47,11 @@ def reconciled(ledger: Ledger) -> DataFrame:
     )
     summed = terms.groupBy("address").agg(*(total(name).alias(name) for name in _SUMS))
     return summed.selectExpr("*", "book_balance = unspent_value AS balanced")
+
+
+def _doubtful_outpoints(naming: DataFrame, lacking: Sieve) -> Sieve:
+    """A sieve of the hashes of outpoints that can make a difference: named twice, or with a txid `lacking`."""
+    may_lack = F.bool_or(F.col("may_lack")).alias("may_lack")
+    claims = naming.withColumn("may_lack", lacking.passes("txid") | lacking.passes("output_txid"))
+    counted = claims.groupBy(F.expr(f"{_OUTPOINT_HASH} AS hash")).agg(F.expr("count(*) AS claims"), may_lack)
+    return Sieve(materialize(counted.where("claims > 1 OR may_lack").select("hash")))

@@ -110,3 +110,9 @@ def test_resumed_transform_does_not_sort_the_finished_transactions_again(spark,
     sorted_again = rows_given(transform, "_completed")
     assert transform.resume(store, staged).count() == 8
     assert max(sorted_again) < LENGTH / 10
+
+
+def test_reconciling_sound_books_joins_no_spend(ledger, rows_given):
+    joined = rows_given(books, "flagged")
+    assert books.reconciled(PublishedLedger(ledger)).where("balanced").count() == 3 * LENGTH
+    assert max(joined) == 0
