@@ -202,7 +202,7 @@ def adjust_statistics(
         return layout.rewrite(change, "stats_addresses", crediting.add_statistics(differences))
     touched = differences.select("address")
     stored = change.read("stats_addresses", where=change.partitions_of("stats_addresses", "address_bucket", touched))
-    stats = crediting.add_statistics(differences, stored.join(touched, "address", "left_semi"))
+    stats = crediting.add_statistics(differences, sifted(stored, touched))
     written, _ = in_parallel(
         change.spark, lambda: change.append("stats_addresses", stats), lambda: change.delete("stats_addresses", touched)
     )

@@ -116,3 +116,14 @@ def test_reconciling_sound_books_joins_no_spend(ledger, rows_given):
     joined = rows_given(books, "flagged")
     assert books.reconciled(PublishedLedger(ledger)).where("balanced").count() == 3 * LENGTH
     assert max(joined) == 0
+
+
+def test_stored_statistics_cross_one_shuffle_when_they_are_adjusted(spark, ledger, scattered, writes):
+    terms = crediting.figure_terms(ledger.read("address_history"), ledger.read("address_unspent"))
+    store = new_store(spark)
+    for _ in range(2):
+        with Scratch(spark) as scratch, store.change() as change:
+            transform.adjust_statistics(change, terms, scratch)
+    _, adjusted = (rows for path, rows in writes if "/stats_addresses/" in path and "sent_confirmed" in rows.columns)
+    assert "partial_sum" not in plan_of(adjusted)
+    assert store.read("stats_addresses").where("received_confirmed = 10").count() == 3 * LENGTH
