@@ -1,6 +1,7 @@
 """How published tables are partitioned, so that lookups, merges and rollbacks read only the folders they need."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chaintally.sources.store import Change
 
@@ -11,6 +12,7 @@ SETTLED, OPEN, CONTESTED = 0, 1, 2
 _LINK_STATE = f"""CASE WHEN is_contested THEN {CONTESTED}
     WHEN input_txid IS NULL OR output_txid IS NOT NULL AND output_block_height IS NULL THEN {OPEN}
     ELSE {SETTLED} END"""
+_LINK_HEIGHT = "greatest(input_block_height, output_block_height)"
 
 # Per table, the order of the rows within a partition's files.
 _ORDER = {
@@ -25,11 +27,10 @@ _ORDER = {
 
 
 def partitions(spark: SparkSession, table: str) -> dict[str, str]:
-    """A table's partition columns as SQL. Address buckets grow with the shuffle partitions, which follow the data."""
-    buckets = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 64, 4), 1024)
-    by_address = {"address_bucket": f"int(pmod(xxhash64(address), {buckets}))"}
+    """A table's partition columns as SQL."""
+    by_address = {"address_bucket": f"int(pmod(xxhash64(address), {_address_buckets(spark)}))"}
     return {
-        "links": {"state": _LINK_STATE, **_by_height("greatest(input_block_height, output_block_height)")},
+        "links": {"state": _LINK_STATE, **_by_height(_LINK_HEIGHT)},
         "transactions": _by_height("block_height"),
         "address_history": {**by_address, **_by_height("block_height")},
         "address_unspent": by_address,
@@ -39,6 +40,11 @@ def partitions(spark: SparkSession, table: str) -> dict[str, str]:
     }.get(table, {})
 
 
+def _address_buckets(spark: SparkSession) -> int:
+    """They grow with the shuffle partitions, which follow the data."""
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 64, 4), 1024)
+
+
 def _by_height(height: str) -> dict[str, str]:
     return {"height_bucket": f"int({height} div {HEIGHTS_PER_BUCKET})"}
 
@@ -73,6 +79,21 @@ def rewrite(change: Change, table: str, rows: DataFrame) -> DataFrame:
     return change.replace(table, arranged(table, rows), partitions(rows.sparkSession, table))
 
 
+def begin_links(change: Change, links: DataFrame, highest: int) -> DataFrame:
+    """Write the links whole from the tasks that hold them, in so few partitions that they need no shuffle.
+
+    Links are pruned only `from_height`, and only the settled ones. So a bucket may be rounded up: the others go to
+    that of the `highest` height, and settled ones to that which is 0, 1, 4, 16 and so on below it.
+    """
+    bucket, top = _by_height(_LINK_HEIGHT)["height_bucket"], highest // HEIGHTS_PER_BUCKET
+    tiers = [top - 4**power for power in reversed(range(16)) if 4**power <= top]
+    settled = " ".join(f"WHEN {bucket} <= {tier} THEN {tier}" for tier in tiers)
+    rounded = f"CASE WHEN {_LINK_STATE} != {SETTLED} THEN greatest({bucket}, {top}) {settled} ELSE {bucket} END"
+    columns = {"state": _LINK_STATE, "height_bucket": rounded}
+    placed = links.withColumns({name: F.expr(value) for name, value in columns.items()})
+    return change.replace("links", placed.sortWithinPartitions(*columns, *_ORDER["links"]), columns)
+
+
 def extend(change: Change, table: str, rows: DataFrame) -> DataFrame:
     """Append to a table, or begin it in its layout."""
     return change.append(table, rows) if change.has(table) else rewrite(change, table, rows)

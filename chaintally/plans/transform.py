@@ -121,7 +121,7 @@ def _build(change: Change, staged: Staged, heights: DataFrame | None, scratch: S
     rows = prepared(staged)
     links, places = in_parallel(
         change.spark,
-        lambda: layout.rewrite(change, "links", linking.link(rows.inputs, rows.outputs)),
+        lambda: _write_links(change, rows.inputs, staged.outputs, scratch),
         lambda: scratch.keep(_places(staged.transactions, heights)),
     )
     outputs, spends = linking.outputs_of(links), linking.spends_of(links)
@@ -141,6 +141,14 @@ def _build(change: Change, staged: Staged, heights: DataFrame | None, scratch: S
     in_parallel(change.spark, write_chain, write_addresses)
 
 
+def _write_links(change: Change, inputs: DataFrame, outputs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The links keep the outputs' texts, so those are decoded last and no shuffle carries an address twice."""
+    links = linking.decoded(linking.link(inputs, outputs.select(*linking.OUTPUT_COLUMNS), scratch.keep))
+    links = links.selectExpr(f"* EXCEPT ({', '.join(linking.CLAIM_FLAGS)})", *linking.CLAIM_FLAGS)
+    _, highest = chain.height_span(inputs.selectExpr("block_height AS height"))
+    return layout.begin_links(change, links, highest or 0)
+
+
 def _finish(change: Change) -> None:
     in_parallel(
         change.spark,

@@ -127,3 +127,24 @@ def test_stored_statistics_cross_one_shuffle_when_they_are_adjusted(spark, ledge
     _, adjusted = (rows for path, rows in writes if "/stats_addresses/" in path and "sent_confirmed" in rows.columns)
     assert "partial_sum" not in plan_of(adjusted)
     assert store.read("stats_addresses").where("received_confirmed = 10").count() == 3 * LENGTH
+
+
+def test_only_contested_inputs_take_the_longer_way_to_their_links(staged, rows_given):
+    rival = staged.inputs.where("block_height = 9").replace(0, 1, "vin")
+    longer = rows_given(linking, "link_counted")
+    links = linking.link(staged.inputs.union(rival), staged.outputs)
+    assert_same_rows(links.groupBy("is_contested").count(), [(False, 3 * LENGTH - 1), (True, 2)])
+    assert max(longer) < LENGTH / 10
+
+
+def test_first_links_lie_in_few_partitions_that_hide_no_row_from_a_rollback(spark, ledger, writes):
+    sides, links = ("input_block_height", "output_block_height"), ledger.read("links")
+    tall = links.withColumns({side: links[side] * layout.HEIGHTS_PER_BUCKET for side in sides})
+    with new_store(spark).change() as change:
+        layout.begin_links(change, tall, (LENGTH - 3) * layout.HEIGHTS_PER_BUCKET)
+    [(path, rows)] = writes
+    assert shuffles_of(rows, "output_data") == 0 and len(list(Path(path).glob("state=*/height_bucket=*"))) <= 10
+    for depth in (1, 4, 5, 30, LENGTH):
+        lowest = (LENGTH - depth) * layout.HEIGHTS_PER_BUCKET
+        found = change.read("links", where=layout.from_height(lowest, "output_block_height"))
+        assert found.count() == 3 * depth
