@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from chaintally.sources.store import Change
 
 HEIGHTS_PER_BUCKET = 10_000
+# Up to this many address buckets, a task writes a file into each instead of shuffling its rows once more.
+FEW_BUCKETS = 16
 # The values of a link's `state`. Blocks on top of the chain change the open and contested ones, and few others.
 SETTLED, OPEN, CONTESTED = 0, 1, 2
 
@@ -68,9 +70,11 @@ def with_partitions(table: str, rows: DataFrame) -> DataFrame:
 
 
 def arranged(table: str, rows: DataFrame) -> DataFrame:
-    """`rows` in tasks of even size that each hold few partitions. That of a busy address is split over several."""
+    """`rows`, sorted, in tasks that each hold few partitions. The history of a busy address is split over several."""
     columns = partitions(rows.sparkSession, table)
-    grouped = with_partitions(table, rows).hint("rebalance", *columns)
+    grouped = with_partitions(table, rows)
+    if table not in ("address_unspent", "stats_addresses") or _address_buckets(rows.sparkSession) > FEW_BUCKETS:
+        grouped = grouped.hint("rebalance", *columns)
     return grouped.sortWithinPartitions(*columns, *_ORDER[table]) if columns else grouped
 
 

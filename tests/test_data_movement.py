@@ -148,3 +148,9 @@ def test_first_links_lie_in_few_partitions_that_hide_no_row_from_a_rollback(spar
         lowest = (LENGTH - depth) * layout.HEIGHTS_PER_BUCKET
         found = change.read("links", where=layout.from_height(lowest, "output_block_height"))
         assert found.count() == 3 * depth
+
+
+def test_history_terms_cross_one_shuffle(ledger, staged, scattered):
+    links = ledger.read("links")
+    terms = crediting.history_terms(linking.outputs_of(links), linking.spends_of(links))
+    assert shuffles_of(crediting.history_rows(terms, staged.transactions), "address") == 1
