@@ -46,7 +46,7 @@ class Backfill:
         spark = rows.sparkSession
         self._folder = Folder(spark, work_folder(spark, "backfill"))
         dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
+        write_parquet(dealt, f"{self._folder.path}/waiting", ["delivery"])
         # One file without rows, so that even an empty table gives the job a batch to create its tables in.
         write_parquet(rows.limit(0), f"{self._folder.path}/landed")
         reader = spark.readStream.schema(rows.schema).options(**_read_options("parquet"))

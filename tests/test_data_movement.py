@@ -154,3 +154,10 @@ def test_history_terms_cross_one_shuffle(ledger, staged, scattered):
     links = ledger.read("links")
     terms = crediting.history_terms(linking.outputs_of(links), linking.spends_of(links))
     assert shuffles_of(crediting.history_rows(terms, staged.transactions), "address") == 1
+
+
+def test_hex_texts_are_written_at_little_more_than_half_their_size(spark, tmp_path):
+    write_parquet(spark.range(5000, numPartitions=1).selectExpr("sha2(string(id), 256) AS text"), f"{tmp_path}/texts")
+    [written] = tmp_path.glob("texts/*.parquet")
+    column = pq.read_metadata(written).row_group(0).column(0)
+    assert column.total_compressed_size < 0.6 * column.total_uncompressed_size
