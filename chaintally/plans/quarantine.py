@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chaintally.operators import linking, replies
 from chaintally.operators.relational import lookup, matching, stack, without
+from chaintally.operators.sieve import sifted
 from chaintally.plans.relinking import Removal
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
@@ -73,9 +74,12 @@ def set_aside(ledger: Snapshot, reason: str) -> Staged:
 
 
 def _mark_superseded(rows: DataFrame, key: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Add `reason`. The few contested keys are found first, so that the wide rows need no shuffle."""
+    """Add `reason`. The few contested keys are found first, by their hashes, so that the wide rows need no shuffle."""
     place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    places = rows.groupBy(*key).agg(F.expr(f"min({place}) AS first_place"), F.expr(f"max({place}) AS last_place"))
+    ends = F.expr(f"min({place}) AS first_place"), F.expr(f"max({place}) AS last_place")
+    hashed = rows.selectExpr(*key, *order, f"xxhash64({', '.join(key)}) AS hash")
+    repeated = scratch.keep(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    places = sifted(hashed, repeated).groupBy(*key).agg(*ends)
     contested = scratch.keep(places.where("first_place != last_place").drop("last_place"))
     return lookup(rows, contested, key, "left").selectExpr(
         *rows.columns, f"IF({place} != first_place, 'superseded', NULL) AS reason"

@@ -161,3 +161,9 @@ def test_hex_texts_are_written_at_little_more_than_half_their_size(spark, tmp_pa
     [written] = tmp_path.glob("texts/*.parquet")
     column = pq.read_metadata(written).row_group(0).column(0)
     assert column.total_compressed_size < 0.6 * column.total_uncompressed_size
+
+
+def test_search_for_superseded_rows_shuffles_no_txid_where_no_key_repeats(spark, staged, writes):
+    with Scratch(spark) as scratch, new_store(spark).change() as change:
+        quarantine.unused_rows(change, staged, scratch, require_blocks=False)
+        assert not any(shuffles_of(rows, "txid") for path, rows in writes if "/scratch-" in path)
