@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.operators import chain, linking
 from chaintally.operators.relational import flagged, lookup, matching, stack, without
+from chaintally.operators.sieve import sifted
 from chaintally.sources.scratch import materialize
 from chaintally.sources.tables import Staged
 
@@ -50,7 +51,8 @@ def _with_rivals(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> Data
     """Add `has_rival`: another row has the key and is stored, or is offered at the same height or a lower one."""
     per_height = rows.groupBy(*key, "block_height").count()
     first = per_height.groupBy(*key).agg(F.expr("min(struct(block_height, count)) AS first"))
-    taken = matching(stored.select(*key), rows.select(*key)).distinct()
+    keys = rows.select(*key)
+    taken = matching(sifted(stored.select(*key), keys), keys).distinct()
     return lookup(rows, flagged(first, taken, "is_taken"), key).selectExpr(
         *rows.columns, "is_taken OR first.block_height < block_height OR first.count > 1 AS has_rival"
     )

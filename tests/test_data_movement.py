@@ -167,3 +167,10 @@ def test_search_for_superseded_rows_shuffles_no_txid_where_no_key_repeats(spark,
     with Scratch(spark) as scratch, new_store(spark).change() as change:
         quarantine.unused_rows(change, staged, scratch, require_blocks=False)
         assert not any(shuffles_of(rows, "txid") for path, rows in writes if "/scratch-" in path)
+
+
+def test_offered_heights_are_joined_with_few_of_the_stored_keys(staged, rows_given):
+    joined = rows_given(constraints, "matching")
+    verdicts = constraints.verdicts(staged.at_heights(f"< {LENGTH - 2}"), staged.at_heights(f">= {LENGTH - 2}"))
+    assert [row.outcome for row in verdicts.collect()] == ["merged", "merged"]
+    assert max(joined) < LENGTH / 10
