@@ -2,7 +2,7 @@
 
 Afterwards every table, the quarantine and the checks equal those of a fresh build from the rows that the ledger
 then has. Only what a change reaches is written. To find it, a merge reads the links and the transactions' keys
-once each, and shuffles neither unless the change itself is large. A rollback skips the settled links below it.
+once each, and shuffles only those that pass a sieve. A rollback skips the settled links below it.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from chaintally.functions.money import total
 from chaintally.operators import chain, crediting, linking
 from chaintally.operators.ledger import CONFIRMED
 from chaintally.operators.relational import lookup, matching, stack
+from chaintally.operators.sieve import Sieve, sifted
 from chaintally.plans import checks, layout, maintenance, quarantine, relinking, transform, unconfirmed
 from chaintally.plans.relinking import Relinked, Removal
 from chaintally.session import in_parallel
@@ -110,7 +111,8 @@ class _Revision:
         # Their heights are known by now, so raw bytes and history are read only there.
         nearby = layout.near_heights(_heights_of(stale))
         stored = (self.ledger.read(table, where=nearby) for table in ("transactions", "address_history"))
-        outdated = (matching(rows, stale.select("txid"), unique=True) for rows in stored)
+        may_be_stale = Sieve(stale.select("txid")).passes("txid")
+        outdated = (matching(rows.where(may_be_stale), stale.select("txid"), unique=True) for rows in stored)
         old_transactions, old_history = scratch.keep_all(*outdated)
         offered = stack(self.removal.staying(old_transactions), self.batch.transactions)
         offered = offered.select(*transform.TRANSACTION_COLUMNS)
@@ -143,7 +145,7 @@ class _Revision:
         reached = stack(txids.selectExpr("txid", "true AS is_changed"), relinked.reached_txids())
         reached = self.scratch.keep(reached.groupBy("txid").agg(F.expr("bool_or(is_changed) AS is_changed")))
         keys = self.ledger.read("transactions", where=CONFIRMED).select("txid", "block_height")
-        return self.scratch.keep(lookup(keys, reached, ["txid"]))
+        return self.scratch.keep(lookup(sifted(keys, reached.select("txid")), reached, ["txid"]))
 
     def _write_transactions(self, offered: DataFrame, old: DataFrame, relinked: Relinked) -> DataFrame:
         """A stored transaction's sums move by the difference in its spends. A new one has all of its in `relinked`."""

@@ -2,7 +2,7 @@
 
 The link rows of an outpoint depend on nothing but its output and the inputs that name it. So a change
 takes out the rows of the outpoints it touches and links those again. Its keys are written before they are
-used: their size is then known, and a small change filters the stored table without shuffling it.
+used, and sieves of them thin the stored table as it is read, so the links out of reach aren't shuffled.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chaintally.operators import linking
 from chaintally.operators.relational import flagged, matching, stack
+from chaintally.operators.sieve import Sieve
 from chaintally.plans import layout
 from chaintally.session import in_parallel
 from chaintally.sources.scratch import Scratch
@@ -79,12 +80,16 @@ def links_of(
 
     Settled links are read once. Without `outpoints` nothing arrives, and those below the removal are left out.
     """
+    of_txids = Sieve(txids)
+    in_reach = of_txids.passes("input_txid") | of_txids.passes("output_txid")
+    if removal.lowest is not None:
+        in_reach |= F.expr(f"greatest(input_block_height, output_block_height) >= {removal.lowest}")
     if outpoints is None:
         tail = " OR ".join(layout.from_height(removal.lowest, f"{side}_block_height") for side in ("input", "output"))
-        links = ledger.read("links", where=f"state != {layout.SETTLED} OR {tail}")
+        links = ledger.read("links", where=f"state != {layout.SETTLED} OR {tail}").where(in_reach)
         marked = links.selectExpr("*", "false AS is_named")
     else:
-        links = ledger.read("links")
+        links = ledger.read("links").where(in_reach | Sieve(outpoints).passes(*linking.OUTPOINT))
         marked = flagged(links, outpoints, "is_named")
     for side in ("input", "output"):
         marked = flagged(marked, txids.toDF(f"{side}_txid"), f"{side}_reached")
@@ -106,7 +111,7 @@ def relink(
     )
     after, _ = in_parallel(
         change.spark,
-        lambda: change.append("links", linking.link(inputs, outputs)),
+        lambda: change.append("links", linking.link(inputs, outputs, scratch.keep)),
         lambda: change.delete("links", before.select(*linking.OUTPOINT, "input_txid", "input_vin")),
     )
     return Relinked(before, after, inputs, outputs)

@@ -90,6 +90,14 @@ def test_streamed_statistics_refuse_a_store_whose_past_is_in_links(ledger, stage
         coins.maintain_address_stats(ledger, staged.inputs, staged.outputs)
 
 
+def test_links_out_of_a_merges_reach_enter_no_join(spark, ledger, staged, rows_given):
+    joined, batch = rows_given(relinking, "flagged"), staged.at_heights("BETWEEN 50 AND 54")
+    keys = batch.transactions.select("txid"), relinking.named_outpoints(batch.inputs)
+    with Scratch(spark) as scratch:
+        assert relinking.links_of(ledger, *keys, relinking.Removal(), scratch).count() == 16
+    assert max(joined) < LENGTH / 4
+
+
 def test_sightings_of_mined_transactions_fetch_no_links(ledger, staged, rows_given):
     sightings = staged.inputs.selectExpr(
         "txid",
