@@ -7,6 +7,7 @@ from chaintally.operators.chain import height_span
 from chaintally.operators.relational import matching, stack, without
 from chaintally.plans import incremental, layout, maintenance, quarantine, sync, transform
 from chaintally.plans.relinking import Removal
+from chaintally.session import shuffling_session
 from chaintally.sources.scratch import Scratch
 from chaintally.sources.store import Chain, Snapshot, Store
 from chaintally.sources.tables import Staged
@@ -31,10 +32,12 @@ def catch_up(ledger: Store, staging: Snapshot) -> None:
     """Bring a ledger level with the staged tables, in one commit. It can be stopped and run again at any point.
 
     The first time that is the whole transform. Later only the heights at which the two differ are worked on: those
-    whose block was replaced, gaps that were filled, and new ones.
+    whose block was replaced, gaps that were filled, and new ones. That takes many joins with the batch, so only
+    the smallest tables are broadcast.
     """
-    staged = sync.staged_in(staging)
-    with Scratch(ledger.spark) as scratch:
+    session = shuffling_session(ledger.spark)
+    staged = sync.staged_in(Snapshot(session, staging.root, staging.manifest))
+    with ledger.through(session), Scratch(session) as scratch:
         if not ledger.has_finished(transform.TRANSFORMED):
             transform.transform(ledger, _without_repeats(staged, scratch))
             return

@@ -98,6 +98,23 @@ def test_links_out_of_a_merges_reach_enter_no_join(spark, ledger, staged, rows_g
     assert max(joined) < LENGTH / 4
 
 
+@pytest.mark.parametrize(("limit", "expected"), [("10MB", "1048576"), ("256k", "256k"), ("-1", "-1")])
+def test_catching_up_broadcasts_only_small_tables(spark, staged, configure, monkeypatch, limit, expected):
+    setting, limits = "spark.sql.autoBroadcastJoinThreshold", []
+    configure({setting: limit})
+    staging, published = new_store(spark), new_store(spark)
+    with staging.change() as change:
+        session.in_parallel(spark, *(lambda table=table: change.append(table, staged[1]) for table in STAGED_TABLES))
+
+    def note_limits(store, rows):
+        limits.extend(own.conf.get(setting) for own in (store.spark, rows.inputs.sparkSession))
+
+    monkeypatch.setattr(transform, "transform", note_limits)
+    index.catch_up(published, staging)
+    assert limits == [expected, expected]
+    assert published.spark is spark and spark.conf.get(setting) == limit
+
+
 def test_sightings_of_mined_transactions_fetch_no_links(ledger, staged, rows_given):
     sightings = staged.inputs.selectExpr(
         "txid",
