@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators import payments
+from chaintally.operators import numbering, payments
 from chaintally.operators.ledger import Ledger
 from chaintally.operators.relational import lookup, stack
-from chaintally.session import in_parallel
+from chaintally.session import in_parallel, shuffling_session
 from chaintally.sources.scratch import Scratch, materialize
 
 DAMPING = 0.85
@@ -19,9 +19,10 @@ DAMPING = 0.85
 
 def address_rank(ledger: Ledger, steps: int = 10) -> DataFrame:
     """Each address that pays or is paid by another, with its degrees and its score after `steps` steps."""
-    pools = payments.PaymentGraph(ledger.movements.withColumn("received", F.lit(0))).pools()
-    spark = pools.outlets.sparkSession
+    spark = shuffling_session(ledger.inputs.sparkSession)
     with Scratch(spark) as scratch:
+        movements, names = numbering.numbered_movements(ledger, scratch)
+        pools = payments.PaymentGraph(movements.withColumn("received", F.lit(0)), scratch.keep).pools()
         nodes, ends, relays = _numbered(pools, scratch)
         weight = f"{DAMPING}D / out_degree AS weight"
         outlets = ends.where("is_outlet AND out_degree > 0").selectExpr("node", "pool", weight)
@@ -39,7 +40,8 @@ def address_rank(ledger: Ledger, steps: int = 10) -> DataFrame:
             scratch.release(inflows)
             base, inflows = (1 - DAMPING * (payer_count * base + held.inflow)) / node_count, passed_on
         scored = nodes.join(inflows, "node", "left").withColumn("score", _score(base))
-        return materialize(scored.select("address", "in_degree", "out_degree", "score"))
+        named = scored.join(names, "address")
+        return materialize(named.selectExpr("name AS address", "in_degree", "out_degree", "score"))
 
 
 def _score(base: float) -> Column:
@@ -65,7 +67,7 @@ def _relayed(relays: DataFrame, pools: DataFrame, amount: str) -> DataFrame:
 def _numbered(pools: payments.Pools, scratch: Scratch) -> list[DataFrame]:
     """The addresses with their degrees and a `node` number; all outlets and inlets; and the relays, between numbers.
 
-    Every step shuffles these keys, and a number is a fifth of the size of an address or a pool's name.
+    Every step shuffles these keys, and numbers that run in sequence compress far better than hashes.
     """
     ends = stack(
         pools.outlets.selectExpr("pool", "sender AS address", "true AS is_outlet"),

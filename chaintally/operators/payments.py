@@ -11,7 +11,7 @@ a pair once per payment, so further pools correct for the pairs that meet more t
 A sender's widest transaction adds none: it is only probed for the receivers found elsewhere.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,8 +43,8 @@ class Pools(NamedTuple):
 class PaymentGraph:
     """Made from whether each address `sends` and `receives` in each txid, and what it `received` there."""
 
-    def __init__(self, movements: DataFrame):
-        self._parties = materialize(movements.select("address", "txid", "sends", "receives", "received"))
+    def __init__(self, movements: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize):
+        self._parties = keep(movements.select("address", "txid", "sends", "receives", "received"))
         self._senders = self._parties.where("sends").selectExpr("txid", "address AS sender")
         self._receivers = self._parties.where("receives").selectExpr("txid", "address AS receiver", "received")
 
@@ -146,8 +146,8 @@ class PaymentGraph:
 
 
 def _pool(owner: str, name: str = "pool") -> str:
-    """The pool of the column `owner`. Its initial keeps the kinds of pool apart."""
-    return f"concat(CAST('{owner[0]}' AS binary), CAST({owner} AS binary)) AS {name}"
+    """The pool of the column `owner`, which is text, bytes or a number. Its initial keeps the kinds of pool apart."""
+    return f"concat(CAST('{owner[0]}' AS binary), unhex(hex({owner}))) AS {name}"
 
 
 def _wide_set(name: str, of: str = "txid") -> Column:

@@ -137,6 +137,17 @@ def test_resumed_transform_does_not_sort_the_finished_transactions_again(spark,
     assert max(sorted_again) < LENGTH / 10
 
 
+def test_numbers_keep_names_apart_even_if_the_first_hash_does_not(spark, staged, monkeypatch):
+    number, views = numbering._number, StagedLedger(staged)
+    monkeypatch.setattr(numbering, "_number", lambda name, seed: number(name, seed) + ("" if seed else " % 7"))
+    with Scratch(spark) as scratch:
+        movements, names = numbering.numbered_movements(views, scratch)
+        assert movements.select("address", "txid").dtypes == [("address", "bigint"), ("txid", "bigint")]
+        assert movements.select("txid").distinct().count() == LENGTH
+        expected = views.movements.drop("txid")
+        assert_same_rows(movements.join(names, "address").select("name", *expected.columns[1:]), expected)
+
+
 def test_reconciling_sound_books_joins_no_spend(ledger, rows_given):
     joined = rows_given(books, "flagged")
     assert books.reconciled(PublishedLedger(ledger)).where("balanced").count() == 3 * LENGTH
