@@ -140,7 +140,7 @@ class AttentionModel:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log of the probability of each window's targets."""
-        hidden, _ = self._attend(windows.inputs)
+        hidden = self._attend(windows.inputs)[0]
         logs = _TreeWalk(self, hidden, windows.targets.ravel()).log_probabilities()
         return logs.reshape(windows.targets.shape) @ np.ones(self.shape.stride)
 
@@ -165,7 +165,7 @@ class AttentionModel:
         attention = _exp(queries @ keys.mT)
         attention *= causal
         # What is gathered is narrower than the window, so it is scaled in place of the attention itself.
-        scale = 1 / _row_sums(attention.reshape(-1, window))
+        scale = _spread(1 / _row_sums(attention.reshape(-1, window)), width)
         gathered = (attention @ keys).reshape(-1, width)
         gathered *= scale
         mixed = gathered @ weights.value
@@ -241,7 +241,7 @@ class _TreeWalk:
     def backward(self, to_weights: np.ndarray) -> np.ndarray:
         """Fills in the gradient of the branches, and gives that of the hidden states."""
         to_scores = self._odds
-        to_scores *= 1 / _row_sums(to_scores)
+        to_scores *= _spread(1 / _row_sums(to_scores), _BRANCHES)
         np.subtract.at(to_scores.ravel(), self._chosen, to_scores.dtype.type(1))
         to_hidden = np.zeros_like(self._hidden)
         for node, weights, rows, choices in self._visited:
@@ -264,6 +264,11 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]
 
 
+def _spread(column: np.ndarray, width: int) -> np.ndarray:
+    """The column `width` times over. For short rows, that is faster than broadcasting it."""
+    return column.ravel().repeat(width).reshape(-1, width)
+
+
 def _exp(scores: np.ndarray) -> np.ndarray:
     """The odds of the scores, which are overwritten.
 
@@ -274,6 +279,9 @@ def _exp(scores: np.ndarray) -> np.ndarray:
     if scores.dtype != np.float32:
         return np.exp(scores)
     scores *= 2**23 / math.log(2)
-    bits = scores.astype(np.int32)
+    # numpy converts in place, without a copy, only if the array is flat.
+    odds = scores.ravel()
+    bits = odds.view(np.int32)
+    bits[:] = odds
     bits += np.float32(1).view(np.int32)
-    return bits.view(np.float32)
+    return odds.reshape(scores.shape)

@@ -18,6 +18,7 @@ from chaintally.llm.attention import AttentionModel, Shape, SymbolTree, Windows
 from chaintally.llm.optimizer import Adam
 from chaintally.llm.subwords import SharedTokenizer, tokenizer_file
 from chaintally.llm.texts import Words, binary_runs, flat_bytes, map_texts, slabs, sum_runs
+from chaintally.llm.word_index import WordIndex
 from chaintally.operators.relational import lookup
 from chaintally.sources.scratch import Scratch, materialize
 
@@ -25,8 +26,6 @@ from chaintally.sources.scratch import Scratch, materialize
 SMOOTHING = 0.5
 # The larger a slab, the more of its words repeat and are counted or looked up together.
 _WORD_SLAB_BYTES = 6 << 20
-# Asking a rank file about a word is cheap, so a short memory does.
-_REMEMBERED_WORDS = 400_000
 _BATCH_TOKENS = 24_576
 _FIRST_BATCH_TOKENS = 3072
 
@@ -101,7 +100,7 @@ def score_documents(
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("doc_id", "coalesce(held_out, true) AS held_out", "make_valid_utf8(text) AS text")
-    tokenizer = SharedTokenizer(spark, tokenizer_path or tokenizer_file("byte_bpe_50k.tiktoken"), _REMEMBERED_WORDS)
+    tokenizer = SharedTokenizer(spark, tokenizer_path or tokenizer_file("byte_bpe_50k.tiktoken"))
     with Scratch(spark) as scratch:
         training = docs.where("NOT held_out")
         counts, ends = scratch.keep(count_words(training)), training.count()
@@ -114,9 +113,10 @@ def score_documents(
         shares = schedule.shares(tokens)
         draw = f"(xxhash64({schedule.seed}, doc_id, subwords) / power(2, 64) + 0.5)"
         stage = " + ".join(["0", *(f"int({draw} >= {share!r}D)" for share in shares)])
-        encoded = _encode(docs, counts.where(f"n > {floor}").toArrow(), tokenizer)
+        encoded = _encode(docs, counts.where(f"n > {floor}"), tokenizer)
         encoded = encoded.selectExpr("*", f"IF(held_out, -1, {stage}) AS stage")
-        encoded = scratch.keep(encoded, numbered=True, partition_by=["stage"])
+        # The ids are read three times and then dropped, so compressing them isn't worth its time.
+        encoded = scratch.keep(encoded, numbered=True, partition_by=["stage"], compression="uncompressed")
 
         model = train(encoded, len(shares) + 1, tokenizer.size, shape, schedule)
         subwords = encoded.drop("rare_words", "stage").withColumnRenamed("subwords", "text")
@@ -157,33 +157,45 @@ def _count_floor(words_with: dict[int, int], most_words: int) -> int:
     return 0
 
 
-def _encode(docs: DataFrame, common: pa.Table, tokenizer: SharedTokenizer) -> DataFrame:
-    """Each text as its subword ids, the summed log counts of its `common` words, and a list of its other words."""
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (common["word"].cast(pa.large_binary()).combine_chunks(), np.log10(common["n"].to_numpy() + SMOOTHING))
-    )
+def _encode(docs: DataFrame, common: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+    """Each text as its subword ids, the summed log counts of its `common` words, and a list of its other words.
+
+    The common words are tokenized once for all tasks, and one lookup finds both their counts and their ids.
+    """
+    spelled = map_texts(common.selectExpr("*", "word AS text"), lambda words: [_spell(words, tokenizer)], "ids binary")
+    known = spelled.toArrow().sort_by([("n", "descending")])
+    known_words, known_ids = (known[name].cast(pa.large_binary()).combine_chunks() for name in ("word", "ids"))
+    # The last place, -1, is that of all other words.
+    known_logs = np.append(np.log10(known["n"].to_numpy() + SMOOTHING), 0)
+    shared = docs.sparkSession.sparkContext.broadcast((WordIndex(known_words), known_logs, known_ids))
 
     def encode(texts: pa.Array) -> list:
-        common_words, common_logs = shared.value
+        index, common_logs, common_ids = shared.value
         words = Words.of(pc.ascii_lower(texts))
-        distinct, codes = words.coded()
-        # The last place takes the common words that this slab lacks. A common word's log is above 0.
-        logs = np.zeros(len(distinct) + 1)
-        logs[pc.index_in(common_words, value_set=distinct).fill_null(-1).to_numpy()] = common_logs
-        logs = logs.take(codes)
-        rare = np.flatnonzero(logs == 0)
-        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), distinct.take(codes[rare]))
-
-        nothing, space = pa.scalar("", distinct.type), pa.scalar(" ", distinct.type)
-        spaced = pc.binary_join_element_wise(nothing, distinct, space)
-        ids, bounds = tokenizer.encoder().encode_coded(spaced, codes, words.bounds)
-        subwords = binary_runs(ids.astype(np.min_scalar_type(tokenizer.size)), bounds)
-        return [words.counts, sum_runs(logs, words.bounds), rare_words, np.diff(bounds), subwords]
+        strings = words.strings()
+        places = index.places(strings)
+        logs = sum_runs(common_logs.take(places), words.bounds)
+        rare = np.flatnonzero(places < 0)
+        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, words.bounds), strings.take(rare))
+
+        coded = rare_words.values.dictionary_encode()
+        places[rare] = len(common_ids) + coded.indices.to_numpy()
+        ids = pa.concat_arrays([common_ids, _spell(coded.dictionary, tokenizer)]).take(places)
+        ids, word_bounds = _stored_ids(ids, tokenizer.size)
+        bounds = word_bounds[words.bounds]
+        return [words.counts, logs, rare_words, np.diff(bounds), binary_runs(ids, bounds)]
 
     columns = "n_words bigint, common_logs double, rare_words array<binary>, n_subwords bigint, subwords binary"
     return map_texts(docs, encode, columns, _WORD_SLAB_BYTES)
 
 
+def _spell(words: pa.Array, tokenizer: SharedTokenizer) -> pa.Array:
+    """The ids of each word after a space, as they are stored."""
+    nothing, space = pa.scalar("", words.type), pa.scalar(" ", words.type)
+    ids = tokenizer.encoder().encode_words(pc.binary_join_element_wise(nothing, words, space))
+    return binary_runs(ids.values.to_numpy().astype(np.min_scalar_type(tokenizer.size)), ids.offsets.to_numpy())
+
+
 def _stored_ids(stored: pa.Array, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(stored)
     ids = data.view(np.min_scalar_type(vocabulary))

@@ -65,12 +65,8 @@ class Encoder:
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_runs(data, word_bounds).dictionary_encode()
-        return self.encode_coded(words.dictionary, words.indices, np.searchsorted(word_bounds, text_bounds))
-
-    def encode_coded(self, distinct: pa.Array, codes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same for texts that are given as runs of `codes`, the places of their words in `distinct`."""
-        ids = self._recall(distinct).take(codes)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+        ids = self._recall(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         memory = pa.Table.from_batches(self._memory, _MEMORY)
@@ -81,14 +77,15 @@ class Encoder:
         order[np.concatenate([known, new])] = np.arange(len(distinct))
 
         words = distinct.take(new)
-        learned = pa.record_batch([words, self._ask(words)], _MEMORY)
+        learned = pa.record_batch([words, self.encode_words(words)], _MEMORY)
         self._memory.append(learned.filter(pc.less_equal(pc.binary_length(words), LONGEST_REMEMBERED)))
         if len(memory) + len(learned) > self._limit:
             # Frequent words come early, so it is the later half that is forgotten.
             del self._memory[len(self._memory) // 2 :]
         return pa.concat_arrays([*memory["ids"].filter(places.is_valid()).chunks, learned["ids"]]).take(order)
 
-    def _ask(self, words: pa.Array) -> pa.Array:
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """A list of ids for each word, from the tokenizer itself. Nothing is recalled or remembered."""
         if not self._by_word:
             return self._tokenize(words)
         # A call costs more than a word does, so words go in joined runs and are parted again by their byte lengths.

@@ -2,15 +2,20 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from chaintally.llm import lm_scoring
 from chaintally.llm.attention import AttentionModel, Shape, SymbolTree, Windows
 from chaintally.llm.lm_scoring import Schedule, score_documents
 from chaintally.llm.optimizer import Adam
+from chaintally.llm.subwords import Encoder, SharedTokenizer
 from chaintally.llm.texts import bounds_of
+from chaintally.llm.word_index import WordIndex
 from tests.llm.corpus import lower_ascii, table, with_clashes, with_odd_rows, words_of
 from tests.support import assert_same_rows
 
@@ -70,6 +75,19 @@ def test_gradient_agrees_with_finite_differences(model):
         assert model.gradient(windows) @ direction.parameters == pytest.approx(slope, rel=1e-4)
 
 
+def test_scoring_keeps_nothing_for_a_backward_pass():
+    tree = SymbolTree(np.ones(256))
+    model = AttentionModel.untrained(Shape(), tree, tree.leaf_of[0], seed=0)
+    windows = model.windows(np.tile(tree.leaf_of, 100), np.array([0, 25_600]))
+    tracemalloc.start()
+    try:
+        model.log_probabilities(windows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 750 * windows.targets.size
+
+
 def test_attention_learns_to_look_back():
     # Of every four symbols, the last repeats the first, with two others between.
     random_numbers = np.random.default_rng(2)
@@ -115,3 +133,39 @@ def test_without_training_rows(spark, rows):
     found = score_documents(table(spark, ROWS, rows)).collect()
     assert [(*row[:5], round(row.base_score, 9)) for row in found] == list(baseline(rows))
     assert all(math.isfinite(row.score) for row in found)
+
+
+@pytest.mark.parametrize("listed", [0, 1, 2000])
+def test_word_index_tells_words_apart_by_every_byte_and_by_length(listed):
+    chance = random.Random(5)
+    ends = [b"", b"\0", b"\0\0", b"\x0f", b"\x10", b"\x80", b"\xff", *(chance.randbytes(2) for _ in range(60))]
+    words = sorted({byte * length + end for byte in (b"\0", b"a", b"\xff") for length in range(20) for end in ends})
+    place_of = {word: place for place, word in enumerate(chance.sample(words, listed))}
+    index = WordIndex(pa.array(list(place_of), pa.large_binary()))
+    for asked in (words, []):
+        found = index.places(pa.array(asked, pa.large_binary()))
+        assert found.tolist() == [place_of.get(word, -1) for word in asked]
+
+
+def test_common_words_are_tokenized_once_for_all_tasks_and_score_like_rare_ones(spark, monkeypatch):
+    tokenized_bytes = spark.sparkContext.accumulator(0)
+
+    class CountingTokenizer(SharedTokenizer):
+        def encoder(self):
+            encoder = super().encoder()
+
+            def count_and_tokenize(texts):
+                tokenized_bytes.add(sum(map(len, texts.to_pylist())))
+                return Encoder._tokenize(encoder, texts)
+
+            encoder._tokenize = count_and_tokenize
+            return encoder
+
+    monkeypatch.setattr(lm_scoring, "SharedTokenizer", CountingTokenizer)
+    chance, words = random.Random(6), [f"{'süß' * (number % 5)}word{number}" for number in range(100)]
+    rows = [(doc_id, " ".join(chance.sample(words, len(words))), doc_id == 1) for doc_id in range(8)]
+    docs = table(spark, ROWS, rows).repartition(4, "doc_id")
+    common = sorted(score_documents(docs).collect())
+    assert tokenized_bytes.value == sum(len(f" {word}".encode()) for word in words)
+    rare = sorted(score_documents(docs, broadcast_words=0).collect())
+    assert np.array(common) == pytest.approx(np.array(rare))
